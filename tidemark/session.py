@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep generated code across micro-batches and queries. One batch needs more than the default
+    # hundred classes, and an isolated class loader per streaming query would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
