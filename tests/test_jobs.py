@@ -114,7 +114,7 @@ def test_a_second_run_replaces_rows_and_lines(spark, tmp_path):
     for name, lines in [("first", ["old,1,1"]), ("second", ["k,1,10", "k,2,5"])]:
         result = JOBS["tumbling_batch"](spark, write_feeds(tmp_path / name, reading_lines=enumerate(lines)), str(tmp_path))
     assert bag(result, "sensor", "total") == Counter([("k", 15)])
-    assert text_lines_in(tmp_path / "lines/version=1") == ["WINDOW [0s, 10s) key=k count=2 sum=15 max=10 events=[1, 2]"]
+    assert text_lines_in(tmp_path / "lines/v1") == ["WINDOW [0s, 10s) key=k count=2 sum=15 max=10 events=[1, 2]"]
 
 
 def test_ingested_readings_are_stored_by_utc_day(spark, tmp_path):
@@ -122,12 +122,12 @@ def test_ingested_readings_are_stored_by_utc_day(spark, tmp_path):
     data_dir = write_feeds(tmp_path / "data", reading_lines=enumerate(f"k,{t},1" for t in times))
     stored = JOBS["ingest_readings"](spark, data_dir, str(tmp_path))
     assert bag(stored.selectExpr("unix_seconds(event_time)")) == Counter(zip(times))
-    assert bag(spark.read.parquet(f"{tmp_path}/rows/*/day=1970-01-01"), "t") == Counter([(0,), (86_399,)])
+    assert bag(spark.read.parquet(f"{tmp_path}/rows/v0/day=1970-01-01"), "t") == Counter([(0,), (86_399,)])
 
 
 def test_every_line_is_either_usable_or_quarantined(spark, data_dir, tmp_path):
     quarantined = JOBS["quarantine_reading_lines"](spark, data_dir, str(tmp_path))
-    usable = spark.read.parquet(f"{tmp_path}/rows/*/route=usable")
+    usable = spark.read.parquet(f"{tmp_path}/rows/v0/route=usable")
     assert bag(quarantined, "seq", "line") + bag(usable, "seq", "line") == bag(load_table(spark, data_dir, "reading_lines"))
 
 
@@ -155,7 +155,8 @@ def test_a_stopped_session_merge_goes_on_with_the_next_load(spark, tmp_path, mon
     data_dir = write_feeds(tmp_path / "data", readings=feed)
 
     def stop_once(table, rows, version):
-        attempts.append(version)
+        if table.folder.path.endswith("rows"):
+            attempts.append(version)
         if attempts == [0, 1, 2]:
             raise RuntimeError("made-up stop")
         write(table, rows, version)

@@ -12,14 +12,14 @@ from tidemark.functions.text import WHITE_SPACE, utf16_length
 from tidemark.operators import parsing
 
 # Fragments of deliberately malformed lines, made up for these tests.
-PADDING = st.text(" \t\x1c\xa0 　", max_size=2) | st.sampled_from(["\x00", "\x07", "\x85", "​", "﻿", "\n"])
+PADDING = st.text(" \t\x1c\xa0 \u3000", max_size=2) | st.sampled_from(["\x00", "\x07", "\x85", "\u200b", "\ufeff", "\n"])
 NUMBERS = st.integers(-20, 20).map(str) | st.sampled_from(
     ["", "+", "-", "+7", "-0", "0" * 30 + "7", "1.5", "1e3", "0x10", "1_0", "- 6", "5L", "٣", "NaN"]
     + [str(limit + step) for limit in (2**31, -(2**31), 2**63, -(2**63), 9 * 10**12, -9 * 10**12) for step in (-1, 0, 1)]
 )
 FIELDS = st.tuples(PADDING, NUMBERS | st.sampled_from(["k", "K", '"a', "cold room", "温度"]), PADDING).map("".join)
 CSV_LINES = st.lists(FIELDS, min_size=2, max_size=4).map(",".join) | FIELDS | st.none()
-TEXTS = st.text("aAzZ09_ ,'\t\n\r\x0b\x1f\xa0\x85 　éÉßKİΣ🌀", max_size=25)
+TEXTS = st.text("aAzZ09_ ,'\t\n\r\x0b\x1f\xa0\x85 \u3000éÉßKİΣ🌀", max_size=25)
 
 many_at_once = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
@@ -29,10 +29,10 @@ def test_white_space_is_the_listed_controls_and_category_z():
 
 
 def test_readings_need_exactly_three_fields_and_keep_an_empty_key(spark):
-    usable = ["k , 1 , 2", ",1,2", "k,-1,+2", "﻿k\t,\xa0007,-0　"]
+    usable = ["k , 1 , 2", ",1,2", "k,-1,+2", "\ufeffk\t,\xa0007,-0\u3000"]
     malformed = ["k,1", "k,1,2,", "k,1.5,2", "k,1,2147483648", '"a,b",1,2', "k,9000000000001,1", "k,1,2\x07", "", None]
     parsed = parsing.parse_readings(lines_frame(spark, usable + malformed))
-    assert bag(parsed) == Counter([(0, "k", 1, 2), (1, "", 1, 2), (2, "k", -1, 2), (3, "﻿k", 7, 0)])
+    assert bag(parsed) == Counter([(0, "k", 1, 2), (1, "", 1, 2), (2, "k", -1, 2), (3, "\ufeffk", 7, 0)])
 
 
 def test_pairs_ignore_further_fields_and_need_a_key(spark):

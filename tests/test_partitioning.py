@@ -25,7 +25,7 @@ def stored_partitions(output: Path) -> dict[int, list[tuple]]:
     """Each partition's rows, read from its own folder without Spark."""
     return {
         int(folder.name.split("=")[1]): [tuple(row.values()) for row in pq.read_table(folder, partitioning=None).to_pylist()]
-        for folder in output.glob("rows/version=0/partition_id=*")
+        for folder in output.glob("rows/v0/partition_id=*")
     }
 
 

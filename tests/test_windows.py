@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests import model
 from tests.compare import bag
 from tests.frames import frame, readings_frame
-from tidemark.operators.ranking import first_rows, first_rows_per_key
+from tidemark.operators.reports import first_rows, first_rows_per_key
 from tidemark.operators.windows import FixedWindows, rollup_windows, sliding, tumbling, window_summary
 
 FEED = model.random_feed(1, 400) + [model.Reading(2**62, "far", 9 * 10**12, 1), model.Reading(2**63 - 1, "far", -9 * 10**12, 2)]

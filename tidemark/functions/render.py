@@ -30,7 +30,8 @@ def fill(template: str, **overrides: Column) -> Column:
 
 
 def two_decimals(total: str, n: str) -> Column:
-    """`total / n` with two decimals and halves away from zero, in exact integer arithmetic."""
+    """`total / n` with two decimals and halves away from zero, in exact integer arithmetic; null if n is 0."""
+    n = f"nullif({n}, 0)"
     hundredths = f"((200 * (abs({total}) % {n}) + {n}) div (2 * {n}))"
     return F.expr(
         f"concat(if({total} < 0, '-', ''), string(abs({total}) div {n} + {hundredths} div 100),"
@@ -50,8 +51,12 @@ def window_line() -> Column:
     return fill(WINDOW)
 
 
+def late_reading_line() -> Column:
+    return fill(LATE_READING)
+
+
 def late_data_line() -> Column:
-    return F.when(F.col("route") == "late", fill(LATE_READING)).otherwise(fill(WINDOW))
+    return F.when(F.col("route") == "late", late_reading_line()).otherwise(window_line())
 
 
 def running_average_line() -> Column:

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 # White space is U+0009-000D, U+001C-001F and Unicode category Z. Spark's `trim` knows only U+0020.
 WHITE_SPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xa0 "
-    "           "
-    "    　"
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The capitals that Turkish, Azerbaijani or Lithuanian lower-case in their own way, and their usual forms.
+_LOCALE_SENSITIVE = {"I": "i", "İ": "i\u0307", "Ì": "ì", "Í": "í", "Ĩ": "ĩ"}
+
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _LINE = r"[^\r\n]+"
-_WORD = r"[a-z0-9_]+"
+_WORD = r"\w+"
 # A whole run between separators, provided that something follows the unusual spaces it starts with.
 _TOKEN = r"(?<![^\s,])[\p{Z}\x1c-\x1f&&[^ ]]*+[^\s,]++"
 
@@ -34,6 +37,19 @@ def to_integer(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower-case by the Unicode rules alone.
+
+    Spark's `lower` follows the JVM's language. The test for that is folded away during planning,
+    so the detour costs nothing under other languages.
+    """
+    neutral = text
+    for capital, small in _LOCALE_SENSITIVE.items():
+        neutral = F.replace(neutral, F.lit(capital), F.lit(small))
+    is_usual = F.lower(F.lit("".join(_LOCALE_SENSITIVE))) == "".join(_LOCALE_SENSITIVE.values())
+    return F.when(is_usual, F.lower(text)).otherwise(F.lower(neutral))
+
+
 def lines_of(text: Column | str) -> Column:
     """The non-blank lines of a text, unchanged. CRLF, LF and CR end a line."""
     return F.filter(F.regexp_extract_all(text, F.lit(_LINE), 0), lambda line: ~is_blank(line))
@@ -46,7 +62,7 @@ def tokens_of(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(_WORD), 0)
 
 
 def utf16_length(text: Column | str) -> Column:

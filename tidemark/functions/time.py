@@ -14,14 +14,14 @@ def is_event_time(seconds: str) -> Column:
     return F.col(seconds).between(-MAX_EVENT_SECONDS, MAX_EVENT_SECONDS)
 
 
-def align(seconds: str, step: int | str) -> Column:
+def align(seconds: str, step: int) -> Column:
     """The SQL expression `seconds` lowered to a multiple of `step`, also before the epoch."""
     return F.expr(f"({seconds}) - pmod({seconds}, {step})")
 
 
-def steps_covering(first: str, last: str, step: int | str) -> Column:
+def steps_covering(first: str, last: str, step: int) -> Column:
     """The starts of the aligned intervals of length `step` that hold a second from first to last."""
-    return F.sequence(align(first, step), align(last, step), F.expr(f"bigint({step})"))
+    return F.sequence(align(first, step), align(last, step), F.expr(f"{step}L"))
 
 
 def epoch_seconds(wall_clock: str) -> Column:

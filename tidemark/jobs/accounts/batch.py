@@ -31,7 +31,7 @@ def running_average_batch(spark: SparkSession, data_dir: str, output: str | None
     """Store each account's count, sum and average after every line, as rows and as text."""
     averages = keyed.running_average(parse_key_values(load_lines(spark, data_dir, "pair_lines")))
     rows = averages.withColumn("result_line", running_average_line())
-    return result_sink(rows, output_folder(spark, "running_average_batch", output))
+    return result_sink(rows, output_folder(spark, "running_average_batch", output), F.col("result_line"))
 
 
 def merge_saved_state(spark: SparkSession, data_dir: str, output: str | None = None, load: int = 1) -> DataFrame:

@@ -60,10 +60,9 @@ def export_window_lines(
 ) -> DataFrame:
     """Export as text the summaries and the late readings that the late data job emits for the archive."""
     windows = tumbling(size)
-    marked = mark_late(load_readings(spark, data_dir), windows, delay)
-    results = late_side_output(drop_late(marked, windows, event_times=True), marked)
+    results = late_side_output(mark_late(load_readings(spark, data_dir), windows, delay), windows)
     lines = results.select(late_data_line().alias("result_line"))
-    return result_sink(lines, output_folder(spark, "export_window_lines", output))
+    return result_sink(lines, output_folder(spark, "export_window_lines", output), F.col("result_line"))
 
 
 def late_correction_upsert(

@@ -20,7 +20,7 @@ from tidemark.sources.tables import load_table
 
 
 def partition_trace(spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 4) -> DataFrame:
-    """Store which task handled each token after an even spread, and which after grouping by token."""
+    """Store which partition handled each token after an even spread, and which after grouping by token."""
     traced = partitioning.trace_partitions(split_tokens(load_lines(spark, data_dir, "text_lines")), "token", partitions)
     return result_sink(traced, output_folder(spark, "partition_trace", output), placement_line())
 

@@ -16,7 +16,7 @@ from tidemark.sources.lines import load_lines
 def route_numbers_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every token under its route, in one pass, and export the merged result lines."""
     routed = _routed_tokens(spark, data_dir).withColumn("result_line", routed_number_line())
-    return result_sink(routed, output_folder(spark, "route_numbers_batch", output), partition_by=["route"])
+    return result_sink(routed, output_folder(spark, "route_numbers_batch", output), F.col("result_line"), ["route"])
 
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least
-from tidemark.folder import Folder, output_folder
+from tidemark.folder import output_folder
 from tidemark.functions.render import window_line
 from tidemark.operators.lateness import DEFAULT_DELAY, arrival_watermark
 from tidemark.operators.parsing import parse_readings
-from tidemark.operators.routing import union_all
 from tidemark.operators.session_replay import replay_sessions
 from tidemark.operators.sessions import (
     DEFAULT_GAP,
@@ -21,7 +19,7 @@ from tidemark.operators.sessions import (
     label_sessions,
     number_sessions,
     session_window,
-    sessions_by_gap,
+    sweep_gaps,
 )
 from tidemark.sinks.results import result_sink, store_rows
 from tidemark.sinks.tables import SnapshotTable
@@ -67,18 +65,7 @@ def session_gap_sweep(
     spark: SparkSession, data_dir: str, gaps: Sequence[int] = (1, 3, 7, 15, 30, 60, 300)
 ) -> DataFrame:
     """Compare inactivity gaps by the number and size of the sessions that each gives."""
-    sessions = sessions_by_gap(load_readings(spark, data_dir), gaps)
-    every_gap = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(gaps))).alias("gap_sec"))
-    return (
-        union_all([sessions, every_gap])
-        .groupBy("gap_sec")
-        .agg(
-            F.count("n").alias("n_sessions"),
-            F.expr("count_if(n = 1) AS n_single"),
-            F.expr("coalesce(max(window_end - window_start), 0) AS longest_sec"),
-            F.expr("coalesce(max(n), 0) AS largest_n"),
-        )
-    )
+    return sweep_gaps(load_readings(spark, data_dir), gaps)
 
 
 def session_table_merge(
@@ -86,13 +73,19 @@ def session_table_merge(
 ) -> DataFrame:
     """Build a session table load by load. A new reading can extend a stored session or join two.
 
-    The readings are cut into `loads` by `seq`. Load k becomes version k of the table and needs
-    only version k - 1, so a second run skips the merged loads and goes on with the next.
+    The readings are stored once as `loads` ranges of `seq`. Load k and version k - 1 of the
+    table make version k, so a second run skips the merged loads and goes on with the next.
     """
+    require_at_least("loads", loads, 1)
     folder = output_folder(spark, "session_table_merge", output)
-    table = SnapshotTable(folder / "rows")
-    for number, load in enumerate(_cut_into_loads(load_readings(spark, data_dir), loads, folder / "cuts")):
+    pending, table = SnapshotTable(folder / "loads", ["load"]), SnapshotTable(folder / "rows")
+    if not pending.versions():
+        pending.replace(_cut_into_loads(load_readings(spark, data_dir), loads), loads)
+    if not pending.has(loads):
+        raise ValueError(f"{folder} was begun with {pending.newest_version()} loads, not {loads}")
+    for number in range(loads):
         if not table.has(number):
+            load = pending.read().where(F.col("load") == number)
             table.replace(extend_sessions(table.read(), load, gap) if number else session_window(load, gap), number)
     return table.read()
 
@@ -103,16 +96,9 @@ def events_user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) ->
     return session_window(events_as_readings(events), gap, ["user_id"])
 
 
-def _cut_into_loads(readings: DataFrame, loads: int, saved: Folder) -> list[DataFrame]:
-    """Ranges of `seq` of about equal size. The cuts are saved, since a resumed run needs the same ones."""
-    require_at_least("loads", loads, 1)
-    if not saved.exists():
-        shares = [(number + 1) / loads for number in range(loads)]
-        quantiles = readings.agg(F.percentile_approx("seq", shares, 1000)).first()[0] or []
-        with saved.publishing() as draft:
-            draft.write_json("seq.json", quantiles[:-1])
-    seq, anything = F.col("seq"), F.lit(True)
-    return [
-        readings.where(anything if low is None else seq > low).where(anything if high is None else seq <= high)
-        for low, high in pairwise([None, *saved.read_json("seq.json"), None])
-    ]
+def _cut_into_loads(readings: DataFrame, loads: int) -> DataFrame:
+    """Replace `seq` by a `load` number that rises with it. The loads are of about equal size."""
+    shares = [(number + 1) / loads for number in range(loads)]
+    quantiles = readings.agg(F.percentile_approx("seq", shares, 100)).first()[0] or []
+    cuts_passed = sum(((F.col("seq") > cut).cast("int") for cut in quantiles[:-1]), F.lit(0))
+    return readings.withColumn("load", cuts_passed).drop("seq")

@@ -11,7 +11,7 @@ from tidemark.folder import output_folder
 from tidemark.functions.render import window_line
 from tidemark.operators.keyed import with_average
 from tidemark.operators.parsing import parse_readings
-from tidemark.operators.ranking import first_rows, first_rows_per_key
+from tidemark.operators.reports import first_rows, first_rows_per_key
 from tidemark.operators.windows import rollup_windows, sliding, tumbling, window_summary
 from tidemark.sinks.results import PREVIEW_ROWS, result_sink, store_rows
 from tidemark.sinks.tables import SnapshotTable

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.folder import output_folder
 from tidemark.functions.render import word_count_line
-from tidemark.operators.ranking import first_rows
+from tidemark.operators.reports import first_rows
 from tidemark.operators.words import count_document_words, count_words, frequent_words, running_word_counts
 from tidemark.sinks.results import result_sink
 from tidemark.sources.lines import load_lines
@@ -17,7 +17,7 @@ from tidemark.sources.tables import load_text_table
 def wordcount_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one final count per word, as rows and as text."""
     counts = count_words(load_lines(spark, data_dir, "text_lines")).withColumn("result_line", word_count_line())
-    return result_sink(counts, output_folder(spark, "wordcount_batch", output))
+    return result_sink(counts, output_folder(spark, "wordcount_batch", output), F.col("result_line"))
 
 
 def tokenize_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:

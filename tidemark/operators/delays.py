@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least, require_delay
 from tidemark.operators.lateness import DEFAULT_DELAY
+from tidemark.operators.reports import tabulate
 from tidemark.operators.scan import TIME_LEVELS, running
 from tidemark.operators.summaries import SENSOR
 from tidemark.operators.windows import tumbling
@@ -40,12 +41,17 @@ def sweep_delays(readings: DataFrame, delays: Sequence[int], size: int = 10, key
         .groupBy(*keys, "window_start")
         .agg(F.count("*").alias("n"), *[F.expr(f"count_if(needed_delay > {delay}) AS late_{delay}") for delay in delays])
     )
-    outcomes = [
-        f"struct({delay}L AS delay_sec, coalesce(sum(n), 0) AS n, coalesce(sum(late_{delay}), 0) AS n_late,"
-        f" count_if(late_{delay} > 0) AS n_windows_hit, count_if(late_{delay} = n) AS n_windows_lost)"
-        for delay in delays
-    ]
-    return per_window.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes"))
+
+    def outcome(delay: int) -> list[str]:
+        return [
+            f"{delay}L AS delay_sec",
+            "coalesce(sum(n), 0) AS n",
+            f"coalesce(sum(late_{delay}), 0) AS n_late",
+            f"count_if(late_{delay} > 0) AS n_windows_hit",
+            f"count_if(late_{delay} = n) AS n_windows_lost",
+        ]
+
+    return tabulate(per_window, map(outcome, delays))
 
 
 def sufficient_delays(readings: DataFrame, percents: Sequence[int], size: int = 10) -> DataFrame:
@@ -54,14 +60,16 @@ def sufficient_delays(readings: DataFrame, percents: Sequence[int], size: int =
     counts = materialize(needed_delays(readings, size).groupBy("needed_delay").agg(F.count("*").alias("on_time")))
     total = counts.agg(F.sum("on_time")).first()[0] or 0
     curve = running(counts, [], ["needed_delay"], {"on_time": F.sum}, levels=TIME_LEVELS)
-    outcomes = []
-    for percent in percents:
+
+    def outcome(percent: int) -> list[str]:
         enough = f"FILTER (WHERE 100 * on_time >= {percent * total}L)"
-        outcomes.append(
-            f"struct({percent} AS target_percent, coalesce(min(needed_delay) {enough}, 0) AS delay_sec,"
-            f" coalesce({total}L - min(on_time) {enough}, 0) AS n_late)"
-        )
-    return curve.selectExpr(f"array({', '.join(outcomes)}) AS outcomes").select(F.inline("outcomes"))
+        return [
+            f"{percent} AS target_percent",
+            f"coalesce(min(needed_delay) {enough}, 0) AS delay_sec",
+            f"coalesce({total}L - min(on_time) {enough}, 0) AS n_late",
+        ]
+
+    return tabulate(curve, map(outcome, percents))
 
 
 def fit_delays(
@@ -89,16 +97,20 @@ def fit_delays(
         )
     )
     # Swept from the longest delay down, what came before a row is what its delay leaves late.
-    steps = counts.selectExpr("*", "-needed_delay AS position", "train AS late_train", "test AS late_test")
-    sums = {"late_train": F.sum, "late_test": F.sum}
-    curve = running(steps, keys, ["position"], sums, include_current=False, levels=TIME_LEVELS).fillna(0, list(sums))
-    totals = counts.groupBy(*keys).agg(F.sum("train").alias("n_train"))
+    # The sweep also hands each key's `n_train` to all of its rows, which saves a skewed join.
+    steps = counts.selectExpr(
+        "*", "-needed_delay AS position", "train AS late_train", "test AS late_test", "0L AS n_train"
+    )
+    sizes = counts.groupBy(*keys).agg(F.sum("train").alias("n_train"))
+    seeds = sizes.selectExpr("*", "0L AS late_train", "0L AS late_test")
+    sums = dict.fromkeys(["late_train", "late_test", "n_train"], F.sum)
     acceptable = f"FILTER (WHERE train > 0 AND 100 * late_train <= {late_percent} * n_train)"
     late_by_default = f"sum(if(needed_delay > {default_delay}, test, 0))"
     return (
-        curve.join(totals, list(keys))
-        .groupBy(*keys, "n_train")
+        running(steps, keys, ["position"], sums, include_current=False, seeds=seeds, levels=TIME_LEVELS)
+        .groupBy(*keys)
         .agg(
+            F.sum("train").alias("n_train"),
             F.sum("test").alias("n_test"),
             F.expr(f"coalesce(min(needed_delay) {acceptable}, {default_delay}) AS delay_sec"),
             F.expr(f"coalesce(max(late_test) {acceptable}, {late_by_default}) AS n_late_fitted"),

@@ -82,6 +82,7 @@ def drop_late(
     return windows.summarize(as_parts(marked.where("NOT late")), keys, event_times)
 
 
-def late_side_output(summaries: DataFrame, marked: DataFrame, keys: Sequence[str] = SENSOR) -> DataFrame:
-    """Window summaries on the `route` 'window', and the late rows of `marked` on the route 'late'."""
+def late_side_output(marked: DataFrame, windows: FixedWindows, keys: Sequence[str] = SENSOR) -> DataFrame:
+    """The on-time summaries on the `route` 'window', and the late rows of `mark_late` on the route 'late'."""
+    summaries = drop_late(marked, windows, keys, event_times=True)
     return union_tagged({"window": summaries, "late": marked.where("late").select(*keys, "t", "val")}, "route")

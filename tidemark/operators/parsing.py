@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import is_blank, lines_of, strip, to_integer, tokens_of, words_of
 from tidemark.functions.time import is_event_time
 
+_FIELDS = "_fields"
+# One more than a reading has. The last piece holds the whole rest of the line.
+_MAX_FIELDS = 4
+
 
 def split_lines(texts: DataFrame, text: str = "text") -> DataFrame:
     """One row per non-blank `line` of each text, with `line_no` counting the kept lines from 1."""
@@ -56,12 +60,7 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 
 def parse_key_values(lines: DataFrame) -> DataFrame:
     """Turn `account,value` lines into `account` and `val`, ignoring further fields."""
-    fields = _compute_once(
-        _split_fields(lines, ["account", "val"]),
-        account=F.col("account"),
-        val=to_integer(F.col("val"), "int"),
-    )
-    return usable_pairs(fields).drop("line", "field_count")
+    return usable_pairs(_with_fields(lines, account=strip(_field(0)), val=_integer_field(1, "int"))).drop("line")
 
 
 def usable_pairs(pairs: DataFrame) -> DataFrame:
@@ -79,31 +78,31 @@ def _explode(frame: DataFrame, source: str, pieces: Column, place: str, piece: s
     return frame.select(*kept, F.posexplode(pieces).alias(place, piece))
 
 
-def _split_fields(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Add the first comma-separated fields, trimmed, and a `field_count` that stops one past them."""
-    fields = {name: strip(F.get("_fields", index)) for index, name in enumerate(names)}
-    return (
-        lines.withColumn("_fields", F.split("line", ",", len(names) + 1))
-        .withColumns({"field_count": F.size("_fields"), **fields})
-        .drop("_fields")
+def _reading_fields(lines: DataFrame) -> DataFrame:
+    return _with_fields(
+        lines,
+        field_count=F.size(_FIELDS),
+        sensor=strip(_field(0)),
+        t=_integer_field(1, "bigint"),
+        val=_integer_field(2, "int"),
     )
 
 
-def _reading_fields(lines: DataFrame) -> DataFrame:
-    return _compute_once(
-        _split_fields(lines, ["sensor", "t", "val"]),
-        field_count=F.col("field_count"),
-        sensor=F.col("sensor"),
-        t=to_integer(F.col("t"), "bigint"),
-        val=to_integer(F.col("val"), "int"),
-    )
+def _field(index: int) -> Column:
+    return F.get(_FIELDS, index)
+
+
+def _integer_field(index: int, data_type: str) -> Column:
+    """Nearly all numbers come without padding, so trimming is only the second attempt."""
+    field = _field(index)
+    return F.coalesce(to_integer(field, data_type), to_integer(strip(field), data_type))
 
 
-def _compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns`, but later filters read the results and do not repeat the expressions.
+def _with_fields(lines: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed from the line's comma-separated fields.
 
     Spark pushes a filter through a projection by inlining it, which would split and trim the
     line again for every condition. It does not push through a generator, here a one-row `stack`.
     """
-    kept = [name for name in frame.columns if name not in columns]
-    return frame.select(*kept, F.stack(F.lit(1), *columns.values()).alias(*columns))
+    fields = lines.withColumn(_FIELDS, F.split("line", ",", _MAX_FIELDS))
+    return fields.select(*lines.columns, F.stack(F.lit(1), *columns.values()).alias(*columns))

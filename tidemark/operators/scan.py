@@ -23,6 +23,7 @@ Aggregates = Mapping[str, Callable[[str], Column]]
 ARRIVAL_LEVELS = (20, 22, 22)
 TIME_LEVELS = (22, 42)
 
+GROUP_HASH = "_group_hash"
 _BLOCK = "_block"
 _MEMBER = "_member"
 
@@ -64,6 +65,15 @@ def running(
     return _accumulate(rows, [seeds, openings], [*keys, _BLOCK], order, aggregates, include_current).drop(_BLOCK)
 
 
+def with_group_hash(frame: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add `GROUP_HASH`, to be listed before the group's columns wherever rows are sorted by group.
+
+    Spark sorts by an 8-byte prefix of the first column and compares whole rows only on ties.
+    Keys such as 'probe-000123' all tie there, and their hashes do not.
+    """
+    return frame.withColumn(GROUP_HASH, F.xxhash64(F.lit(0), *group))
+
+
 def _opening_balances(
     rows: DataFrame, seeds: DataFrame | None, keys: Sequence[str], aggregates: Aggregates, levels: Sequence[int]
 ) -> DataFrame:
@@ -87,11 +97,12 @@ def _accumulate(
     include_current: bool,
 ) -> DataFrame:
     """Run the aggregates within groups. Opening rows have no position, so they sort first."""
-    so_far = (
-        Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
+    everything = union_all([rows, *(opening for opening in openings if opening is not None)])
+    in_order = Window.partitionBy(GROUP_HASH, *group).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     return (
-        union_all([rows, *(opening for opening in openings if opening is not None)])
+        with_group_hash(everything, group)
         .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
         .where(F.isnotnull(order[0]))
+        .drop(GROUP_HASH)
     )

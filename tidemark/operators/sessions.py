@@ -7,20 +7,23 @@ the feed lasts, so no step here handles all of a key's readings, or all of its s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least
 from tidemark.functions.time import align, steps_covering
-from tidemark.operators.scan import TIME_LEVELS, running
-from tidemark.operators.skew import salted_join
+from tidemark.operators.reports import tabulate
+from tidemark.operators.scan import GROUP_HASH, TIME_LEVELS, running, with_group_hash
+from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.summaries import (
     BOUNDS,
     SENSOR,
     as_parts,
     list_event_times,
     merge_parts,
+    merged_measures,
     merged_seconds,
     own_second,
 )
@@ -51,12 +54,36 @@ def extend_sessions(
     return merge_spans(sessions.unionByName(_bursts(as_parts(readings), gap, keys)), gap, keys)
 
 
-def sessions_by_gap(readings: DataFrame, gaps: Sequence[int], keys: Sequence[str] = SENSOR) -> DataFrame:
-    """The sessions under each of several gaps, told apart by `gap_sec`, from one pass over the input."""
+def sweep_gaps(readings: DataFrame, gaps: Sequence[int], keys: Sequence[str] = SENSOR) -> DataFrame:
+    """For each `gap_sec`: how many sessions it gives, how many of one reading, the longest and the largest.
+
+    No session is built. Each key's busy seconds are put in order once, and every second learns,
+    for each gap, when its session began and how many of the key's readings came before that.
+    """
     gaps = sorted({require_at_least("gap", gap, 1) for gap in gaps})
-    parts = as_parts(readings).withColumn("gap_sec", F.explode(F.lit(gaps)))
-    group = ["gap_sec", *keys]
-    return merge_spans(_bursts(parts, "gap_sec", group), "gap_sec", group)
+    seconds = materialize(readings.groupBy(*keys, "t").agg(F.count("*").alias("n")))
+    by_time = partial(running, keys=keys, order=["t"], split=hot_keys(seconds, keys, "t"), levels=TIME_LEVELS)
+
+    steps = seconds.selectExpr("*", "t AS previous_t", "n AS earlier")
+    steps = by_time(steps, aggregates={"previous_t": F.max, "earlier": F.sum}, include_current=False)
+    openers = {
+        f"{name}_{gap}": F.expr(f"if(t - previous_t <= {gap}, NULL, {name})")
+        for gap in gaps
+        for name in ("t", "earlier")
+    }
+    placed = by_time(steps.fillna(0, ["earlier"]).withColumns(openers), aggregates=dict.fromkeys(openers, F.max))
+
+    def outcome(gap: int) -> list[str]:
+        before = f"earlier - earlier_{gap}"
+        return [
+            f"{gap} AS gap_sec",
+            f"count_if({before} = 0) AS n_sessions",
+            f"count_if({before} = 0) - count_if({before} < 2 AND {before} + n >= 2) AS n_single",
+            f"coalesce(max(t - t_{gap}) + {gap}, 0) AS longest_sec",
+            f"coalesce(max({before} + n), 0) AS largest_n",
+        ]
+
+    return tabulate(placed, map(outcome, gaps))
 
 
 def number_sessions(sessions: DataFrame, keys: Sequence[str] = SENSOR) -> DataFrame:
@@ -82,7 +109,7 @@ def label_sessions(readings: DataFrame, gap: int = DEFAULT_GAP, keys: Sequence[s
 
 def merge_spans(
     spans: DataFrame,
-    gap: int | str,
+    gap: int,
     keys: Sequence[str],
     more: Sequence[Column] = (),
     begin: str = "window_start",
@@ -95,7 +122,7 @@ def merge_spans(
 
     `more` aggregates merge further columns, and must keep the least `begin` if that is one of them.
     """
-    slice_sec = f"{_GAPS_PER_SLICE}L * {gap}"
+    slice_sec = _GAPS_PER_SLICE * gap
     home = align(begin, slice_sec)
     payload = [name for name in spans.columns if name not in (*keys, *BOUNDS, begin)]
     copies = spans.withColumn("_slice", F.explode(steps_covering(begin, "window_end", slice_sec))).withColumns(
@@ -108,16 +135,17 @@ def merge_spans(
 
 
 def _merge_within(spans: DataFrame, group: Sequence[str], more: Sequence[Column], begin: str) -> DataFrame:
-    in_order = Window.partitionBy(*group).orderBy(begin)
+    """Label each span with the latest `begin` that no earlier span reaches, and merge by that label."""
+    in_order = Window.partitionBy(GROUP_HASH, *group).orderBy(begin)
     reach = F.max("window_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opener = F.max(F.expr(f"if({begin} <= _reach, NULL, {begin})")).over(in_order)
-    labelled = spans.withColumn("_reach", reach).withColumn("_opener", opener)
+    labelled = with_group_hash(spans, group).withColumn("_reach", reach).withColumn("_opener", opener)
     bounds = [F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end")]
-    merged = merge_parts(labelled, [*group, "_opener"], *more, *bounds)
-    return merged.select(*group, *BOUNDS, *merged.drop(*group, "_opener", *BOUNDS).columns)
+    merged = labelled.groupBy(GROUP_HASH, *group, "_opener").agg(*bounds, *merged_measures(), *more)
+    return merged.drop(GROUP_HASH, "_opener")
 
 
-def _bursts(parts: DataFrame, gap: int | str, keys: Sequence[str]) -> DataFrame:
+def _bursts(parts: DataFrame, gap: int, keys: Sequence[str]) -> DataFrame:
     """Pre-aggregate by cells of gap + 1 seconds, within which no session can end."""
     bounds = [F.expr("min(t) AS window_start"), F.expr(f"max(t) + {gap} AS window_end")]
-    return merge_parts(parts, [*keys, align("t", f"{gap} + 1").alias("_cell")], *bounds).drop("_cell")
+    return merge_parts(parts, [*keys, align("t", gap + 1).alias("_cell")], *bounds).drop("_cell")

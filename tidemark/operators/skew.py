@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize, shuffle_partitions
@@ -15,16 +15,16 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 _ROWS_PER_PROBE = 256
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | bool:
+def hot_keys(rows: DataFrame, keys: Sequence[str], position: str = "seq") -> Column | bool:
     """A condition that holds for the keys too large for one task, or False if there are none.
 
-    Sizes are estimated from one row in 256. Rows are probed by a hash of `seq`, a filter that
-    Spark applies at the scan, before any parsing. Four keys are listed per shuffle partition
-    at most, so a key left off the list holds about a quarter of a task's even share or less.
+    Sizes are estimated from one row in 256. Rows are probed by a hash of their `position`, a
+    filter that Spark applies at the scan, before any parsing. Four keys are listed per shuffle
+    partition at most, so a key left off the list holds a quarter of a task's even share or less.
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     largest = (
-        rows.where(f"xxhash64(seq) & {_ROWS_PER_PROBE - 1} = 0")
+        rows.where(f"xxhash64(`{position}`) & {_ROWS_PER_PROBE - 1} = 0")
         .groupBy(F.expr(f"{key_hash} AS key_hash"))
         .count()
         .where(f"count * {_ROWS_PER_PROBE} >= {HOT_KEY_ROWS}")
@@ -56,9 +56,9 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], max_broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Inner join to a flat table that is usually small: broadcast if measured so, else salted."""
-    table = materialize(table)
     widths = [f"8 + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "8" for name, kind in table.dtypes]
-    table_bytes = table.selectExpr(f"coalesce(sum(16 + {' + '.join(widths)}), 0)").first()[0]
-    if table_bytes <= max_broadcast_bytes:
+    size = Observation()
+    table = materialize(table.observe(size, F.expr(f"coalesce(sum(16 + {' + '.join(widths)}), 0) AS bytes")))
+    if size.get["bytes"] <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(on))
     return salted_join(rows, table, on)

@@ -30,15 +30,15 @@ MAX_PARALLELISM = 8
 MAX_DELAY = 3600
 
 ACCEPTED = "accepted"
+SETTINGS = ("parallelism", "delay_sec", "run_mode")
 
 _ID = "submission_id"
 _SENSOR = (_ID, "sensor")
-_SETTINGS = ("parallelism", "delay_sec", "run_mode")
 _NEED_TOKENS = ("partitioning", "side-outputs")
 
 
 def check_requests(submissions: DataFrame) -> DataFrame:
-    """Add each request's `verdict`. Accepted ones get their settings in force, rejected ones nulls."""
+    """Add each request's `verdict`. Accepted ones get their settings in force, and rejected ones stay as sent."""
     verdict = (
         F.when(F.isnull("scenario") | ~F.col("scenario").isin(*SCENARIOS), "unknown_scenario")
         .when(is_blank("input_text"), "empty_input")
@@ -54,7 +54,7 @@ def check_requests(submissions: DataFrame) -> DataFrame:
     }
     accepted = F.col("verdict") == ACCEPTED
     checked = submissions.withColumn("verdict", verdict)
-    return checked.withColumns({name: F.when(accepted, value) for name, value in in_force.items()})
+    return checked.withColumns({name: F.when(accepted, value).otherwise(F.col(name)) for name, value in in_force.items()})
 
 
 def run_requests(accepted: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def run_requests(accepted: DataFrame) -> DataFrame:
     return accepted.join(outcomes, _ID, "left").select(
         _ID,
         "scenario",
-        *_SETTINGS,
+        *SETTINGS,
         F.when(failed, FAILED).otherwise(FINISHED).alias("status"),
         F.when(failed, "Input must not be empty").alias("error"),
         F.expr("coalesce(result_count, 0) AS result_count"),
@@ -84,14 +84,14 @@ def run_requests(accepted: DataFrame) -> DataFrame:
 
 def request_lines(requests: DataFrame) -> DataFrame:
     """The lines of each request's `input_text`, with the request's settings. `seq` counts per request."""
-    lines = split_lines(requests.select(_ID, *_SETTINGS, "input_text"), "input_text")
+    lines = split_lines(requests.select(_ID, *SETTINGS, "input_text"), "input_text")
     return lines.withColumn("seq", F.col("line_no").cast("bigint")).drop("line_no")
 
 
 def watermarked_readings(lines: DataFrame, split: Column | bool = False) -> DataFrame:
     """Parse request lines, each request with a watermark of its own. In BATCH mode there is none."""
     delay = F.expr(f"if(run_mode = '{BATCH}', NULL, delay_sec)")
-    return arrival_watermark(parse_readings(lines), delay, scope=[_ID], split=split).drop(*_SETTINGS)
+    return arrival_watermark(parse_readings(lines), delay, scope=[_ID], split=split).drop(*SETTINGS)
 
 
 def marked_readings(lines: DataFrame, windows: FixedWindows, split: Column | bool = False) -> DataFrame:
@@ -133,8 +133,7 @@ def _sessions(lines: DataFrame) -> DataFrame:
 
 
 def _windows_and_late_readings(lines: DataFrame) -> DataFrame:
-    marked = marked_readings(lines, tumbling())
-    return late_side_output(drop_late(marked, tumbling(), _SENSOR, event_times=True), marked, _SENSOR)
+    return late_side_output(marked_readings(lines, tumbling()), tumbling(), _SENSOR)
 
 
 def _running_averages(lines: DataFrame) -> DataFrame:

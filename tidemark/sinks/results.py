@@ -1,4 +1,4 @@
-"""The last step of a batch job: store its rows and its text lines, and report how many there are."""
+"""The last step of a job: store its rows and its text lines, and report how many there are."""
 
 from __future__ import annotations
 
@@ -6,10 +6,9 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tidemark.folder import Folder
-from tidemark.sinks.tables import SnapshotTable
+from tidemark.sinks.tables import AppendTable, SnapshotTable
 
 PREVIEW_ROWS = 1000
 
@@ -32,13 +31,26 @@ def store_lines(rows: DataFrame, line: Column, folder: Folder) -> SnapshotTable:
     return table
 
 
-def result_sink(
-    rows: DataFrame, output: Folder, line: Column | None = None, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Compute `rows` once into `output/rows`, and export their lines to `output/lines`.
-
-    Without `line`, the rows' own column `result_line` is exported.
-    """
+def result_sink(rows: DataFrame, output: Folder, line: Column | None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute `rows` once into `output/rows`, and export their `line`, if any, to `output/lines`."""
     stored = store_rows(rows, output / "rows", partition_by)
-    store_lines(stored, F.col("result_line") if line is None else line, output / "lines")
+    if line is not None:
+        store_lines(stored, line, output / "lines")
     return stored
+
+
+class ResultLog:
+    """The streaming form of `result_sink`: `rows` and `lines` that grow by one version per micro-batch."""
+
+    def __init__(self, output: Folder, partition_by: Sequence[str] = ()) -> None:
+        self.rows = AppendTable(output / "rows", partition_by)
+        self.lines = AppendTable(output / "lines", file_format="text")
+
+    def append(self, rows: DataFrame, batch_id: int, line: Column | None = None) -> None:
+        stored = self.rows.append(rows, batch_id)
+        if line is not None:
+            self.lines.append(stored.select(line.alias("value")), batch_id)
+
+    def read(self) -> DataFrame:
+        log.info("%d results in %s", self.rows.count(), self.rows.folder)
+        return self.rows.read()

@@ -1,6 +1,6 @@
 """Tables that are replaced, appended to or upserted into, on plain files.
 
-Every write goes to a new subfolder `version=N`, which appears in one rename once it is
+Every write goes to a new numbered subfolder, which appears in one rename once it is
 complete. A failed write therefore leaves the earlier content readable, and writing a version
 that exists is a no-op, which makes retried micro-batches and repeated loads harmless. Nothing
 is deleted: superseded versions are left to the storage's retention rules. A table has one
@@ -25,6 +25,8 @@ _SUMMARY = "_summary.json"
 class VersionedTable:
     """A folder of numbered writes, each optionally divided into subfolders by `partition_by`."""
 
+    prefix = f"{_VERSION}="
+
     def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
         self.folder = folder
         self.partition_by = list(partition_by)
@@ -32,14 +34,14 @@ class VersionedTable:
         self._summaries: dict[int, dict] = {}
 
     def location(self, version: int) -> Folder:
-        return self.folder / f"{_VERSION}={version}"
+        return self.folder / f"{self.prefix}{version}"
 
     def has(self, version: int) -> bool:
         return version in self._summaries or self.location(version).exists()
 
     def versions(self) -> list[int]:
-        prefix = f"{_VERSION}="
-        return sorted(int(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix))
+        names = self.folder.names()
+        return sorted(int(name.removeprefix(self.prefix)) for name in names if name.startswith(self.prefix))
 
     def newest_version(self) -> int:
         return self._written_versions()[-1]
@@ -64,15 +66,23 @@ class VersionedTable:
             self._summaries[version] = self.location(version).read_json(_SUMMARY)
         return self._summaries[version]
 
-    def _read(self, versions: Sequence[int], *more: str) -> DataFrame:
+    def _read(self, versions: Sequence[int]) -> DataFrame:
+        """The rows of some versions, with their `version`."""
         schema = StructType.fromJson(self._summary(versions[-1])["schema"])
-        reader = self.folder.spark.read.format(self.file_format).option("basePath", self.folder.path)
-        reader = reader.schema(StructType([*schema.fields]).add(_VERSION, "long"))
-        return reader.load([self.location(version).path for version in versions]).select(*schema.names, *more)
+        reader = self.folder.spark.read.format(self.file_format).schema(schema)
+        paths = [self.location(version).path for version in versions]
+        if len(versions) == 1:
+            return reader.load(paths).select(*schema.names, F.lit(versions[0]).alias(_VERSION))
+        return reader.option("basePath", self.folder.path).load(paths).select(*schema.names, _VERSION)
 
 
 class SnapshotTable(VersionedTable):
-    """A table whose content is its newest version."""
+    """A table whose content is its newest version.
+
+    The subfolders are named `vN`, so that a plain reader cannot take them for partitions of one table.
+    """
+
+    prefix = "v"
 
     def replace(self, frame: DataFrame, version: int | None = None) -> None:
         """Make `frame` the content. Repeating an explicit `version` changes nothing."""
@@ -82,7 +92,7 @@ class SnapshotTable(VersionedTable):
             self._write(frame, version)
 
     def read(self, version: int | None = None) -> DataFrame:
-        return self._read([self.newest_version() if version is None else version])
+        return self._read([self.newest_version() if version is None else version]).drop(_VERSION)
 
     def count(self) -> int:
         """The rows of the content, as counted while they were written."""
@@ -96,10 +106,10 @@ class AppendTable(VersionedTable):
         """Add the rows unless this version is there already, and return the version as stored."""
         if not self.has(version):
             self._write(frame, version)
-        return self._read([version])
+        return self._read([version]).drop(_VERSION)
 
     def read(self) -> DataFrame:
-        return self._read(self._written_versions())
+        return self._read(self._written_versions()).drop(_VERSION)
 
     def count(self) -> int:
         """The rows of the content, as counted while they were written."""
@@ -153,7 +163,7 @@ class KeyedTable(VersionedTable):
             raise ValueError(f"version {version} of {self.folder} needs version {version - 1} first")
 
     def _history(self, version: int) -> DataFrame:
-        return self._read(range(version - version % self.FULL_EVERY, version + 1), _VERSION)
+        return self._read(range(version - version % self.FULL_EVERY, version + 1))
 
     def _newest(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in (*self.keys, _VERSION)]

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.folder import Folder
-from tidemark.sinks.tables import AppendTable
-
-log = logging.getLogger(__name__)
+from tidemark.sinks.results import ResultLog
 
 
 class StreamJob(ABC):
@@ -61,30 +58,21 @@ class StreamJob(ABC):
 
 
 class AppendJob(StreamJob):
-    """A job that appends each result once to `rows`, and its text to `lines` if it has any."""
+    """A job that appends each result once to its `output`."""
 
     def __init__(self, folder: Folder, partition_by: Sequence[str] = ()) -> None:
         super().__init__(folder)
-        self.rows = AppendTable(folder / "rows", partition_by)
-        self.lines = AppendTable(folder / "lines", file_format="text")
-
-    def emit(self, rows: DataFrame, batch_id: int, line: Column | None = None) -> DataFrame:
-        """Append one batch's results, and return them as stored."""
-        stored = self.rows.append(rows, batch_id)
-        if line is not None:
-            self.lines.append(stored.select(line.alias("value")), batch_id)
-        return stored
+        self.output = ResultLog(folder, partition_by)
 
     def result(self) -> DataFrame:
-        log.info("%d results in %s", self.rows.count(), self.rows.folder)
-        return self.rows.read()
+        return self.output.read()
 
 
 class WindowedJob(AppendJob):
     """A job that holds results back until a watermark releases them, or the end of input does."""
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()) -> None:
-        super().__init__(folder, partition_by)
+    def __init__(self, folder: Folder) -> None:
+        super().__init__(folder)
         self._end = folder / "end-of-input"
 
     @abstractmethod
@@ -95,7 +83,7 @@ class WindowedJob(AppendJob):
         """Process the rest of the input and release all open windows. The job takes no input after that."""
         self.catch_up(stream)
         if not self._end.exists():
-            last_batch = self.rows.newest_version()
+            last_batch = self.output.rows.newest_version()
             with self._end.publishing() as draft:
                 draft.write_json("batch.json", last_batch + 1)
         self.flush(self._end.read_json("batch.json"))

@@ -31,7 +31,7 @@ class WordCountStream(AppendJob):
                 counts = counts.union(earlier).groupBy("word").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
             with cached(counts):
                 updates = count_updates(counts, "before").select("word", "n", word_count_line().alias("result_line"))
-                self.emit(updates, batch_id, F.col("result_line"))
+                self.output.append(updates, batch_id, F.col("result_line"))
                 self.state.upsert(counts.drop("before"), batch_id)
 
 
@@ -66,6 +66,6 @@ class RunningAverageStream(AppendJob):
 
     def _apply(self, pairs: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
         rows = running_average(pairs, state=earlier).withColumn("result_line", running_average_line())
-        self.emit(rows, batch_id, F.col("result_line"))
+        self.output.append(rows, batch_id, F.col("result_line"))
         sums = union_all([keyed_sum(pairs)] + ([] if earlier is None else [earlier]))
         self.state.upsert(sums.groupBy(*ACCOUNT).agg(*[F.sum(name).alias(name) for name in COUNT_AND_SUM]), batch_id)

@@ -60,14 +60,14 @@ class RelaxedTumblingStream(WindowedJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.rows.has(batch_id):
+        if self.output.rows.has(batch_id):
             _update_state_only(batch)
         else:
-            self.emit(self._in_seconds(batch), batch_id)
+            self.output.append(self._in_seconds(batch), batch_id)
 
     def flush(self, batch_id: int) -> None:
         state = self.folder.spark.read.format("statestore").load(self.checkpoint.path)
-        self.emit(self._in_seconds(state.select("key.*", "value.*").toDF(*SENSOR, "window", *MEASURES)), batch_id)
+        self.output.append(self._in_seconds(state.select("key.*", "value.*").toDF(*SENSOR, "window", *MEASURES)), batch_id)
 
     def _in_seconds(self, summaries: DataFrame) -> DataFrame:
         bounds = [f"unix_millis(window.{edge}) + {self._origin} AS window_{edge}" for edge in ("start", "end")]

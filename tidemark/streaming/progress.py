@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.folder import Folder
-from tidemark.operators.lateness import arrival_watermark
+from tidemark.operators.lateness import arrival_watermark, mark_late
+from tidemark.operators.windows import FixedWindows
 
 
 class Position(NamedTuple):
@@ -47,12 +48,20 @@ class FeedProgress:
                 draft.write_json("position.json", after._asdict())
         return after
 
-    def watermark(self, readings: DataFrame, batch_id: int, delay: int) -> tuple[DataFrame, int | None]:
-        """The batch with the `watermark` that each reading met, and the watermark that it leaves behind."""
-        after = self.advance(readings, batch_id)
+    def watermarked(self, readings: DataFrame, batch_id: int, delay: int) -> DataFrame:
+        """`arrival_watermark` for one micro-batch, taking the earlier ones into account."""
         inherited = F.lit(self.before(batch_id).watermark(delay)).cast("bigint")
-        tagged = arrival_watermark(readings, delay).withColumn("watermark", F.greatest("watermark", inherited))
-        return tagged, after.watermark(delay)
+        return arrival_watermark(readings, delay).withColumn("watermark", F.greatest("watermark", inherited))
+
+    def marked(self, readings: DataFrame, batch_id: int, windows: FixedWindows, delay: int) -> DataFrame:
+        """`mark_late` for one micro-batch, taking the earlier ones into account."""
+        closed_earlier = closed_by(self.before(batch_id).watermark(delay))
+        return mark_late(readings, windows, delay).withColumn("late", F.col("late") | closed_earlier)
+
+
+def closed_by(watermark: int | None) -> Column:
+    """Whether a row's `window_end` is at or below the watermark."""
+    return F.lit(False) if watermark is None else F.col("window_end") <= watermark
 
 
 def _greatest(*values: int | None) -> int | None:

@@ -27,7 +27,7 @@ class NumberRoutingStream(AppendJob):
         return route_numbers(split_tokens(stream)).withColumn("result_line", routed_number_line())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.emit(batch, batch_id, F.col("result_line"))
+        self.output.append(batch, batch_id, F.col("result_line"))
 
 
 class TriageStream(AppendJob):
@@ -49,8 +49,8 @@ class TriageStream(AppendJob):
         route = F.when(F.isnotnull("reason"), "invalid").when(is_closed(), "late").otherwise("on_time")
         watermark = F.expr("if(reason IS NULL, watermark, NULL) AS watermark")
         with cached(batch) as lines:
-            tagged, _ = self.progress.watermark(lines, batch_id, self.delay)
-            routed = self.windows.assign(tagged).select(
+            self.progress.advance(lines, batch_id)
+            routed = self.windows.assign(self.progress.watermarked(lines, batch_id, self.delay)).select(
                 "seq", route.alias("route"), "sensor", "t", "val", watermark, "line", "reason"
             )
-            self.emit(routed, batch_id)
+            self.output.append(routed, batch_id)

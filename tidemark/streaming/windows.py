@@ -14,26 +14,28 @@ from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least, require_delay
 from tidemark.folder import Folder
-from tidemark.functions.render import late_data_line, window_line
-from tidemark.operators.lateness import DEFAULT_DELAY, is_closed, late_side_output
-from tidemark.operators.routing import union_all
+from tidemark.functions.render import late_reading_line, window_line
+from tidemark.operators.lateness import DEFAULT_DELAY
+from tidemark.operators.routing import union_all, union_tagged
 from tidemark.operators.scan import TIME_LEVELS, running
 from tidemark.operators.session_replay import advance_sessions
 from tidemark.operators.sessions import DEFAULT_GAP
 from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR, as_parts, list_event_times, merge_parts
 from tidemark.operators.windows import FixedWindows, tumbling
 from tidemark.session import cached
+from tidemark.sinks.results import ResultLog
 from tidemark.sinks.tables import KeyedTable, SnapshotTable
 from tidemark.streaming.job import WindowedJob
-from tidemark.streaming.progress import FeedProgress
+from tidemark.streaming.progress import FeedProgress, closed_by
 
 
 class PerEventWindowJob(WindowedJob):
     """Keeps open windows in a table, and releases those that each batch's watermark has passed."""
 
-    def __init__(self, folder: Folder, delay: int, partition_by: Sequence[str] = ()) -> None:
-        super().__init__(folder, partition_by)
+    def __init__(self, folder: Folder, delay: int, event_times: bool) -> None:
+        super().__init__(folder)
         self.delay = require_delay(delay)
+        self.event_times = event_times
         self.progress = FeedProgress(folder / "progress")
         self.open_windows = SnapshotTable(folder / "open")
 
@@ -42,73 +44,54 @@ class PerEventWindowJob(WindowedJob):
         """Emit windows, given in the form in which they are kept while open."""
 
     def flush(self, batch_id: int) -> None:
-        self.release(self.open_before(batch_id), batch_id)
-
-    def open_before(self, batch_id: int) -> DataFrame | None:
-        return self.open_windows.read(batch_id - 1) if batch_id else None
-
-    def hold_open(self, windows: DataFrame, watermark: int | None, batch_id: int) -> DataFrame:
-        """Save the windows that end above the watermark, and return the others."""
-        closed = F.lit(False) if watermark is None else F.col("window_end") <= watermark
-        self.open_windows.replace(windows.where(~closed), batch_id)
-        return windows.where(closed)
+        self.release(self.open_windows.read(batch_id - 1), batch_id)
 
 
 class WindowStream(PerEventWindowJob):
     """Tumbling or sliding summaries per sensor. A reading is left out of windows that have closed."""
 
     def __init__(
-        self,
-        folder: Folder,
-        windows: FixedWindows,
-        delay: int = DEFAULT_DELAY,
-        event_times: bool = True,
-        partition_by: Sequence[str] = (),
+        self, folder: Folder, windows: FixedWindows, delay: int = DEFAULT_DELAY, event_times: bool = True
     ) -> None:
-        super().__init__(folder, delay, partition_by)
+        super().__init__(folder, delay, event_times)
         self.windows = windows
-        self.event_times = event_times
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as readings:
-            tagged, watermark = self.watermarked(readings, batch_id)
-            with cached(tagged):
-                marked = self.windows.assign(tagged).withColumn("late", is_closed())
-                self.advance(marked, watermark, batch_id)
-
-    def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        return self.progress.watermark(readings, batch_id, self.delay)
-
-    def advance(self, marked: DataFrame, watermark: int | None, batch_id: int) -> None:
-        self.release(self.closed_parts(marked, watermark, batch_id), batch_id)
-
-    def closed_parts(self, marked: DataFrame, watermark: int | None, batch_id: int) -> DataFrame:
-        """Add the on-time readings to the open windows, and return the parts of those that now close."""
         group = [*SENSOR, *BOUNDS, "t"] if self.event_times else [*SENSOR, *BOUNDS]
-        parts = as_parts(marked.where("NOT late")).select(*group, *MEASURES)
-        if batch_id:
-            parts = parts.unionByName(self.open_before(batch_id))
-        return self.hold_open(merge_parts(parts, group), watermark, batch_id)
+        with cached(batch) as readings:
+            marked, watermark = self.mark(readings, batch_id)
+            parts = as_parts(marked.where("NOT late")).select(*group, *MEASURES)
+            if batch_id:
+                parts = parts.unionByName(self.open_windows.read(batch_id - 1))
+            self.open_windows.replace(merge_parts(parts.where(~closed_by(watermark)), group), batch_id)
+            self.release(parts.where(closed_by(watermark)), batch_id)
+
+    def mark(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """The batch's readings in their windows, marked `late` or not, and the watermark that it leaves."""
+        after = self.progress.advance(readings, batch_id)
+        return self.progress.marked(readings, batch_id, self.windows, self.delay), after.watermark(self.delay)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         summaries = self.windows.summarize(closed, SENSOR, self.event_times)
-        self.emit(summaries, batch_id, window_line() if self.event_times else None)
+        self.output.append(summaries, batch_id, window_line() if self.event_times else None)
 
 
 class LateDataStream(WindowStream):
-    """Tumbling summaries on the route 'window', and every late reading on the route 'late'."""
+    """Tumbling summaries of the on-time readings, and every late reading in the side output `late`."""
 
-    def __init__(self, folder: Folder, size: int = 10, delay: int = 0) -> None:
-        super().__init__(folder, tumbling(size), delay, partition_by=["route"])
+    def __init__(self, folder: Folder, size: int = 10, delay: int = 0, event_times: bool = True) -> None:
+        super().__init__(folder, tumbling(size), delay, event_times)
+        self.side_output = ResultLog(folder / "late")
 
-    def advance(self, marked: DataFrame, watermark: int | None, batch_id: int) -> None:
-        summaries = self.windows.summarize(self.closed_parts(marked, watermark, batch_id), SENSOR, event_times=True)
-        self.emit(late_side_output(summaries, marked), batch_id, late_data_line())
+    def mark(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        marked, watermark = super().mark(readings, batch_id)
+        self.side_output.append(marked.where("late").select(*readings.columns), batch_id, late_reading_line())
+        return marked, watermark
 
-    def release(self, closed: DataFrame, batch_id: int) -> None:
-        summaries = self.windows.summarize(closed, SENSOR, event_times=True)
-        nothing_late = self.rows.read().withColumn("late", F.lit(False))
-        self.emit(late_side_output(summaries, nothing_late), batch_id, late_data_line())
+    def result(self) -> DataFrame:
+        """Both outputs together, on the `route` 'window' or 'late'."""
+        late = self.side_output.read().select(*SENSOR, "t", "val")
+        return union_tagged({"window": self.output.read(), "late": late}, "route")
 
 
 class UnionWindowStream(WindowStream):
@@ -119,16 +102,15 @@ class UnionWindowStream(WindowStream):
 
     def __init__(self, folder: Folder, feeds: Sequence[str], windows: FixedWindows, delay: int = DEFAULT_DELAY) -> None:
         super().__init__(folder, windows, delay, event_times=False)
-        self.feeds = {feed: FeedProgress(folder / "progress" / feed) for feed in feeds}
-
-    def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        tagged, watermarks = zip(
-            *(
-                progress.watermark(readings.where(F.col("feed") == feed), batch_id, self.delay)
-                for feed, progress in self.feeds.items()
-            )
-        )
-        return union_all(tagged), None if None in watermarks else min(watermarks)
+        self.feeds = {feed: FeedProgress(self.progress.folder / feed) for feed in feeds}
+
+    def mark(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        marked, watermarks = [], []
+        for feed, progress in self.feeds.items():
+            own = readings.where(F.col("feed") == feed)
+            watermarks.append(progress.advance(own, batch_id).watermark(self.delay))
+            marked.append(progress.marked(own, batch_id, self.windows, self.delay))
+        return union_all(marked), None if None in watermarks else min(watermarks)
 
 
 class WindowAverageStream(WindowStream):
@@ -140,11 +122,13 @@ class WindowAverageStream(WindowStream):
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         sums = {"n_windows": F.sum, "running_total": F.sum}
-        steps = closed.selectExpr(*SENSOR, "window_start", "total", "1L AS n_windows", "total AS running_total")
+        steps = self.windows.summarize(closed).selectExpr(
+            *SENSOR, "window_start", "total", "1L AS n_windows", "total AS running_total"
+        )
         with cached(steps):
             seeds = self.state.lookup(steps, batch_id - 1) if batch_id else None
             so_far = running(steps, SENSOR, ["window_start"], sums, seeds=seeds, levels=TIME_LEVELS)
-            self.emit(so_far.selectExpr("*", "running_total / n_windows AS average"), batch_id)
+            self.output.append(so_far.selectExpr("*", "running_total / n_windows AS average"), batch_id)
             self.state.accumulate(steps.select(*SENSOR, *sums), sums, batch_id)
 
 
@@ -154,20 +138,21 @@ class SessionStream(PerEventWindowJob):
     def __init__(
         self, folder: Folder, gap: int = DEFAULT_GAP, delay: int = DEFAULT_DELAY, event_times: bool = True
     ) -> None:
-        super().__init__(folder, delay)
+        super().__init__(folder, delay, event_times)
         self.gap = require_at_least("gap", gap, 1)
-        self.event_times = event_times
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        still_open = self.open_windows.read(batch_id - 1) if batch_id else None
         with cached(batch) as readings:
-            tagged, watermark = self.progress.watermark(readings, batch_id, self.delay)
-            with cached(tagged):
-                sessions = advance_sessions(tagged, self.open_before(batch_id), self.gap, SENSOR, self.event_times)
+            closed = closed_by(self.progress.advance(readings, batch_id).watermark(self.delay))
+            with cached(self.progress.watermarked(readings, batch_id, self.delay)) as watermarked:
+                sessions = advance_sessions(watermarked, still_open, self.gap, SENSOR, self.event_times)
         with cached(sessions):
-            self.release(self.hold_open(sessions, watermark, batch_id), batch_id)
+            self.open_windows.replace(sessions.where(~closed), batch_id)
+            self.release(sessions.where(closed), batch_id)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         if self.event_times:
-            self.emit(list_event_times(closed), batch_id, window_line())
+            self.output.append(list_event_times(closed), batch_id, window_line())
         else:
-            self.emit(closed, batch_id)
+            self.output.append(closed, batch_id)
