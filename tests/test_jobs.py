@@ -20,6 +20,7 @@ STATEMENTS = {
     "ingest_readings": "ingest/timed_readings",
     "ingest_pairs": "ingest/typed_pairs",
     "quarantine_reading_lines": "ingest/rejected_reading_lines",
+    "quarantine_pair_lines": "ingest/rejected_pair_lines",
     "union_feeds": "ingest/readings_of_both_feeds",
     "wordcount_batch": "words/final_counts",
     "tokenize_running_counts": "words/counts_so_far",
@@ -58,6 +59,7 @@ STATEMENTS = {
     "events_user_sessions": "sessions/user_visits",
     "arrival_watermarks": "lateness/watermarks",
     "late_readings_replay": "lateness/late_readings",
+    "tumbling_replay": "lateness/replayed_tumbling_summaries",
     "sliding_replay": "lateness/replayed_sliding_summaries",
     "export_window_lines": "lateness/exported_lines",
     "late_correction_upsert": "lateness/corrected_windows",
@@ -65,6 +67,8 @@ STATEMENTS = {
     "batch_stream_diff": "lateness/mode_differences",
     "watermark_culprits": "lateness/blame_by_sensor",
     "window_firing_points": "lateness/firing_points",
+    "window_state_profile": "lateness/open_windows",
+    "watermark_stalls": "lateness/stalls",
     "watermark_delay_sweep": "lateness/losses_by_delay",
     "smallest_sufficient_delay": "lateness/sufficient_delays",
     "fit_sensor_delays": "lateness/fitted_delays",

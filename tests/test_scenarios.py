@@ -95,3 +95,23 @@ def test_the_command_line(spark, data_dir, tmp_path, capsys, monkeypatch):
     assert len(list(tmp_path.glob("rows/*/partition_id=*"))) == 2
     assert main(["job", "keyed_sum", data_dir, "--set", "delay=2"]) == 2
     assert main(["run", "session", "--delay", "-1"]) == 2
+
+
+@pytest.mark.parametrize("scenario", ["late-data", "keyed-state", "partitioning"])
+def test_watching_text_files_gives_the_lines_of_a_single_run(spark, tmp_path, monkeypatch, scenario):
+    monkeypatch.setattr("tidemark.cli.get_session", lambda: spark)
+    sample, inbox, output = SCENARIOS[scenario].sample, tmp_path / "inbox", tmp_path / "out"
+    pieces = sample.split()
+    inbox.mkdir()
+    (inbox / "n.txt").write_text("\n".join(pieces[2:3]))
+    (inbox / "m.txt").write_text("\n".join(pieces[:2]))
+    assert main(["watch", scenario, str(inbox), str(output), "--until", "idle"]) == 0
+    (inbox / "a.txt").write_text("\n".join(pieces[3:]))
+    assert main(["watch", scenario, str(inbox), str(output), "--until", "end"]) == 0
+
+    written = text_lines_in(output / "lines") + text_lines_in(output / "late" / "lines")
+    if scenario == "partitioning":
+        assert Counter(line.split(":")[0] for line in written) == Counter(pieces)
+        assert len({(line.split(":")[0], line[-1]) for line in written}) == len(set(pieces))
+    else:
+        assert Counter(written) == Counter(model.scenario_lines(scenario, sample, False, SCENARIOS[scenario].delay))

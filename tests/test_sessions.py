@@ -5,7 +5,7 @@ import pytest
 from tests import model
 from tests.compare import bag
 from tests.frames import readings_frame
-from tidemark.operators.sessions import extend_sessions, label_sessions, number_sessions, session_window
+from tidemark.operators.sessions import extend_sessions, label_sessions, number_sessions, session_window, sweep_gaps
 
 # Beside the random readings: one session that runs through many slices, and the limits of time.
 FEED = [
@@ -49,6 +49,16 @@ def test_pauses_run_from_one_session_to_the_next(spark):
     assert bag(number_sessions(sessions), "sensor", "session_no", "pause_sec") == Counter(expected)
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_a_gap_sweep_equals_building_the_sessions_of_each_gap(spark, monkeypatch, split):
+    monkeypatch.setattr("tidemark.operators.sessions.hot_keys", lambda *_: split)
+    expected = []
+    for gap in (1, 6, 7, 300):
+        lengths, sizes = zip(*((end - start, n) for _, start, end, n, *_ in model.sessions(FEED, gap, None)))
+        expected.append((gap, len(sizes), sizes.count(1), max(lengths), max(sizes)))
+    assert bag(sweep_gaps(readings_frame(spark, FEED), [300, 1, 6, 7])) == Counter(expected)
+
+
 def test_the_gap_must_be_positive(spark):
     with pytest.raises(ValueError, match="gap"):
         session_window(readings_frame(spark, []), 0)

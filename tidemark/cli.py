@@ -1,4 +1,4 @@
-"""The command line: `list` the jobs, run a `job` over a data folder, or `run` a scenario."""
+"""The command line: `list` the jobs, run a `job`, `run` a scenario once, or let one `watch` a folder."""
 
 from __future__ import annotations
 
@@ -9,11 +9,14 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from tidemark.folder import Folder
 from tidemark.jobs.catalog import all_jobs
+from tidemark.plans.live import LiveScenario
 from tidemark.plans.runner import FAILED, resolve_settings, run_scenario
 from tidemark.plans.scenarios import SCENARIOS, STREAMING
 from tidemark.session import get_session
 from tidemark.sources.lines import read_text_files
+from tidemark.sources.streams import watch_folder, watch_text_files
 from tidemark.sources.tables import LINES
 
 
@@ -54,6 +57,21 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--parallelism", type=int)
     run.add_argument("--delay", type=int, help="the watermark delay in seconds")
     run.add_argument("--output", help="where to store all result lines")
+
+    watch = commands.add_parser("watch", help="run a scenario on the files that keep arriving in a folder")
+    watch.set_defaults(command=_watch)
+    watch.add_argument("scenario", choices=SCENARIOS)
+    watch.add_argument("inbox", help="the folder in which files arrive")
+    watch.add_argument("output", help="the folder for results and state; use it again to resume")
+    watch.add_argument("--parquet", action="store_true", help="the files are Parquet tables of seq and line, not text")
+    watch.add_argument("--parallelism", type=int)
+    watch.add_argument("--delay", type=int, help="the watermark delay in seconds")
+    watch.add_argument(
+        "--until",
+        choices=["stopped", "idle", "end"],
+        default="stopped",
+        help="'idle' stops after the files that are there; 'end' then also releases the open windows for good",
+    )
     return parser
 
 
@@ -93,3 +111,16 @@ def _run_scenario(arguments: argparse.Namespace) -> int:
         print(line)
     print(f"{report.status}: {report.result_count} results in {report.output}", file=sys.stderr)
     return 0
+
+
+def _watch(arguments: argparse.Namespace) -> int:
+    spark, inbox = get_session(), arguments.inbox
+    job = LiveScenario(Folder(spark, arguments.output), arguments.scenario, arguments.parallelism, arguments.delay)
+    stream = watch_folder(spark, inbox, LINES) if arguments.parquet else watch_text_files(spark, inbox)
+    if arguments.until == "stopped":
+        job.start(stream).awaitTermination()
+    elif arguments.until == "idle":
+        job.catch_up(stream)
+    else:
+        job.run_to_end(stream)
+    return 0

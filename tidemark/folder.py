@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from tidemark.session import shared_folder
 
+_VALUE = "value.json"
+
 
 class Folder:
     """A path with the few file operations that jobs need. Nothing here deletes."""
@@ -78,6 +80,17 @@ class Folder:
         finally:
             stream.close()
 
+    def settle(self, proposal: Any) -> Any:
+        """Keep a small JSON value at this path unless one is there already, and return the one kept."""
+        if self.exists():
+            return self.settled()
+        with self.publishing() as draft:
+            draft.write_json(_VALUE, proposal)
+        return proposal
+
+    def settled(self) -> Any:
+        return self.read_json(_VALUE)
+
 
 def output_folder(spark: SparkSession, job: str, output: str | None) -> Folder:
     """The folder that a job writes to: `output`, or else a new one in the shared folder."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # The formats of the exported lines. Consumers match them character by character.
 WORD_COUNT = "{word} -> {n}"
 PLACEMENT = "{token}: rebalance -> subtask {rebalance_partition}, keyBy -> subtask {key_partition}"
-WINDOW = "WINDOW [{window_start}s, {window_end}s) key={sensor} count={n} sum={total} max={max_value} events=[{event_times}]"
+WINDOW = "WINDOW [{window_start}s, {window_end}s) key={sensor} count={n} sum={total} max={max_value}"
+WINDOW_WITH_EVENT_TIMES = WINDOW + " events=[{event_times}]"
 LATE_READING = "LATE event key={sensor} time={t}s value={val} (side output)"
 RUNNING_AVERAGE = "{account}: value={val} -> count={n} sum={total} avg={average}"
 INVALID_TOKEN = "INVALID (side output): '{token}' is not a number"
@@ -47,16 +48,16 @@ def placement_line() -> Column:
     return fill(PLACEMENT)
 
 
-def window_line() -> Column:
-    return fill(WINDOW)
+def window_line(event_times: bool = True) -> Column:
+    return fill(WINDOW_WITH_EVENT_TIMES if event_times else WINDOW)
 
 
 def late_reading_line() -> Column:
     return fill(LATE_READING)
 
 
-def late_data_line() -> Column:
-    return F.when(F.col("route") == "late", late_reading_line()).otherwise(window_line())
+def late_data_line(event_times: bool = True) -> Column:
+    return F.when(F.col("route") == "late", late_reading_line()).otherwise(window_line(event_times))
 
 
 def running_average_line() -> Column:

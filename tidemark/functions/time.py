@@ -11,7 +11,7 @@ MAX_EVENT_SECONDS = 9_000_000_000_000
 
 def is_event_time(seconds: str) -> Column:
     """Whether the column holds a time that can be windowed."""
-    return F.col(seconds).between(-MAX_EVENT_SECONDS, MAX_EVENT_SECONDS)
+    return F.expr(f"`{seconds}` BETWEEN -{MAX_EVENT_SECONDS} AND {MAX_EVENT_SECONDS}")
 
 
 def align(seconds: str, step: int) -> Column:

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.folder import output_folder
+from tidemark.folder import Folder, output_folder
 from tidemark.functions.time import utc_day
 from tidemark.operators import parsing
 from tidemark.operators.routing import union_tagged
@@ -41,14 +40,22 @@ def ingest_pairs(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def quarantine_reading_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split reading lines into the routes 'usable' and 'quarantine', and return the latter with reasons."""
-    routed = parsing.inspect_reading_lines(load_lines(spark, data_dir, "reading_lines")).select(
-        "seq", "line", "reason", F.expr("if(reason IS NULL, 'usable', 'quarantine') AS route")
-    )
-    stored = store_rows(routed, output_folder(spark, "quarantine_reading_lines", output) / "rows", ["route"])
-    return stored.where("route = 'quarantine'").drop("route")
+    inspected = parsing.inspect_reading_lines(load_lines(spark, data_dir, "reading_lines"))
+    return _quarantine(inspected, output_folder(spark, "quarantine_reading_lines", output))
+
+
+def quarantine_pair_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Split account lines into the routes 'usable' and 'quarantine', and return the latter with reasons."""
+    inspected = parsing.inspect_pair_lines(load_lines(spark, data_dir, "pair_lines"))
+    return _quarantine(inspected, output_folder(spark, "quarantine_pair_lines", output))
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings of the decoded archive and of the raw feed, duplicates included, tagged by `feed`."""
     parsed = parsing.parse_readings(load_lines(spark, data_dir, "reading_lines"))
     return union_tagged({"archive": load_readings(spark, data_dir), "lines": parsed}, "feed")
+
+
+def _quarantine(inspected: DataFrame, output: Folder) -> DataFrame:
+    routed = inspected.selectExpr("seq", "line", "reason", "if(reason IS NULL, 'usable', 'quarantine') AS route")
+    return store_rows(routed, output / "rows", ["route"]).where("route = 'quarantine'").drop("route")

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.lateness import DEFAULT_DELAY, arrival_watermark, is_closed, mark_late
+from tidemark.operators.scan import running
 from tidemark.operators.skew import hot_keys
 from tidemark.operators.summaries import SENSOR
 from tidemark.operators.windows import tumbling
+from tidemark.session import materialize
 from tidemark.sources.tables import load_readings
 
 
@@ -76,3 +78,46 @@ def window_firing_points(spark: SparkSession, data_dir: str, delay: int = DEFAUL
         .agg(F.count_if("has_result").alias("n_results"), F.sum("n_late").alias("n_late"))
         .withColumnsRenamed({"closer_seq": "fired_seq", "closer_t": "fired_t"})
     )
+
+
+def window_state_profile(spark: SparkSession, data_dir: str, delay: int = DEFAULT_DELAY, size: int = 10) -> DataFrame:
+    """For each arrival that released results: the sensor windows held open then, and those released.
+
+    State only grows between such arrivals, so the greatest `n_open` is what a delay costs in state.
+    """
+    states = (
+        mark_late(load_readings(spark, data_dir), tumbling(size), delay)
+        .where("NOT late")
+        .groupBy("sensor", "window_end", "closer_seq")
+        .agg(F.min("seq").alias("opener_seq"))
+    )
+    changes = (
+        states.selectExpr("stack(2, opener_seq, 1, 0, closer_seq, 0, 1) AS (seq, opened, released)")
+        .where("seq IS NOT NULL")
+        .groupBy("seq")
+        .agg(F.expr("sum(opened - released) AS still_open"), F.sum("released").alias("n_released"))
+    )
+    return (
+        running(materialize(changes), [], ["seq"], {"still_open": F.sum})
+        .where("n_released > 0")
+        .selectExpr("seq AS fired_seq", "still_open + n_released AS n_open", "n_released")
+    )
+
+
+def watermark_stalls(spark: SparkSession, data_dir: str, delay: int = DEFAULT_DELAY, size: int = 10) -> DataFrame:
+    """For each value that the watermark took: the arrivals for which it stood still, and the late ones among them.
+
+    A clock that jumps ahead shows as one long stall in which nearly every reading is late.
+    """
+    return (
+        tumbling(size)
+        .assign(arrival_watermark(load_readings(spark, data_dir), delay))
+        .where("watermark IS NOT NULL")
+        .groupBy("watermark")
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            F.count("*").alias("n"),
+            F.count_if(is_closed()).alias("n_late"),
+        )
+    )

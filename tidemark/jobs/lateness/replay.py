@@ -41,6 +41,20 @@ def late_readings_replay(
     return store_rows(late, output_folder(spark, "late_readings_replay", output) / "rows")
 
 
+def tumbling_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    size: int = 10,
+    event_times: bool = True,
+) -> DataFrame:
+    """Store exactly the tumbling summaries that the streaming job emits for the archived arrivals."""
+    windows = tumbling(size)
+    summaries = drop_late(mark_late(load_readings(spark, data_dir), windows, delay), windows, event_times=event_times)
+    return store_rows(summaries, output_folder(spark, "tumbling_replay", output) / "rows")
+
+
 def sliding_replay(
     spark: SparkSession,
     data_dir: str,
@@ -48,20 +62,27 @@ def sliding_replay(
     delay: int = DEFAULT_DELAY,
     size: int = 20,
     slide: int = 10,
+    event_times: bool = True,
 ) -> DataFrame:
     """Store exactly the sliding summaries that the streaming job emits for the archived arrivals."""
     windows = sliding(size, slide)
-    summaries = drop_late(mark_late(load_readings(spark, data_dir), windows, delay), windows, event_times=True)
+    summaries = drop_late(mark_late(load_readings(spark, data_dir), windows, delay), windows, event_times=event_times)
     return store_rows(summaries, output_folder(spark, "sliding_replay", output) / "rows")
 
 
 def export_window_lines(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = 0, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = 0,
+    size: int = 10,
+    event_times: bool = True,
 ) -> DataFrame:
     """Export as text the summaries and the late readings that the late data job emits for the archive."""
     windows = tumbling(size)
-    results = late_side_output(mark_late(load_readings(spark, data_dir), windows, delay), windows)
-    lines = results.select(late_data_line().alias("result_line"))
+    marked = mark_late(load_readings(spark, data_dir), windows, delay)
+    results = late_side_output(marked, windows, event_times=event_times)
+    lines = results.select(late_data_line(event_times).alias("result_line"))
     return result_sink(lines, output_folder(spark, "export_window_lines", output), F.col("result_line"))
 
 

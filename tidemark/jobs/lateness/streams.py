@@ -13,10 +13,15 @@ from tidemark.streaming.windows import LateDataStream
 
 
 def late_data_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = 0, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = 0,
+    size: int = 10,
+    event_times: bool = True,
 ) -> DataFrame:
     """Append tumbling summaries of the on-time readings, and every late reading to a side output."""
-    job = LateDataStream(output_folder(spark, "late_data_stream", output), size, delay)
+    job = LateDataStream(output_folder(spark, "late_data_stream", output), size, delay, event_times)
     return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))
 
 

@@ -12,7 +12,7 @@ from tidemark.folder import output_folder
 from tidemark.functions.render import window_line
 from tidemark.operators.lateness import DEFAULT_DELAY, arrival_watermark
 from tidemark.operators.parsing import parse_readings
-from tidemark.operators.session_replay import replay_sessions
+from tidemark.operators.session_replay import dropped_readings, replay_sessions
 from tidemark.operators.sessions import (
     DEFAULT_GAP,
     extend_sessions,
@@ -27,20 +27,36 @@ from tidemark.sources.lines import load_lines
 from tidemark.sources.tables import events_as_readings, load_readings, load_table
 
 
-def session_batch(spark: SparkSession, data_dir: str, output: str | None = None, gap: int = DEFAULT_GAP) -> DataFrame:
+def session_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None, gap: int = DEFAULT_GAP, event_times: bool = True
+) -> DataFrame:
     """Store one summary per burst of a sensor's raw reading lines, as rows and as text."""
-    sessions = session_window(parse_readings(load_lines(spark, data_dir, "reading_lines")), gap, event_times=True)
-    return result_sink(sessions, output_folder(spark, "session_batch", output), window_line())
+    readings = parse_readings(load_lines(spark, data_dir, "reading_lines"))
+    sessions = session_window(readings, gap, event_times=event_times)
+    return result_sink(sessions, output_folder(spark, "session_batch", output), window_line(event_times))
 
 
 def session_replay(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, gap: int = DEFAULT_GAP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    gap: int = DEFAULT_GAP,
+    event_times: bool = True,
 ) -> DataFrame:
     """Store exactly the sessions that the streaming job emits for the archived arrivals."""
-    sessions = replay_sessions(arrival_watermark(load_readings(spark, data_dir), delay), gap, event_times=True)
+    sessions = replay_sessions(arrival_watermark(load_readings(spark, data_dir), delay), gap, event_times=event_times)
     return store_rows(sessions, output_folder(spark, "session_replay", output) / "rows")
 
 
+def session_late_readings(
+    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, gap: int = DEFAULT_GAP
+) -> DataFrame:
+    """Store the archived readings that the streaming session job drops, with the watermark each met."""
+    dropped = dropped_readings(arrival_watermark(load_readings(spark, data_dir), delay), gap)
+    return store_rows(dropped, output_folder(spark, "session_late_readings", output) / "rows")
+
+
 def sessionize_readings(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP) -> DataFrame:
     """Every reading with the number and bounds of its session."""
     return label_sessions(load_readings(spark, data_dir), gap).drop("val")

@@ -13,8 +13,13 @@ from tidemark.streaming.windows import SessionStream
 
 
 def session_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, gap: int = DEFAULT_GAP
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    gap: int = DEFAULT_GAP,
+    event_times: bool = True,
 ) -> DataFrame:
     """Append each sensor's sessions as the watermark passes them, dropping late readings."""
-    job = SessionStream(output_folder(spark, "session_stream", output), gap, delay)
+    job = SessionStream(output_folder(spark, "session_stream", output), gap, delay, event_times)
     return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))

@@ -22,20 +22,27 @@ from tidemark.sources.tables import events_as_readings, load_readings, load_tabl
 _SKETCH_BITS = 14
 
 
-def tumbling_batch(spark: SparkSession, data_dir: str, output: str | None = None, size: int = 10) -> DataFrame:
+def tumbling_batch(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 10, event_times: bool = True
+) -> DataFrame:
     """Store the tumbling summaries per sensor of the raw reading lines, as rows and as text."""
     readings = parse_readings(load_lines(spark, data_dir, "reading_lines"))
-    summaries = window_summary(readings, tumbling(size), event_times=True)
-    return result_sink(summaries, output_folder(spark, "tumbling_batch", output), window_line())
+    summaries = window_summary(readings, tumbling(size), event_times=event_times)
+    return result_sink(summaries, output_folder(spark, "tumbling_batch", output), window_line(event_times))
 
 
 def sliding_batch(
-    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 20, slide: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: int = 20,
+    slide: int = 10,
+    event_times: bool = True,
 ) -> DataFrame:
     """Store the sliding summaries per sensor of the raw reading lines, as rows and as text."""
     readings = parse_readings(load_lines(spark, data_dir, "reading_lines"))
-    summaries = window_summary(readings, sliding(size, slide), event_times=True)
-    return result_sink(summaries, output_folder(spark, "sliding_batch", output), window_line())
+    summaries = window_summary(readings, sliding(size, slide), event_times=event_times)
+    return result_sink(summaries, output_folder(spark, "sliding_batch", output), window_line(event_times))
 
 
 def result_preview(spark: SparkSession, data_dir: str, output: str | None = None, size: int = 10) -> DataFrame:

@@ -17,10 +17,15 @@ from tidemark.streaming.windows import UnionWindowStream, WindowAverageStream, W
 
 
 def tumbling_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    size: int = 10,
+    event_times: bool = True,
 ) -> DataFrame:
     """Append each sensor's tumbling summaries as the watermark passes them, dropping late readings."""
-    job = WindowStream(output_folder(spark, "tumbling_stream", output), tumbling(size), delay)
+    job = WindowStream(output_folder(spark, "tumbling_stream", output), tumbling(size), delay, event_times)
     return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))
 
 
@@ -31,9 +36,10 @@ def sliding_stream(
     delay: int = DEFAULT_DELAY,
     size: int = 20,
     slide: int = 10,
+    event_times: bool = True,
 ) -> DataFrame:
     """Append each sensor's sliding summaries. A reading counts in those of its windows that are still open."""
-    job = WindowStream(output_folder(spark, "sliding_stream", output), sliding(size, slide), delay)
+    job = WindowStream(output_folder(spark, "sliding_stream", output), sliding(size, slide), delay, event_times)
     return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))
 
 

@@ -82,7 +82,9 @@ def drop_late(
     return windows.summarize(as_parts(marked.where("NOT late")), keys, event_times)
 
 
-def late_side_output(marked: DataFrame, windows: FixedWindows, keys: Sequence[str] = SENSOR) -> DataFrame:
+def late_side_output(
+    marked: DataFrame, windows: FixedWindows, keys: Sequence[str] = SENSOR, event_times: bool = False
+) -> DataFrame:
     """The on-time summaries on the `route` 'window', and the late rows of `mark_late` on the route 'late'."""
-    summaries = drop_late(marked, windows, keys, event_times=True)
+    summaries = drop_late(marked, windows, keys, event_times)
     return union_tagged({"window": summaries, "late": marked.where("late").select(*keys, "t", "val")}, "route")

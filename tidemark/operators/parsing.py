@@ -39,18 +39,12 @@ def parse_readings(lines: DataFrame) -> DataFrame:
 
 def inspect_reading_lines(lines: DataFrame) -> DataFrame:
     """Keep every line, and add either its `sensor`, `t` and `val` or the `reason` it is no reading."""
-    reason = (
-        F.when(F.isnull("line") | is_blank("line"), "blank")
-        .when(F.expr("field_count != 3"), "field_count")
-        .when(F.isnull("t") | ~is_event_time("t"), "bad_time")
-        .when(F.isnull("val"), "bad_value")
-    )
-    return (
-        _reading_fields(lines)
-        .withColumn("reason", reason)
-        .withColumns({name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in ("sensor", "t", "val")})
-        .drop("field_count")
-    )
+    faults = {
+        "field_count": F.expr("field_count != 3"),
+        "bad_time": F.isnull("t") | ~is_event_time("t"),
+        "bad_value": F.isnull("val"),
+    }
+    return _with_reason(_reading_fields(lines), faults, ["sensor", "t", "val"])
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
@@ -60,7 +54,13 @@ def usable_readings(readings: DataFrame) -> DataFrame:
 
 def parse_key_values(lines: DataFrame) -> DataFrame:
     """Turn `account,value` lines into `account` and `val`, ignoring further fields."""
-    return usable_pairs(_with_fields(lines, account=strip(_field(0)), val=_integer_field(1, "int"))).drop("line")
+    return usable_pairs(_pair_fields(lines)).drop("line", "field_count")
+
+
+def inspect_pair_lines(lines: DataFrame) -> DataFrame:
+    """Keep every line, and add either its `account` and `val` or the `reason` it is no pair."""
+    faults = {"field_count": F.expr("field_count < 2"), "no_account": F.expr("account = ''"), "bad_value": F.isnull("val")}
+    return _with_reason(_pair_fields(lines), faults, ["account", "val"])
 
 
 def usable_pairs(pairs: DataFrame) -> DataFrame:
@@ -88,6 +88,19 @@ def _reading_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def _pair_fields(lines: DataFrame) -> DataFrame:
+    return _with_fields(lines, field_count=F.size(_FIELDS), account=strip(_field(0)), val=_integer_field(1, "int"))
+
+
+def _with_reason(fields: DataFrame, faults: dict[str, Column], parsed: list[str]) -> DataFrame:
+    """Name the first fault of each line, and blank out the `parsed` columns of a line that has one."""
+    reason = F.when(F.isnull("line") | is_blank("line"), "blank")
+    for name, applies in faults.items():
+        reason = reason.when(applies, name)
+    unless_faulty = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in parsed}
+    return fields.withColumn("reason", reason).withColumns(unless_faulty).drop("field_count")
+
+
 def _field(index: int) -> Column:
     return F.get(_FIELDS, index)
 

@@ -133,7 +133,7 @@ def _sessions(lines: DataFrame) -> DataFrame:
 
 
 def _windows_and_late_readings(lines: DataFrame) -> DataFrame:
-    return late_side_output(marked_readings(lines, tumbling()), tumbling(), _SENSOR)
+    return late_side_output(marked_readings(lines, tumbling()), tumbling(), _SENSOR, event_times=True)
 
 
 def _running_averages(lines: DataFrame) -> DataFrame:

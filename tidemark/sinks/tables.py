@@ -71,9 +71,10 @@ class VersionedTable:
         schema = StructType.fromJson(self._summary(versions[-1])["schema"])
         reader = self.folder.spark.read.format(self.file_format).schema(schema)
         paths = [self.location(version).path for version in versions]
+        columns = [f"`{name}`" for name in schema.names]
         if len(versions) == 1:
-            return reader.load(paths).select(*schema.names, F.lit(versions[0]).alias(_VERSION))
-        return reader.option("basePath", self.folder.path).load(paths).select(*schema.names, _VERSION)
+            return reader.load(paths[0]).selectExpr(*columns, f"{versions[0]} AS {_VERSION}")
+        return reader.option("basePath", self.folder.path).load(paths).selectExpr(*columns, _VERSION)
 
 
 class SnapshotTable(VersionedTable):

@@ -22,28 +22,31 @@ def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank lines of UTF-8 files. `seq` counts them from 1, by file name and then by place.
+    """The non-blank lines of UTF-8 files. `seq` counts them from 1, by file name and then by place."""
+    return number_lines(locate_lines(spark.read.text(path)))
+
+
+def locate_lines(text: DataFrame) -> DataFrame:
+    """Each non-blank `line` of a text source, static or streaming, with its `file` and `split`."""
+    return text.where(~is_blank("value")).selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
+    )
+
+
+def number_lines(located: DataFrame, after: int = 0) -> DataFrame:
+    """Give located lines, still in the order in which they were read, a `seq` from `after + 1`.
 
     Large files are read in splits by many tasks. Row ids are consecutive within a split, so
     each split needs only one offset. That is worked out over the list of splits, which is as
     long as the listing that Spark keeps anyway, and the lines themselves are not shuffled.
     """
-    lines = materialize(
-        spark.read.text(path)
-        .where(~is_blank("value"))
-        .selectExpr(
-            "_metadata.file_path AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS seq",
-            "value AS line",
-        )
-    )
-    earlier = Window.orderBy(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), "split")
+    lines = materialize(located.withColumn("seq", F.monotonically_increasing_id()))
+    file_name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     offsets = (
         lines.groupBy("file", "split")
         .agg(F.min("seq").alias("first_id"), F.count("*").alias("n"))
-        .withColumn("last_seq", F.sum("n").over(earlier))
-        .selectExpr("file", "split", "last_seq - n + 1 - first_id AS offset")
+        .withColumn("so_far", F.sum("n").over(Window.orderBy(file_name, "split")))
+        .selectExpr("file", "split", f"{after + 1} + so_far - n - first_id AS offset")
     )
     return lookup_join(lines, offsets, ["file", "split"]).selectExpr("seq + offset AS seq", "line")
 

@@ -6,9 +6,11 @@ import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.arguments import require_at_least
 from tidemark.folder import Folder
+from tidemark.sources.lines import locate_lines
 from tidemark.sources.tables import SCHEMAS, load_table, table_location
 
 DEFAULT_BATCHES = 2
@@ -21,10 +23,12 @@ def watch_folder(spark: SparkSession, path: str, schema: str, files_per_batch: i
 
     Without `files_per_batch`, a micro-batch takes about one full task of input for each core.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is None:
-        return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BYTES_PER_TASK).parquet(path)
-    return reader.option("maxFilesPerTrigger", require_at_least("files_per_batch", files_per_batch, 1)).parquet(path)
+    return _reader(spark, files_per_batch).schema(schema).parquet(path)
+
+
+def watch_text_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the non-blank lines of the text files that appear in a folder, ready for `number_lines`."""
+    return locate_lines(_reader(spark, files_per_batch).text(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +57,9 @@ def replay_in_order(data_dir: str, name: str, folder: Folder, min_batches: int =
                 if file.startswith("part-"):
                     draft.set_modified(file, first_stamp + int(file.split("-")[1]))
     return watch_folder(spark, inbox.path, SCHEMAS[name], files_per_batch)
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    if files_per_batch is None:
+        return spark.readStream.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BYTES_PER_TASK)
+    return spark.readStream.option("maxFilesPerTrigger", require_at_least("files_per_batch", files_per_batch, 1))

@@ -17,14 +17,16 @@ class StreamJob(ABC):
 
     A new instance on the same folder resumes where the last one stopped. Spark then repeats
     the unfinished micro-batch under the same id, so `process` writes everything as the table
-    version of that id and must give the same rows each time.
+    version of that id, and reads its state from the version before.
     """
 
     output_mode = "append"
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, **settings: object) -> None:
+        """The `settings` are those that the state depends on. A resumed job must repeat them."""
         self.folder = folder
         self.checkpoint = folder / "checkpoint"
+        self.settings = {"job": type(self).__name__, **settings}
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The steps that run in the streaming plan itself."""
@@ -38,9 +40,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
+    def accept(self, batch: DataFrame, batch_id: int) -> None:
+        """Take a micro-batch from Spark."""
+        self.process(batch, batch_id)
+
+    def finish(self) -> None:
+        """React to the end of input, once every micro-batch is done."""
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run until stopped. The keywords are those of `DataStreamWriter.trigger`."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
+        first_settings = (self.folder / "settings").settle(self.settings)
+        if first_settings != self.settings:
+            raise ValueError(f"{self.folder} was started with {first_settings} and cannot resume with {self.settings}")
+        writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.accept)
         writer = writer.option("checkpointLocation", self.checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -51,18 +63,18 @@ class StreamJob(ABC):
     def run_to_end(self, stream: DataFrame) -> DataFrame:
         """Process a stream whose input is complete, and return the result."""
         self.catch_up(stream)
+        self.finish()
         return self.result()
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.process(batch, batch_id)
-
 
 class AppendJob(StreamJob):
     """A job that appends each result once to its `output`."""
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()) -> None:
-        super().__init__(folder)
-        self.output = ResultLog(folder, partition_by)
+    partition_by: Sequence[str] = ()
+
+    def __init__(self, folder: Folder, **settings: object) -> None:
+        super().__init__(folder, **settings)
+        self.output = ResultLog(folder, self.partition_by)
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -71,25 +83,19 @@ class AppendJob(StreamJob):
 class WindowedJob(AppendJob):
     """A job that holds results back until a watermark releases them, or the end of input does."""
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self._end = folder / "end-of-input"
+    def __init__(self, folder: Folder, **settings: object) -> None:
+        super().__init__(folder, **settings)
+        self._end_of_input = folder / "end-of-input"
 
     @abstractmethod
     def flush(self, batch_id: int) -> None:
         """Emit everything that is still held back, as the batch after the last."""
 
-    def run_to_end(self, stream: DataFrame) -> DataFrame:
-        """Process the rest of the input and release all open windows. The job takes no input after that."""
-        self.catch_up(stream)
-        if not self._end.exists():
-            last_batch = self.output.rows.newest_version()
-            with self._end.publishing() as draft:
-                draft.write_json("batch.json", last_batch + 1)
-        self.flush(self._end.read_json("batch.json"))
-        return self.result()
-
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if self._end.exists():
+    def accept(self, batch: DataFrame, batch_id: int) -> None:
+        if self._end_of_input.exists():
             raise RuntimeError(f"input arrived after {self.folder} had released its open windows")
         self.process(batch, batch_id)
+
+    def finish(self) -> None:
+        """Release all open windows. The job takes no input after that."""
+        self.flush(self._end_of_input.settle(self.output.rows.newest_version() + 1))

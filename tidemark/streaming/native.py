@@ -22,7 +22,7 @@ class UpsertStream(StreamJob):
     output_mode = "update"
 
     def __init__(self, folder: Folder, keys: Sequence[str]) -> None:
-        super().__init__(folder)
+        super().__init__(folder, keys=list(keys))
         self.table = KeyedTable(folder / "rows", keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ class RelaxedTumblingStream(WindowedJob):
     """
 
     def __init__(self, folder: Folder, size: int = 10, delay: int = DEFAULT_DELAY) -> None:
-        super().__init__(folder)
+        super().__init__(folder, size=size, delay=delay)
         self.size = require_at_least("size", size, 1)
         self.delay = require_delay(delay)
         self._origin = -(MAX_EVENT_SECONDS // size + 2) * size

@@ -31,7 +31,7 @@ class FeedProgress:
     def before(self, batch_id: int) -> Position:
         if batch_id == 0:
             return Position()
-        return Position(**(self.folder / str(batch_id - 1)).read_json("position.json"))
+        return Position(**(self.folder / str(batch_id - 1)).settled())
 
     def advance(self, batch: DataFrame, batch_id: int) -> Position:
         """Save and return the position after `batch`. Input that goes back in `seq` is an error."""
@@ -42,11 +42,7 @@ class FeedProgress:
         if first_seq is not None and before.seq is not None and first_seq <= before.seq:
             raise ValueError(f"micro-batches must arrive in seq order, but {first_seq} came after {before.seq}")
         after = Position(_greatest(before.seq, last_seq), _greatest(before.t, high_t))
-        saved = self.folder / str(batch_id)
-        if not saved.exists():
-            with saved.publishing() as draft:
-                draft.write_json("position.json", after._asdict())
-        return after
+        return Position(**(self.folder / str(batch_id)).settle(after._asdict()))
 
     def watermarked(self, readings: DataFrame, batch_id: int, delay: int) -> DataFrame:
         """`arrival_watermark` for one micro-batch, taking the earlier ones into account."""

@@ -1,15 +1,16 @@
-"""Streams of lines that are split into several outputs, one subfolder per `route`, in one pass."""
+"""Streams of lines that are dealt out: to one subfolder per `route` in one pass, or to partitions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.arguments import require_delay
+from tidemark.arguments import require_delay, require_partitions
 from tidemark.folder import Folder
-from tidemark.functions.render import routed_number_line
+from tidemark.functions.render import placement_line, routed_number_line
 from tidemark.operators.lateness import DEFAULT_DELAY, is_closed
 from tidemark.operators.parsing import inspect_reading_lines, split_tokens
+from tidemark.operators.partitioning import trace_partitions
 from tidemark.operators.routing import route_numbers
 from tidemark.operators.windows import tumbling
 from tidemark.session import cached
@@ -20,8 +21,7 @@ from tidemark.streaming.progress import FeedProgress
 class NumberRoutingStream(AppendJob):
     """Sends each token to the route 'valid', 'negative' or 'invalid'. It keeps no state."""
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder, partition_by=["route"])
+    partition_by = ("route",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return route_numbers(split_tokens(stream)).withColumn("result_line", routed_number_line())
@@ -36,8 +36,10 @@ class TriageStream(AppendJob):
     Readings carry their watermark. Invalid rows keep the raw `line` and the `reason` instead.
     """
 
+    partition_by = ("route",)
+
     def __init__(self, folder: Folder, size: int = 10, delay: int = DEFAULT_DELAY) -> None:
-        super().__init__(folder, partition_by=["route"])
+        super().__init__(folder, size=size, delay=delay)
         self.windows = tumbling(size)
         self.delay = require_delay(delay)
         self.progress = FeedProgress(folder / "progress")
@@ -54,3 +56,14 @@ class TriageStream(AppendJob):
                 "seq", route.alias("route"), "sensor", "t", "val", watermark, "line", "reason"
             )
             self.output.append(routed, batch_id)
+
+
+class PartitionTraceStream(AppendJob):
+    """Records which partitions handle each token. A key has the same partition in every batch."""
+
+    def __init__(self, folder: Folder, partitions: int) -> None:
+        super().__init__(folder, partitions=partitions)
+        self.partitions = require_partitions(partitions)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.output.append(trace_partitions(split_tokens(batch), "token", self.partitions), batch_id, placement_line())

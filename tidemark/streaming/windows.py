@@ -32,8 +32,8 @@ from tidemark.streaming.progress import FeedProgress, closed_by
 class PerEventWindowJob(WindowedJob):
     """Keeps open windows in a table, and releases those that each batch's watermark has passed."""
 
-    def __init__(self, folder: Folder, delay: int, event_times: bool) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Folder, delay: int, event_times: bool, **shape: int) -> None:
+        super().__init__(folder, delay=delay, event_times=event_times, **shape)
         self.delay = require_delay(delay)
         self.event_times = event_times
         self.progress = FeedProgress(folder / "progress")
@@ -53,7 +53,7 @@ class WindowStream(PerEventWindowJob):
     def __init__(
         self, folder: Folder, windows: FixedWindows, delay: int = DEFAULT_DELAY, event_times: bool = True
     ) -> None:
-        super().__init__(folder, delay, event_times)
+        super().__init__(folder, delay, event_times, size=windows.size, slide=windows.slide)
         self.windows = windows
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +73,7 @@ class WindowStream(PerEventWindowJob):
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         summaries = self.windows.summarize(closed, SENSOR, self.event_times)
-        self.output.append(summaries, batch_id, window_line() if self.event_times else None)
+        self.output.append(summaries, batch_id, window_line(self.event_times))
 
 
 class LateDataStream(WindowStream):
@@ -112,6 +112,9 @@ class UnionWindowStream(WindowStream):
             marked.append(progress.marked(own, batch_id, self.windows, self.delay))
         return union_all(marked), None if None in watermarks else min(watermarks)
 
+    def release(self, closed: DataFrame, batch_id: int) -> None:
+        self.output.append(self.windows.summarize(closed), batch_id)
+
 
 class WindowAverageStream(WindowStream):
     """Each closed tumbling window's sum, with the sensor's running average of those sums."""
@@ -138,7 +141,7 @@ class SessionStream(PerEventWindowJob):
     def __init__(
         self, folder: Folder, gap: int = DEFAULT_GAP, delay: int = DEFAULT_DELAY, event_times: bool = True
     ) -> None:
-        super().__init__(folder, delay, event_times)
+        super().__init__(folder, delay, event_times, gap=gap)
         self.gap = require_at_least("gap", gap, 1)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -152,7 +155,5 @@ class SessionStream(PerEventWindowJob):
             self.release(sessions.where(closed), batch_id)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
-        if self.event_times:
-            self.output.append(list_event_times(closed), batch_id, window_line())
-        else:
-            self.output.append(closed, batch_id)
+        summaries = list_event_times(closed) if self.event_times else closed
+        self.output.append(summaries, batch_id, window_line(self.event_times))
