@@ -1,6 +1,7 @@
 """Whole jobs against their plain SQL or the one-by-one model, and what they leave on disk."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
@@ -82,14 +83,27 @@ STATEMENTS = {
 ALWAYS_REPORTING = ["route_summary", "session_gap_sweep", "watermark_delay_sweep", "smallest_sufficient_delay"]
 
 
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_a_job_equals_its_plain_sql(spark, data_dir, job):
+def check_against_sql(spark, job, data_dir):
     assert_matches_sql(JOBS[job](spark, data_dir), plain_sql(STATEMENTS[job]), data_dir)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, several at a time, because jobs this small mostly wait."""
+    selected = [item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(check_against_sql, spark, job, data_dir) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_a_job_equals_its_plain_sql(comparisons, job):
+    comparisons[job].result()
+
+
 @pytest.mark.parametrize("job", [*ALWAYS_REPORTING, "key_skew_report", "top_words", "session_table_merge", "tumbling_stream"])
 def test_a_job_equals_its_plain_sql_on_empty_feeds(spark, tmp_path, job):
-    assert_matches_sql(JOBS[job](spark, write_feeds(tmp_path)), plain_sql(STATEMENTS[job]), str(tmp_path))
+    check_against_sql(spark, job, write_feeds(tmp_path))
 
 
 @pytest.mark.parametrize("job", ["events_hourly_windows", "events_user_sessions", "events_sliding_stream"])
@@ -101,7 +115,7 @@ def test_event_jobs_count_odd_events_but_leave_out_their_values(spark, tmp_path,
         (3, before_epoch, None, None, -2.0),
         (4, None, 2, "view", 9.0),
     ]
-    assert_matches_sql(JOBS[job](spark, write_feeds(tmp_path, events=events)), plain_sql(STATEMENTS[job]), str(tmp_path))
+    check_against_sql(spark, job, write_feeds(tmp_path, events=events))
 
 
 def test_replayed_sessions_of_the_archive_equal_the_model(spark, data_dir):
