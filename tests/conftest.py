@@ -10,6 +10,9 @@ import pytest
 from tidemark.folder import Folder
 from tidemark.session import get_session
 
+# Many tiny queries finish sooner without the optimizing compiler.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +25,7 @@ def spark(tmp_path_factory):
             # A zone with daylight saving time, so that a result that depends on it fails.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # Many tiny queries finish sooner without the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")

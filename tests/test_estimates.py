@@ -26,8 +26,9 @@ def test_frequent_words_keep_their_bounds_when_rare_words_overflow_the_sketch(sp
 
 def test_active_sensors_are_within_five_percent(spark, tmp_path):
     sensors = {-60: 1, 0: 3, 60: 700, 120: 40_000}
-    rows = [("x" * (i > 0) + str(i or ""), start + i % 60, 1) for start, n in sensors.items() for i in range(n)] * 2
-    estimates = approx_active_sensors(spark, write_feeds(tmp_path, readings=[(seq, *row) for seq, row in enumerate(rows)])).collect()
+    rows = [(f"s{i}" if i else "", start + i % 60, 1) for start, n in sensors.items() for i in range(n)] * 2
+    data_dir = write_feeds(tmp_path, readings=[(seq, *row) for seq, row in enumerate(rows)])
+    estimates = approx_active_sensors(spark, data_dir).collect()
     assert {row.window_start: row.n for row in estimates} == {start: 2 * n for start, n in sensors.items()}
     assert all(row.n_sensors == pytest.approx(sensors[row.window_start], rel=0.05) for row in estimates)
 
@@ -37,7 +38,7 @@ def test_lag_quantiles_stand_near_their_exact_ranks(spark, tmp_path):
     for item, high in model.watermarks(feed, 0):
         lags[item.sensor].append(0 if high is None else max(high - item.t, 0))
     rows = approx_lag_quantiles(spark, write_feeds(tmp_path, readings=feed)).collect()
-    assert {row.sensor: (row.n, row.max_lag) for row in rows} == {sensor: (len(own), max(own)) for sensor, own in lags.items()}
+    assert sorted(row[:3] for row in rows) == sorted((sensor, len(own), max(own)) for sensor, own in lags.items())
     for row in rows:
         ordered, slack = sorted(lags[row.sensor]), 0.005 * row.n + 1
         for share, estimate in zip((0.5, 0.95, 0.99), row[3:]):

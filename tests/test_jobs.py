@@ -101,7 +101,9 @@ def test_a_job_equals_its_plain_sql(comparisons, job):
     comparisons[job].result()
 
 
-@pytest.mark.parametrize("job", [*ALWAYS_REPORTING, "key_skew_report", "top_words", "session_table_merge", "tumbling_stream"])
+@pytest.mark.parametrize(
+    "job", [*ALWAYS_REPORTING, "key_skew_report", "top_words", "session_table_merge", "tumbling_stream"]
+)
 def test_a_job_equals_its_plain_sql_on_empty_feeds(spark, tmp_path, job):
     check_against_sql(spark, job, write_feeds(tmp_path))
 
@@ -130,7 +132,8 @@ def test_streamed_sessions_of_the_raw_feed_equal_the_model(spark, data_dir):
 
 def test_a_second_run_replaces_rows_and_lines(spark, tmp_path):
     for name, lines in [("first", ["old,1,1"]), ("second", ["k,1,10", "k,2,5"])]:
-        result = JOBS["tumbling_batch"](spark, write_feeds(tmp_path / name, reading_lines=enumerate(lines)), str(tmp_path))
+        data_dir = write_feeds(tmp_path / name, reading_lines=enumerate(lines))
+        result = JOBS["tumbling_batch"](spark, data_dir, str(tmp_path))
     assert bag(result, "sensor", "total") == Counter([("k", 15)])
     assert text_lines_in(tmp_path / "lines/v1") == ["WINDOW [0s, 10s) key=k count=2 sum=15 max=10 events=[1, 2]"]
 
@@ -146,7 +149,8 @@ def test_ingested_readings_are_stored_by_utc_day(spark, tmp_path):
 def test_every_line_is_either_usable_or_quarantined(spark, data_dir, tmp_path):
     quarantined = JOBS["quarantine_reading_lines"](spark, data_dir, str(tmp_path))
     usable = spark.read.parquet(f"{tmp_path}/rows/v0/route=usable")
-    assert bag(quarantined, "seq", "line") + bag(usable, "seq", "line") == bag(load_table(spark, data_dir, "reading_lines"))
+    every_line = bag(load_table(spark, data_dir, "reading_lines"))
+    assert bag(quarantined, "seq", "line") + bag(usable, "seq", "line") == every_line
 
 
 def test_a_load_is_merged_into_the_saved_state_once(spark, tmp_path):
@@ -158,14 +162,16 @@ def test_a_load_is_merged_into_the_saved_state_once(spark, tmp_path):
             [("a", 3, 15, 5.0, "updated"), ("b", 1, 1, 1.0, "inserted"), ("idle", 0, 0, None, "unchanged")]
         )
     merged = JOBS["merge_saved_state"](spark, second, str(tmp_path), load=2)
-    assert bag(merged, "account", "total", "change") == Counter([("a", 15, "unchanged"), ("b", 4, "updated"), ("idle", 0, "unchanged")])
+    expected = [("a", 15, "unchanged"), ("b", 4, "updated"), ("idle", 0, "unchanged")]
+    assert bag(merged, "account", "total", "change") == Counter(expected)
 
 
 def test_late_corrections_are_applied_once(spark, tmp_path):
     data_dir = write_feeds(tmp_path / "data", readings=model.arrivals("k@1 k@25 k@2 k@15"))
+    expected = [(0, 2, "updated"), (10, 1, "inserted"), (20, 1, "unchanged")]
     for _ in range(2):
         repaired = JOBS["late_correction_upsert"](spark, data_dir, str(tmp_path))
-        assert bag(repaired, "window_start", "n", "change") == Counter([(0, 2, "updated"), (10, 1, "inserted"), (20, 1, "unchanged")])
+        assert bag(repaired, "window_start", "n", "change") == Counter(expected)
 
 
 def test_a_stopped_session_merge_goes_on_with_the_next_load(spark, tmp_path, monkeypatch):

@@ -7,7 +7,8 @@ from tests import model
 from tests.compare import bag
 from tests.frames import readings_frame
 from tidemark.operators.delays import fit_delays, sufficient_delays, sweep_delays
-from tidemark.operators.lateness import arrival_watermark, drop_late, mark_late, window_closers
+from tidemark.operators.lateness import drop_late, mark_late, window_closers
+from tidemark.operators.watermarks import arrival_watermark
 from tidemark.operators.windows import FixedWindows, sliding, tumbling
 
 FEED = model.random_feed(3, 401)
@@ -17,9 +18,23 @@ def late_at(delay, feed=FEED):
     return model.fixed_windows(feed, 10, 10, delay)[1]
 
 
-def test_watermarks_agree_with_the_model(spark):
-    expected = Counter((*item, watermark) for item, watermark in model.watermarks(FEED, 3))
-    assert bag(arrival_watermark(readings_frame(spark, FEED), 3)) == expected
+@pytest.mark.parametrize("limit", [None, "MAX_STEPS", "MAX_STEPS_PER_BLOCK"])
+def test_watermarks_agree_with_the_model_whether_looked_up_or_not(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(f"tidemark.operators.watermarks.{limit}", 2)
+    tagged = arrival_watermark(readings_frame(spark, FEED), 3)
+    assert bag(tagged) == Counter((*item, watermark) for item, watermark in model.watermarks(FEED, 3))
+    assert ("broadcast" in tagged._jdf.queryExecution().optimizedPlan().toString()) == (limit is None)
+
+
+@pytest.mark.parametrize(
+    "arrivals",
+    [[], [(7, 1)], [(1, 5), (2, 5), (9, 5)], [(-(2**63), 1), (0, 1), (2**63 - 1, 2)], [(-(2**63), 1), (2**63 - 1, 1)]],
+)
+def test_watermarks_of_degenerate_feeds(spark, arrivals):
+    feed = [model.Reading(seq, "k", t, 1) for seq, t in arrivals]
+    expected = Counter((*item, watermark) for item, watermark in model.watermarks(feed, 0))
+    assert bag(arrival_watermark(readings_frame(spark, feed), 0)) == expected
 
 
 @pytest.mark.parametrize(("delay", "late_times"), [(0, [3, 8]), (2, [3, 8]), (3, [8]), (15, [8]), (16, []), (30, [])])

@@ -12,10 +12,12 @@ from tidemark.functions.text import WHITE_SPACE, utf16_length
 from tidemark.operators import parsing
 
 # Fragments of deliberately malformed lines, made up for these tests.
-PADDING = st.text(" \t\x1c\xa0 \u3000", max_size=2) | st.sampled_from(["\x00", "\x07", "\x85", "\u200b", "\ufeff", "\n"])
+LOOKALIKES = st.sampled_from(["\x00", "\x07", "\x85", chr(0x200B), chr(0xFEFF), "\n"])
+PADDING = st.text(f" \t\x1c\xa0{chr(0x2009)}{chr(0x3000)}", max_size=2) | LOOKALIKES
+LIMITS = [sign * limit for limit in (2**31, 2**63, 9 * 10**12) for sign in (1, -1)]
 NUMBERS = st.integers(-20, 20).map(str) | st.sampled_from(
     ["", "+", "-", "+7", "-0", "0" * 30 + "7", "1.5", "1e3", "0x10", "1_0", "- 6", "5L", "٣", "NaN"]
-    + [str(limit + step) for limit in (2**31, -(2**31), 2**63, -(2**63), 9 * 10**12, -9 * 10**12) for step in (-1, 0, 1)]
+    + [str(limit + step) for limit in LIMITS for step in (-1, 0, 1)]
 )
 FIELDS = st.tuples(PADDING, NUMBERS | st.sampled_from(["k", "K", '"a', "cold room", "温度"]), PADDING).map("".join)
 CSV_LINES = st.lists(FIELDS, min_size=2, max_size=4).map(",".join) | FIELDS | st.none()
@@ -87,14 +89,16 @@ def test_splitters_agree_with_the_model(spark, texts):
 
 def test_very_long_runs_of_odd_spaces_are_handled_whole(spark):
     padding = "\xa0" * 300_000
-    assert bag(parsing.parse_readings(lines_frame(spark, [f"a{padding}b,1{padding},2"])), "t", "val") == Counter([(1, 2)])
+    readings = parsing.parse_readings(lines_frame(spark, [f"a{padding}b,1{padding},2"]))
+    assert bag(readings, "t", "val") == Counter([(1, 2)])
     tokens = parsing.split_tokens(lines_frame(spark, [f"{padding} {padding}x"]))
     assert bag(tokens.select("pos", F.length("token"))) == Counter([(0, 300_001)])
 
 
 def test_usable_readings_have_all_fields_and_a_time_that_fits_a_timestamp(spark):
     limit = 9 * 10**12
-    rows = [(1, "", limit, 1), (2, "a", -limit, 1), (3, None, 1, 1), (4, "a", None, 1), (5, "a", 1, None), (6, "a", -(2**63), 1)]
+    rows = [(1, "", limit, 1), (2, "a", -limit, 1)]
+    rows += [(3, None, 1, 1), (4, "a", None, 1), (5, "a", 1, None), (6, "a", -(2**63), 1)]
     timed = parsing.assign_event_time(parsing.usable_readings(readings_frame(spark, rows)))
     assert bag(timed.select("seq", F.unix_seconds("event_time"))) == Counter([(1, limit), (2, -limit)])
 

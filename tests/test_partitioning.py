@@ -13,7 +13,8 @@ from tidemark.operators import partitioning
 from tidemark.operators.parsing import split_tokens
 from tidemark.sources.tables import load_table
 
-SKEWED = [(seq, "hot" if seq % 3 == 0 else [None, "", f"s{seq % 997}"][min(seq % 50, 2)], None, 1) for seq in range(9000)]
+SENSORS = ["hot" if seq % 3 == 0 else [None, "", f"s{seq % 997}"][min(seq % 50, 2)] for seq in range(9000)]
+SKEWED = [(seq, sensor, None, 1) for seq, sensor in enumerate(SENSORS)]
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +24,11 @@ def skewed_dir(tmp_path_factory):
 
 def stored_partitions(output: Path) -> dict[int, list[tuple]]:
     """Each partition's rows, read from its own folder without Spark."""
-    return {
-        int(folder.name.split("=")[1]): [tuple(row.values()) for row in pq.read_table(folder, partitioning=None).to_pylist()]
-        for folder in output.glob("rows/v0/partition_id=*")
-    }
+    partitions = {}
+    for folder in output.glob("rows/v0/partition_id=*"):
+        rows = pq.read_table(folder, partitioning=None).to_pylist()
+        partitions[int(folder.name.split("=")[1])] = [tuple(row.values()) for row in rows]
+    return partitions
 
 
 def test_a_trace_spreads_tokens_in_turn_and_then_by_key(spark):
@@ -46,11 +48,12 @@ def test_several_tasks_share_the_partition_of_a_hot_key(spark):
 def test_the_trace_job_keeps_every_token(spark, data_dir, tmp_path):
     rows = jobs.partition_trace(spark, data_dir, str(tmp_path)).collect()
     lines = load_table(spark, data_dir, "text_lines").collect()
-    assert Counter(row[:3] for row in rows) == Counter((seq, *t) for seq, line in lines for t in enumerate(model.tokens(line or "")))
+    tokens = [(seq, pos, token) for seq, line in lines for pos, token in enumerate(model.tokens(line or ""))]
+    assert Counter(row[:3] for row in rows) == Counter(tokens)
     assert len({(row.token, row.key_partition) for row in rows}) == len({row.token for row in rows})
     assert {row.key_partition for row in rows} == {0, 1, 2, 3}
     assert all(abs(size - len(rows) / 4) <= 8 for size in Counter(row.rebalance_partition for row in rows).values())
-    printed = [f"{r.token}: rebalance -> subtask {r.rebalance_partition}, keyBy -> subtask {r.key_partition}" for r in rows]
+    printed = [f"{token}: rebalance -> subtask {even}, keyBy -> subtask {keyed}" for _, _, token, even, keyed in rows]
     assert Counter(text_lines_in(tmp_path / "lines")) == Counter(printed)
 
 
@@ -86,7 +89,7 @@ def test_the_audit_shows_the_hot_key_only_under_keying(spark, skewed_dir):
 
 @pytest.mark.parametrize(
     "sizes",
-    [[5], [1, 1, 1], [800] * 10, [1] * 4000, [9000, 2000, 1900] + [3] * 3000, [3000 // rank for rank in range(1, 1500)]],
+    [[5], [1, 1, 1], [800] * 10, [1] * 4000, [9000, 2000, 1900] + [3] * 3000, [3000 // k for k in range(1, 1500)]],
     ids=["one key", "fewer keys than partitions", "all heavy", "all light", "one giant", "long tail"],
 )
 def test_balanced_partitions_exceed_the_mean_by_less_than_their_smallest_key(spark, sizes):
@@ -103,12 +106,19 @@ def test_balanced_partitions_exceed_the_mean_by_less_than_their_smallest_key(spa
 
 def test_the_same_table_gives_the_same_assignment(spark, skewed_dir):
     scrambled = load_table(spark, skewed_dir, "readings").repartition(5)
-    assert bag(jobs.balanced_key_assignment(spark, skewed_dir)) == bag(partitioning.balance_keys(scrambled, "sensor", 8))
+    expected = bag(jobs.balanced_key_assignment(spark, skewed_dir))
+    assert bag(partitioning.balance_keys(scrambled, "sensor", 8)) == expected
 
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.partition_trace, jobs.rebalance_readings, jobs.cluster_by_sensor, jobs.partition_load_audit, jobs.balanced_key_assignment],
+    [
+        jobs.partition_trace,
+        jobs.rebalance_readings,
+        jobs.cluster_by_sensor,
+        jobs.partition_load_audit,
+        jobs.balanced_key_assignment,
+    ],
 )
 def test_a_partition_count_below_one_is_rejected(spark, data_dir, job):
     with pytest.raises(ValueError, match="partition count"):

@@ -40,7 +40,8 @@ def test_lower_casing_takes_no_detour_under_an_ordinary_locale(spark, data_dir):
 
 def test_short_windows_take_one_pre_aggregated_shuffle_even_with_event_times(spark, data_dir):
     nodes = nodes_of(window_summary(load_table(spark, data_dir, "readings"), sliding(), event_times=True))
-    assert [node for node in nodes if re.search("Aggregate|Exchange|Sort", node)] == ["HashAggregate", "Exchange", "HashAggregate"]
+    costly = [node for node in nodes if re.search("Aggregate|Exchange|Sort", node)]
+    assert costly == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
 def test_marking_late_readings_does_not_shuffle_them(spark, data_dir):
@@ -48,6 +49,16 @@ def test_marking_late_readings_does_not_shuffle_them(spark, data_dir):
     assert nodes.count("Exchange") == 1 and "BroadcastHashJoin" in nodes and "Sort" not in nodes
 
 
+def test_looking_up_watermarks_does_not_shuffle_the_readings(spark, data_dir):
+    assert not {"Exchange", "Sort"} & set(nodes_of(JOBS["arrival_watermarks"](spark, data_dir)))
+
+
+@pytest.mark.parametrize("job", ["route_summary", "document_wordcount"])
+def test_a_text_is_cut_once_and_aggregated_in_one_shuffle(spark, data_dir, job):
+    result = JOBS[job](spark, data_dir)
+    assert plan_of(result).count("regexp_extract_all(") == 1 and nodes_of(result).count("HashAggregate") == 2
+
+
 def test_rankings_are_cut_before_their_shuffle(spark, data_dir):
     assert "row_number(), 3, Partial" in plan_of(JOBS["top_sensors_per_window"](spark, data_dir))
 

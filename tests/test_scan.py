@@ -17,8 +17,8 @@ def awkward_rows():
     chance = random.Random(1)
     edges = [0, *(sign * 2**bits for bits in (20, 21, 22, 42, 43, 62) for sign in (1, -1))]
     positions = [-(2**63), 2**63 - 1, *(edge + step for edge in edges for step in range(-6, 6))]
-    values = [None, *range(-50, 50, 7)]
-    return [(chance.choice(["a", "a", "b", None]), seq, chance.choice(values), chance.choice(values)) for seq in positions]
+    keys, values = ["a", "a", "b", None], [None, *range(-50, 50, 7)]
+    return [(chance.choice(keys), seq, chance.choice(values), chance.choice(values)) for seq in positions]
 
 
 def one_by_one(rows, keyed, include_current, seeds=()):
@@ -35,7 +35,8 @@ def one_by_one(rows, keyed, include_current, seeds=()):
 @pytest.mark.parametrize("levels", [ARRIVAL_LEVELS, TIME_LEVELS, (1, 2, 19, 42)])
 def test_a_single_series(spark, levels, include_current):
     rows = awkward_rows()
-    result = running(frame(spark, rows, SCHEMA), [], ["seq"], AGGREGATES, include_current=include_current, levels=levels)
+    series = frame(spark, rows, SCHEMA)
+    result = running(series, [], ["seq"], AGGREGATES, include_current=include_current, levels=levels)
     assert bag(result) == one_by_one(rows, False, include_current)
 
 

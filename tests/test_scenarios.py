@@ -18,10 +18,11 @@ def test_every_scenario_runs_on_its_sample(spark, scenario):
     assert (report.status, report.settings) == ("FINISHED", Settings("STREAMING", defaults.parallelism, defaults.delay))
     assert report.preview == text_lines_in(report.output) and report.result_count == len(report.preview)
     if scenario == "partitioning":
-        placed = [re.fullmatch(r"(\w+): rebalance -> subtask [0-3], keyBy -> subtask [0-3]", line) for line in report.preview]
-        assert [match[1] for match in placed] == defaults.sample.split()
+        placement = re.compile(r"(\w+): rebalance -> subtask [0-3], keyBy -> subtask [0-3]")
+        assert [placement.fullmatch(line)[1] for line in report.preview] == defaults.sample.split()
     else:
-        assert Counter(report.preview) == Counter(model.scenario_lines(scenario, defaults.sample, False, defaults.delay))
+        expected = model.scenario_lines(scenario, defaults.sample, False, defaults.delay)
+        assert Counter(report.preview) == Counter(expected)
 
 
 def test_only_the_exact_mode_batch_gives_final_counts(spark):
@@ -56,7 +57,13 @@ def test_averages_and_routes_are_printed_in_arrival_order(spark):
 
 @pytest.mark.parametrize(
     ("scenario", "arguments"),
-    [("nope", {}), ("Tumbling", {}), ("wordcount", {"source": " \xa0\n"}), ("wordcount", {"parallelism": 0}), ("session", {"delay": -1})],
+    [
+        ("nope", {}),
+        ("Tumbling", {}),
+        ("wordcount", {"source": " \xa0\n"}),
+        ("wordcount", {"parallelism": 0}),
+        ("session", {"delay": -1}),
+    ],
 )
 def test_bad_requests_are_rejected_before_anything_is_written(spark, tmp_path, scenario, arguments):
     with pytest.raises(ValueError):
@@ -76,13 +83,15 @@ def test_all_scenarios_over_whole_feeds_agree_with_the_model(spark, data_dir, tm
     counts = {(row.scenario, row.run_mode): row[2:] for row in run_scenarios(spark, data_dir, str(tmp_path)).collect()}
     assert len(counts) == 16
     for (scenario, mode), reported in counts.items():
-        text = "\n".join(line or "" for _, line in sorted(load_table(spark, data_dir, SCENARIO_FEEDS[scenario]).collect()))
+        feed = load_table(spark, data_dir, SCENARIO_FEEDS[scenario]).collect()
+        text = "\n".join(line or "" for _, line in sorted(feed))
         written = text_lines_in(tmp_path / scenario / mode.lower())
         assert reported == (len(written), min(len(written), 1000))
         if scenario == "partitioning":
             assert Counter(line.rpartition(": rebalance")[0] for line in written) == Counter(model.tokens(text))
         else:
-            assert Counter(written) == Counter(model.scenario_lines(scenario, text, mode == "BATCH", SCENARIOS[scenario].delay))
+            expected = model.scenario_lines(scenario, text, mode == "BATCH", SCENARIOS[scenario].delay)
+            assert Counter(written) == Counter(expected)
 
 
 def test_the_command_line(spark, data_dir, tmp_path, capsys, monkeypatch):

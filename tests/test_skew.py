@@ -23,7 +23,7 @@ def fingerprint(frame):
 
 
 def test_only_the_hot_key_is_found(skewed):
-    assert [row.account for row in skewed.where(hot_keys(skewed, ["account"])).select("account").distinct().collect()] == ["hot"]
+    assert skewed.where(hot_keys(skewed, ["account"])).select("account").distinct().collect() == [("hot",)]
     assert hot_keys(skewed.where("account != 'hot'"), ["account"]) is False
 
 
@@ -34,7 +34,8 @@ def test_rolling_sum_of_a_hot_key(skewed):
 
 
 def test_running_counts_of_a_hot_word(spark):
-    counts = running_word_counts(spark.range(40_000).selectExpr("id * 1000 AS seq", "concat('The w', id, ' the') AS line"))
+    lines = spark.range(40_000).selectExpr("id * 1000 AS seq", "concat('The w', id, ' the') AS line")
+    counts = running_word_counts(lines)
     wrong = "n != if(word = 'the', seq div 1000 * 2 + pos div 2 + 1, 1)"
     assert tuple(counts.selectExpr("count(*)", f"count_if({wrong})").first()) == (120_000, 0)
 
@@ -42,7 +43,8 @@ def test_running_counts_of_a_hot_word(spark):
 def test_updates_of_a_hot_word_are_shared_by_all_tasks(spark):
     updates = count_updates(spark.sql("SELECT 'the' AS word, 300000L AS n"), "10")
     per_task = updates.groupBy(F.spark_partition_id()).count()
-    assert tuple(updates.selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)").first()) == (299_990, 299_990, 11, 300_000)
+    extent = updates.selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)").first()
+    assert tuple(extent) == (299_990, 299_990, 11, 300_000)
     assert per_task.agg(F.max("count")).first()[0] < 60_000
 
 

@@ -65,7 +65,8 @@ def test_a_replay_delivers_every_row_once_and_in_order(tmp_path, folder):
 def test_a_table_that_is_a_folder_of_files_streams_in_place(spark, tmp_path):
     feed = model.random_feed(5, 50)
     readings_frame(spark, feed).repartition(3).write.parquet(str(tmp_path / "readings.parquet"))
-    assert batches_of(stream_table(spark, str(tmp_path), "readings"), tmp_path / "checkpoint") == [[item.seq for item in feed]]
+    stream = stream_table(spark, str(tmp_path), "readings")
+    assert batches_of(stream, tmp_path / "checkpoint") == [[item.seq for item in feed]]
 
 
 def test_the_shared_folder_comes_from_the_session(spark):

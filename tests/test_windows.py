@@ -1,15 +1,17 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import model
 from tests.compare import bag
-from tests.frames import frame, readings_frame
-from tidemark.operators.reports import first_rows, first_rows_per_key
+from tests.frames import readings_frame
 from tidemark.operators.windows import FixedWindows, rollup_windows, sliding, tumbling, window_summary
 
-FEED = model.random_feed(1, 400) + [model.Reading(2**62, "far", 9 * 10**12, 1), model.Reading(2**63 - 1, "far", -9 * 10**12, 2)]
+FEED = [
+    *model.random_feed(1, 400),
+    model.Reading(2**62, "far", 9 * 10**12, 1),
+    model.Reading(2**63 - 1, "far", -9 * 10**12, 2),
+]
 
 
 @pytest.mark.parametrize(("size", "slide"), [(10, 10), (20, 10), (1, 1), (25, 10), (9, 6), (60, 60), (120, 8)])
@@ -45,9 +47,3 @@ def test_rollup_sizes_must_nest(spark, sizes):
 def test_impossible_windows_are_rejected(size, slide):
     with pytest.raises(ValueError):
         FixedWindows(size, slide)
-
-
-def test_ranking_breaks_ties_in_code_point_order(spark):
-    scores = frame(spark, [("🌀", 1), ("ﬁ", 1), ("a", 1), ("Z", 1), ("best", 2)], "name STRING, score INT")
-    assert bag(first_rows(scores, [-F.col("score"), "name"], 4), "row_no", "name") == Counter(enumerate(["best", "Z", "a", "ﬁ"], 1))
-    assert bag(first_rows_per_key(scores, ["score"], ["name"], 2), "name", "row_no") == Counter([("best", 1), ("Z", 1), ("a", 2)])

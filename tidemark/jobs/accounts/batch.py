@@ -49,5 +49,6 @@ def merge_saved_state(spark: SparkSession, data_dir: str, output: str | None = N
     with cached(sums.selectExpr("*", f"{load} AS first_load", f"{load} AS last_load")) as increments:
         state.accumulate(increments, {**keyed.COUNT_AND_SUM, "first_load": F.min, "last_load": F.max}, load)
 
-    change = f"CASE {state.newest_version()} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"
+    newest = state.newest_version()
+    change = f"CASE {newest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"
     return keyed.with_average(state.read()).selectExpr("account", "n", "total", "average", f"{change} AS change")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.lateness import DEFAULT_DELAY, arrival_watermark, is_closed, mark_late
+from tidemark.operators.lateness import is_closed, mark_late
 from tidemark.operators.scan import running
 from tidemark.operators.skew import hot_keys
 from tidemark.operators.summaries import SENSOR
+from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark, keyed_watermark
 from tidemark.operators.windows import tumbling
 from tidemark.session import materialize
 from tidemark.sources.tables import load_readings
@@ -19,7 +20,7 @@ def late_rate_by_sensor(spark: SparkSession, data_dir: str, delay: int = DEFAULT
     readings = load_readings(spark, data_dir)
     marked = mark_late(readings, tumbling(size), delay)
     return (
-        arrival_watermark(marked, delay, scope=SENSOR, split=hot_keys(readings, SENSOR))
+        keyed_watermark(marked, delay, SENSOR, split=hot_keys(readings, SENSOR))
         .groupBy("sensor")
         .agg(
             F.count("*").alias("n"),

@@ -7,15 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.folder import output_folder
 from tidemark.functions.render import late_data_line
-from tidemark.operators.lateness import (
-    DEFAULT_DELAY,
-    arrival_watermark,
-    drop_late,
-    is_closed,
-    late_side_output,
-    mark_late,
-)
+from tidemark.operators.lateness import drop_late, is_closed, late_side_output, mark_late
 from tidemark.operators.summaries import MEASURES
+from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
 from tidemark.operators.windows import sliding, tumbling, window_summary
 from tidemark.sinks.results import result_sink, store_rows
 from tidemark.sinks.tables import AppendTable, KeyedTable
@@ -103,4 +97,5 @@ def late_correction_upsert(
 
     corrections = window_summary(late, windows).drop("window_end").selectExpr("*", "n AS n_late")
     table.accumulate(corrections, {**MEASURES, "n_late": F.sum}, 1)
-    return table.read().selectExpr("*", "CASE n_late WHEN 0 THEN 'unchanged' WHEN n THEN 'inserted' ELSE 'updated' END AS change")
+    change = "CASE n_late WHEN 0 THEN 'unchanged' WHEN n THEN 'inserted' ELSE 'updated' END"
+    return table.read().selectExpr("*", f"{change} AS change")

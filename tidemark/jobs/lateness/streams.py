@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.folder import output_folder
-from tidemark.operators.lateness import DEFAULT_DELAY
 from tidemark.operators.parsing import parse_readings
+from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.sources.streams import replay_in_order
 from tidemark.streaming.routing import TriageStream
 from tidemark.streaming.windows import LateDataStream

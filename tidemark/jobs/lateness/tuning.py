@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.folder import output_folder
 from tidemark.operators.delays import fit_delays, sufficient_delays, sweep_delays
-from tidemark.operators.lateness import arrival_watermark
+from tidemark.operators.scan import GROUP_HASH, with_group_hash
+from tidemark.operators.watermarks import arrival_watermark
 from tidemark.sinks.results import store_rows
 from tidemark.sources.tables import load_readings
 
@@ -41,10 +42,10 @@ def fit_sensor_delays(
 
 def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, estimated quantiles of how far its readings lag behind the newest time so far."""
+    watermarked = arrival_watermark(load_readings(spark, data_dir), 0)
     return (
-        arrival_watermark(load_readings(spark, data_dir), 0)
-        .selectExpr("sensor", "greatest(watermark - t, 0) AS lag")
-        .groupBy("sensor")
+        with_group_hash(watermarked.selectExpr("sensor", "greatest(watermark - t, 0) AS lag"), ["sensor"])
+        .groupBy(GROUP_HASH, "sensor")
         .agg(
             F.count("*").alias("n"),
             F.max("lag").alias("max_lag"),

@@ -40,7 +40,9 @@ def cluster_by_sensor(spark: SparkSession, data_dir: str, output: str | None = N
     return stored.groupBy("sensor", "partition_id").agg(F.count("*").alias("n"))
 
 
-def partition_load_audit(spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 8) -> DataFrame:
+def partition_load_audit(
+    spark: SparkSession, data_dir: str, output: str | None = None, partitions: int = 8
+) -> DataFrame:
     """Place every row's sensor evenly and by key, and measure each stored partition's load under both."""
     strategies = {
         "rebalance": partitioning.even_partition(partitions),
@@ -52,7 +54,8 @@ def partition_load_audit(spark: SparkSession, data_dir: str, output: str | None
     for strategy, home in strategies.items():
         stored = store_rows(readings.select("sensor", home.alias("partition_id")), folder / strategy, ["partition_id"])
         loads[strategy] = partitioning.partition_loads(stored, "sensor", partitions)
-    return union_tagged(loads, "strategy").withColumnsRenamed({"n_keys": "n_sensors", "top_key_rows": "top_sensor_rows"})
+    audit = union_tagged(loads, "strategy")
+    return audit.withColumnsRenamed({"n_keys": "n_sensors", "top_key_rows": "top_sensor_rows"})
 
 
 def key_skew_report(spark: SparkSession, data_dir: str, one_in: int = 200) -> DataFrame:

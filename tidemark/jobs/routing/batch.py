@@ -21,7 +21,7 @@ def route_numbers_batch(spark: SparkSession, data_dir: str, output: str | None =
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the three routes: tokens, lines, range and exact sum of each."""
-    return summarize_routes(_routed_tokens(spark, data_dir))
+    return summarize_routes(load_lines(spark, data_dir, "number_lines"))
 
 
 def invalid_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

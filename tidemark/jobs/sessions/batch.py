@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_at_least
 from tidemark.folder import output_folder
 from tidemark.functions.render import window_line
-from tidemark.operators.lateness import DEFAULT_DELAY, arrival_watermark
 from tidemark.operators.parsing import parse_readings
 from tidemark.operators.session_replay import dropped_readings, replay_sessions
 from tidemark.operators.sessions import (
@@ -21,6 +20,7 @@ from tidemark.operators.sessions import (
     session_window,
     sweep_gaps,
 )
+from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
 from tidemark.sinks.results import result_sink, store_rows
 from tidemark.sinks.tables import SnapshotTable
 from tidemark.sources.lines import load_lines
@@ -45,7 +45,8 @@ def session_replay(
     event_times: bool = True,
 ) -> DataFrame:
     """Store exactly the sessions that the streaming job emits for the archived arrivals."""
-    sessions = replay_sessions(arrival_watermark(load_readings(spark, data_dir), delay), gap, event_times=event_times)
+    watermarked = arrival_watermark(load_readings(spark, data_dir), delay, reused=True)
+    sessions = replay_sessions(watermarked, gap, event_times=event_times)
     return store_rows(sessions, output_folder(spark, "session_replay", output) / "rows")
 
 
@@ -53,7 +54,7 @@ def session_late_readings(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, gap: int = DEFAULT_GAP
 ) -> DataFrame:
     """Store the archived readings that the streaming session job drops, with the watermark each met."""
-    dropped = dropped_readings(arrival_watermark(load_readings(spark, data_dir), delay), gap)
+    dropped = dropped_readings(arrival_watermark(load_readings(spark, data_dir), delay, reused=True), gap)
     return store_rows(dropped, output_folder(spark, "session_late_readings", output) / "rows")
 
 

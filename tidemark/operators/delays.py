@@ -12,35 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least, require_delay
-from tidemark.operators.lateness import DEFAULT_DELAY
-from tidemark.operators.reports import tabulate
+from tidemark.operators.reports import lower_median, tabulate
 from tidemark.operators.scan import TIME_LEVELS, running
 from tidemark.operators.summaries import SENSOR
+from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
 from tidemark.operators.windows import tumbling
 from tidemark.session import materialize
 
 
 def needed_delays(readings: DataFrame, size: int = 10) -> DataFrame:
-    """Add each reading's tumbling window, its `arrival_no` from 1, and its `needed_delay`."""
-    steps = readings.selectExpr("*", "t AS high_t", "1L AS arrival_no")
-    before = running(steps, [], ["seq"], {"high_t": F.max, "arrival_no": F.sum}, include_current=False)
-    return (
-        tumbling(size)
-        .assign(before)
-        .withColumn("arrival_no", F.expr("coalesce(arrival_no, 0) + 1"))
-        .withColumn("needed_delay", F.expr("greatest(high_t - window_end + 1, 0)"))
-        .drop("high_t")
-    )
+    """Add each reading's tumbling window and its `needed_delay`."""
+    assigned = tumbling(size).assign(arrival_watermark(readings, 0))
+    return assigned.selectExpr("*", "greatest(watermark - window_end + 1, 0) AS needed_delay").drop("watermark")
 
 
 def sweep_delays(readings: DataFrame, delays: Sequence[int], size: int = 10, keys: Sequence[str] = SENSOR) -> DataFrame:
     """For each `delay_sec`: the late readings, and the windows that lose some or all of theirs."""
     delays = sorted({require_delay(delay) for delay in delays})
-    per_window = (
-        needed_delays(readings, size)
-        .groupBy(*keys, "window_start")
-        .agg(F.count("*").alias("n"), *[F.expr(f"count_if(needed_delay > {delay}) AS late_{delay}") for delay in delays])
-    )
+    late = [F.expr(f"count_if(needed_delay > {delay}) AS late_{delay}") for delay in delays]
+    per_window = needed_delays(readings, size).groupBy(*keys, "window_start").agg(F.count("*").alias("n"), *late)
 
     def outcome(delay: int) -> list[str]:
         return [
@@ -87,13 +77,13 @@ def fit_delays(
     """
     _require_percent(late_percent)
     require_delay(default_delay)
-    last_training_no = (readings.count() + 1) // 2
+    last_training_seq = lower_median(readings, "seq") or 0
     counts = materialize(
         needed_delays(readings, size)
         .groupBy(*keys, "needed_delay")
         .agg(
-            F.expr(f"count_if(arrival_no <= {last_training_no}) AS train"),
-            F.expr(f"count_if(arrival_no > {last_training_no}) AS test"),
+            F.expr(f"count_if(seq <= {last_training_seq}L) AS train"),
+            F.expr(f"count_if(seq > {last_training_seq}L) AS test"),
         )
     )
     # Swept from the longest delay down, what came before a row is what its delay leaves late.

@@ -1,10 +1,4 @@
-"""Per-event watermarks, and the readings that they make late.
-
-A reading's watermark is the greatest time among the readings that arrived before it, of any
-key, minus the delay. A window is closed once its end is at or below the watermark, and a
-reading that arrives for a closed window is late. Spark's own watermark moves only between
-micro-batches, so its results depend on how the input was cut. These depend on `seq` alone.
-"""
+"""The readings that arrive for a fixed window after the watermark has closed it."""
 
 from __future__ import annotations
 
@@ -18,24 +12,9 @@ from tidemark.operators.routing import union_tagged
 from tidemark.operators.scan import TIME_LEVELS, running
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.summaries import SENSOR, as_parts
+from tidemark.operators.watermarks import first_arrivals
 from tidemark.operators.windows import FixedWindows
 
-DEFAULT_DELAY = 3
-
-
-def arrival_watermark(
-    readings: DataFrame, delay: int | Column = DEFAULT_DELAY, scope: Sequence[str] = (), split: Column | bool = True
-) -> DataFrame:
-    """Add the `watermark` that each reading met on arrival; null for the first.
-
-    Each value of the `scope` columns is a feed of its own, and `delay` may then be a column.
-    `split` says which feeds are too large for one task, as for `running`.
-    """
-    if not isinstance(delay, Column):
-        require_delay(delay)
-    steps = readings.withColumn("watermark", F.col("t") - delay)
-    return running(steps, scope, ["seq"], {"watermark": F.max}, include_current=False, split=split)
-
 
 def is_closed() -> Column:
     """Whether a row's `window_end` is at or below its `watermark`."""
@@ -49,10 +28,9 @@ def window_closers(readings: DataFrame, windows: FixedWindows, delay: int, detai
     are null for a window that only the end of input closes.
     """
     require_delay(delay)
-    firsts = readings.groupBy("t").agg(F.min("seq").alias("seq"), *[F.min_by(name, "seq").alias(name) for name in details])
     # Readings and window deadlines share one time axis, which is then swept from the latest time back.
     fields = ["seq", "t", *details]
-    axis = windows.assign(firsts).selectExpr(
+    axis = windows.assign(first_arrivals(readings, details)).selectExpr(
         f"stack(2, -t, NULL, struct({', '.join(fields)}), -(window_end + {delay}), window_end, NULL)"
         " AS (position, window_end, closer)"
     )

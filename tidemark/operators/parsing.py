@@ -59,7 +59,11 @@ def parse_key_values(lines: DataFrame) -> DataFrame:
 
 def inspect_pair_lines(lines: DataFrame) -> DataFrame:
     """Keep every line, and add either its `account` and `val` or the `reason` it is no pair."""
-    faults = {"field_count": F.expr("field_count < 2"), "no_account": F.expr("account = ''"), "bad_value": F.isnull("val")}
+    faults = {
+        "field_count": F.expr("field_count < 2"),
+        "no_account": F.expr("account = ''"),
+        "bad_value": F.isnull("val"),
+    }
     return _with_reason(_pair_fields(lines), faults, ["account", "val"])
 
 

@@ -130,8 +130,8 @@ def merge_spans(
     )
     group = [*keys, "_slice"]
     fragments = _merge_within(copies, group, more, begin)
-    within_one_slice = home == align("window_end", slice_sec)
-    return _merge_within(fragments.withColumn("_slice", F.when(within_one_slice, home)), group, more, begin).drop("_slice")
+    regrouped = fragments.withColumn("_slice", F.when(home == align("window_end", slice_sec), home))
+    return _merge_within(regrouped, group, more, begin).drop("_slice")
 
 
 def _merge_within(spans: DataFrame, group: Sequence[str], more: Sequence[Column], begin: str) -> DataFrame:

@@ -4,36 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize, shuffle_partitions
+from tidemark.session import materialize_and_measure, shuffle_partitions
 
-HOT_KEY_ROWS = 50_000
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024
+MIN_HOT_KEY_ROWS = 8192
 
 _ROWS_PER_PROBE = 256
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], position: str = "seq") -> Column | bool:
-    """A condition that holds for the keys too large for one task, or False if there are none.
+    """A condition that holds for the keys with more than one task's even share of the rows, or False.
 
-    Sizes are estimated from one row in 256. Rows are probed by a hash of their `position`, a
-    filter that Spark applies at the scan, before any parsing. Four keys are listed per shuffle
-    partition at most, so a key left off the list holds a quarter of a task's even share or less.
+    There can be no more such keys than tasks. Sizes are estimated from one row in 256, chosen
+    by a hash of its `position`: a filter that Spark applies at the scan, before any parsing.
     """
+    tasks = shuffle_partitions(rows.sparkSession)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    largest = (
-        rows.where(f"xxhash64(`{position}`) & {_ROWS_PER_PROBE - 1} = 0")
-        .groupBy(F.expr(f"{key_hash} AS key_hash"))
-        .count()
-        .where(f"count * {_ROWS_PER_PROBE} >= {HOT_KEY_ROWS}")
-        .orderBy(F.desc("count"))
-        .take(4 * shuffle_partitions(rows.sparkSession))
-    )
-    if not largest:
-        return False
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in largest)})")
+    probes = rows.where(f"xxhash64(`{position}`) & {_ROWS_PER_PROBE - 1} = 0").selectExpr(f"{key_hash} AS key_hash")
+    largest = dict(probes.rollup("key_hash").count().orderBy(F.desc("count")).take(tasks + 1))
+    hot_from = max(largest.pop(None, 0) / tasks, MIN_HOT_KEY_ROWS / _ROWS_PER_PROBE)
+    hot = [f"{hashed}L" for hashed, count in largest.items() if count > hot_from]
+    return F.expr(f"{key_hash} IN ({', '.join(hot)})") if hot else False
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -57,8 +51,7 @@ def lookup_join(
 ) -> DataFrame:
     """Inner join to a flat table that is usually small: broadcast if measured so, else salted."""
     widths = [f"8 + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "8" for name, kind in table.dtypes]
-    size = Observation()
-    table = materialize(table.observe(size, F.expr(f"coalesce(sum(16 + {' + '.join(widths)}), 0) AS bytes")))
-    if size.get["bytes"] <= max_broadcast_bytes:
+    table, size = materialize_and_measure(table, bytes=f"coalesce(sum(16 + {' + '.join(widths)}), 0)")
+    if size["bytes"] <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(on))
     return salted_join(rows, table, on)

@@ -24,7 +24,8 @@ from tidemark.operators.summaries import (
     own_second,
 )
 
-_MAX_SECOND_COUNTERS = 32
+# With more counters than this, the generated code becomes too long for the JVM to compile.
+_MAX_SECOND_COUNTERS = 20
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,9 @@ class FixedWindows:
         # A short window keeps one counter per second, so a single hash aggregation does everything.
         offsets = range(self.size)
         counters = [F.expr(f"sum(if(t - window_start = {i}, n, 0)) AS _at_{i}") for i in offsets]
-        listed = ", ".join(f"if(_at_{i} = 0, '', repeat(concat(', ', window_start + {i}), int(_at_{i})))" for i in offsets)
-        return merge_parts(parts, group, *counters).select(
-            *group, *MEASURES, F.expr(f"substr(concat({listed}), 3) AS event_times")
-        )
+        runs = [f"if(_at_{i} = 0, '', repeat(concat(', ', window_start + {i}), int(_at_{i})))" for i in offsets]
+        listed = F.expr(f"substr(concat({', '.join(runs)}), 3) AS event_times")
+        return merge_parts(parts, group, *counters).select(*group, *MEASURES, listed)
 
 
 def tumbling(size: int = 10) -> FixedWindows:

@@ -26,7 +26,8 @@ class LiveScenario(StreamJob):
     """
 
     def __init__(self, folder: Folder, scenario: str, parallelism: int | None = None, delay: int | None = None) -> None:
-        self.job, self.parse = _job_and_parser(folder, scenario, resolve_settings(scenario, STREAMING, parallelism, delay))
+        settings = resolve_settings(scenario, STREAMING, parallelism, delay)
+        self.job, self.parse = _job_and_parser(folder, scenario, settings)
         super().__init__(folder, **self.job.settings)
         self.line_numbers = FeedProgress(folder / "line-numbers")
 

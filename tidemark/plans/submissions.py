@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import is_blank, utf16_length
 from tidemark.operators.keyed import running_average
-from tidemark.operators.lateness import arrival_watermark, drop_late, is_closed, late_side_output
+from tidemark.operators.lateness import drop_late, is_closed, late_side_output
 from tidemark.operators.parsing import parse_key_values, parse_readings, split_lines, split_tokens
 from tidemark.operators.routing import route_numbers, union_all
 from tidemark.operators.session_replay import replay_sessions
+from tidemark.operators.watermarks import keyed_watermark
 from tidemark.operators.windows import FixedWindows, sliding, tumbling
 from tidemark.operators.words import count_updates, count_words
 from tidemark.plans.runner import FAILED, FINISHED
 from tidemark.plans.scenarios import BATCH, SCENARIOS, STREAMING
+from tidemark.session import materialize
 from tidemark.sinks.results import PREVIEW_ROWS
 
 # The limits on a submitted request.
@@ -53,8 +55,8 @@ def check_requests(submissions: DataFrame) -> DataFrame:
         "run_mode": F.expr(f"if(run_mode = '{BATCH}', '{BATCH}', '{STREAMING}')"),
     }
     accepted = F.col("verdict") == ACCEPTED
-    checked = submissions.withColumn("verdict", verdict)
-    return checked.withColumns({name: F.when(accepted, value).otherwise(F.col(name)) for name, value in in_force.items()})
+    settings = {name: F.when(accepted, value).otherwise(F.col(name)) for name, value in in_force.items()}
+    return submissions.withColumn("verdict", verdict).withColumns(settings)
 
 
 def run_requests(accepted: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def request_lines(requests: DataFrame) -> DataFrame:
 def watermarked_readings(lines: DataFrame, split: Column | bool = False) -> DataFrame:
     """Parse request lines, each request with a watermark of its own. In BATCH mode there is none."""
     delay = F.expr(f"if(run_mode = '{BATCH}', NULL, delay_sec)")
-    return arrival_watermark(parse_readings(lines), delay, scope=[_ID], split=split).drop(*SETTINGS)
+    return keyed_watermark(parse_readings(lines), delay, [_ID], split).drop(*SETTINGS)
 
 
 def marked_readings(lines: DataFrame, windows: FixedWindows, split: Column | bool = False) -> DataFrame:
@@ -129,7 +131,7 @@ def _fixed_windows(windows: FixedWindows, lines: DataFrame) -> DataFrame:
 
 
 def _sessions(lines: DataFrame) -> DataFrame:
-    return replay_sessions(watermarked_readings(lines), keys=_SENSOR, event_times=True)
+    return replay_sessions(materialize(watermarked_readings(lines)), keys=_SENSOR, event_times=True)
 
 
 def _windows_and_late_readings(lines: DataFrame) -> DataFrame:

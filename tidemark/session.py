@@ -6,8 +6,10 @@ import re
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +56,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of some SQL aggregates over the rows, from the same pass."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, *[F.expr(sql).alias(name) for name, sql in measures.items()]))
+    return stored, seen.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep `frame` cached for several actions. Lost blocks are recomputed from its lineage."""

@@ -168,4 +168,5 @@ class KeyedTable(VersionedTable):
 
     def _newest(self, history: DataFrame) -> DataFrame:
         values = [name for name in history.columns if name not in (*self.keys, _VERSION)]
-        return history.groupBy(*self.keys).agg(*[F.expr(f"max_by(`{name}`, {_VERSION}) AS `{name}`") for name in values])
+        newest = [F.expr(f"max_by(`{name}`, {_VERSION}) AS `{name}`") for name in values]
+        return history.groupBy(*self.keys).agg(*newest)

@@ -28,7 +28,7 @@ class WordCountStream(AppendJob):
             counts = added.withColumn("before", F.lit(0))
             if batch_id:
                 earlier = self.state.lookup(added, batch_id - 1).selectExpr("*", "n AS before")
-                counts = counts.union(earlier).groupBy("word").agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+                counts = counts.union(earlier).groupBy("word").sum("n", "before").toDF("word", "n", "before")
             with cached(counts):
                 updates = count_updates(counts, "before").select("word", "n", word_count_line().alias("result_line"))
                 self.output.append(updates, batch_id, F.col("result_line"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_at_least, require_delay
 from tidemark.folder import Folder
 from tidemark.functions.time import MAX_EVENT_SECONDS
-from tidemark.operators.lateness import DEFAULT_DELAY
 from tidemark.operators.summaries import MEASURES, SENSOR
+from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.sinks.tables import KeyedTable
 from tidemark.streaming.job import StreamJob, WindowedJob
 
@@ -67,7 +67,8 @@ class RelaxedTumblingStream(WindowedJob):
 
     def flush(self, batch_id: int) -> None:
         state = self.folder.spark.read.format("statestore").load(self.checkpoint.path)
-        self.output.append(self._in_seconds(state.select("key.*", "value.*").toDF(*SENSOR, "window", *MEASURES)), batch_id)
+        still_open = state.select("key.*", "value.*").toDF(*SENSOR, "window", *MEASURES)
+        self.output.append(self._in_seconds(still_open), batch_id)
 
     def _in_seconds(self, summaries: DataFrame) -> DataFrame:
         bounds = [f"unix_millis(window.{edge}) + {self._origin} AS window_{edge}" for edge in ("start", "end")]

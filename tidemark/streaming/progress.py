@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.folder import Folder
-from tidemark.operators.lateness import arrival_watermark, mark_late
-from tidemark.operators.windows import FixedWindows
+from tidemark.operators.watermarks import arrival_watermark
 
 
 class Position(NamedTuple):
@@ -44,15 +43,12 @@ class FeedProgress:
         after = Position(_greatest(before.seq, last_seq), _greatest(before.t, high_t))
         return Position(**(self.folder / str(batch_id)).settle(after._asdict()))
 
-    def watermarked(self, readings: DataFrame, batch_id: int, delay: int) -> DataFrame:
-        """`arrival_watermark` for one micro-batch, taking the earlier ones into account."""
+    def watermarked(self, readings: DataFrame, batch_id: int, delay: int) -> tuple[DataFrame, int | None]:
+        """Advance past a batch. Return it with each reading's `watermark`, and the watermark that it leaves."""
+        after = self.advance(readings, batch_id)
         inherited = F.lit(self.before(batch_id).watermark(delay)).cast("bigint")
-        return arrival_watermark(readings, delay).withColumn("watermark", F.greatest("watermark", inherited))
-
-    def marked(self, readings: DataFrame, batch_id: int, windows: FixedWindows, delay: int) -> DataFrame:
-        """`mark_late` for one micro-batch, taking the earlier ones into account."""
-        closed_earlier = closed_by(self.before(batch_id).watermark(delay))
-        return mark_late(readings, windows, delay).withColumn("late", F.col("late") | closed_earlier)
+        within_batch = arrival_watermark(readings, delay, reused=True)
+        return within_batch.withColumn("watermark", F.greatest("watermark", inherited)), after.watermark(delay)
 
 
 def closed_by(watermark: int | None) -> Column:

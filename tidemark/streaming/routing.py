@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_delay, require_partitions
 from tidemark.folder import Folder
 from tidemark.functions.render import placement_line, routed_number_line
-from tidemark.operators.lateness import DEFAULT_DELAY, is_closed
+from tidemark.operators.lateness import is_closed
 from tidemark.operators.parsing import inspect_reading_lines, split_tokens
 from tidemark.operators.partitioning import trace_partitions
 from tidemark.operators.routing import route_numbers
+from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.operators.windows import tumbling
 from tidemark.session import cached
 from tidemark.streaming.job import AppendJob
@@ -51,8 +52,8 @@ class TriageStream(AppendJob):
         route = F.when(F.isnotnull("reason"), "invalid").when(is_closed(), "late").otherwise("on_time")
         watermark = F.expr("if(reason IS NULL, watermark, NULL) AS watermark")
         with cached(batch) as lines:
-            self.progress.advance(lines, batch_id)
-            routed = self.windows.assign(self.progress.watermarked(lines, batch_id, self.delay)).select(
+            watermarked, _ = self.progress.watermarked(lines, batch_id, self.delay)
+            routed = self.windows.assign(watermarked).select(
                 "seq", route.alias("route"), "sensor", "t", "val", watermark, "line", "reason"
             )
             self.output.append(routed, batch_id)

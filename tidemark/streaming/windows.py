@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_at_least, require_delay
 from tidemark.folder import Folder
 from tidemark.functions.render import late_reading_line, window_line
-from tidemark.operators.lateness import DEFAULT_DELAY
+from tidemark.operators.lateness import is_closed
 from tidemark.operators.routing import union_all, union_tagged
 from tidemark.operators.scan import TIME_LEVELS, running
 from tidemark.operators.session_replay import advance_sessions
 from tidemark.operators.sessions import DEFAULT_GAP
 from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR, as_parts, list_event_times, merge_parts
+from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.operators.windows import FixedWindows, tumbling
 from tidemark.session import cached
 from tidemark.sinks.results import ResultLog
@@ -59,17 +60,21 @@ class WindowStream(PerEventWindowJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         group = [*SENSOR, *BOUNDS, "t"] if self.event_times else [*SENSOR, *BOUNDS]
         with cached(batch) as readings:
-            marked, watermark = self.mark(readings, batch_id)
-            parts = as_parts(marked.where("NOT late")).select(*group, *MEASURES)
+            watermarked, watermark = self.watermarked(readings, batch_id)
+            assigned = self.windows.assign(watermarked)
+            self.divert(assigned.where(is_closed()).select(*readings.columns), batch_id)
+            parts = as_parts(assigned.where(~is_closed())).select(*group, *MEASURES)
             if batch_id:
                 parts = parts.unionByName(self.open_windows.read(batch_id - 1))
             self.open_windows.replace(merge_parts(parts.where(~closed_by(watermark)), group), batch_id)
             self.release(parts.where(closed_by(watermark)), batch_id)
 
-    def mark(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        """The batch's readings in their windows, marked `late` or not, and the watermark that it leaves."""
-        after = self.progress.advance(readings, batch_id)
-        return self.progress.marked(readings, batch_id, self.windows, self.delay), after.watermark(self.delay)
+    def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """The batch with each reading's `watermark`, and the watermark up to which windows are then released."""
+        return self.progress.watermarked(readings, batch_id, self.delay)
+
+    def divert(self, late: DataFrame, batch_id: int) -> None:
+        """Take the readings that missed a window. This job lets them go."""
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         summaries = self.windows.summarize(closed, SENSOR, self.event_times)
@@ -83,10 +88,8 @@ class LateDataStream(WindowStream):
         super().__init__(folder, tumbling(size), delay, event_times)
         self.side_output = ResultLog(folder / "late")
 
-    def mark(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        marked, watermark = super().mark(readings, batch_id)
-        self.side_output.append(marked.where("late").select(*readings.columns), batch_id, late_reading_line())
-        return marked, watermark
+    def divert(self, late: DataFrame, batch_id: int) -> None:
+        self.side_output.append(late, batch_id, late_reading_line())
 
     def result(self) -> DataFrame:
         """Both outputs together, on the `route` 'window' or 'late'."""
@@ -104,13 +107,13 @@ class UnionWindowStream(WindowStream):
         super().__init__(folder, windows, delay, event_times=False)
         self.feeds = {feed: FeedProgress(self.progress.folder / feed) for feed in feeds}
 
-    def mark(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        marked, watermarks = [], []
-        for feed, progress in self.feeds.items():
-            own = readings.where(F.col("feed") == feed)
-            watermarks.append(progress.advance(own, batch_id).watermark(self.delay))
-            marked.append(progress.marked(own, batch_id, self.windows, self.delay))
-        return union_all(marked), None if None in watermarks else min(watermarks)
+    def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        per_feed = [
+            progress.watermarked(readings.where(F.col("feed") == feed), batch_id, self.delay)
+            for feed, progress in self.feeds.items()
+        ]
+        frames, watermarks = zip(*per_feed)
+        return union_all(frames), None if None in watermarks else min(watermarks)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         self.output.append(self.windows.summarize(closed), batch_id)
@@ -147,12 +150,11 @@ class SessionStream(PerEventWindowJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         still_open = self.open_windows.read(batch_id - 1) if batch_id else None
         with cached(batch) as readings:
-            closed = closed_by(self.progress.advance(readings, batch_id).watermark(self.delay))
-            with cached(self.progress.watermarked(readings, batch_id, self.delay)) as watermarked:
-                sessions = advance_sessions(watermarked, still_open, self.gap, SENSOR, self.event_times)
+            watermarked, watermark = self.progress.watermarked(readings, batch_id, self.delay)
+            sessions = advance_sessions(watermarked, still_open, self.gap, SENSOR, self.event_times)
         with cached(sessions):
-            self.open_windows.replace(sessions.where(~closed), batch_id)
-            self.release(sessions.where(closed), batch_id)
+            self.open_windows.replace(sessions.where(~closed_by(watermark)), batch_id)
+            self.release(sessions.where(closed_by(watermark)), batch_id)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         summaries = list_event_times(closed) if self.event_times else closed
