@@ -71,6 +71,12 @@ def test_bad_requests_are_rejected_before_anything_is_written(spark, tmp_path, s
     assert not list(tmp_path.iterdir())
 
 
+def test_a_request_of_only_separators_fails_but_such_a_table_is_just_empty(spark):
+    assert run_scenario(spark, "side-outputs", ", ,").error == "ValueError: Input must not be empty"
+    report = run_scenario(spark, "side-outputs", lines_frame(spark, [", ,"]))
+    assert (report.status, report.result_count) == ("FINISHED", 0)
+
+
 def test_a_failed_run_reports_its_root_cause(spark, tmp_path):
     # A deliberately corrupt file, made up for the test.
     (tmp_path / "lines.parquet").write_text("this is no Parquet file")

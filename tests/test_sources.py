@@ -1,4 +1,5 @@
 import gzip
+import random
 from collections import Counter
 from types import SimpleNamespace
 
@@ -12,6 +13,7 @@ from tidemark.jobs.ingest.batch import ingest_text_files
 from tidemark.session import shared_folder
 from tidemark.sources.lines import inline_lines, read_text_files
 from tidemark.sources.streams import replay_in_order, stream_table
+from tidemark.sources.tables import load_text_table
 
 
 def batches_of(stream, checkpoint) -> list[list[int]]:
@@ -69,6 +71,13 @@ def test_a_table_that_is_a_folder_of_files_streams_in_place(spark, tmp_path):
     assert batches_of(stream, tmp_path / "checkpoint") == [[item.seq for item in feed]]
 
 
+def test_a_single_file_is_parsed_by_several_tasks(spark, tmp_path):
+    lines = [(seq, random.Random(seq).randbytes(50).hex()) for seq in range(5000)]
+    table = load_text_table(spark, write_feeds(tmp_path, text_lines=lines), "text_lines")
+    assert table.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    assert bag(table) == Counter(lines)
+
+
 def test_the_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 

@@ -40,6 +40,14 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._hadoop_path)
+
+    def row_groups(self) -> int:
+        """The number of row groups in the Parquet file at this path."""
+        footers = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return footers.readFooter(self._files.getConf(), self._hadoop_path).getBlocks().size()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

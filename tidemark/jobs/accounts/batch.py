@@ -10,7 +10,6 @@ from tidemark.folder import output_folder
 from tidemark.functions.render import running_average_line
 from tidemark.operators import keyed
 from tidemark.operators.parsing import parse_key_values
-from tidemark.session import cached
 from tidemark.sinks.results import result_sink
 from tidemark.sinks.tables import KeyedTable
 from tidemark.sources.lines import load_lines
@@ -46,8 +45,8 @@ def merge_saved_state(spark: SparkSession, data_dir: str, output: str | None = N
     state.upsert(saved.selectExpr("*", "0 AS first_load", "0 AS last_load"), 0)
 
     sums = keyed.keyed_sum(parse_key_values(load_lines(spark, data_dir, "pair_lines")))
-    with cached(sums.selectExpr("*", f"{load} AS first_load", f"{load} AS last_load")) as increments:
-        state.accumulate(increments, {**keyed.COUNT_AND_SUM, "first_load": F.min, "last_load": F.max}, load)
+    increments = sums.selectExpr("*", f"{load} AS first_load", f"{load} AS last_load")
+    state.accumulate(increments, {**keyed.COUNT_AND_SUM, "first_load": F.min, "last_load": F.max}, load)
 
     newest = state.newest_version()
     change = f"CASE {newest} WHEN first_load THEN 'inserted' WHEN last_load THEN 'updated' ELSE 'unchanged' END"

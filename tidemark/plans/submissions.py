@@ -21,7 +21,7 @@ from tidemark.operators.session_replay import replay_sessions
 from tidemark.operators.watermarks import keyed_watermark
 from tidemark.operators.windows import FixedWindows, sliding, tumbling
 from tidemark.operators.words import count_updates, count_words
-from tidemark.plans.runner import FAILED, FINISHED
+from tidemark.plans.runner import FAILED, FINISHED, NO_TOKENS
 from tidemark.plans.scenarios import BATCH, SCENARIOS, STREAMING
 from tidemark.session import materialize
 from tidemark.sinks.results import PREVIEW_ROWS
@@ -36,7 +36,6 @@ SETTINGS = ("parallelism", "delay_sec", "run_mode")
 
 _ID = "submission_id"
 _SENSOR = (_ID, "sensor")
-_NEED_TOKENS = ("partitioning", "side-outputs")
 
 
 def check_requests(submissions: DataFrame) -> DataFrame:
@@ -71,13 +70,14 @@ def run_requests(accepted: DataFrame) -> DataFrame:
         F.count("*").alias("result_count"),
         F.expr(f"sort_array(collect_list(struct(row_no, line)) FILTER (WHERE row_no <= {PREVIEW_ROWS})).line AS kept"),
     )
-    failed = F.col("scenario").isin(*_NEED_TOKENS) & F.isnull("result_count")
+    on_tokens = [name for name, scenario in SCENARIOS.items() if scenario.needs_tokens]
+    failed = F.col("scenario").isin(on_tokens) & F.isnull("result_count")
     return accepted.join(outcomes, _ID, "left").select(
         _ID,
         "scenario",
         *SETTINGS,
         F.when(failed, FAILED).otherwise(FINISHED).alias("status"),
-        F.when(failed, "Input must not be empty").alias("error"),
+        F.when(failed, NO_TOKENS).alias("error"),
         F.expr("coalesce(result_count, 0) AS result_count"),
         F.expr("coalesce(array_size(kept), 0) AS preview_count"),
         F.concat_ws("\n", "kept").alias("results"),

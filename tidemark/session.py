@@ -65,7 +65,10 @@ def materialize_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFram
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep `frame` cached for several actions. Lost blocks are recomputed from its lineage."""
+    """Keep freshly read rows cached for several actions. Lost blocks are read again.
+
+    After a shuffle, prefer `materialize`: a cache would keep every shuffle partition, however tiny.
+    """
     frame.persist()
     try:
         yield frame

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.folder import Folder
 from tidemark.operators.scan import Aggregates
+from tidemark.session import materialize
 
 _VERSION = "version"
 _SUMMARY = "_summary.json"
@@ -155,9 +156,11 @@ class KeyedTable(VersionedTable):
             return
         self._require_predecessor(version)
         combined = [aggregate(name).alias(name) for name, aggregate in aggregates.items()]
+        changes = increments.groupBy(*self.keys).agg(*combined)
         if version > 0:
-            increments = increments.unionByName(self.lookup(increments, version - 1))
-        self.upsert(increments.groupBy(*self.keys).agg(*combined), version)
+            changes = materialize(changes)
+            changes = changes.unionByName(self.lookup(changes, version - 1)).groupBy(*self.keys).agg(*combined)
+        self.upsert(changes, version)
 
     def _require_predecessor(self, version: int) -> None:
         if version != 0 and not self.has(version - 1):

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tidemark.arguments import require_at_least
 from tidemark.folder import Folder
 from tidemark.sources.lines import locate_lines
-from tidemark.sources.tables import SCHEMAS, load_table, table_location
+from tidemark.sources.tables import LINES, SCHEMAS, load_table, table_location, use_idle_cores
 
 DEFAULT_BATCHES = 2
 
@@ -34,7 +34,8 @@ def watch_text_files(spark: SparkSession, path: str, files_per_batch: int | None
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a stored feed in place, in no particular order."""
     # A file stream wants a folder or a pattern. The braces make a pattern that also matches a single file.
-    return watch_folder(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name])
+    stream = watch_folder(spark, f"{data_dir}/{{{name}.parquet}}", SCHEMAS[name])
+    return use_idle_cores(stream, table_location(spark, data_dir, name)) if SCHEMAS[name] == LINES else stream
 
 
 def replay_in_order(data_dir: str, name: str, folder: Folder, min_batches: int = DEFAULT_BATCHES) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ SCHEMAS = {
 }
 
 _MIN_BYTES_PER_TASK = 128 * 1024
-_SPLIT_BYTES = 4 * 1024 * 1024
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
@@ -40,15 +42,21 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a feed that is costly to parse.
+    """Read a feed that is costly to parse."""
+    return use_idle_cores(load_table(spark, data_dir, name), table_location(spark, data_dir, name))
+
+
+def use_idle_cores(rows: DataFrame, location: Folder) -> DataFrame:
+    """Spread the rows of a single file that Spark would read with half of its cores or fewer.
 
-    Spark reads a table of a few megabytes in fewer tasks than there are cores, so such a table
-    is spread out first. A larger one is never shuffled here.
+    A task reads whole row groups, and 4 MB or more. A folder of files is never shuffled here.
     """
-    table = load_table(spark, data_dir, name)
-    size, cores = table_location(spark, data_dir, name).size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _SPLIT_BYTES else table
+    if not location.is_file():
+        return rows
+    size, cores = location.size(), location.spark.sparkContext.defaultParallelism
+    wanted = min(cores, size // _MIN_BYTES_PER_TASK)
+    readers = min(math.ceil(size / _MIN_SPLIT_BYTES), location.row_groups())
+    return rows.repartition(wanted) if 0 < 2 * readers <= wanted else rows
 
 
 def load_readings(spark: SparkSession, data_dir: str) -> DataFrame:

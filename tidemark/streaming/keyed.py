@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.folder import Folder
 from tidemark.functions.render import running_average_line, word_count_line
 from tidemark.operators.keyed import ACCOUNT, COUNT_AND_SUM, keyed_sum, running_average
-from tidemark.operators.routing import union_all
 from tidemark.operators.words import count_updates, count_words
-from tidemark.session import cached
+from tidemark.session import cached, materialize
 from tidemark.sinks.tables import KeyedTable
 from tidemark.streaming.job import AppendJob
 from tidemark.streaming.progress import FeedProgress
@@ -24,15 +25,13 @@ class WordCountStream(AppendJob):
         self.state = KeyedTable(folder / "state", ["word"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(count_words(batch)) as added:
-            counts = added.withColumn("before", F.lit(0))
-            if batch_id:
-                earlier = self.state.lookup(added, batch_id - 1).selectExpr("*", "n AS before")
-                counts = counts.union(earlier).groupBy("word").sum("n", "before").toDF("word", "n", "before")
-            with cached(counts):
-                updates = count_updates(counts, "before").select("word", "n", word_count_line().alias("result_line"))
-                self.output.append(updates, batch_id, F.col("result_line"))
-                self.state.upsert(counts.drop("before"), batch_id)
+        counts = materialize(count_words(batch)).withColumn("before", F.lit(0))
+        if batch_id:
+            earlier = self.state.lookup(counts, batch_id - 1).selectExpr("*", "n AS before")
+            counts = materialize(counts.union(earlier).groupBy("word").sum("n", "before").toDF(*counts.columns))
+        updates = count_updates(counts, "before").select("word", "n", word_count_line().alias("result_line"))
+        self.output.append(updates, batch_id, F.col("result_line"))
+        self.state.upsert(counts.drop("before"), batch_id)
 
 
 class RunningAverageStream(AppendJob):
@@ -52,20 +51,17 @@ class RunningAverageStream(AppendJob):
         self.state = KeyedTable(folder / "state", ACCOUNT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._first_deliveries(batch, batch_id) if self.redelivery else batch) as pairs:
+        with nullcontext(self._first_deliveries(batch, batch_id)) if self.redelivery else cached(batch) as pairs:
             self.progress.advance(pairs, batch_id)
-            if batch_id == 0:
-                self._apply(pairs, self.initial_state, batch_id)
-                return
-            with cached(self.state.lookup(pairs, batch_id - 1)) as earlier:
-                self._apply(pairs, earlier, batch_id)
+            earlier = self.state.lookup(pairs, batch_id - 1) if batch_id else self.initial_state
+            sums = keyed_sum(pairs)
+            if earlier is not None:
+                earlier = materialize(earlier)
+                sums = sums.unionByName(earlier).groupBy(*ACCOUNT).sum(*COUNT_AND_SUM).toDF(*sums.columns)
+            rows = running_average(pairs, state=earlier).withColumn("result_line", running_average_line())
+            self.output.append(rows, batch_id, F.col("result_line"))
+            self.state.upsert(sums, batch_id)
 
     def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         passed = self.progress.before(batch_id).seq
-        return (batch if passed is None else batch.where(F.col("seq") > passed)).distinct()
-
-    def _apply(self, pairs: DataFrame, earlier: DataFrame | None, batch_id: int) -> None:
-        rows = running_average(pairs, state=earlier).withColumn("result_line", running_average_line())
-        self.output.append(rows, batch_id, F.col("result_line"))
-        sums = union_all([keyed_sum(pairs)] + ([] if earlier is None else [earlier]))
-        self.state.upsert(sums.groupBy(*ACCOUNT).agg(*[F.sum(name).alias(name) for name in COUNT_AND_SUM]), batch_id)
+        return materialize((batch if passed is None else batch.where(F.col("seq") > passed)).distinct())

@@ -20,10 +20,11 @@ from tidemark.operators.routing import union_all, union_tagged
 from tidemark.operators.scan import TIME_LEVELS, running
 from tidemark.operators.session_replay import advance_sessions
 from tidemark.operators.sessions import DEFAULT_GAP
+from tidemark.operators.skew import hot_keys
 from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR, as_parts, list_event_times, merge_parts
 from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.operators.windows import FixedWindows, tumbling
-from tidemark.session import cached
+from tidemark.session import cached, materialize
 from tidemark.sinks.results import ResultLog
 from tidemark.sinks.tables import KeyedTable, SnapshotTable
 from tidemark.streaming.job import WindowedJob
@@ -128,14 +129,13 @@ class WindowAverageStream(WindowStream):
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         sums = {"n_windows": F.sum, "running_total": F.sum}
-        steps = self.windows.summarize(closed).selectExpr(
-            *SENSOR, "window_start", "total", "1L AS n_windows", "total AS running_total"
-        )
-        with cached(steps):
-            seeds = self.state.lookup(steps, batch_id - 1) if batch_id else None
-            so_far = running(steps, SENSOR, ["window_start"], sums, seeds=seeds, levels=TIME_LEVELS)
-            self.output.append(so_far.selectExpr("*", "running_total / n_windows AS average"), batch_id)
-            self.state.accumulate(steps.select(*SENSOR, *sums), sums, batch_id)
+        window_sums = materialize(self.windows.summarize(closed).select(*SENSOR, "window_start", "total"))
+        steps = window_sums.selectExpr("*", "1L AS n_windows", "total AS running_total")
+        seeds = self.state.lookup(steps, batch_id - 1) if batch_id else None
+        split = hot_keys(steps, SENSOR, "window_start")
+        so_far = running(steps, SENSOR, ["window_start"], sums, seeds=seeds, split=split, levels=TIME_LEVELS)
+        self.output.append(so_far.selectExpr("*", "running_total / n_windows AS average"), batch_id)
+        self.state.accumulate(steps, sums, batch_id)
 
 
 class SessionStream(PerEventWindowJob):
@@ -151,10 +151,9 @@ class SessionStream(PerEventWindowJob):
         still_open = self.open_windows.read(batch_id - 1) if batch_id else None
         with cached(batch) as readings:
             watermarked, watermark = self.progress.watermarked(readings, batch_id, self.delay)
-            sessions = advance_sessions(watermarked, still_open, self.gap, SENSOR, self.event_times)
-        with cached(sessions):
-            self.open_windows.replace(sessions.where(~closed_by(watermark)), batch_id)
-            self.release(sessions.where(closed_by(watermark)), batch_id)
+            sessions = materialize(advance_sessions(watermarked, still_open, self.gap, SENSOR, self.event_times))
+        self.open_windows.replace(sessions.where(~closed_by(watermark)), batch_id)
+        self.release(sessions.where(closed_by(watermark)), batch_id)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         summaries = list_event_times(closed) if self.event_times else closed
