@@ -63,6 +63,8 @@ def test_rankings_are_cut_before_their_shuffle(spark, data_dir):
     assert "row_number(), 3, Partial" in plan_of(JOBS["top_sensors_per_window"](spark, data_dir))
 
 
-def test_filters_and_column_choices_reach_the_scan(spark, data_dir):
+def test_filters_and_column_choices_reach_the_scan(spark, data_dir, monkeypatch):
+    # A checkpoint would hide the scan from the plan.
+    monkeypatch.setattr("tidemark.operators.windows.materialize", lambda frame: frame)
     assert "LessThanOrEqual(t,9000000000000)" in plan_of(JOBS["feed_moving_totals"](spark, data_dir))
     assert "ReadSchema: struct<sensor:string>" in plan_of(JOBS["key_skew_report"](spark, data_dir))

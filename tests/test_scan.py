@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.frames import frame
-from tidemark.operators.scan import ARRIVAL_LEVELS, TIME_LEVELS, running
+from tidemark.operators.scan import TIME_BITS, running
 
 SCHEMA = "key STRING, seq BIGINT, total BIGINT, high BIGINT"
 AGGREGATES = {"total": F.sum, "high": F.max}
@@ -15,7 +15,7 @@ AGGREGATES = {"total": F.sum, "high": F.max}
 def awkward_rows():
     """Positions on both sides of every block edge, null keys and null values."""
     chance = random.Random(1)
-    edges = [0, *(sign * 2**bits for bits in (20, 21, 22, 42, 43, 62) for sign in (1, -1))]
+    edges = [0, *(sign * 2**bits for bits in (16, 17, 32, 33, 48, 49, 62) for sign in (1, -1))]
     positions = [-(2**63), 2**63 - 1, *(edge + step for edge in edges for step in range(-6, 6))]
     keys, values = ["a", "a", "b", None], [None, *range(-50, 50, 7)]
     return [(chance.choice(keys), seq, chance.choice(values), chance.choice(values)) for seq in positions]
@@ -32,11 +32,11 @@ def one_by_one(rows, keyed, include_current, seeds=()):
 
 
 @pytest.mark.parametrize("include_current", [True, False])
-@pytest.mark.parametrize("levels", [ARRIVAL_LEVELS, TIME_LEVELS, (1, 2, 19, 42)])
-def test_a_single_series(spark, levels, include_current):
+@pytest.mark.parametrize("bits", [64, TIME_BITS, 1])
+def test_a_single_series(spark, bits, include_current):
     rows = awkward_rows()
     series = frame(spark, rows, SCHEMA)
-    result = running(series, [], ["seq"], AGGREGATES, include_current=include_current, levels=levels)
+    result = running(series, [], ["seq"], AGGREGATES, include_current=include_current, position_bits=bits)
     assert bag(result) == one_by_one(rows, False, include_current)
 
 
@@ -54,9 +54,3 @@ def test_splitting_keys_changes_nothing(spark, split, include_current):
         split=F.expr(split) if isinstance(split, str) else split,
     )
     assert bag(result) == one_by_one(rows, True, include_current, seeds)
-
-
-@pytest.mark.parametrize("levels", [(64,), (20, 20)])
-def test_levels_must_cover_the_position(spark, levels):
-    with pytest.raises(ValueError, match="64 bits"):
-        running(frame(spark, [], SCHEMA), [], ["seq"], AGGREGATES, levels=levels)

@@ -64,6 +64,14 @@ def test_a_replay_delivers_every_row_once_and_in_order(tmp_path, folder):
     assert batches_of(replay_in_order(data_dir, "readings", folder, min_batches=4), tmp_path / "checkpoint") == []
 
 
+def test_a_replay_spreads_the_copies_of_one_record_and_keeps_to_its_first_source(tmp_path, folder):
+    data_dir = write_feeds(tmp_path / "data", pair_deliveries=[(1, "a", 1), *[(2, "a", 1)] * 900, (3, "a", 1)])
+    first, second = batches_of(replay_in_order(data_dir, "pair_deliveries", folder), tmp_path / "checkpoint")
+    assert first + second == [1, *[2] * 900, 3] and 300 < len(first) < 600
+    with pytest.raises(ValueError, match="cannot resume"):
+        replay_in_order(write_feeds(tmp_path / "other"), "pair_deliveries", folder)
+
+
 def test_a_table_that_is_a_folder_of_files_streams_in_place(spark, tmp_path):
     feed = model.random_feed(5, 50)
     readings_frame(spark, feed).repartition(3).write.parquet(str(tmp_path / "readings.parquet"))

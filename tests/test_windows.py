@@ -14,7 +14,9 @@ FEED = [
 ]
 
 
-@pytest.mark.parametrize(("size", "slide"), [(10, 10), (20, 10), (1, 1), (25, 10), (9, 6), (60, 60), (120, 8)])
+@pytest.mark.parametrize(
+    ("size", "slide"), [(10, 10), (20, 10), (1, 1), (25, 10), (9, 6), (60, 60), (120, 8), (60, 3), (61, 3)]
+)
 def test_summaries_agree_with_the_model(spark, size, slide):
     expected, _ = model.fixed_windows(FEED, size, slide, None)
     readings, windows = readings_frame(spark, FEED), FixedWindows(size, slide)

@@ -81,8 +81,7 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _list_jobs(arguments: argparse.Namespace) -> int:
-    for name, job in all_jobs().items():
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    sys.stdout.write("".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in all_jobs().items()))
     return 0
 
 

@@ -99,6 +99,12 @@ class Folder:
     def settled(self) -> Any:
         return self.read_json(_VALUE)
 
+    def require_unchanged(self, **settings: Any) -> None:
+        """Keep a resumable job's first settings at this path, and refuse any others later."""
+        first = self.settle(settings)
+        if first != settings:
+            raise ValueError(f"cannot resume with {settings}: {self} records {first}")
+
 
 def output_folder(spark: SparkSession, job: str, output: str | None) -> Folder:
     """The folder that a job writes to: `output`, or else a new one in the shared folder."""

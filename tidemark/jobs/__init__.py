@@ -2,8 +2,8 @@
 
 Every job is a function `job(spark, data_dir, ...) -> DataFrame`. A job that writes takes an
 `output` folder and returns what it stored. Running it again on the same folder replaces a batch
-job's results and resumes a streaming job. Without `output`, each call gets a new folder under
-`spark.checkpoint.dir`.
+job's results, and resumes a streaming or merging job. Without `output`, each call gets a new
+folder under `spark.checkpoint.dir`.
 
 The `.sql` files beside the jobs state the same results in plain single-node SQL; see `plain_sql`.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.folder import Folder, output_folder
 from tidemark.functions.time import utc_day
 from tidemark.operators import parsing
-from tidemark.operators.routing import union_tagged
+from tidemark.operators.unions import union_tagged
 from tidemark.sinks.results import store_rows
 from tidemark.sources.lines import load_lines, read_text_files
 from tidemark.sources.tables import load_readings, load_text_table

@@ -90,6 +90,7 @@ def late_correction_upsert(
     windows = tumbling(size)
     marked = mark_late(load_readings(spark, data_dir), windows, delay)
     folder = output_folder(spark, "late_correction_upsert", output)
+    (folder / "settings").require_unchanged(data_dir=str(data_dir), delay=delay, size=size)
 
     table = KeyedTable(folder / "windows", ["sensor", "window_start"])
     table.upsert(drop_late(marked, windows).drop("window_end").selectExpr("*", "0L AS n_late"), 0)

@@ -13,7 +13,7 @@ from tidemark.folder import output_folder
 from tidemark.functions.render import placement_line
 from tidemark.operators import partitioning
 from tidemark.operators.parsing import split_tokens
-from tidemark.operators.routing import union_tagged
+from tidemark.operators.unions import union_tagged
 from tidemark.sinks.results import result_sink, store_rows
 from tidemark.sources.lines import load_lines
 from tidemark.sources.tables import load_table

@@ -94,12 +94,12 @@ def session_table_merge(
     table make version k, so a second run skips the merged loads and goes on with the next.
     """
     require_at_least("loads", loads, 1)
+    require_at_least("gap", gap, 1)
     folder = output_folder(spark, "session_table_merge", output)
+    (folder / "settings").require_unchanged(data_dir=str(data_dir), loads=loads, gap=gap)
     pending, table = SnapshotTable(folder / "loads", ["load"]), SnapshotTable(folder / "rows")
     if not pending.versions():
-        pending.replace(_cut_into_loads(load_readings(spark, data_dir), loads), loads)
-    if not pending.has(loads):
-        raise ValueError(f"{folder} was begun with {pending.newest_version()} loads, not {loads}")
+        pending.replace(_cut_into_loads(load_readings(spark, data_dir), loads))
     for number in range(loads):
         if not table.has(number):
             load = pending.read().where(F.col("load") == number)

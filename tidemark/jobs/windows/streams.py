@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.folder import output_folder
 from tidemark.operators.parsing import parse_readings, usable_readings
-from tidemark.operators.routing import union_tagged
 from tidemark.operators.summaries import BOUNDS
+from tidemark.operators.unions import union_tagged
 from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.operators.windows import sliding, tumbling, window_summary
 from tidemark.sources.streams import replay_in_order, stream_table

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least, require_delay
 from tidemark.operators.reports import lower_median, tabulate
-from tidemark.operators.scan import TIME_LEVELS, running
+from tidemark.operators.scan import TIME_BITS, running
 from tidemark.operators.summaries import SENSOR
 from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
 from tidemark.operators.windows import tumbling
@@ -49,7 +49,7 @@ def sufficient_delays(readings: DataFrame, percents: Sequence[int], size: int =
     percents = sorted({_require_percent(percent) for percent in percents})
     counts = materialize(needed_delays(readings, size).groupBy("needed_delay").agg(F.count("*").alias("on_time")))
     total = counts.agg(F.sum("on_time")).first()[0] or 0
-    curve = running(counts, [], ["needed_delay"], {"on_time": F.sum}, levels=TIME_LEVELS)
+    curve = running(counts, [], ["needed_delay"], {"on_time": F.sum}, position_bits=TIME_BITS)
 
     def outcome(percent: int) -> list[str]:
         enough = f"FILTER (WHERE 100 * on_time >= {percent * total}L)"
@@ -97,7 +97,7 @@ def fit_delays(
     acceptable = f"FILTER (WHERE train > 0 AND 100 * late_train <= {late_percent} * n_train)"
     late_by_default = f"sum(if(needed_delay > {default_delay}, test, 0))"
     return (
-        running(steps, keys, ["position"], sums, include_current=False, seeds=seeds, levels=TIME_LEVELS)
+        running(steps, keys, ["position"], sums, include_current=False, seeds=seeds, position_bits=TIME_BITS)
         .groupBy(*keys)
         .agg(
             F.sum("train").alias("n_train"),

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.arguments import require_delay
-from tidemark.operators.routing import union_tagged
-from tidemark.operators.scan import TIME_LEVELS, running
+from tidemark.operators.scan import TIME_BITS, running
 from tidemark.operators.skew import lookup_join
 from tidemark.operators.summaries import SENSOR, as_parts
+from tidemark.operators.unions import union_tagged
 from tidemark.operators.watermarks import first_arrivals
 from tidemark.operators.windows import FixedWindows
 
@@ -35,7 +35,7 @@ def window_closers(readings: DataFrame, windows: FixedWindows, delay: int, detai
         " AS (position, window_end, closer)"
     )
     return (
-        running(axis, [], ["position", "window_end"], {"closer": F.min}, levels=TIME_LEVELS)
+        running(axis, [], ["position", "window_end"], {"closer": F.min}, position_bits=TIME_BITS)
         .where("window_end IS NOT NULL")
         .selectExpr("window_end", *[f"closer.{name} AS closer_{name}" for name in fields])
         .distinct()

@@ -3,8 +3,8 @@
 A plain window function sends all rows of a key to one task. Here the ordering column is cut
 into blocks by its high bits. Each block is reduced to one row of totals, a running aggregate
 over those totals gives every block its opening balance, and a window within each block finishes
-the job. The totals are cut into blocks in the same way, so every group has a fixed upper size
-however the positions are spread, and nothing is collected or broadcast.
+the job. The totals are cut into blocks in the same way, so no group holds more than 65,536
+positions however they are spread, and nothing is collected or broadcast.
 """
 
 from __future__ import annotations
@@ -14,16 +14,15 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.routing import union_all
+from tidemark.operators.unions import union_all
 
 Aggregates = Mapping[str, Callable[[str], Column]]
 
-# How many of a position's 64 bits each level of blocks covers, finest first. A group holds at most
-# 2 ** bits positions. Event times use only 45 bits, so two levels bound them as well.
-ARRIVAL_LEVELS = (20, 22, 22)
-TIME_LEVELS = (22, 42)
+# Event times, and differences between them, lie within a range of this many bits.
+TIME_BITS = 46
 
 GROUP_HASH = "_group_hash"
+_BLOCK_BITS = 16
 _BLOCK = "_block"
 _MEMBER = "_member"
 
@@ -37,7 +36,7 @@ def running(
     include_current: bool = True,
     seeds: DataFrame | None = None,
     split: Column | bool = True,
-    levels: Sequence[int] = ARRIVAL_LEVELS,
+    position_bits: int = 64,
 ) -> DataFrame:
     """Replace columns by their running aggregates per key.
 
@@ -49,19 +48,18 @@ def running(
         seeds: Keys with the values that their series start from.
         split: Which keys to cut into blocks: all, none, or those that meet a condition on the
             key columns such as `hot_keys`. Leaving small keys whole saves shuffling their totals.
-        levels: The bits of the position per level of blocks.
+        position_bits: How widely the positions are spread. Every 16 bits cost a level of blocks.
+            Too low a number makes the top level's groups larger, and never changes the result.
     """
-    if len(levels) < 2 or sum(levels) != 64:
-        raise ValueError(f"levels must divide 64 bits into at least two parts, got {levels!r}")
     if split is False:
         return _accumulate(frame, [seeds], keys, order, aggregates, include_current)
 
     is_split = F.lit(split)
-    # Flipping the sign bit keeps the order and lets the coarsest level end in the single block 0.
-    block = F.expr(f"shiftrightunsigned(bigint(`{order[0]}`) ^ shiftleft(1L, 63), {levels[0]})")
+    # Flipping the sign bit keeps the order and lets the top level end in the single block 0.
+    block = F.expr(f"shiftrightunsigned(bigint(`{order[0]}`) ^ shiftleft(1L, 63), {_BLOCK_BITS})")
     rows = frame.withColumn(_BLOCK, F.when(is_split, block))
     split_seeds = None if seeds is None else seeds.where(is_split).withColumn(_BLOCK, F.lit(0))
-    openings = _opening_balances(rows.where(is_split), split_seeds, keys, aggregates, levels[1:])
+    openings = _opening_balances(rows.where(is_split), split_seeds, keys, aggregates, position_bits - _BLOCK_BITS)
     return _accumulate(rows, [seeds, openings], [*keys, _BLOCK], order, aggregates, include_current).drop(_BLOCK)
 
 
@@ -75,15 +73,16 @@ def with_group_hash(frame: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _opening_balances(
-    rows: DataFrame, seeds: DataFrame | None, keys: Sequence[str], aggregates: Aggregates, levels: Sequence[int]
+    rows: DataFrame, seeds: DataFrame | None, keys: Sequence[str], aggregates: Aggregates, block_number_bits: int
 ) -> DataFrame:
     """For each block of `rows`, the aggregates of everything before it."""
+    bits_left = block_number_bits - _BLOCK_BITS
     totals = (
         rows.groupBy(*keys, F.col(_BLOCK).alias(_MEMBER))
         .agg(*[aggregate(name).alias(name) for name, aggregate in aggregates.items()])
-        .withColumn(_BLOCK, F.shiftrightunsigned(_MEMBER, levels[0]))
+        .withColumn(_BLOCK, F.shiftrightunsigned(_MEMBER, _BLOCK_BITS if bits_left > 0 else 63))
     )
-    openings = _opening_balances(totals, seeds, keys, aggregates, levels[1:]) if levels[1:] else seeds
+    openings = _opening_balances(totals, seeds, keys, aggregates, bits_left) if bits_left > 0 else seeds
     before = _accumulate(totals, [openings], [*keys, _BLOCK], [_MEMBER], aggregates, include_current=False)
     return before.drop(_BLOCK).withColumnRenamed(_MEMBER, _BLOCK)
 

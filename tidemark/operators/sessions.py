@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_at_least
 from tidemark.functions.time import align, steps_covering
 from tidemark.operators.reports import tabulate
-from tidemark.operators.scan import GROUP_HASH, TIME_LEVELS, running, with_group_hash
+from tidemark.operators.scan import GROUP_HASH, TIME_BITS, running, with_group_hash
 from tidemark.operators.skew import hot_keys, salted_join
 from tidemark.operators.summaries import (
     BOUNDS,
@@ -62,7 +62,7 @@ def sweep_gaps(readings: DataFrame, gaps: Sequence[int], keys: Sequence[str] = S
     """
     gaps = sorted({require_at_least("gap", gap, 1) for gap in gaps})
     seconds = materialize(readings.groupBy(*keys, "t").agg(F.count("*").alias("n")))
-    by_time = partial(running, keys=keys, order=["t"], split=hot_keys(seconds, keys, "t"), levels=TIME_LEVELS)
+    by_time = partial(running, keys=keys, order=["t"], split=hot_keys(seconds, keys, "t"), position_bits=TIME_BITS)
 
     steps = seconds.selectExpr("*", "t AS previous_t", "n AS earlier")
     steps = by_time(steps, aggregates={"previous_t": F.max, "earlier": F.sum}, include_current=False)
@@ -91,7 +91,7 @@ def number_sessions(sessions: DataFrame, keys: Sequence[str] = SENSOR) -> DataFr
     steps = materialize(sessions).selectExpr("*", "1L AS session_no", "window_end AS previous_end")
     aggregates = {"session_no": F.sum, "previous_end": F.max}
     return (
-        running(steps, keys, ["window_start"], aggregates, include_current=False, levels=TIME_LEVELS)
+        running(steps, keys, ["window_start"], aggregates, include_current=False, position_bits=TIME_BITS)
         .withColumn("session_no", F.expr("coalesce(session_no, 0) + 1"))
         .withColumn("pause_sec", F.expr("window_start - previous_end"))
         .drop("previous_end")

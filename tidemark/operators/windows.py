@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least
 from tidemark.functions.time import align, steps_covering
-from tidemark.operators.routing import union_all
 from tidemark.operators.summaries import (
     BOUNDS,
     MEASURES,
@@ -23,9 +22,13 @@ from tidemark.operators.summaries import (
     merged_seconds,
     own_second,
 )
+from tidemark.operators.unions import union_all
+from tidemark.session import materialize
 
 # With more counters than this, the generated code becomes too long for the JVM to compile.
 _MAX_SECOND_COUNTERS = 20
+# Up to this overlap, copying each pane into its windows is cheaper than sorting the panes.
+_MAX_PANE_COPIES = 16
 
 
 @dataclass(frozen=True)
@@ -79,13 +82,15 @@ def window_summary(
 ) -> DataFrame:
     """Count, sum and maximum per key and non-empty window. Nothing is late.
 
-    Where windows overlap heavily, readings are first reduced to the panes that all windows are
-    made of, and only the panes are copied into each window.
+    Where the windows of a table overlap heavily, its readings are first reduced to the panes
+    that all windows are made of.
     """
     parts = as_parts(readings)
-    if windows.size > 2 * windows.slide:
+    if windows.size > 2 * windows.slide and not readings.isStreaming:
         pane = 1 if event_times else math.gcd(windows.size, windows.slide)
         parts = merge_parts(parts, [*keys, align("t", pane).alias("t")])
+        if not event_times and pane == windows.slide and windows.size > _MAX_PANE_COPIES * pane:
+            return _long_windows(materialize(parts), windows, keys)
     return windows.summarize(windows.assign(parts), keys, event_times)
 
 
@@ -100,3 +105,36 @@ def rollup_windows(readings: DataFrame, sizes: Sequence[int], keys: Sequence[str
         summaries.append(summary.select(F.lit(windows.size).alias("size_sec"), "*"))
         parts = summary.withColumnRenamed("window_start", "t").drop("window_end")
     return union_all(summaries)
+
+
+def _long_windows(panes: DataFrame, windows: FixedWindows, keys: Sequence[str]) -> DataFrame:
+    """Sliding summaries at a cost that does not grow with the overlap.
+
+    Time is cut into blocks of one window's size, so a window is the tail of one block plus the
+    head of the next. Each pane is listed in its own block and, moved back by one size, in the
+    block before. Two running aggregates per block then give all tails and all heads.
+    """
+    listed = panes.select(
+        *keys, *MEASURES, F.expr(f"stack(2, t, 'tail', t - {windows.size}, 'head') AS (window_start, _side)")
+    ).withColumn("_block", align("window_start", windows.size))
+    every_start = F.explode(steps_covering("_block", f"_block + {windows.size - 1}", windows.slide))
+    starts = listed.select(*keys, "_block").distinct().withColumn("window_start", every_start)
+
+    block = Window.partitionBy(*keys, "_block")
+    sides = {
+        "tail": block.orderBy(F.desc("window_start")).rangeBetween(Window.unboundedPreceding, 0),
+        "head": block.orderBy("window_start").rangeBetween(Window.unboundedPreceding, -1),
+    }
+    halves = {
+        f"{side}_{name}": merge(F.expr(f"if(_side = '{side}', {name}, NULL)")).over(so_far)
+        for side, so_far in sides.items()
+        for name, merge in MEASURES.items()
+    }
+    sums = [F.expr(f"coalesce(tail_{x} + head_{x}, tail_{x}, head_{x}) AS {x}") for x in ("n", "total")]
+    end = F.expr(f"window_start + {windows.size} AS window_end")
+    return (
+        union_all([listed, starts])
+        .withColumns(halves)
+        .where("_side IS NULL AND coalesce(tail_n, head_n) IS NOT NULL")
+        .select(*keys, "window_start", end, *sums, F.expr("greatest(tail_max_value, head_max_value) AS max_value"))
+    )

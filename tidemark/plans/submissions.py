@@ -16,8 +16,9 @@ from tidemark.functions.text import is_blank, utf16_length
 from tidemark.operators.keyed import running_average
 from tidemark.operators.lateness import drop_late, is_closed, late_side_output
 from tidemark.operators.parsing import parse_key_values, parse_readings, split_lines, split_tokens
-from tidemark.operators.routing import route_numbers, union_all
+from tidemark.operators.routing import route_numbers
 from tidemark.operators.session_replay import replay_sessions
+from tidemark.operators.unions import union_all
 from tidemark.operators.watermarks import keyed_watermark
 from tidemark.operators.windows import FixedWindows, sliding, tumbling
 from tidemark.operators.words import count_updates, count_words

@@ -48,18 +48,25 @@ def replay_in_order(data_dir: str, name: str, folder: Folder, min_batches: int =
     require_at_least("min_batches", min_batches, 1)
     spark, inbox = folder.spark, folder / "inbox" / name
     files_per_batch = spark.sparkContext.defaultParallelism
+    (folder / "inbox" / f"{name}-source").require_unchanged(data_dir=str(data_dir))
     if not inbox.exists():
         size = table_location(spark, data_dir, name).size()
         files = max(min_batches * files_per_batch, math.ceil(size / _BYTES_PER_TASK))
-        with inbox.publishing() as draft:
-            load_table(spark, data_dir, name).repartitionByRange(files, "seq").write.parquet(draft.path)
-            first_stamp = time.time_ns() // 1_000_000 - files
-            for file in draft.names():
-                if file.startswith("part-"):
-                    draft.set_modified(file, first_stamp + int(file.split("-")[1]))
+        _write_in_order(load_table(spark, data_dir, name), inbox, files)
     return watch_folder(spark, inbox.path, SCHEMAS[name], files_per_batch)
 
 
+def _write_in_order(table: DataFrame, inbox: Folder, files: int) -> None:
+    # The row index lets the copies of a much repeated record spread over several files.
+    ranges = table.select("*", "_metadata.row_index").repartitionByRange(files, "seq", "row_index")
+    with inbox.publishing() as draft:
+        ranges.drop("row_index").write.parquet(draft.path)
+        first_stamp = time.time_ns() // 1_000_000 - files
+        for file in draft.names():
+            if file.startswith("part-"):
+                draft.set_modified(file, first_stamp + int(file.split("-")[1]))
+
+
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     if files_per_batch is None:
         return spark.readStream.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BYTES_PER_TASK)

@@ -49,9 +49,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run until stopped. The keywords are those of `DataStreamWriter.trigger`."""
-        first_settings = (self.folder / "settings").settle(self.settings)
-        if first_settings != self.settings:
-            raise ValueError(f"{self.folder} was started with {first_settings} and cannot resume with {self.settings}")
+        (self.folder / "settings").require_unchanged(**self.settings)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.accept)
         writer = writer.option("checkpointLocation", self.checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()

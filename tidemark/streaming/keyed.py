@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +13,32 @@ from tidemark.folder import Folder
 from tidemark.functions.render import running_average_line, word_count_line
 from tidemark.operators.keyed import ACCOUNT, COUNT_AND_SUM, keyed_sum, running_average
 from tidemark.operators.words import count_updates, count_words
-from tidemark.session import cached, materialize
+from tidemark.session import cached, materialize, side_by_side
 from tidemark.sinks.tables import KeyedTable
 from tidemark.streaming.job import AppendJob
 from tidemark.streaming.progress import FeedProgress
 
 
-class WordCountStream(AppendJob):
+class KeyedStateJob(AppendJob):
+    """A job that appends results and keeps one row of `state` per key."""
+
+    def __init__(self, folder: Folder, keys: Sequence[str]) -> None:
+        super().__init__(folder)
+        self.state = KeyedTable(folder / "state", keys)
+
+    def save(self, results: DataFrame, changed_state: DataFrame, batch_id: int) -> None:
+        writes = [
+            partial(self.output.append, results, batch_id, F.col("result_line")),
+            partial(self.state.upsert, changed_state, batch_id),
+        ]
+        side_by_side(results.sparkSession, writes)
+
+
+class WordCountStream(KeyedStateJob):
     """A word's updated count for each of its occurrences. Lines may arrive in any order."""
 
     def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self.state = KeyedTable(folder / "state", ["word"])
+        super().__init__(folder, ["word"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = materialize(count_words(batch)).withColumn("before", F.lit(0))
@@ -30,11 +46,10 @@ class WordCountStream(AppendJob):
             earlier = self.state.lookup(counts, batch_id - 1).selectExpr("*", "n AS before")
             counts = materialize(counts.union(earlier).groupBy("word").sum("n", "before").toDF(*counts.columns))
         updates = count_updates(counts, "before").select("word", "n", word_count_line().alias("result_line"))
-        self.output.append(updates, batch_id, F.col("result_line"))
-        self.state.upsert(counts.drop("before"), batch_id)
+        self.save(updates, counts.drop("before"), batch_id)
 
 
-class RunningAverageStream(AppendJob):
+class RunningAverageStream(KeyedStateJob):
     """An account's count, sum and average after each pair. Pairs first arrive in `seq` order.
 
     Args:
@@ -44,11 +59,10 @@ class RunningAverageStream(AppendJob):
     """
 
     def __init__(self, folder: Folder, initial_state: DataFrame | None = None, redelivery: bool = False) -> None:
-        super().__init__(folder)
+        super().__init__(folder, ACCOUNT)
         self.initial_state = initial_state
         self.redelivery = redelivery
         self.progress = FeedProgress(folder / "progress")
-        self.state = KeyedTable(folder / "state", ACCOUNT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with nullcontext(self._first_deliveries(batch, batch_id)) if self.redelivery else cached(batch) as pairs:
@@ -59,8 +73,7 @@ class RunningAverageStream(AppendJob):
                 earlier = materialize(earlier)
                 sums = sums.unionByName(earlier).groupBy(*ACCOUNT).sum(*COUNT_AND_SUM).toDF(*sums.columns)
             rows = running_average(pairs, state=earlier).withColumn("result_line", running_average_line())
-            self.output.append(rows, batch_id, F.col("result_line"))
-            self.state.upsert(sums, batch_id)
+            self.save(rows, sums, batch_id)
 
     def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         passed = self.progress.before(batch_id).seq

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,15 @@ from tidemark.arguments import require_at_least, require_delay
 from tidemark.folder import Folder
 from tidemark.functions.render import late_reading_line, window_line
 from tidemark.operators.lateness import is_closed
-from tidemark.operators.routing import union_all, union_tagged
-from tidemark.operators.scan import TIME_LEVELS, running
+from tidemark.operators.scan import TIME_BITS, running
 from tidemark.operators.session_replay import advance_sessions
 from tidemark.operators.sessions import DEFAULT_GAP
 from tidemark.operators.skew import hot_keys
 from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR, as_parts, list_event_times, merge_parts
+from tidemark.operators.unions import union_all, union_tagged
 from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.operators.windows import FixedWindows, tumbling
-from tidemark.session import cached, materialize
+from tidemark.session import cached, materialize, side_by_side
 from tidemark.sinks.results import ResultLog
 from tidemark.sinks.tables import KeyedTable, SnapshotTable
 from tidemark.streaming.job import WindowedJob
@@ -63,12 +64,15 @@ class WindowStream(PerEventWindowJob):
         with cached(batch) as readings:
             watermarked, watermark = self.watermarked(readings, batch_id)
             assigned = self.windows.assign(watermarked)
-            self.divert(assigned.where(is_closed()).select(*readings.columns), batch_id)
             parts = as_parts(assigned.where(~is_closed())).select(*group, *MEASURES)
             if batch_id:
                 parts = parts.unionByName(self.open_windows.read(batch_id - 1))
-            self.open_windows.replace(merge_parts(parts.where(~closed_by(watermark)), group), batch_id)
-            self.release(parts.where(closed_by(watermark)), batch_id)
+            writes = [
+                partial(self.release, parts.where(closed_by(watermark)), batch_id),
+                partial(self.open_windows.replace, merge_parts(parts.where(~closed_by(watermark)), group), batch_id),
+                partial(self.divert, assigned.where(is_closed()).select(*readings.columns), batch_id),
+            ]
+            side_by_side(batch.sparkSession, writes)
 
     def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
         """The batch with each reading's `watermark`, and the watermark up to which windows are then released."""
@@ -133,7 +137,7 @@ class WindowAverageStream(WindowStream):
         steps = window_sums.selectExpr("*", "1L AS n_windows", "total AS running_total")
         seeds = self.state.lookup(steps, batch_id - 1) if batch_id else None
         split = hot_keys(steps, SENSOR, "window_start")
-        so_far = running(steps, SENSOR, ["window_start"], sums, seeds=seeds, split=split, levels=TIME_LEVELS)
+        so_far = running(steps, SENSOR, ["window_start"], sums, seeds=seeds, split=split, position_bits=TIME_BITS)
         self.output.append(so_far.selectExpr("*", "running_total / n_windows AS average"), batch_id)
         self.state.accumulate(steps, sums, batch_id)
 
@@ -152,8 +156,11 @@ class SessionStream(PerEventWindowJob):
         with cached(batch) as readings:
             watermarked, watermark = self.progress.watermarked(readings, batch_id, self.delay)
             sessions = materialize(advance_sessions(watermarked, still_open, self.gap, SENSOR, self.event_times))
-        self.open_windows.replace(sessions.where(~closed_by(watermark)), batch_id)
-        self.release(sessions.where(closed_by(watermark)), batch_id)
+        writes = [
+            partial(self.release, sessions.where(closed_by(watermark)), batch_id),
+            partial(self.open_windows.replace, sessions.where(~closed_by(watermark)), batch_id),
+        ]
+        side_by_side(batch.sparkSession, writes)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         summaries = list_event_times(closed) if self.event_times else closed
