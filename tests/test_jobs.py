@@ -161,6 +161,8 @@ def test_a_load_is_merged_into_the_saved_state_once(spark, tmp_path):
         assert bag(JOBS["merge_saved_state"](spark, first, str(tmp_path))) == Counter(
             [("a", 3, 15, 5.0, "updated"), ("b", 1, 1, 1.0, "inserted"), ("idle", 0, 0, None, "unchanged")]
         )
+    with pytest.raises(ValueError, match="cannot resume"):
+        JOBS["merge_saved_state"](spark, second, str(tmp_path))
     merged = JOBS["merge_saved_state"](spark, second, str(tmp_path), load=2)
     expected = [("a", 15, "unchanged"), ("b", 4, "updated"), ("idle", 0, "unchanged")]
     assert bag(merged, "account", "total", "change") == Counter(expected)

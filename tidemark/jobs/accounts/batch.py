@@ -36,15 +36,19 @@ def running_average_batch(spark: SparkSession, data_dir: str, output: str | None
 def merge_saved_state(spark: SparkSession, data_dir: str, output: str | None = None, load: int = 1) -> DataFrame:
     """Merge the account lines into a state table that starts from the newest saved counts and sums.
 
-    Loads are numbered from 1, and one whose number is in the table already is not applied
-    again. `change` says what the newest load did to each account.
+    Loads are numbered from 1. Applying one again changes nothing, and other lines under its
+    number are refused. `change` says what the newest load did to each account.
     """
     require_at_least("load", load, 1)
-    state = KeyedTable(output_folder(spark, "merge_saved_state", output) / "state", keyed.ACCOUNT)
-    saved = keyed.newest_state(load_table(spark, data_dir, "saved_state"))
-    state.upsert(saved.selectExpr("*", "0 AS first_load", "0 AS last_load"), 0)
-
-    sums = keyed.keyed_sum(parse_key_values(load_lines(spark, data_dir, "pair_lines")))
+    folder, lines = output_folder(spark, "merge_saved_state", output), load_lines(spark, data_dir, "pair_lines")
+    count, digest = lines.selectExpr("count(*)", "bit_xor(xxhash64(seq, line))").first()
+    (folder / "loads" / str(load)).require_unchanged(lines=count, digest=digest)
+
+    state = KeyedTable(folder / "state", keyed.ACCOUNT)
+    if not state.versions():
+        saved = keyed.newest_state(load_table(spark, data_dir, "saved_state"))
+        state.upsert(saved.selectExpr("*", "0 AS first_load", "0 AS last_load"), 0)
+    sums = keyed.keyed_sum(parse_key_values(lines))
     increments = sums.selectExpr("*", f"{load} AS first_load", f"{load} AS last_load")
     state.accumulate(increments, {**keyed.COUNT_AND_SUM, "first_load": F.min, "last_load": F.max}, load)
 

@@ -19,7 +19,7 @@ arrivals AS (
     WHERE len(f) = 3 AND regexp_full_match(f[2], '[+-]?[0-9]+') AND t BETWEEN -9000000000000 AND 9000000000000
         AND regexp_full_match(f[3], '[+-]?[0-9]+') AND try_cast(f[3] AS INTEGER) IS NOT NULL
 ),
-judged AS (
+marked AS (
     SELECT submission_id, sensor, pane,
         coalesce(run_mode IS DISTINCT FROM 'BATCH' AND high_t >= pane + 10 + delay_sec, false) AS is_late
     FROM arrivals
@@ -27,5 +27,5 @@ judged AS (
 SELECT submission_id, count(pane) AS n, count(*) FILTER (is_late) AS n_late,
     count(DISTINCT (sensor, pane)) FILTER (NOT is_late) AS n_windows
 FROM requests
-LEFT JOIN judged USING (submission_id)
+LEFT JOIN marked USING (submission_id)
 GROUP BY submission_id

@@ -50,6 +50,9 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run until stopped. The keywords are those of `DataStreamWriter.trigger`."""
         (self.folder / "settings").require_unchanged(**self.settings)
+        if (self.folder / "rows").exists() and not self.checkpoint.exists():
+            # Batch ids would start again at 0, and new batches would pass for ones already written.
+            raise ValueError(f"cannot resume: {self.folder} holds results but no checkpoint")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.accept)
         writer = writer.option("checkpointLocation", self.checkpoint.path)
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -110,6 +110,7 @@ class UnionWindowStream(WindowStream):
 
     def __init__(self, folder: Folder, feeds: Sequence[str], windows: FixedWindows, delay: int = DEFAULT_DELAY) -> None:
         super().__init__(folder, windows, delay, event_times=False)
+        self.settings["feeds"] = sorted(feeds)
         self.feeds = {feed: FeedProgress(self.progress.folder / feed) for feed in feeds}
 
     def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
