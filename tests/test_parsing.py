@@ -1,6 +1,7 @@
 import sys
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -65,6 +66,18 @@ def test_words_are_ascii_after_unicode_lower_casing(spark):
     assert in_order == ["don", "t", "stop_me", "caf", "42", "na", "ve", "5k", "i", "t"]
 
 
+@pytest.mark.parametrize("language", ["tr", "lt"])
+def test_words_do_not_depend_on_the_language_of_the_jvm(spark, language):
+    locales, line = getattr(spark._jvm, "com.ibm.icu.util.ULocale"), "TITLE İs Ìt"
+    usual = locales.getDefault()
+    locales.setDefault(locales(language))
+    try:
+        words = bag(parsing.tokenize_words(lines_frame(spark, [line])), "word")
+    finally:
+        locales.setDefault(usual)
+    assert words == Counter(zip(model.words(line)))
+
+
 @many_at_once
 @given(st.lists(CSV_LINES, min_size=100, max_size=100))
 def test_parsers_agree_with_the_model(spark, lines):

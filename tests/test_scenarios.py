@@ -37,6 +37,18 @@ def test_windows_still_open_at_the_end_are_printed(spark):
     ]
 
 
+def test_the_sample_readings_form_seven_sessions(spark):
+    assert run_scenario(spark, "session", mode="BATCH").preview == [
+        "WINDOW [3s, 10s) key=s2 count=1 sum=5 max=5 events=[3]",
+        "WINDOW [1s, 11s) key=s1 count=2 sum=30 max=20 events=[1, 4]",
+        "WINDOW [14s, 23s) key=s2 count=2 sum=40 max=25 events=[14, 16]",
+        "WINDOW [12s, 25s) key=s1 count=2 sum=70 max=40 events=[12, 18]",
+        "WINDOW [35s, 42s) key=s1 count=1 sum=50 max=50 events=[35]",
+        "WINDOW [36s, 43s) key=s2 count=1 sum=60 max=60 events=[36]",
+        "WINDOW [50s, 57s) key=s1 count=1 sum=70 max=70 events=[50]",
+    ]
+
+
 def test_a_longer_delay_brings_late_readings_back_on_time(spark):
     assert "LATE event key=a time=3s value=1 (side output)" in run_scenario(spark, "late-data").preview
     assert not any(line.startswith("LATE") for line in run_scenario(spark, "late-data", delay=30).preview)

@@ -40,12 +40,13 @@ def test_running_counts_of_a_hot_word(spark):
     assert tuple(counts.selectExpr("count(*)", f"count_if({wrong})").first()) == (120_000, 0)
 
 
-def test_updates_of_a_hot_word_are_shared_by_all_tasks(spark):
-    updates = count_updates(spark.sql("SELECT 'the' AS word, 300000L AS n"), "10")
+@pytest.mark.parametrize("n", [300_000, 3_000_000])
+def test_updates_of_a_hot_word_are_shared_by_all_tasks(spark, n):
+    updates = count_updates(spark.sql(f"SELECT 'the' AS word, {n}L AS n"), "10")
     per_task = updates.groupBy(F.spark_partition_id()).count()
     extent = updates.selectExpr("count(*)", "count(DISTINCT n)", "min(n)", "max(n)").first()
-    assert tuple(extent) == (299_990, 299_990, 11, 300_000)
-    assert per_task.agg(F.max("count")).first()[0] < 60_000
+    assert tuple(extent) == (n - 10, n - 10, 11, n)
+    assert per_task.agg(F.max("count")).first()[0] < n / 5
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
