@@ -134,8 +134,19 @@ def test_a_second_run_replaces_rows_and_lines(spark, tmp_path):
     for name, lines in [("first", ["old,1,1"]), ("second", ["k,1,10", "k,2,5"])]:
         data_dir = write_feeds(tmp_path / name, reading_lines=enumerate(lines))
         result = JOBS["tumbling_batch"](spark, data_dir, str(tmp_path))
-    assert bag(result, "sensor", "total") == Counter([("k", 15)])
-    assert text_lines_in(tmp_path / "lines/v1") == ["WINDOW [0s, 10s) key=k count=2 sum=15 max=10 events=[1, 2]"]
+    line = "WINDOW [0s, 10s) key=k count=2 sum=15 max=10 events=[1, 2]"
+    for rows in (result, spark.read.parquet(f"{tmp_path}/rows", recursiveFileLookup=True)):
+        assert bag(rows, "sensor", "total") == Counter([("k", 15)])
+    assert text_lines_in(tmp_path / "lines") == [line] and bag(spark.read.text(f"{tmp_path}/lines")) == {(line,): 1}
+
+
+def test_window_jobs_read_ingested_readings_where_they_lie(spark, tmp_path):
+    data_dir = write_feeds(tmp_path / "data", reading_lines=enumerate(["k,1,10", "k,86401,5", "k,2,1"]))
+    for _ in range(2):
+        JOBS["ingest_readings"](spark, data_dir, f"{tmp_path}/ingested")
+    assert spark.read.parquet(f"{tmp_path}/ingested/rows").count() == 3
+    for job in ("tumbling_replay", "window_running_average_stream"):
+        assert bag(JOBS[job](spark, f"{tmp_path}/ingested"), "window_start", "total") == Counter([(0, 10), (86_400, 5)])
 
 
 def test_ingested_readings_are_stored_by_utc_day(spark, tmp_path):
@@ -143,12 +154,12 @@ def test_ingested_readings_are_stored_by_utc_day(spark, tmp_path):
     data_dir = write_feeds(tmp_path / "data", reading_lines=enumerate(f"k,{t},1" for t in times))
     stored = JOBS["ingest_readings"](spark, data_dir, str(tmp_path))
     assert bag(stored.selectExpr("unix_seconds(event_time)")) == Counter(zip(times))
-    assert bag(spark.read.parquet(f"{tmp_path}/rows/v0/day=1970-01-01"), "t") == Counter([(0,), (86_399,)])
+    assert bag(spark.read.parquet(f"{tmp_path}/rows/day=1970-01-01"), "t") == Counter([(0,), (86_399,)])
 
 
 def test_every_line_is_either_usable_or_quarantined(spark, data_dir, tmp_path):
     quarantined = JOBS["quarantine_reading_lines"](spark, data_dir, str(tmp_path))
-    usable = spark.read.parquet(f"{tmp_path}/rows/v0/route=usable")
+    usable = spark.read.parquet(f"{tmp_path}/rows/route=usable")
     every_line = bag(load_table(spark, data_dir, "reading_lines"))
     assert bag(quarantined, "seq", "line") + bag(usable, "seq", "line") == every_line
 

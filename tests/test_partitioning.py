@@ -25,7 +25,7 @@ def skewed_dir(tmp_path_factory):
 def stored_partitions(output: Path) -> dict[int, list[tuple]]:
     """Each partition's rows, read from its own folder without Spark."""
     partitions = {}
-    for folder in output.glob("rows/v0/partition_id=*"):
+    for folder in output.glob("rows/partition_id=*"):
         rows = pq.read_table(folder, partitioning=None).to_pylist()
         partitions[int(folder.name.split("=")[1])] = [tuple(row.values()) for row in rows]
     return partitions

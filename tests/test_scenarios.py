@@ -103,7 +103,7 @@ def test_all_scenarios_over_whole_feeds_agree_with_the_model(spark, data_dir, tm
     for (scenario, mode), reported in counts.items():
         feed = load_table(spark, data_dir, SCENARIO_FEEDS[scenario]).collect()
         text = "\n".join(line or "" for _, line in sorted(feed))
-        written = text_lines_in(tmp_path / scenario / mode.lower())
+        written = text_lines_in(tmp_path / scenario / mode.lower() / "lines")
         assert reported == (len(written), min(len(written), 1000))
         if scenario == "partitioning":
             assert Counter(line.rpartition(": rebalance")[0] for line in written) == Counter(model.tokens(text))
@@ -119,7 +119,7 @@ def test_the_command_line(spark, data_dir, tmp_path, capsys, monkeypatch):
     assert main(["list"]) == 0 and "session_replay" in capsys.readouterr().out
 
     assert main(["job", "rebalance_readings", data_dir, "--output", str(tmp_path), "--set", "partitions=2"]) == 0
-    assert len(list(tmp_path.glob("rows/*/partition_id=*"))) == 2
+    assert len(list(tmp_path.glob("rows/partition_id=*"))) == 2
     assert main(["job", "keyed_sum", data_dir, "--set", "delay=2"]) == 2
     assert main(["run", "session", "--delay", "-1"]) == 2
 

@@ -8,19 +8,42 @@ from pyspark.sql import functions as F
 
 from tests.compare import bag
 from tests.frames import frame
-from tidemark.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from tidemark.sinks.tables import AppendTable, KeyedTable, ResultTable, SnapshotTable
 
 SCHEMA = "key STRING, n BIGINT"
 
 
-def test_a_snapshot_replaces_the_content_without_deleting_anything(spark, folder):
-    SnapshotTable(folder).replace(frame(spark, [("a", 1), ("b", 2)], SCHEMA))
+def test_a_result_is_replaced_at_its_path_without_deleting_anything(spark, folder):
+    ResultTable(folder).replace(frame(spark, [("a", 1), ("b", 2)], SCHEMA))
     Path(folder.path, "notes.txt").write_text("someone else's file")
-    files = set(Path(folder.path).rglob("*"))
+    files = {file.name for file in Path(folder.path).iterdir()}
 
-    SnapshotTable(folder).replace(frame(spark, [("c", 3)], SCHEMA))
-    assert (bag(SnapshotTable(folder).read()), SnapshotTable(folder).count()) == (Counter([("c", 3)]), 1)
-    assert files < set(Path(folder.path).rglob("*"))
+    ResultTable(folder).replace(frame(spark, [("c", 3)], SCHEMA))
+    assert (bag(spark.read.parquet(folder.path)), ResultTable(folder).count()) == (Counter([("c", 3)]), 1)
+    assert files == {file.name for file in Path(folder.sibling("_superseded").path).glob("*/*")}
+
+
+def test_a_failed_replacement_leaves_the_earlier_result_in_place(spark, folder):
+    ResultTable(folder).replace(spark.range(1))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        ResultTable(folder).replace(spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('lost')) AS id"))
+    with pytest.raises((OSError, Py4JJavaError)), folder.publishing(supersede=True):
+        pass
+    assert bag(spark.read.parquet(folder.path)) == Counter([(0,)])
+
+
+def test_a_result_does_not_take_the_place_of_other_files(spark, folder):
+    folder.write_json("theirs.json", 1)
+    with pytest.raises(FileExistsError):
+        ResultTable(folder).replace(spark.range(1))
+
+
+def test_a_run_expires_only_its_own_old_versions(spark, folder):
+    SnapshotTable(folder).replace(spark.range(1), 0)
+    table = SnapshotTable(folder)
+    for version in range(5):
+        table.replace(spark.range(version), version)
+    assert (table.versions(), table.read().count()) == ([0, 3, 4], 4)
 
 
 def test_a_failed_write_leaves_the_earlier_content_readable(spark, folder):
@@ -44,7 +67,7 @@ def test_appending_a_version_again_changes_nothing(spark, folder):
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, folder):
-    table = SnapshotTable(folder, ["key"])
+    table = ResultTable(folder, ["key"])
     table.replace(frame(spark, [], SCHEMA))
     assert (table.read().dtypes, table.read().count()) == ([("key", "string"), ("n", "bigint")], 0)
 

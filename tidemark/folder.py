@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,11 +18,12 @@ _VALUE = "value.json"
 
 
 class Folder:
-    """A path with the few file operations that jobs need. Nothing here deletes."""
+    """A path with the few file operations that jobs need."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._published_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -29,6 +31,13 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def sibling(self, name: str) -> Folder:
+        return Folder(self.spark, self.path.removesuffix(self.name) + name)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -65,17 +74,37 @@ class Folder:
     def set_modified(self, name: str, epoch_millis: int) -> None:
         self._files.setTimes((self / name)._hadoop_path, epoch_millis, -1)
 
+    def move_to(self, target: Folder) -> None:
+        """Rename this path to one that does not exist yet."""
+        self._files.mkdirs(self._files.makeQualified(target._hadoop_path).getParent())
+        if target.exists() or not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not publish {target}; is another run writing to it?")
+
     @contextmanager
-    def publishing(self) -> Iterator[Folder]:
+    def publishing(self, supersede: bool = False) -> Iterator[Folder]:
         """Yield a hidden sibling path, and rename it to this path once the block has filled it.
 
         Readers see all of the content or none. Spark ignores what a failed attempt leaves
-        behind, because the name starts with an underscore.
+        behind, because the name starts with an underscore. With `supersede`, earlier content
+        makes way at the last moment, and is kept in the sibling folder `_superseded`.
         """
-        draft = Folder(self.spark, f"{self.path.rpartition('/')[0] or '.'}/_draft-{uuid.uuid4().hex}")
+        draft = self.sibling(f"_draft-{uuid.uuid4().hex}")
         yield draft
-        if self.exists() or not self._files.rename(draft._hadoop_path, self._hadoop_path):
-            raise OSError(f"could not publish {self}; is another run writing to it?")
+        earlier = self.sibling("_superseded") / f"{self.name}-{time.time_ns()}"
+        if supersede and self.exists():
+            self.move_to(earlier)
+        try:
+            draft.move_to(self)
+        finally:
+            if supersede and not self.exists() and earlier.exists():
+                earlier.move_to(self)
+        self._published_here = True
+
+    def withdraw(self) -> None:
+        """Remove the content if this very object published it. Nothing else in the library deletes."""
+        if self._published_here:
+            self._files.delete(self._hadoop_path, True)
+            self._published_here = False
 
     def write_json(self, name: str, value: Any) -> None:
         """Create a small JSON file. An existing file is an error."""

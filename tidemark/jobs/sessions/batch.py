@@ -99,7 +99,7 @@ def session_table_merge(
     (folder / "settings").require_unchanged(data_dir=str(data_dir), loads=loads, gap=gap)
     pending, table = SnapshotTable(folder / "loads", ["load"]), SnapshotTable(folder / "rows")
     if not pending.versions():
-        pending.replace(_cut_into_loads(load_readings(spark, data_dir), loads))
+        pending.replace(_cut_into_loads(load_readings(spark, data_dir), loads), 0)
     for number in range(loads):
         if not table.has(number):
             load = pending.read().where(F.col("load") == number)

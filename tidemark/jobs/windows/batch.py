@@ -14,7 +14,7 @@ from tidemark.operators.parsing import parse_readings
 from tidemark.operators.reports import first_rows, first_rows_per_key
 from tidemark.operators.windows import rollup_windows, sliding, tumbling, window_summary
 from tidemark.sinks.results import PREVIEW_ROWS, result_sink, store_rows
-from tidemark.sinks.tables import SnapshotTable
+from tidemark.sinks.tables import ResultTable
 from tidemark.sources.lines import load_lines
 from tidemark.sources.tables import events_as_readings, load_readings, load_table
 
@@ -47,7 +47,7 @@ def sliding_batch(
 
 def result_preview(spark: SparkSession, data_dir: str, output: str | None = None, size: int = 10) -> DataFrame:
     """Store all tumbling summaries, and return the first thousand with the count of all."""
-    table = SnapshotTable(output_folder(spark, "result_preview", output) / "rows")
+    table = ResultTable(output_folder(spark, "result_preview", output) / "rows")
     table.replace(window_summary(load_readings(spark, data_dir), tumbling(size)))
     preview = first_rows(table.read(), ["window_end", "sensor"], PREVIEW_ROWS)
     return preview.selectExpr("*", f"{table.count()}L AS result_count")

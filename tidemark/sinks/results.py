@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 
 from tidemark.folder import Folder
-from tidemark.sinks.tables import AppendTable, SnapshotTable
+from tidemark.sinks.tables import AppendTable, ResultTable
 
 PREVIEW_ROWS = 1000
 
@@ -17,15 +17,15 @@ log = logging.getLogger(__name__)
 
 def store_rows(rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table in `folder`, and return it as stored."""
-    table = SnapshotTable(folder, partition_by)
+    table = ResultTable(folder, partition_by)
     table.replace(rows)
     log.info("%d results in %s", table.count(), folder)
     return table.read()
 
 
-def store_lines(rows: DataFrame, line: Column, folder: Folder) -> SnapshotTable:
+def store_lines(rows: DataFrame, line: Column, folder: Folder) -> ResultTable:
     """Replace the UTF-8 text files in `folder` by one `line` per row."""
-    table = SnapshotTable(folder, file_format="text")
+    table = ResultTable(folder, file_format="text")
     table.replace(rows.select(line.alias("value")))
     log.info("%d result lines in %s", table.count(), folder)
     return table

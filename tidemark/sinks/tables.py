@@ -1,17 +1,16 @@
 """Tables that are replaced, appended to or upserted into, on plain files.
 
-Every write goes to a new numbered subfolder, which appears in one rename once it is
-complete. A failed write therefore leaves the earlier content readable, and writing a version
-that exists is a no-op, which makes retried micro-batches and repeated loads harmless. Nothing
-is deleted: superseded versions are left to the storage's retention rules. A table has one
-writer at a time.
+Every write goes to a hidden folder, which gets its name in one rename once it is complete. A
+failed write therefore leaves the earlier content readable. Writing a numbered version that exists
+is a no-op, which makes retried micro-batches and repeated loads harmless. A run removes only
+versions that it wrote itself. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,20 +18,70 @@ from tidemark.folder import Folder
 from tidemark.operators.scan import Aggregates
 from tidemark.session import materialize
 
+SUMMARY = "_summary.json"
+
 _VERSION = "version"
-_SUMMARY = "_summary.json"
+
+
+def write_measured(
+    frame: DataFrame, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet", **measures: str
+) -> dict:
+    """Write to a new folder. Return the `schema`, the number of `rows` and some SQL aggregates over them."""
+    written = Observation()
+    aggregates = [F.expr(sql).alias(name) for name, sql in {"rows": "count(*)", **measures}.items()]
+    frame.observe(written, *aggregates).write.format(file_format).partitionBy(list(partition_by)).save(folder.path)
+    return {**written.get, "schema": frame.schema.jsonValue()}
+
+
+def reader_for(spark: SparkSession, summary: Mapping) -> tuple[DataFrameReader, list[str]]:
+    """A reader with the schema of a write, and its quoted columns in their original order."""
+    schema = StructType.fromJson(summary["schema"])
+    return spark.read.schema(schema), [f"`{name}`" for name in schema.names]
+
+
+class ResultTable:
+    """A table that is replaced as a whole. Its path gives any reader the current rows and no others."""
+
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+        self.folder = folder
+        self.partition_by = partition_by
+        self.file_format = file_format
+
+    def exists(self) -> bool:
+        return (self.folder / SUMMARY).exists()
+
+    def replace(self, frame: DataFrame) -> None:
+        if not self.exists() and self.folder.names():
+            raise FileExistsError(f"{self.folder} holds something other than an earlier result")
+        with self.folder.publishing(supersede=True) as draft:
+            draft.write_json(SUMMARY, write_measured(frame, draft, self.partition_by, self.file_format))
+
+    def read(self) -> DataFrame:
+        reader, columns = reader_for(self.folder.spark, self.folder.read_json(SUMMARY))
+        return reader.load(self.folder.path, self.file_format).selectExpr(*columns)
+
+    def count(self) -> int:
+        """The rows, as counted while they were written."""
+        return self.folder.read_json(SUMMARY)["rows"]
 
 
 class VersionedTable:
-    """A folder of numbered writes, each optionally divided into subfolders by `partition_by`."""
+    """A folder of numbered writes, each optionally divided into subfolders by `partition_by`.
+
+    The `summary` of a write holds its number of `rows` and the SQL aggregates in `measures`.
+    """
 
     prefix = f"{_VERSION}="
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    def __init__(
+        self, folder: Folder, partition_by: Sequence[str] = (), file_format: str = "parquet", **measures: str
+    ) -> None:
         self.folder = folder
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.measures = measures
         self._summaries: dict[int, dict] = {}
+        self._written_here: dict[int, Folder] = {}
 
     def location(self, version: int) -> Folder:
         return self.folder / f"{self.prefix}{version}"
@@ -47,6 +96,17 @@ class VersionedTable:
     def newest_version(self) -> int:
         return self._written_versions()[-1]
 
+    def summary(self, version: int) -> dict:
+        if version not in self._summaries:
+            self._summaries[version] = self.location(version).read_json(SUMMARY)
+        return self._summaries[version]
+
+    def expire(self, before: int, keep: Iterable[int] = ()) -> None:
+        """Remove the older versions that this object wrote. Those of earlier runs stay."""
+        for version in [version for version in self._written_here.keys() - keep if version < before]:
+            self._written_here.pop(version).withdraw()
+            del self._summaries[version]
+
     def _written_versions(self) -> list[int]:
         versions = self.versions()
         if not versions:
@@ -54,52 +114,38 @@ class VersionedTable:
         return versions
 
     def _write(self, frame: DataFrame, version: int) -> None:
-        written = Observation()
-        with self.location(version).publishing() as draft:
-            counted = frame.observe(written, F.count("*").alias("rows"))
-            counted.write.format(self.file_format).partitionBy(self.partition_by).save(draft.path)
-            summary = {"rows": written.get["rows"], "schema": frame.schema.jsonValue()}
-            draft.write_json(_SUMMARY, summary)
-        self._summaries[version] = summary
-
-    def _summary(self, version: int) -> dict:
-        if version not in self._summaries:
-            self._summaries[version] = self.location(version).read_json(_SUMMARY)
-        return self._summaries[version]
+        location = self.location(version)
+        with location.publishing() as draft:
+            summary = write_measured(frame, draft, self.partition_by, self.file_format, **self.measures)
+            draft.write_json(SUMMARY, summary)
+        self._summaries[version], self._written_here[version] = summary, location
 
     def _read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, with their `version`."""
-        schema = StructType.fromJson(self._summary(versions[-1])["schema"])
-        reader = self.folder.spark.read.format(self.file_format).schema(schema)
+        reader, columns = reader_for(self.folder.spark, self.summary(versions[-1]))
         paths = [self.location(version).path for version in versions]
-        columns = [f"`{name}`" for name in schema.names]
         if len(versions) == 1:
-            return reader.load(paths[0]).selectExpr(*columns, f"{versions[0]} AS {_VERSION}")
-        return reader.option("basePath", self.folder.path).load(paths).selectExpr(*columns, _VERSION)
+            return reader.load(paths[0], self.file_format).selectExpr(*columns, f"{versions[0]} AS {_VERSION}")
+        return reader.load(paths, self.file_format, basePath=self.folder.path).selectExpr(*columns, _VERSION)
 
 
 class SnapshotTable(VersionedTable):
-    """A table whose content is its newest version.
+    """State of which each version is the whole content.
 
     The subfolders are named `vN`, so that a plain reader cannot take them for partitions of one table.
     """
 
     prefix = "v"
 
-    def replace(self, frame: DataFrame, version: int | None = None) -> None:
-        """Make `frame` the content. Repeating an explicit `version` changes nothing."""
-        if version is None:
-            version = max(self.versions(), default=-1) + 1
+    def replace(self, frame: DataFrame, version: int) -> None:
+        """Make `frame` the content. The version before stays, for a micro-batch that has to be repeated."""
         if not self.has(version):
             self._write(frame, version)
+        self.expire(before=version - 1)
 
     def read(self, version: int | None = None) -> DataFrame:
         return self._read([self.newest_version() if version is None else version]).drop(_VERSION)
 
-    def count(self) -> int:
-        """The rows of the content, as counted while they were written."""
-        return self._summary(self.newest_version())["rows"]
-
 
 class AppendTable(VersionedTable):
     """A table whose content is all of its versions, one per micro-batch."""
@@ -110,12 +156,12 @@ class AppendTable(VersionedTable):
             self._write(frame, version)
         return self._read([version]).drop(_VERSION)
 
-    def read(self) -> DataFrame:
-        return self._read(self._written_versions()).drop(_VERSION)
+    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
+        return self._read(versions or self._written_versions()).drop(_VERSION)
 
     def count(self) -> int:
         """The rows of the content, as counted while they were written."""
-        return sum(self._summary(version)["rows"] for version in self.versions())
+        return sum(self.summary(version)["rows"] for version in self.versions())
 
 
 class KeyedTable(VersionedTable):
@@ -149,6 +195,7 @@ class KeyedTable(VersionedTable):
         if version > 0 and version % self.FULL_EVERY == 0:
             changes = self._newest(self._history(version - 1).unionByName(changes.withColumn(_VERSION, F.lit(version))))
         self._write(changes, version)
+        self.expire(before=version - version % self.FULL_EVERY - self.FULL_EVERY)
 
     def accumulate(self, increments: DataFrame, aggregates: Aggregates, version: int) -> None:
         """Combine `increments` with the stored rows of their keys, and upsert the outcome."""

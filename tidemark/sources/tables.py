@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.folder import Folder
 from tidemark.functions.time import epoch_seconds
 from tidemark.operators.parsing import usable_readings
+from tidemark.sinks.tables import ResultTable
 
 LINES = "seq BIGINT, line STRING"
 
@@ -33,12 +34,17 @@ _MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    return Folder(spark, data_dir) / f"{name}.parquet"
+    """Where a feed lies. The output folder of `ingest_readings` is a data folder that holds `readings`."""
+    location, ingested = Folder(spark, data_dir) / f"{name}.parquet", ResultTable(Folder(spark, data_dir) / "rows")
+    if name == "readings" and not location.exists() and ingested.exists():
+        return ingested.folder if {"seq", "sensor", "t", "val"} <= set(ingested.read().columns) else location
+    return location
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a feed with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
+    return table.select(*[field.split()[0] for field in SCHEMAS[name].split(",")])
 
 
 def load_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
