@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,12 @@ from tidemark.session import shared_folder
 _VALUE = "value.json"
 
 
+class DataFile(NamedTuple):
+    path: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A path with the few file operations that jobs need."""
 
@@ -67,6 +73,23 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._hadoop_path))
 
+    def data_files(self) -> list[DataFile]:
+        """The files at or under this path, without those that Spark's readers ignore."""
+        found, waiting = [], [self._hadoop_path]
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                path = entry.getPath()
+                if (text := path.toString()).rpartition("/")[2].startswith(("_", ".")) or text.endswith("._COPYING_"):
+                    continue
+                if entry.isDirectory():
+                    waiting.append(path)
+                else:
+                    found.append(DataFile(text, entry.getLen(), entry.getModificationTime()))
+        return sorted(found)
+
+    def create(self) -> None:
+        self._files.mkdirs(self._hadoop_path)
+
     def size(self) -> int:
         """The bytes stored at or under this path."""
         return self._files.getContentSummary(self._hadoop_path).getLength()

@@ -5,5 +5,8 @@ Every job is a function `job(spark, data_dir, ...) -> DataFrame`. A job that wri
 job's results, and resumes a streaming or merging job. Without `output`, each call gets a new
 folder under `spark.checkpoint.dir`.
 
+A resumed job takes in the rows that its feed has gained. Window streams release their open windows
+at the end of a run and refuse later input, unless they are run with `final=False`.
+
 The `.sql` files beside the jobs state the same results in plain single-node SQL; see `plain_sql`.
 """

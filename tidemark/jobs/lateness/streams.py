@@ -19,10 +19,11 @@ def late_data_stream(
     delay: int = 0,
     size: int = 10,
     event_times: bool = True,
+    final: bool = True,
 ) -> DataFrame:
     """Append tumbling summaries of the on-time readings, and every late reading to a side output."""
     job = LateDataStream(output_folder(spark, "late_data_stream", output), size, delay, event_times)
-    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))
+    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)), final)
 
 
 def triage_readings_stream(

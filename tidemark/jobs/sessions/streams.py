@@ -19,7 +19,8 @@ def session_stream(
     delay: int = DEFAULT_DELAY,
     gap: int = DEFAULT_GAP,
     event_times: bool = True,
+    final: bool = True,
 ) -> DataFrame:
     """Append each sensor's sessions as the watermark passes them, dropping late readings."""
     job = SessionStream(output_folder(spark, "session_stream", output), gap, delay, event_times)
-    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))
+    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)), final)

@@ -23,10 +23,11 @@ def tumbling_stream(
     delay: int = DEFAULT_DELAY,
     size: int = 10,
     event_times: bool = True,
+    final: bool = True,
 ) -> DataFrame:
     """Append each sensor's tumbling summaries as the watermark passes them, dropping late readings."""
     job = WindowStream(output_folder(spark, "tumbling_stream", output), tumbling(size), delay, event_times)
-    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))
+    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)), final)
 
 
 def sliding_stream(
@@ -37,22 +38,33 @@ def sliding_stream(
     size: int = 20,
     slide: int = 10,
     event_times: bool = True,
+    final: bool = True,
 ) -> DataFrame:
     """Append each sensor's sliding summaries. A reading counts in those of its windows that are still open."""
     job = WindowStream(output_folder(spark, "sliding_stream", output), sliding(size, slide), delay, event_times)
-    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)))
+    return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)), final)
 
 
 def tumbling_relaxed_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    size: int = 10,
+    final: bool = True,
 ) -> DataFrame:
     """Cheaper tumbling summaries, in which on-time readings always count and late ones may."""
     job = RelaxedTumblingStream(output_folder(spark, "tumbling_relaxed_stream", output), size, delay)
-    return job.run_to_end(usable_readings(replay_in_order(data_dir, "readings", job.folder)))
+    return job.run_to_end(usable_readings(replay_in_order(data_dir, "readings", job.folder)), final)
 
 
 def union_windows_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    size: int = 10,
+    final: bool = True,
 ) -> DataFrame:
     """Append tumbling summaries over the archive and the raw feed, once both have closed a window."""
     folder = output_folder(spark, "union_windows_stream", output)
@@ -61,15 +73,20 @@ def union_windows_stream(
         "archive": usable_readings(replay_in_order(data_dir, "readings", folder)),
         "lines": parse_readings(replay_in_order(data_dir, "reading_lines", folder)),
     }
-    return job.run_to_end(union_tagged(feeds, "feed")).drop("window_end")
+    return job.run_to_end(union_tagged(feeds, "feed"), final).drop("window_end")
 
 
 def window_running_average_stream(
-    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, size: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    size: int = 10,
+    final: bool = True,
 ) -> DataFrame:
     """Append each closed tumbling window's sum with the sensor's running average of those sums."""
     job = WindowAverageStream(output_folder(spark, "window_running_average_stream", output), size, delay)
-    return job.run_to_end(usable_readings(replay_in_order(data_dir, "readings", job.folder)))
+    return job.run_to_end(usable_readings(replay_in_order(data_dir, "readings", job.folder)), final)
 
 
 def events_sliding_stream(

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import math
 import time
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tidemark.arguments import require_at_least
-from tidemark.folder import Folder
+from tidemark.folder import DataFile, Folder
+from tidemark.session import side_by_side
+from tidemark.sources.deliveries import Arrival, Deliveries
 from tidemark.sources.lines import locate_lines
-from tidemark.sources.tables import LINES, SCHEMAS, load_table, table_location, use_idle_cores
+from tidemark.sources.tables import LINES, SCHEMAS, table_location, use_idle_cores
 
 DEFAULT_BATCHES = 2
 
@@ -38,33 +43,52 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return use_idle_cores(stream, table_location(spark, data_dir, name)) if SCHEMAS[name] == LINES else stream
 
 
-def replay_in_order(data_dir: str, name: str, folder: Folder, min_batches: int = DEFAULT_BATCHES) -> DataFrame:
+def replay_in_order(
+    data_dir: str, name: str, folder: Folder, min_batches: int = DEFAULT_BATCHES, after: int | None = None
+) -> DataFrame:
     """Stream a stored feed so that every micro-batch holds later `seq` values than the one before.
 
-    The feed is copied once to `folder/inbox` as files of ascending `seq` ranges, and a later call
-    finds it there. File streams go by modification time, so the files are stamped in that order.
-    The number of micro-batches grows with the feed, and their size does not.
+    Every call copies the feed's new rows, those beyond the `seq` of `after`, to `folder/inbox` as files
+    of ascending ranges. New rows that go back in `seq` are an error. The number of micro-batches
+    grows with the feed, and their size does not.
     """
     require_at_least("min_batches", min_batches, 1)
-    spark, inbox = folder.spark, folder / "inbox" / name
+    spark, inbox = folder.spark, _Inbox(folder / "inbox" / name, name)
     files_per_batch = spark.sparkContext.defaultParallelism
     (folder / "inbox" / f"{name}-source").require_unchanged(data_dir=str(data_dir))
-    if not inbox.exists():
-        size = table_location(spark, data_dir, name).size()
-        files = max(min_batches * files_per_batch, math.ceil(size / _BYTES_PER_TASK))
-        _write_in_order(load_table(spark, data_dir, name), inbox, files)
-    return watch_folder(spark, inbox.path, SCHEMAS[name], files_per_batch)
-
-
-def _write_in_order(table: DataFrame, inbox: Folder, files: int) -> None:
-    # The row index lets the copies of a much repeated record spread over several files.
-    ranges = table.select("*", "_metadata.row_index").repartitionByRange(files, "seq", "row_index")
-    with inbox.publishing() as draft:
-        ranges.drop("row_index").write.parquet(draft.path)
-        first_stamp = time.time_ns() // 1_000_000 - files
-        for file in draft.names():
-            if file.startswith("part-"):
-                draft.set_modified(file, first_stamp + int(file.split("-")[1]))
+
+    def in_ranges(arrival: Arrival) -> DataFrame:
+        rows = arrival.rows if after is None else arrival.rows.where(F.col("seq") > after)
+        files = max(min_batches * files_per_batch, math.ceil(arrival.size / _BYTES_PER_TASK))
+        # The row index lets the copies of a much repeated record spread over several files.
+        return rows.select("*", "_metadata.row_index").repartitionByRange(files, "seq", "row_index").drop("row_index")
+
+    inbox.take_in(data_dir, in_ranges)
+    inbox.require_order()
+    return watch_folder(spark, f"{inbox.folder}/{inbox.prefix}*", SCHEMAS[name], files_per_batch)
+
+
+class _Inbox(Deliveries):
+    """File streams go by modification time, so the files are stamped in the order in which they must be read."""
+
+    def seal(self, draft: Folder) -> None:
+        files = sorted(draft.data_files(), key=_place)
+        # Times follow on from the last delivery's, as a stream skips files that are days older than the newest.
+        last = max((file.modified for file in self.folder.data_files()), default=time.time_ns() // 10**6 - len(files))
+        names = [file.path.rpartition("/")[2] for file in files]
+        stamps = [partial(draft.set_modified, name, millis) for millis, name in enumerate(names, last + 1)]
+        side_by_side(draft.spark, stamps, at_once=16)
+
+    def require_order(self) -> None:
+        for earlier, later in pairwise(sorted(self.folder.data_files(), key=_place)):
+            if earlier.modified >= later.modified:
+                raise OSError(f"{later.path} would be read out of seq order: its storage must keep file times as set")
+
+
+def _place(file: DataFile) -> tuple[int, int]:
+    """The number of a file's delivery, 0 for a draft, and the number of its range."""
+    *_, delivery, name = file.path.split("/")
+    return int(delivery.partition("=")[2] or 0), int(name.split("-")[1])
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -61,10 +61,11 @@ class StreamJob(ABC):
         """Process what has arrived and stop, expecting more later."""
         self.start(stream, availableNow=True).awaitTermination()
 
-    def run_to_end(self, stream: DataFrame) -> DataFrame:
-        """Process a stream whose input is complete, and return the result."""
+    def run_to_end(self, stream: DataFrame, final: bool = True) -> DataFrame:
+        """Process what has arrived and return the result so far. If `final`, that is the end of input."""
         self.catch_up(stream)
-        self.finish()
+        if final:
+            self.finish()
         return self.result()
 
 
