@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, bag
 from tests.frames import text_lines_in, write_feeds
 from tidemark.jobs.catalog import all_jobs
 from tidemark.jobs.plain_sql import plain_sql
-from tidemark.sinks.tables import VersionedTable
+from tidemark.sinks.daily import DailyTable
 from tidemark.sources.tables import load_readings, load_table
 
 JOBS = all_jobs()
@@ -188,17 +188,16 @@ def test_late_corrections_are_applied_once(spark, tmp_path):
 
 
 def test_a_stopped_session_merge_goes_on_with_the_next_load(spark, tmp_path, monkeypatch):
-    feed, write, attempts = model.random_feed(9, 200), VersionedTable._write, []
+    feed, write, attempts = model.random_feed(9, 200), DailyTable.replace_days, []
     data_dir = write_feeds(tmp_path / "data", readings=feed)
 
-    def stop_once(table, rows, version):
-        if table.folder.path.endswith("rows"):
-            attempts.append(version)
+    def stop_once(table, *change):
+        attempts.append(table.n_changes())
         if attempts == [0, 1, 2]:
             raise RuntimeError("made-up stop")
-        write(table, rows, version)
+        write(table, *change)
 
-    monkeypatch.setattr(VersionedTable, "_write", stop_once)
+    monkeypatch.setattr(DailyTable, "replace_days", stop_once)
     with pytest.raises(RuntimeError, match="made-up stop"):
         JOBS["session_table_merge"](spark, data_dir, str(tmp_path))
     for _ in range(2):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Times further from the epoch than this do not fit a timestamp and count as clock faults.
 MAX_EVENT_SECONDS = 9_000_000_000_000
+DAY_SECONDS = 86_400
 
 
 def is_event_time(seconds: str) -> Column:
@@ -30,6 +31,11 @@ def epoch_seconds(wall_clock: str) -> Column:
     return F.expr(f"bigint(floor(cast({since_epoch} AS DECIMAL(19, 6))))")
 
 
+def day_number(seconds: str) -> Column:
+    """The whole UTC days from the epoch to the SQL expression `seconds`, rounded down."""
+    return F.expr(f"(({seconds}) - pmod({seconds}, {DAY_SECONDS})) div {DAY_SECONDS}")
+
+
 def utc_day(seconds: str) -> Column:
     """The UTC date of an epoch second."""
-    return F.date_from_unix_date(F.expr(f"int(floor(`{seconds}` / 86400))"))
+    return F.date_from_unix_date(day_number(seconds).cast("int"))

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.arguments import require_delay
 from tidemark.folder import output_folder
 from tidemark.functions.render import late_data_line
 from tidemark.operators.lateness import drop_late, is_closed, late_side_output, mark_late
+from tidemark.operators.parsing import usable_readings
 from tidemark.operators.summaries import MEASURES
 from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
 from tidemark.operators.windows import sliding, tumbling, window_summary
+from tidemark.plans.upkeep import merge_windows
+from tidemark.sinks.daily import DAY, DailyTable
 from tidemark.sinks.results import result_sink, store_rows
-from tidemark.sinks.tables import AppendTable, KeyedTable
+from tidemark.sources.deliveries import Arrival, Deliveries
 from tidemark.sources.tables import load_readings
 
 
@@ -85,18 +91,24 @@ def late_correction_upsert(
 ) -> DataFrame:
     """Store the on-time window table and its late readings, then merge those in.
 
-    The correction rewrites only the windows that it changes, and applying it again does nothing.
+    Each run takes the readings that no earlier one has seen, under the watermark that those left.
+    They are stored in `readings`, divided into `late=true` and `late=false`, and merged as two
+    changes that rewrite only their days. Running again on the same readings changes nothing.
     """
     windows = tumbling(size)
-    marked = mark_late(load_readings(spark, data_dir), windows, delay)
     folder = output_folder(spark, "late_correction_upsert", output)
-    (folder / "settings").require_unchanged(data_dir=str(data_dir), delay=delay, size=size)
-
-    table = KeyedTable(folder / "windows", ["sensor", "window_start"])
-    table.upsert(drop_late(marked, windows).drop("window_end").selectExpr("*", "0L AS n_late"), 0)
-    late = AppendTable(folder / "late").append(marked.where("late").select("seq", "sensor", "t", "val"), 0)
-
-    corrections = window_summary(late, windows).drop("window_end").selectExpr("*", "n AS n_late")
-    table.accumulate(corrections, {**MEASURES, "n_late": F.sum}, 1)
+    (folder / "settings").require_unchanged(delay=require_delay(delay), size=size)
+    taken = Deliveries(folder / "readings", "readings", ["late"], watermark=f"max(t) - {delay}")
+
+    def mark(arrival: Arrival) -> DataFrame:
+        watermarked = arrival_watermark(usable_readings(arrival.rows), delay, inherited=taken.greatest("watermark"))
+        return windows.assign(watermarked).select(*arrival.rows.columns, is_closed().alias("late"))
+
+    taken.take_in(data_dir, mark)
+    table = DailyTable(folder / "windows")
+    for version, late in list(product(taken.versions(), (False, True)))[table.n_changes() :]:
+        parts = window_summary(taken.read([version]).where(F.col("late") == late), windows)
+        counted = parts.withColumn("n_late", F.col("n") * int(late))
+        merge_windows(table, counted, ["sensor", "window_start"], {**MEASURES, "n_late": F.sum})
     change = "CASE n_late WHEN 0 THEN 'unchanged' WHEN n THEN 'inserted' ELSE 'updated' END"
-    return table.read().selectExpr("*", f"{change} AS change")
+    return table.read().drop(DAY).selectExpr("*", f"{change} AS change")

@@ -21,8 +21,10 @@ from tidemark.operators.sessions import (
     sweep_gaps,
 )
 from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
+from tidemark.plans.upkeep import merge_sessions
+from tidemark.sinks.daily import DAY, DailyTable
 from tidemark.sinks.results import result_sink, store_rows
-from tidemark.sinks.tables import SnapshotTable
+from tidemark.sources.deliveries import Deliveries
 from tidemark.sources.lines import load_lines
 from tidemark.sources.tables import events_as_readings, load_readings, load_table
 
@@ -88,23 +90,23 @@ def session_gap_sweep(
 def session_table_merge(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 4, gap: int = DEFAULT_GAP
 ) -> DataFrame:
-    """Build a session table load by load. A new reading can extend a stored session or join two.
+    """Maintain a session table load by load. A new reading can extend a stored session or join two.
 
-    The readings are stored once as `loads` ranges of `seq`. Load k and version k - 1 of the
-    table make version k, so a second run skips the merged loads and goes on with the next.
+    The readings that no earlier run has seen are stored as `loads` ranges of `seq`, and each is
+    merged as one change to the table. A run goes on with the first load that is not merged yet.
     """
     require_at_least("loads", loads, 1)
     require_at_least("gap", gap, 1)
     folder = output_folder(spark, "session_table_merge", output)
-    (folder / "settings").require_unchanged(data_dir=str(data_dir), loads=loads, gap=gap)
-    pending, table = SnapshotTable(folder / "loads", ["load"]), SnapshotTable(folder / "rows")
-    if not pending.versions():
-        pending.replace(_cut_into_loads(load_readings(spark, data_dir), loads), 0)
-    for number in range(loads):
-        if not table.has(number):
-            load = pending.read().where(F.col("load") == number)
-            table.replace(extend_sessions(table.read(), load, gap) if number else session_window(load, gap), number)
-    return table.read()
+    (folder / "settings").require_unchanged(gap=gap)
+    pending = Deliveries(folder / "loads", "readings", ["load"], in_order=False, loads="coalesce(max(load), 0) + 1")
+    pending.take_in(data_dir, lambda arrival: _cut_into_loads(arrival.rows, loads))
+
+    table = DailyTable(folder / "rows")
+    every_load = [(version, load) for version in pending.versions() for load in range(pending.summary(version)["loads"])]
+    for version, load in every_load[table.n_changes() :]:
+        merge_sessions(table, pending.read([version]).where(F.col("load") == load), gap)
+    return table.read().drop(DAY)
 
 
 def events_user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) -> DataFrame:
@@ -114,8 +116,8 @@ def events_user_sessions(spark: SparkSession, data_dir: str, gap: int = 1800) ->
 
 
 def _cut_into_loads(readings: DataFrame, loads: int) -> DataFrame:
-    """Replace `seq` by a `load` number that rises with it. The loads are of about equal size."""
+    """Add a `load` number that rises with `seq`. The loads are of about equal size."""
     shares = [(number + 1) / loads for number in range(loads)]
     quantiles = readings.agg(F.percentile_approx("seq", shares, 100)).first()[0] or []
     cuts_passed = sum(((F.col("seq") > cut).cast("int") for cut in quantiles[:-1]), F.lit(0))
-    return readings.withColumn("load", cuts_passed).drop("seq")
+    return readings.withColumn("load", cuts_passed)

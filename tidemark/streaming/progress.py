@@ -46,9 +46,8 @@ class FeedProgress:
     def watermarked(self, readings: DataFrame, batch_id: int, delay: int) -> tuple[DataFrame, int | None]:
         """Advance past a batch. Return it with each reading's `watermark`, and the watermark that it leaves."""
         after = self.advance(readings, batch_id)
-        inherited = F.lit(self.before(batch_id).watermark(delay)).cast("bigint")
-        within_batch = arrival_watermark(readings, delay, reused=True)
-        return within_batch.withColumn("watermark", F.greatest("watermark", inherited)), after.watermark(delay)
+        inherited = self.before(batch_id).watermark(delay)
+        return arrival_watermark(readings, delay, reused=True, inherited=inherited), after.watermark(delay)
 
 
 def closed_by(watermark: int | None) -> Column:
