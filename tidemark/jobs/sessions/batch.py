@@ -47,7 +47,7 @@ def session_replay(
     event_times: bool = True,
 ) -> DataFrame:
     """Store exactly the sessions that the streaming job emits for the archived arrivals."""
-    watermarked = arrival_watermark(load_readings(spark, data_dir), delay, reused=True)
+    watermarked = arrival_watermark(load_readings(spark, data_dir), delay)
     sessions = replay_sessions(watermarked, gap, event_times=event_times)
     return store_rows(sessions, output_folder(spark, "session_replay", output) / "rows")
 
@@ -56,7 +56,7 @@ def session_late_readings(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, gap: int = DEFAULT_GAP
 ) -> DataFrame:
     """Store the archived readings that the streaming session job drops, with the watermark each met."""
-    dropped = dropped_readings(arrival_watermark(load_readings(spark, data_dir), delay, reused=True), gap)
+    dropped = dropped_readings(arrival_watermark(load_readings(spark, data_dir), delay), gap)
     return store_rows(dropped, output_folder(spark, "session_late_readings", output) / "rows")
 
 

@@ -18,7 +18,7 @@ from tidemark.folder import Folder
 from tidemark.functions.render import late_reading_line, window_line
 from tidemark.operators.lateness import is_closed
 from tidemark.operators.scan import TIME_BITS, running
-from tidemark.operators.session_replay import advance_sessions
+from tidemark.operators.session_replay import SessionReplay
 from tidemark.operators.sessions import DEFAULT_GAP
 from tidemark.operators.skew import hot_keys
 from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR, as_parts, list_event_times, merge_parts
@@ -156,7 +156,8 @@ class SessionStream(PerEventWindowJob):
         still_open = self.open_windows.read(batch_id - 1) if batch_id else None
         with cached(batch) as readings:
             watermarked, watermark = self.progress.watermarked(readings, batch_id, self.delay)
-            sessions = materialize(advance_sessions(watermarked, still_open, self.gap, SENSOR, self.event_times))
+            replay = SessionReplay(watermarked, self.gap, SENSOR, self.event_times, still_open)
+        sessions = materialize(replay.sessions())
         writes = [
             partial(self.release, sessions.where(closed_by(watermark)), batch_id),
             partial(self.open_windows.replace, sessions.where(~closed_by(watermark)), batch_id),
