@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_delay
 from tidemark.operators.scan import running
 from tidemark.operators.skew import BROADCAST_BYTES
-from tidemark.session import materialize, materialize_and_measure
+from tidemark.session import materialize_and_measure
 
 DEFAULT_DELAY = 3
 
@@ -24,23 +24,19 @@ MAX_STEPS = BROADCAST_BYTES // (2 * 48)
 MAX_STEPS_PER_BLOCK = 256
 
 
-def arrival_watermark(
-    readings: DataFrame, delay: int = DEFAULT_DELAY, reused: bool = False, inherited: int | None = None
-) -> DataFrame:
+def arrival_watermark(readings: DataFrame, delay: int = DEFAULT_DELAY, inherited: int | None = None) -> DataFrame:
     """Add the `watermark` that each reading of a feed met on arrival; null for the first.
 
     Over `seq` the watermark is a staircase with at most one step per distinct second, however
     many readings there are. If it is measured to be small, it is broadcast and the readings are
-    not shuffled. Otherwise they are put in order block by block, and if the result will be
-    `reused`, it is materialized so that this happens once.
+    not shuffled. Otherwise they are put in order block by block.
 
     `inherited` is the watermark that earlier parts of the feed have left.
     """
     require_delay(delay)
     watermarked = _look_up_watermarks(readings, delay)
     if watermarked is None:
-        ordered = keyed_watermark(readings, delay, ())
-        watermarked = materialize(ordered) if reused else ordered
+        watermarked = keyed_watermark(readings, delay, ())
     return watermarked.withColumn("watermark", F.greatest("watermark", F.lit(inherited).cast("bigint")))
 
 

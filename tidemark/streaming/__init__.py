@@ -2,6 +2,7 @@
 
 Where Spark's own streaming aggregation gives the wanted result, a job uses it and its state
 store (`native`). Per-event results depend on the order within a micro-batch, so those jobs run
-the batch operators in `foreachBatch` and carry their state in tables. That also lets them
-split a hot key over many tasks, which a per-key state function cannot.
+the batch operators in `foreachBatch`. That also lets them split a hot key over many tasks, which
+a per-key state function cannot. They carry open windows in tables, and totals per key in the
+state store (`totals`).
 """

@@ -101,3 +101,8 @@ class WindowedJob(AppendJob):
     def finish(self) -> None:
         """Release all open windows. The job takes no input after that."""
         self.flush(self._end_of_input.settle(self.output.rows.newest_version() + 1))
+
+
+def update_state_only(batch: DataFrame) -> None:
+    """Run a repeated batch whose output is already stored. The state store commits only if it runs."""
+    batch.write.format("noop").mode("append").save()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import nullcontext
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +12,30 @@ from tidemark.folder import Folder
 from tidemark.functions.render import running_average_line, word_count_line
 from tidemark.operators.keyed import ACCOUNT, COUNT_AND_SUM, keyed_sum, running_average
 from tidemark.operators.words import count_updates, count_words
-from tidemark.session import cached, materialize, side_by_side
-from tidemark.sinks.tables import KeyedTable
+from tidemark.session import cached, materialize
 from tidemark.streaming.job import AppendJob
 from tidemark.streaming.progress import FeedProgress
+from tidemark.streaming.totals import KeyedTotals
 
 
-class KeyedStateJob(AppendJob):
-    """A job that appends results and keeps one row of `state` per key."""
-
-    def __init__(self, folder: Folder, keys: Sequence[str]) -> None:
-        super().__init__(folder)
-        self.state = KeyedTable(folder / "state", keys)
-
-    def save(self, results: DataFrame, changed_state: DataFrame, batch_id: int) -> None:
-        writes = [
-            partial(self.output.append, results, batch_id, F.col("result_line")),
-            partial(self.state.upsert, changed_state, batch_id),
-        ]
-        side_by_side(results.sparkSession, writes)
-
-
-class WordCountStream(KeyedStateJob):
+class WordCountStream(AppendJob):
     """A word's updated count for each of its occurrences. Lines may arrive in any order."""
 
     def __init__(self, folder: Folder) -> None:
-        super().__init__(folder, ["word"])
+        super().__init__(folder)
+        self.state = KeyedTotals(folder, ["word"], ["n"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        counts = materialize(count_words(batch)).withColumn("before", F.lit(0))
-        if batch_id:
-            earlier = self.state.lookup(counts, batch_id - 1).selectExpr("*", "n AS before")
-            counts = materialize(counts.union(earlier).groupBy("word").sum("n", "before").toDF(*counts.columns))
+        earlier = self.state.add(count_words(batch), batch_id)
+        counts = self.state.increments.read(batch_id).selectExpr("word", "n", "0L AS before")
+        if earlier is not None:
+            both = counts.union(earlier.selectExpr("*", "n AS before"))
+            counts = both.groupBy("word").sum("n", "before").toDF(*counts.columns)
         updates = count_updates(counts, "before").select("word", "n", word_count_line().alias("result_line"))
-        self.save(updates, counts.drop("before"), batch_id)
+        self.output.append(updates, batch_id, F.col("result_line"))
 
 
-class RunningAverageStream(KeyedStateJob):
+class RunningAverageStream(AppendJob):
     """An account's count, sum and average after each pair. Pairs first arrive in `seq` order.
 
     Args:
@@ -59,7 +45,8 @@ class RunningAverageStream(KeyedStateJob):
     """
 
     def __init__(self, folder: Folder, initial_state: DataFrame | None = None, redelivery: bool = False) -> None:
-        super().__init__(folder, ACCOUNT)
+        super().__init__(folder)
+        self.state = KeyedTotals(folder, ACCOUNT, COUNT_AND_SUM)
         self.initial_state = initial_state
         self.redelivery = redelivery
         self.progress = FeedProgress(folder / "progress")
@@ -67,13 +54,13 @@ class RunningAverageStream(KeyedStateJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with nullcontext(self._first_deliveries(batch, batch_id)) if self.redelivery else cached(batch) as pairs:
             self.progress.advance(pairs, batch_id)
-            earlier = self.state.lookup(pairs, batch_id - 1) if batch_id else self.initial_state
-            sums = keyed_sum(pairs)
-            if earlier is not None:
-                earlier = materialize(earlier)
-                sums = sums.unionByName(earlier).groupBy(*ACCOUNT).sum(*COUNT_AND_SUM).toDF(*sums.columns)
+            if batch_id == 0 and self.initial_state is not None:
+                earlier = materialize(self.initial_state)
+                self.state.add(keyed_sum(pairs).unionByName(earlier), batch_id)
+            else:
+                earlier = self.state.add(keyed_sum(pairs), batch_id)
             rows = running_average(pairs, state=earlier).withColumn("result_line", running_average_line())
-            self.save(rows, sums, batch_id)
+            self.output.append(rows, batch_id, F.col("result_line"))
 
     def _first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         passed = self.progress.before(batch_id).seq

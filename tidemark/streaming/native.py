@@ -13,7 +13,7 @@ from tidemark.functions.time import MAX_EVENT_SECONDS
 from tidemark.operators.summaries import MEASURES, SENSOR
 from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.sinks.tables import KeyedTable
-from tidemark.streaming.job import StreamJob, WindowedJob
+from tidemark.streaming.job import StreamJob, WindowedJob, update_state_only
 
 
 class UpsertStream(StreamJob):
@@ -27,7 +27,7 @@ class UpsertStream(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
-            _update_state_only(batch)
+            update_state_only(batch)
         else:
             self.table.upsert(batch, batch_id)
 
@@ -61,7 +61,7 @@ class RelaxedTumblingStream(WindowedJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.output.rows.has(batch_id):
-            _update_state_only(batch)
+            update_state_only(batch)
         else:
             self.output.append(self._in_seconds(batch), batch_id)
 
@@ -73,8 +73,3 @@ class RelaxedTumblingStream(WindowedJob):
     def _in_seconds(self, summaries: DataFrame) -> DataFrame:
         bounds = [f"unix_millis(window.{edge}) + {self._origin} AS window_{edge}" for edge in ("start", "end")]
         return summaries.selectExpr(*SENSOR, *bounds, *MEASURES)
-
-
-def _update_state_only(batch: DataFrame) -> None:
-    """Run a repeated batch whose output is already stored. The state store commits only if it runs."""
-    batch.write.format("noop").mode("append").save()

@@ -47,7 +47,7 @@ class FeedProgress:
         """Advance past a batch. Return it with each reading's `watermark`, and the watermark that it leaves."""
         after = self.advance(readings, batch_id)
         inherited = self.before(batch_id).watermark(delay)
-        return arrival_watermark(readings, delay, reused=True, inherited=inherited), after.watermark(delay)
+        return arrival_watermark(readings, delay, inherited=inherited), after.watermark(delay)
 
 
 def closed_by(watermark: int | None) -> Column:

@@ -6,7 +6,6 @@ The state is just the windows that are still open.
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Sequence
 from functools import partial
 
@@ -21,58 +20,72 @@ from tidemark.operators.scan import TIME_BITS, running
 from tidemark.operators.session_replay import SessionReplay
 from tidemark.operators.sessions import DEFAULT_GAP
 from tidemark.operators.skew import hot_keys
-from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR, as_parts, list_event_times, merge_parts
+from tidemark.operators.summaries import BOUNDS, SENSOR, as_parts, list_event_times
 from tidemark.operators.unions import union_all, union_tagged
 from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.operators.windows import FixedWindows, tumbling
 from tidemark.session import cached, materialize, side_by_side
 from tidemark.sinks.results import ResultLog
-from tidemark.sinks.tables import KeyedTable, SnapshotTable
+from tidemark.sinks.tables import AppendTable, SnapshotTable
 from tidemark.streaming.job import WindowedJob
 from tidemark.streaming.progress import FeedProgress, closed_by
+from tidemark.streaming.totals import KeyedTotals
+
+_NO_WATERMARK, _END_OF_TIME = -(2**63), 2**63 - 1
 
 
 class PerEventWindowJob(WindowedJob):
-    """Keeps open windows in a table, and releases those that each batch's watermark has passed."""
+    """Holds open windows back, and releases those that each batch's watermark has passed."""
 
     def __init__(self, folder: Folder, delay: int, event_times: bool, **shape: int) -> None:
         super().__init__(folder, delay=delay, event_times=event_times, **shape)
         self.delay = require_delay(delay)
         self.event_times = event_times
         self.progress = FeedProgress(folder / "progress")
-        self.open_windows = SnapshotTable(folder / "open")
-
-    @abstractmethod
-    def release(self, closed: DataFrame, batch_id: int) -> None:
-        """Emit windows, given in the form in which they are kept while open."""
-
-    def flush(self, batch_id: int) -> None:
-        self.release(self.open_windows.read(batch_id - 1), batch_id)
 
 
 class WindowStream(PerEventWindowJob):
-    """Tumbling or sliding summaries per sensor. A reading is left out of windows that have closed."""
+    """Tumbling or sliding summaries per sensor. A reading is left out of windows that have closed.
+
+    Each batch is judged against the watermark and stored once. A later batch opens it only if some
+    of its windows close then, and it expires when all have. Nothing that stays open is rewritten.
+    """
 
     def __init__(
         self, folder: Folder, windows: FixedWindows, delay: int = DEFAULT_DELAY, event_times: bool = True
     ) -> None:
         super().__init__(folder, delay, event_times, size=windows.size, slide=windows.slide)
         self.windows = windows
+        ends = {edge: f"{edge}(window_end) FILTER (WHERE NOT late)" for edge in ("min", "max")}
+        self.backlog = AppendTable(folder / "open", **ends)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        group = [*SENSOR, *BOUNDS, "t"] if self.event_times else [*SENSOR, *BOUNDS]
         with cached(batch) as readings:
             watermarked, watermark = self.watermarked(readings, batch_id)
-            assigned = self.windows.assign(watermarked)
-            parts = as_parts(assigned.where(~is_closed())).select(*group, *MEASURES)
-            if batch_id:
-                parts = parts.unionByName(self.open_windows.read(batch_id - 1))
-            writes = [
-                partial(self.release, parts.where(closed_by(watermark)), batch_id),
-                partial(self.open_windows.replace, merge_parts(parts.where(~closed_by(watermark)), group), batch_id),
-                partial(self.divert, assigned.where(is_closed()).select(*readings.columns), batch_id),
-            ]
-            side_by_side(batch.sparkSession, writes)
+            marked = self.windows.assign(watermarked).select(*readings.columns, *BOUNDS, is_closed().alias("late"))
+            late = self.backlog.append(marked, batch_id).where("late").select(*readings.columns)
+        writes = [
+            partial(self._release_up_to, _NO_WATERMARK if watermark is None else watermark, batch_id),
+            partial(self.divert, late, batch_id),
+        ]
+        side_by_side(batch.sparkSession, writes)
+
+    def flush(self, batch_id: int) -> None:
+        self._release_up_to(_END_OF_TIME, batch_id)
+
+    def _release_up_to(self, watermark: int, batch_id: int) -> None:
+        released = self.released_before(batch_id)
+        released = _NO_WATERMARK if released is None else released
+        ends = {version: self.backlog.summary(version) for version in self.backlog.versions()}
+        waiting = [version for version, end in ends.items() if end["max"] is not None and end["max"] > released]
+        due = self.backlog.read([version for version in waiting if ends[version]["min"] <= watermark] or [max(ends)])
+        closing = ~F.col("late") & (F.col("window_end") > released) & closed_by(watermark)
+        self.release(as_parts(due.where(closing)), batch_id)
+        self.backlog.expire(before=max(ends), keep=waiting)
+
+    def released_before(self, batch_id: int) -> int | None:
+        """The watermark up to which earlier batches have released windows."""
+        return self.progress.before(batch_id).watermark(self.delay)
 
     def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
         """The batch with each reading's `watermark`, and the watermark up to which windows are then released."""
@@ -82,6 +95,7 @@ class WindowStream(PerEventWindowJob):
         """Take the readings that missed a window. This job lets them go."""
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
+        """Emit the windows of these readings."""
         summaries = self.windows.summarize(closed, SENSOR, self.event_times)
         self.output.append(summaries, batch_id, window_line(self.event_times))
 
@@ -118,8 +132,11 @@ class UnionWindowStream(WindowStream):
             progress.watermarked(readings.where(F.col("feed") == feed), batch_id, self.delay)
             for feed, progress in self.feeds.items()
         ]
-        frames, watermarks = zip(*per_feed)
-        return union_all(frames), None if None in watermarks else min(watermarks)
+        return union_all(frame for frame, _ in per_feed), self.released_before(batch_id + 1)
+
+    def released_before(self, batch_id: int) -> int | None:
+        watermarks = [progress.before(batch_id).watermark(self.delay) for progress in self.feeds.values()]
+        return None if None in watermarks else min(watermarks)
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
         self.output.append(self.windows.summarize(closed), batch_id)
@@ -130,17 +147,16 @@ class WindowAverageStream(WindowStream):
 
     def __init__(self, folder: Folder, size: int = 10, delay: int = DEFAULT_DELAY) -> None:
         super().__init__(folder, tumbling(size), delay, event_times=False)
-        self.state = KeyedTable(folder / "state", SENSOR)
+        self.state = KeyedTotals(folder, SENSOR, ["n_windows", "running_total"])
 
     def release(self, closed: DataFrame, batch_id: int) -> None:
-        sums = {"n_windows": F.sum, "running_total": F.sum}
+        sums = dict.fromkeys(self.state.sums, F.sum)
         window_sums = materialize(self.windows.summarize(closed).select(*SENSOR, "window_start", "total"))
         steps = window_sums.selectExpr("*", "1L AS n_windows", "total AS running_total")
-        seeds = self.state.lookup(steps, batch_id - 1) if batch_id else None
+        seeds = self.state.add(steps.groupBy(*SENSOR).sum(*sums).toDF(*SENSOR, *sums), batch_id)
         split = hot_keys(steps, SENSOR, "window_start")
         so_far = running(steps, SENSOR, ["window_start"], sums, seeds=seeds, split=split, position_bits=TIME_BITS)
         self.output.append(so_far.selectExpr("*", "running_total / n_windows AS average"), batch_id)
-        self.state.accumulate(steps, sums, batch_id)
 
 
 class SessionStream(PerEventWindowJob):
@@ -151,6 +167,7 @@ class SessionStream(PerEventWindowJob):
     ) -> None:
         super().__init__(folder, delay, event_times, gap=gap)
         self.gap = require_at_least("gap", gap, 1)
+        self.open_windows = SnapshotTable(folder / "open")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         still_open = self.open_windows.read(batch_id - 1) if batch_id else None
@@ -164,6 +181,9 @@ class SessionStream(PerEventWindowJob):
         ]
         side_by_side(batch.sparkSession, writes)
 
+    def flush(self, batch_id: int) -> None:
+        self.release(self.open_windows.read(batch_id - 1), batch_id)
+
     def release(self, closed: DataFrame, batch_id: int) -> None:
         summaries = list_event_times(closed) if self.event_times else closed
         self.output.append(summaries, batch_id, window_line(self.event_times))
