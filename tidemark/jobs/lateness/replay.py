@@ -80,7 +80,7 @@ def export_window_lines(
 ) -> DataFrame:
     """Export as text the summaries and the late readings that the late data job emits for the archive."""
     windows = tumbling(size)
-    marked = mark_late(load_readings(spark, data_dir), windows, delay)
+    marked = windows.assign(arrival_watermark(load_readings(spark, data_dir), delay)).withColumn("late", is_closed())
     results = late_side_output(marked, windows, event_times=event_times)
     lines = results.select(late_data_line(event_times).alias("result_line"))
     return result_sink(lines, output_folder(spark, "export_window_lines", output), F.col("result_line"))

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_delay
 from tidemark.operators.scan import TIME_BITS, running
 from tidemark.operators.skew import lookup_join
-from tidemark.operators.summaries import SENSOR, as_parts
-from tidemark.operators.unions import union_tagged
+from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR, as_parts
 from tidemark.operators.watermarks import first_arrivals
 from tidemark.operators.windows import FixedWindows
 
@@ -63,6 +62,17 @@ def drop_late(
 def late_side_output(
     marked: DataFrame, windows: FixedWindows, keys: Sequence[str] = SENSOR, event_times: bool = False
 ) -> DataFrame:
-    """The on-time summaries on the `route` 'window', and the late rows of `mark_late` on the route 'late'."""
-    summaries = drop_late(marked, windows, keys, event_times)
-    return union_tagged({"window": summaries, "late": marked.where("late").select(*keys, "t", "val")}, "route")
+    """The on-time summaries on the `route` 'window', and the late rows of `mark_late` on the route 'late'.
+
+    Each late reading is a group of its own in the same aggregation, so the input is read once.
+    """
+    reading = ["seq", "t", "val"]
+    apart = marked.withColumns({f"late_{name}": F.when(F.col("late"), F.col(name)) for name in reading})
+    groups = windows.summarize(as_parts(apart), [*keys, *[f"late_{name}" for name in reading]], event_times)
+    summary = [*BOUNDS, *MEASURES, *["event_times"] * event_times]
+    return groups.select(
+        F.expr("if(late_seq IS NULL, 'window', 'late') AS route"),
+        *keys,
+        *[F.when(F.isnull("late_seq"), F.col(name)).alias(name) for name in summary],
+        *[F.col(f"late_{name}").alias(name) for name in reading],
+    )
