@@ -118,7 +118,7 @@ def merge_spans(
 
     Time is cut into slices, and spans are first merged within each key and slice. A span that
     reaches into further slices leaves an empty copy in each. Only the merged spans that cross a
-    slice's edge, two per slice at most, then have to meet the rest of their key.
+    slice's edge, two per slice at most, are shuffled again to meet the rest of their key.
 
     `more` aggregates merge further columns, and must keep the least `begin` if that is one of them.
     """
@@ -128,10 +128,9 @@ def merge_spans(
     copies = spans.withColumn("_slice", F.explode(steps_covering(begin, "window_end", slice_sec))).withColumns(
         {name: F.expr(f"if({begin} >= _slice, `{name}`, NULL)") for name in payload}
     )
-    group = [*keys, "_slice"]
-    fragments = _merge_within(copies, group, more, begin)
-    regrouped = fragments.withColumn("_slice", F.when(home == align("window_end", slice_sec), home))
-    return _merge_within(regrouped, group, more, begin).drop("_slice")
+    fragments = materialize(_merge_within(copies, [*keys, "_slice"], more, begin).drop("_slice"))
+    crosses = home != align("window_end", slice_sec)
+    return fragments.where(~crosses).unionByName(_merge_within(fragments.where(crosses), keys, more, begin))
 
 
 def _merge_within(spans: DataFrame, group: Sequence[str], more: Sequence[Column], begin: str) -> DataFrame:
