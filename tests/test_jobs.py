@@ -164,6 +164,14 @@ def test_every_line_is_either_usable_or_quarantined(spark, data_dir, tmp_path):
     assert bag(quarantined, "seq", "line") + bag(usable, "seq", "line") == every_line
 
 
+@pytest.mark.parametrize("feed", ["reading_lines", "pair_lines"])
+def test_blank_lines_of_text_files_are_quarantined(spark, tmp_path, feed):
+    (tmp_path / feed).mkdir()
+    (tmp_path / feed / "1.txt").write_text("k,1,1\n\n \nk\n")
+    expected = [(2, "", "blank"), (3, " ", "blank"), (4, "k", "field_count")]
+    assert bag(JOBS[f"quarantine_{feed}"](spark, str(tmp_path))) == Counter(expected)
+
+
 def test_a_load_is_merged_into_the_saved_state_once(spark, tmp_path):
     saved = [("a", 1, 1, 1), ("a", 2, 2, 10), ("a", 2, 2, 10), ("idle", 1, 0, 0)]
     first = write_feeds(tmp_path / "first", saved_state=saved, pair_lines=enumerate(["a,5", "b,1"]))

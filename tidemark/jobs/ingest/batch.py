@@ -40,13 +40,13 @@ def ingest_pairs(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def quarantine_reading_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split reading lines into the routes 'usable' and 'quarantine', and return the latter with reasons."""
-    inspected = parsing.inspect_reading_lines(load_lines(spark, data_dir, "reading_lines"))
+    inspected = parsing.inspect_reading_lines(load_lines(spark, data_dir, "reading_lines", keep_blank=True))
     return _quarantine(inspected, output_folder(spark, "quarantine_reading_lines", output))
 
 
 def quarantine_pair_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split account lines into the routes 'usable' and 'quarantine', and return the latter with reasons."""
-    inspected = parsing.inspect_pair_lines(load_lines(spark, data_dir, "pair_lines"))
+    inspected = parsing.inspect_pair_lines(load_lines(spark, data_dir, "pair_lines", keep_blank=True))
     return _quarantine(inspected, output_folder(spark, "quarantine_pair_lines", output))
 
 

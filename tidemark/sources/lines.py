@@ -13,22 +13,22 @@ from tidemark.session import materialize
 from tidemark.sources.tables import load_text_table, table_location
 
 
-def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_lines(spark: SparkSession, data_dir: str, name: str, keep_blank: bool = False) -> DataFrame:
     """The table `<name>.parquet`, or where there is none, the text files in the folder `<name>`."""
     text_files = Folder(spark, data_dir) / name
     if not table_location(spark, data_dir, name).exists() and text_files.exists():
-        return read_text_files(spark, text_files.path)
+        return read_text_files(spark, text_files.path, keep_blank)
     return load_text_table(spark, data_dir, name)
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank lines of UTF-8 files. `seq` counts them from 1, by file name and then by place."""
-    return number_lines(locate_lines(spark.read.text(path)))
+def read_text_files(spark: SparkSession, path: str, keep_blank: bool = False) -> DataFrame:
+    """The non-blank lines of UTF-8 files, or all. `seq` counts them from 1, by file name and then by place."""
+    return number_lines(locate_lines(spark.read.text(path), keep_blank))
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Each non-blank `line` of a text source, static or streaming, with its `file` and `split`."""
-    return text.where(~is_blank("value")).selectExpr(
+def locate_lines(text: DataFrame, keep_blank: bool = False) -> DataFrame:
+    """Each non-blank `line`, or each, of a static or streaming text source, with its `file` and `split`."""
+    return text.where(F.lit(keep_blank) | ~is_blank("value")).selectExpr(
         "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
     )
 
