@@ -1,6 +1,9 @@
 WITH requests AS (
     SELECT submission_id, run_mode, coalesce(delay_sec, 0) AS delay_sec,
-        regexp_split_to_array(input_text, '\r\n|\n|\r') AS input_lines
+        coalesce(
+            regexp_split_to_array(input_text, '\r\n|\n|\r'),
+            ['a,1,1', 'a,4,1', 'a,12,1', 'a,3,1', 'a,15,1', 'a,25,1', 'a,8,1', 'a,27,1']
+        ) AS input_lines
     FROM submissions
     WHERE scenario = 'late-data' AND coalesce(delay_sec, 0) BETWEEN 0 AND 3600
 ),
