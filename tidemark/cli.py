@@ -72,6 +72,13 @@ def _parser() -> argparse.ArgumentParser:
         default="stopped",
         help="'idle' stops after the files that are there; 'end' then also releases the open windows for good",
     )
+    for command in (run, watch):
+        command.add_argument(
+            "--no-event-times",
+            dest="event_times",
+            action="store_false",
+            help="leave the list of times out of window lines, as keys that are never idle need",
+        )
     return parser
 
 
@@ -80,6 +87,10 @@ def _setting(text: str) -> tuple[str, object]:
     return name, json.loads(value)
 
 
+def _tuning(arguments: argparse.Namespace) -> tuple[int | None, int | None, bool]:
+    return arguments.parallelism, arguments.delay, arguments.event_times
+
+
 def _list_jobs(arguments: argparse.Namespace) -> int:
     sys.stdout.write("".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in all_jobs().items()))
     return 0
@@ -96,7 +107,7 @@ def _run_job(arguments: argparse.Namespace) -> int:
 
 
 def _run_scenario(arguments: argparse.Namespace) -> int:
-    settings = resolve_settings(arguments.scenario, arguments.mode, arguments.parallelism, arguments.delay)
+    settings = resolve_settings(arguments.scenario, arguments.mode, *_tuning(arguments))
     spark, source = get_session(), arguments.text
     if arguments.files:
         source = read_text_files(spark, arguments.files)
@@ -114,7 +125,7 @@ def _run_scenario(arguments: argparse.Namespace) -> int:
 
 def _watch(arguments: argparse.Namespace) -> int:
     spark, inbox = get_session(), arguments.inbox
-    job = LiveScenario(Folder(spark, arguments.output), arguments.scenario, arguments.parallelism, arguments.delay)
+    job = LiveScenario(Folder(spark, arguments.output), arguments.scenario, *_tuning(arguments))
     stream = watch_folder(spark, inbox, LINES) if arguments.parquet else watch_text_files(spark, inbox)
     if arguments.until == "stopped":
         job.start(stream).awaitTermination()

@@ -25,8 +25,15 @@ class LiveScenario(StreamJob):
     Text files carry no `seq`. Their lines are numbered by micro-batch, file name and place.
     """
 
-    def __init__(self, folder: Folder, scenario: str, parallelism: int | None = None, delay: int | None = None) -> None:
-        settings = resolve_settings(scenario, STREAMING, parallelism, delay)
+    def __init__(
+        self,
+        folder: Folder,
+        scenario: str,
+        parallelism: int | None = None,
+        delay: int | None = None,
+        event_times: bool = True,
+    ) -> None:
+        settings = resolve_settings(scenario, STREAMING, parallelism, delay, event_times)
         self.job, self.parse = _job_and_parser(folder, scenario, settings)
         super().__init__(folder, **self.job.settings)
         self.line_numbers = FeedProgress(folder / "line-numbers")
@@ -47,13 +54,14 @@ class LiveScenario(StreamJob):
 def _job_and_parser(
     folder: Folder, scenario: str, settings: Settings
 ) -> tuple[StreamJob, Callable[[DataFrame], DataFrame] | None]:
+    timing = {"delay": settings.delay, "event_times": settings.event_times}
     return {
         "wordcount": (WordCountStream(folder), None),
         "partitioning": (PartitionTraceStream(folder, settings.parallelism), None),
-        "tumbling": (WindowStream(folder, tumbling(), settings.delay), parse_readings),
-        "sliding": (WindowStream(folder, sliding(), settings.delay), parse_readings),
-        "session": (SessionStream(folder, delay=settings.delay), parse_readings),
-        "late-data": (LateDataStream(folder, delay=settings.delay), parse_readings),
+        "tumbling": (WindowStream(folder, tumbling(), **timing), parse_readings),
+        "sliding": (WindowStream(folder, sliding(), **timing), parse_readings),
+        "session": (SessionStream(folder, **timing), parse_readings),
+        "late-data": (LateDataStream(folder, **timing), parse_readings),
         "keyed-state": (RunningAverageStream(folder), parse_key_values),
         "side-outputs": (NumberRoutingStream(folder), None),
     }[scenario]

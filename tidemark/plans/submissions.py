@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import is_blank, utf16_length
 from tidemark.operators.keyed import running_average
 from tidemark.operators.lateness import drop_late, is_closed, late_side_output
-from tidemark.operators.parsing import parse_key_values, parse_readings, split_lines, split_tokens
+from tidemark.operators.parsing import parse_key_values, parse_readings, split_lines, split_tokens, tokenize_words
 from tidemark.operators.routing import route_numbers
 from tidemark.operators.session_replay import replay_sessions
 from tidemark.operators.unions import union_all
 from tidemark.operators.watermarks import keyed_watermark
 from tidemark.operators.windows import FixedWindows, sliding, tumbling
-from tidemark.operators.words import count_updates, count_words
 from tidemark.plans.runner import FAILED, FINISHED, NO_TOKENS
 from tidemark.plans.scenarios import BATCH, SCENARIOS, STREAMING
-from tidemark.session import materialize
 from tidemark.sinks.results import PREVIEW_ROWS
 
 # The limits on a submitted request.
@@ -112,11 +110,15 @@ def _numbered_lines(name: str, requests: DataFrame) -> DataFrame:
     scenario = SCENARIOS[name]
     rows = _BULK_PLANS[name](request_lines(requests.fillna({"input_text": scenario.sample})))
     place = F.row_number().over(Window.partitionBy(_ID).orderBy(*scenario.order, "line"))
-    return rows.withColumn("line", scenario.line()).select(_ID, place.alias("row_no"), "line")
+    return rows.withColumn("line", scenario.render()).select(_ID, place.alias("row_no"), "line")
 
 
 def _word_counts(lines: DataFrame) -> DataFrame:
-    return count_updates(count_words(lines, [_ID, "run_mode"]), f"if(run_mode = '{BATCH}', n - 1, 0)")
+    """Every occurrence with its count so far, in input order. In BATCH mode only each word's last, in no order."""
+    of_word, is_batch = Window.partitionBy(_ID, "word"), F.col("run_mode") == BATCH
+    counts = {"n": F.row_number().over(of_word.orderBy("seq", "pos")), "final": F.count("*").over(of_word)}
+    words = tokenize_words(lines).withColumns({**counts, "place": F.when(~is_batch, F.struct("seq", "pos"))})
+    return words.where(~is_batch | F.expr("n = final"))
 
 
 def _token_placements(lines: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def _fixed_windows(windows: FixedWindows, lines: DataFrame) -> DataFrame:
 
 
 def _sessions(lines: DataFrame) -> DataFrame:
-    return replay_sessions(materialize(watermarked_readings(lines)), keys=_SENSOR, event_times=True)
+    return replay_sessions(watermarked_readings(lines), keys=_SENSOR, event_times=True)
 
 
 def _windows_and_late_readings(lines: DataFrame) -> DataFrame:
