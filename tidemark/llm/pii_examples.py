@@ -39,7 +39,7 @@ _PERSONAL = {
     "identity": ("«###-##-####»", "{Identity}: «###-##-####»", "{identity} «#########»", "{identity} «^########»"),
     "secret": (
         '{secret} = "«%%%%%»"', "{secret}=«%%%%»", "{Secret}: «§§»", "{secret} is «§»", "{Secret} «§§§§»",
-        "~_{secret}: '«§§§»'",
+        "~_{secret}: '«§§§»'", "«^^^^#^^^#^^^^^#^^^^^»",
     ),
 }
 _HARMLESS = (
@@ -50,8 +50,9 @@ _HARMLESS = (
     '~ = "~"', '"^~ ~"', "~'~", "~-~", "~_~", "(~ ~)", "https://~.{domain}/~/###", "~.{domain}", "@~", "~ & ~", "~^~",
     "at ~", "at ~ ~", "At ~", "~ at", "at ^~", "at ####", "~ dot ~", "{domain}", "{road}", "{naming} ~", "{Naming} ~",
     "{naming}. ^~ ~", "{secret} ~", "{secret} is ~", "{phone} ~", "{account} ~", "{identity} ~", "{title} ~",
-    "{title}. ^~ ~", "{Naming}. ^~", "… — ·", "日本語 ~",
+    "{title}. ^~ ~", "{Naming}. ^~", "… — ·", "日本語 ~", "at at at", "at at at at at at at at", "dot dot dot",
 )
+_EVERYDAY_CUES = (*["at"] * 6, "dot", "domain", "road", "secret", "phone", "account", "catalogue")
 
 
 def labelled_examples(spark: SparkSession) -> DataFrame:
@@ -59,7 +60,7 @@ def labelled_examples(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(example_rows(), LABELLED)
 
 
-def example_rows(count: int = 900, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
+def example_rows(count: int = 1200, seed: int = 0) -> list[tuple[str, list[tuple[str, int, int]]]]:
     """Short texts with their spans as (kind, start, end)."""
     draw = random.Random(seed)
     formats = [(kind, form) for kind, forms in _PERSONAL.items() for form in forms]
@@ -69,7 +70,7 @@ def example_rows(count: int = 900, seed: int = 0) -> list[tuple[str, list[tuple[
         parts = [_fill(form, draw), _fill(_HARMLESS[number % len(_HARMLESS)], draw)]
         draw.shuffle(parts)
         noisy = draw.random() < 0.15
-        before, between, after = (_prose(draw, draw.randint(least, 5), noisy) for least in (0, 2, 0))
+        before, between, after = (_prose(draw, draw.randint(least, 7), noisy) for least in (0, 2, 0))
         marked = " ".join([*before, parts[0], *between, parts[1] + draw.choice(["", "", ".", ","]), *after])
         rows.append((re.sub("[«»]", "", marked), [(kind, marked.index("«"), marked.index("»") - 1)]))
     return rows
@@ -95,10 +96,12 @@ def _fill(form: str, draw: random.Random) -> str:
 
 
 def _prose(draw: random.Random, count: int, noisy: bool) -> list[str]:
-    """Words with ordinary punctuation, or else with shouting and runs of symbols."""
+    """Words, some of them cues that announce nothing, with ordinary punctuation or else with shouting and symbols."""
     words: list[str] = []
     for _ in range(count):
         word = "".join(draw.choices(string.ascii_lowercase, k=draw.choice([1, 4, 5, 6, 7])))
+        if draw.random() < 0.15:
+            word = draw.choice(CUES[draw.choice(_EVERYDAY_CUES)].split())
         if noisy:
             words.append(draw.choice([word, word.upper()]) + draw.choice("!?#$%&*") * draw.randint(0, 3))
         else:
