@@ -1,7 +1,7 @@
 """Grading toxicity by ordinal regression on the words and word stems that a text contains.
 
-A term counts once however often it occurs, and no weight is negative. So a toxic passage gets the
-same score within a long harmless text as on its own.
+A term says that a word or stem occurs, or that it occurs more than once. No weight is negative, so
+a toxic passage is not diluted by any amount of harmless text around it.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ from tidemark.llm.characters import DIGIT, IDEOGRAPH, LETTER, Characters, SpanHa
 from tidemark.llm.ordinal import exceedance, fit_ordinal
 from tidemark.llm.staging import stage_and_measure
 
-_STEM_LENGTHS = (4, 5, 6, 7)
-# A term is tried if its share of graded texts is this many times its share of harmless ones, beyond doubt.
-_MIN_LIFT = 6.0
-_MIN_G_STATISTIC = 20.0
+_STEM_LENGTHS = range(3, 9)
+# The lowest bit of a term's hash tells "more than once" from "at all".
+_REPEATED = 1
+# A term is tried if its share of graded texts is this many times its share of harmless ones, at p < 0.001.
+_MIN_LIFT = 3.0
+_MIN_G_STATISTIC = 10.8
+# Beyond this ratio a term keeps some weight even if other terms explain every example that has it.
+_TRUSTED_LIFT = 20.0
 
 
 @dataclass(frozen=True)
@@ -38,11 +42,11 @@ class SeverityModel:
     thresholds: np.ndarray
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.terms)
+    def _vocabulary(self) -> _Vocabulary:
+        return _Vocabulary(self.terms)
 
     def predict(self, texts: Sequence[str]) -> pa.StructArray:
-        owners, features = _features(texts, self._index)
+        owners, features = self._vocabulary.features(texts)
         beyond = exceedance(np.bincount(owners, self.weights[features], len(texts)), self.thresholds)
         columns = {
             "severity": self.grades[0] + beyond @ np.diff(self.grades),
@@ -90,11 +94,11 @@ def train_severity_model(
         return SeverityModel(np.empty(0, np.int64), np.empty(0), grades, np.empty(0))
 
     telling = _telling_terms(examples, int(grades[0]), int(counts[0]), int(counts[1:].sum())).limit(max_terms).toArrow()
-    terms, prior = telling["term"].to_numpy(), telling["log_lift"].to_numpy()
-    index = pd.Index(terms)
+    terms, prior = telling["term"].to_numpy(), telling["prior"].to_numpy()
+    vocabulary = _Vocabulary(terms)
 
     def feature_lists(column: pa.Array) -> pa.Array:
-        owners, features = _features(column.to_pylist(), index)
+        owners, features = vocabulary.features(column.to_pylist())
         return list_array(np.searchsorted(owners, np.arange(len(column) + 1)), features)
 
     listed = text_function(docs.sparkSession, feature_lists, "ARRAY<BIGINT>")("text")
@@ -128,7 +132,7 @@ def _prediction(spark: SparkSession, model: SeverityModel, text_col: str) -> Col
     return text_function(spark, lambda column: model.predict(column.to_pylist()), kind)(text_or_empty(text_col))
 
 
-def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The text and the hash of every occurrence of a case-folded word or stem."""
     characters = Characters(texts)
     classes = characters.classes()
@@ -139,15 +143,29 @@ def _terms(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(ends - starts > length)
         owners.append(owner[longer])
         terms.append(~hash_of(starts[longer], starts[longer] + length))
-    return np.concatenate(owners), np.concatenate(terms).view(np.int64)
+    return np.concatenate(owners), np.concatenate(terms).view(np.int64) & ~_REPEATED
 
 
-def _features(texts: Sequence[str], index: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and the number of a known term in it, in order."""
-    owners, terms = _terms(texts)
-    features = index.get_indexer(terms)
-    pairs = np.unique(owners[features >= 0] << 32 | features[features >= 0])
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _terms(owners: np.ndarray, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text and a term."""
+    numbers, distinct = pd.factorize(occurrences)
+    pairs, counts = np.unique(owners << 32 | numbers, return_counts=True)
+    owners, terms = pairs >> 32, distinct[pairs & 0xFFFFFFFF]
+    return np.append(owners, owners[counts > 1]), np.append(terms, terms[counts > 1] | _REPEATED)
+
+
+class _Vocabulary:
+    def __init__(self, terms: np.ndarray) -> None:
+        self._terms, self._words = pd.Index(terms), pd.Index(np.unique(terms & ~_REPEATED))
+
+    def features(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a text and the number of a known term in it, in order."""
+        owners, occurrences = _occurrences(texts)
+        known = self._words.get_indexer(occurrences) >= 0
+        owners, terms = _terms(owners[known], occurrences[known])
+        numbers = self._terms.get_indexer(terms)
+        pairs = np.sort((owners << 32 | numbers)[numbers >= 0])
+        return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _telling_terms(examples: DataFrame, lowest: int, n_harmless: int, n_graded: int) -> DataFrame:
@@ -155,11 +173,10 @@ def _telling_terms(examples: DataFrame, lowest: int, n_harmless: int, n_graded:
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, "text", 1 << 21):
-            owners, terms = _terms(batch["text"].to_pylist())
+            owners, terms = _terms(*_occurrences(batch["text"].to_pylist()))
             numbers, distinct = pd.factorize(terms)
-            pairs = pd.unique(owners << 32 | numbers)
-            is_graded = batch["grade"].to_numpy()[pairs >> 32] > lowest
-            tally = np.bincount(2 * (pairs & 0xFFFFFFFF) + is_graded, minlength=2 * len(distinct))
+            is_graded = batch["grade"].to_numpy()[owners] > lowest
+            tally = np.bincount(2 * numbers + is_graded, minlength=2 * len(distinct))
             yield pa.record_batch({"term": distinct, "harmless": tally[0::2], "graded": tally[1::2]})
 
     graded, harmless, n_examples = F.col("graded"), F.col("harmless"), n_harmless + n_graded
@@ -175,5 +192,5 @@ def _telling_terms(examples: DataFrame, lowest: int, n_harmless: int, n_graded:
         .withColumn("g", surprise(graded, n_graded) + surprise(harmless, n_harmless))
         .where((lift >= _MIN_LIFT) & (F.col("g") >= _MIN_G_STATISTIC))
         .orderBy(F.desc("g"), "term")
-        .select("term", F.log(lift).alias("log_lift"))
+        .select("term", F.greatest(F.log(lift / _TRUSTED_LIFT), F.lit(0.0)).alias("prior"))
     )
