@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least
-from tidemark.llm.batches import let_workers_import
 from tidemark.llm.kd_tree import METRICS, NO_SCORE, KDTree
 from tidemark.llm.staging import stage, stage_and_measure
-from tidemark.session import shuffle_partitions
+from tidemark.session import let_workers_import, shuffle_partitions
 
 _MIN_SHARD_ROWS = 256
 
