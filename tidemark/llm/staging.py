@@ -18,7 +18,8 @@ _MIN_ROWS_PER_SALT = 256
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` into the shared folder. Its lineage ends there, so Spark may drop its shuffle files at once."""
     with _releasing_shuffles(frame.sparkSession):
-        return materialize(frame)
+        # A DataFrame reads the setting when it is made, so the one that runs has to be made here.
+        return materialize(frame.select("*"))
 
 
 def stage_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
