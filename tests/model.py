@@ -7,6 +7,7 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import count
 from typing import NamedTuple
 
 
@@ -142,6 +143,22 @@ def scenario_lines(scenario: str, text: str, batch: bool, delay: int) -> list[st
     return list(map(window_line, rows)) + (side if scenario == "late-data" else [])
 
 
+def ordered_lines(scenario: str, text: str, batch: bool, delay: int) -> list[str]:
+    """The result lines in reading order. For 'partitioning', only the tokens."""
+    if scenario == "partitioning":
+        return tokens(text)
+    if scenario == "wordcount" and not batch:
+        counters = defaultdict(lambda: count(1))
+        return [f"{word} -> {next(counters[word])}" for word in words(text)]
+
+    def place(line: str) -> tuple:
+        if window := re.match(r"WINDOW \[.*s, (.*)s\) key=(.*) count=", line):
+            return 0, int(window[1]), window[2]
+        return 1, line.split()[0] if scenario == "wordcount" else ""
+
+    return sorted(scenario_lines(scenario, text, batch, delay), key=place)
+
+
 def _routed_line(token: str) -> str:
     number = integer(token, 64)
     if number is None:

@@ -41,6 +41,7 @@ STATEMENTS = {
     "resume_running_average_stream": "accounts/resumed_averages",
     "tumbling_batch": "windows/tumbling_summaries",
     "sliding_batch": "windows/sliding_summaries",
+    "daily_window_tables": "windows/summaries_by_day",
     "result_preview": "windows/first_summaries",
     "window_rollup": "windows/summaries_by_resolution",
     "sliding_peaks": "windows/peak_windows",
@@ -81,6 +82,7 @@ STATEMENTS = {
 }
 
 ALWAYS_REPORTING = ["route_summary", "session_gap_sweep", "watermark_delay_sweep", "smallest_sufficient_delay"]
+INCREMENTAL = ["session_table_merge", "late_correction_upsert", "daily_window_tables"]
 
 
 def check_against_sql(spark, job, data_dir):
@@ -102,7 +104,7 @@ def test_a_job_equals_its_plain_sql(comparisons, job):
 
 
 @pytest.mark.parametrize(
-    "job", [*ALWAYS_REPORTING, "key_skew_report", "top_words", "session_table_merge", "tumbling_stream"]
+    "job", [*ALWAYS_REPORTING, "key_skew_report", "top_words", *INCREMENTAL, "tumbling_stream"]
 )
 def test_a_job_equals_its_plain_sql_on_empty_feeds(spark, tmp_path, job):
     check_against_sql(spark, job, write_feeds(tmp_path))
@@ -125,6 +127,26 @@ def test_replayed_sessions_of_the_archive_equal_the_model(spark, data_dir):
     assert bag(JOBS["session_replay"](spark, data_dir)) == Counter(model.sessions(feed, 7, 3))
 
 
+def test_session_summaries_of_both_modes_equal_the_model(spark, data_dir):
+    feed = [model.Reading(*row) for row in load_readings(spark, data_dir).collect()]
+    delays = {"BATCH": None, "STREAMING": 3}
+    expected = [(mode, *row[:-1]) for mode, delay in delays.items() for row in model.sessions(feed, 7, delay)]
+    assert bag(JOBS["session_summaries"](spark, data_dir)) == Counter(expected)
+
+
+@pytest.mark.parametrize("length", [0, 1, 301])
+def test_a_handover_loses_and_splits_no_session(spark, tmp_path, length):
+    feed = model.random_feed(3, length)
+    history, expected = set(feed[: (length + 1) // 2]), Counter()
+    for start, end, members in model.session_members(feed, 7, 3):
+        emitted_by = "backfill" if end <= max(item.t for item in history) - 3 else "stream"
+        expected[*model.summary(start, end, members)[:-1], len(history.intersection(members)), emitted_by] += 1
+    data_dir = write_feeds(tmp_path / "data", readings=feed)
+    assert not bag(JOBS["session_handover_stream"](spark, data_dir, str(tmp_path), final=False)) - expected
+    assert bag(JOBS["session_handover_stream"](spark, data_dir, str(tmp_path))) == expected
+    assert length < 2 or any(0 < row[-2] < row[3] for row in expected)
+
+
 def test_streamed_sessions_of_the_raw_feed_equal_the_model(spark, data_dir):
     feed = list(filter(None, (model.reading(*row) for row in load_table(spark, data_dir, "reading_lines").collect())))
     assert bag(JOBS["session_stream"](spark, data_dir)) == Counter(model.sessions(feed, 7, 3))

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from tests.metrics import measured
 from tidemark.jobs.catalog import all_jobs
 from tidemark.operators.parsing import parse_readings, tokenize_words
 from tidemark.operators.windows import sliding, window_summary
+from tidemark.sources.streams import DEFAULT_BATCHES
 from tidemark.sources.tables import load_table
 
 JOBS = all_jobs()
@@ -20,13 +22,37 @@ def nodes_of(frame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
 
+def work_of(spark, job, data_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    with measured(session, tmp_path / "events") as work:
+        JOBS[job](session, data_dir).write.format("noop").mode("append").save()
+    return work
+
+
 @pytest.mark.parametrize(
     "job",
     ["arrival_watermarks", "rolling_sum", "late_rate_by_sensor", "sessionize_readings", "events_user_sessions"],
 )
-def test_ordered_jobs_stay_in_the_jvm_and_never_use_a_single_task(spark, data_dir, job):
-    plan = plan_of(JOBS[job](spark, data_dir))
-    assert not re.search("SinglePartition|Python|Pandas|Cartesian|NestedLoop", plan)
+def test_ordered_jobs_stay_in_the_jvm_and_never_put_rows_in_a_single_task(spark, data_dir, tmp_path, job):
+    work = work_of(spark, job, data_dir, tmp_path)
+    assert not re.search("SinglePartition|Python|Pandas|Arrow|Cartesian|NestedLoop", "\n".join(work.operators))
+    # The one exception is the watermark's steps, once they are measured to be small enough to broadcast.
+    assert work.count("Coalesce 1") == (job == "arrival_watermarks")
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["session_replay", "session_late_readings", "export_window_lines", "late_correction_upsert", "replay_window_jobs"],
+)
+def test_replays_scan_the_archive_once_for_the_watermark_and_once_for_the_rows(spark, data_dir, tmp_path, job):
+    work = work_of(spark, job, data_dir, tmp_path)
+    assert work.count("FileScan", "readings.parquet") == 2
+    assert not re.search("SinglePartition|EvalPython|Cartesian|NestedLoop", "\n".join(work.operators))
+
+
+def test_a_window_stream_joins_watermarks_once_per_batch(spark, data_dir, tmp_path):
+    assert work_of(spark, "late_data_stream", data_dir, tmp_path).count("BroadcastHashJoin") == DEFAULT_BATCHES
 
 
 def test_a_line_is_split_once_however_many_conditions_follow(spark, data_dir):

@@ -1,12 +1,14 @@
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from tests import model
-from tests.frames import lines_frame, text_lines_in
+from tests.compare import bag
+from tests.frames import lines_frame, text_lines_in, write_feeds
 from tidemark.cli import main
-from tidemark.jobs.requests.batch import SCENARIO_FEEDS, run_scenarios
+from tidemark.jobs.requests.batch import SCENARIO_FEEDS, run_scenarios, scenario_previews
 from tidemark.plans.runner import run_scenario
 from tidemark.plans.scenarios import SCENARIOS, Settings
 from tidemark.sources.tables import load_table
@@ -112,6 +114,35 @@ def test_all_scenarios_over_whole_feeds_agree_with_the_model(spark, data_dir, tm
             assert Counter(written) == Counter(expected)
 
 
+def test_previews_follow_the_reading_order_of_whole_tables(spark, tmp_path):
+    feed = model.random_feed(2, 1500)
+    feeds = {
+        "text_lines": [f"w{n * n % 1201} a:b {n % 7}:" for n in range(1300)],
+        "reading_lines": [f"{sensor},{t},{val}" for _, sensor, t, val in feed],
+        "pair_lines": [f"{sensor},{val}" for _, sensor, _, val in feed],
+        "number_lines": [],
+    }
+    data_dir = write_feeds(tmp_path, **{name: list(enumerate(lines))[::-1] for name, lines in feeds.items()})
+    expected = Counter()
+    for (scenario, table), mode in product(SCENARIO_FEEDS.items(), ("BATCH", "STREAMING")):
+        lines = model.ordered_lines(scenario, "\n".join(feeds[table]), mode == "BATCH", SCENARIOS[scenario].delay)
+        expected.update((scenario, mode, number, line, len(lines)) for number, line in enumerate(lines[:1000], 1))
+    assert bag(scenario_previews(spark, data_dir)) == expected
+
+
+def test_a_session_that_never_ends_keeps_a_row_of_fixed_size(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("tidemark.cli.get_session", lambda: spark)
+    inbox, output, line = tmp_path / "inbox", tmp_path / "out", "WINDOW [0s, 4006s) key=k count=4000 sum=4000 max=1"
+    inbox.mkdir()
+    for batch, until in enumerate(["idle", "end"]):
+        (inbox / f"{batch}.txt").write_text("".join(f"k,{2000 * batch + t},1\n" for t in range(2000)))
+        assert main(["watch", "session", str(inbox), str(output), "--until", until, "--no-event-times"]) == 0
+        (state,), n = spark.read.parquet(f"{output}/open/v{batch}").collect(), 2000 * (batch + 1)
+        assert tuple(state) == ("k", 0, n + 6, n, n, 1)
+    assert main(["run", "session", "--files", str(inbox), "--no-event-times"]) == 0
+    assert text_lines_in(output / "lines") == capsys.readouterr().out.splitlines() == [line]
+
+
 def test_the_command_line(spark, data_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("tidemark.cli.get_session", lambda: spark)
     assert main(["run", "wordcount", "--text", "b a b", "--mode", "BATCH"]) == 0

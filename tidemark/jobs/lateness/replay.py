@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_delay
 from tidemark.folder import output_folder
 from tidemark.functions.render import late_data_line
+from tidemark.functions.time import align
 from tidemark.operators.lateness import drop_late, is_closed, late_side_output, mark_late
 from tidemark.operators.parsing import usable_readings
+from tidemark.operators.session_replay import SessionReplay
 from tidemark.operators.summaries import MEASURES
+from tidemark.operators.unions import union_all
 from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
-from tidemark.operators.windows import sliding, tumbling, window_summary
+from tidemark.operators.windows import FixedWindows, sliding, tumbling, window_summary
 from tidemark.plans.upkeep import merge_windows
+from tidemark.session import materialize, side_by_side
 from tidemark.sinks.daily import DAY, DailyTable
 from tidemark.sinks.results import result_sink, store_rows
 from tidemark.sources.deliveries import Arrival, Deliveries
@@ -70,6 +75,34 @@ def sliding_replay(
     return store_rows(summaries, output_folder(spark, "sliding_replay", output) / "rows")
 
 
+def replay_window_jobs(
+    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY
+) -> DataFrame:
+    """Replay the tumbling, sliding and session jobs together, and account for each sensor's readings in each.
+
+    The archive is tagged with watermarks once for all six outputs. `<kind>/windows` holds the
+    summaries, and `<kind>/late` the readings that count in none. The figures are read back from them.
+    """
+    folder = output_folder(spark, "replay_window_jobs", output)
+    watermarked = materialize(arrival_watermark(load_readings(spark, data_dir), delay))
+
+    def replay(kind: str, windows: FixedWindows | None) -> DataFrame:
+        if windows is None:
+            replayed = SessionReplay(watermarked)
+            summaries, late = replayed.sessions(), replayed.dropped()
+        else:
+            summaries = drop_late(windows.assign(watermarked).withColumn("late", is_closed()), windows)
+            late = watermarked.where(align("t", windows.slide) + windows.size <= F.col("watermark"))
+        summaries, late = store_rows(summaries, folder / kind / "windows"), store_rows(late, folder / kind / "late")
+        counted = summaries.selectExpr(f"'{kind}'", "sensor", "1L", "n", "total", "0L", "0L")
+        return counted.union(late.selectExpr(f"'{kind}'", "sensor", "0", "0", "0", "1", "val"))
+
+    kinds = {"session": None, "sliding": sliding(), "tumbling": tumbling()}
+    entries = side_by_side(spark, [partial(replay, kind, windows) for kind, windows in kinds.items()])
+    columns = ["kind", "sensor", "n_windows", "n_counted", "total_counted", "n_late", "total_late"]
+    return union_all(own.toDF(*columns) for own in entries).groupBy("kind", "sensor").sum().toDF(*columns)
+
+
 def export_window_lines(
     spark: SparkSession,
     data_dir: str,

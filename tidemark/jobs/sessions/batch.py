@@ -7,21 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.arguments import require_at_least
+from tidemark.arguments import require_at_least, require_delay
 from tidemark.folder import output_folder
 from tidemark.functions.render import window_line
 from tidemark.operators.parsing import parse_readings
 from tidemark.operators.session_replay import dropped_readings, replay_sessions
-from tidemark.operators.sessions import (
-    DEFAULT_GAP,
-    extend_sessions,
-    label_sessions,
-    number_sessions,
-    session_window,
-    sweep_gaps,
-)
+from tidemark.operators.sessions import DEFAULT_GAP, label_sessions, number_sessions, session_window, sweep_gaps
+from tidemark.operators.unions import union_tagged
 from tidemark.operators.watermarks import DEFAULT_DELAY, arrival_watermark
+from tidemark.plans.scenarios import BATCH, STREAMING
 from tidemark.plans.upkeep import merge_sessions
+from tidemark.session import side_by_side
 from tidemark.sinks.daily import DAY, DailyTable
 from tidemark.sinks.results import result_sink, store_rows
 from tidemark.sources.deliveries import Deliveries
@@ -52,6 +48,17 @@ def session_replay(
     return store_rows(sessions, output_folder(spark, "session_replay", output) / "rows")
 
 
+def session_summaries(
+    spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, gap: int = DEFAULT_GAP
+) -> DataFrame:
+    """Store the archive's sessions in both modes as rows of fixed size, however long a key stays busy."""
+    require_delay(delay)
+    readings = load_readings(spark, data_dir)
+    runs = [lambda: session_window(readings, gap), lambda: replay_sessions(arrival_watermark(readings, delay), gap)]
+    sessions = union_tagged(dict(zip((BATCH, STREAMING), side_by_side(spark, runs))), "run_mode")
+    return store_rows(sessions, output_folder(spark, "session_summaries", output) / "rows", ["run_mode"])
+
+
 def session_late_readings(
     spark: SparkSession, data_dir: str, output: str | None = None, delay: int = DEFAULT_DELAY, gap: int = DEFAULT_GAP
 ) -> DataFrame:

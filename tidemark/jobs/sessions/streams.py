@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.folder import output_folder
-from tidemark.operators.parsing import parse_readings
+from tidemark.operators.parsing import parse_readings, usable_readings
+from tidemark.operators.reports import lower_median
 from tidemark.operators.sessions import DEFAULT_GAP
 from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.sources.streams import replay_in_order
+from tidemark.sources.tables import load_readings
+from tidemark.streaming.progress import closed_by
 from tidemark.streaming.windows import SessionStream
 
 
@@ -24,3 +28,28 @@ def session_stream(
     """Append each sensor's sessions as the watermark passes them, dropping late readings."""
     job = SessionStream(output_folder(spark, "session_stream", output), gap, delay, event_times)
     return job.run_to_end(parse_readings(replay_in_order(data_dir, "reading_lines", job.folder)), final)
+
+
+def session_handover_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    delay: int = DEFAULT_DELAY,
+    gap: int = DEFAULT_GAP,
+    last_history_seq: int | None = None,
+    final: bool = True,
+) -> DataFrame:
+    """Backfill the sessions of the history in one batch, and let a stream go on from its watermark and open sessions.
+
+    The history ends at `last_history_seq`, by default after the first half of the readings. A resumed
+    job keeps its cut. `n_history` counts a session's readings from before it.
+    """
+    job = SessionStream(output_folder(spark, "session_handover_stream", output), gap, delay, event_times=False)
+    cut = job.folder / "handover"
+    if not job.is_backfilled():
+        readings = load_readings(spark, data_dir)
+        cut.settle(lower_median(readings, "seq") if last_history_seq is None else last_history_seq)
+        job.backfill(readings.where(F.col("seq") <= F.lit(cut.settled())))
+    live = usable_readings(replay_in_order(data_dir, "readings", job.folder, after=cut.settled()))
+    emitted_by = F.when(closed_by(job.progress.before(0).watermark(delay)), "backfill").otherwise("stream")
+    return job.run_to_end(live, final).withColumn("emitted_by", emitted_by)

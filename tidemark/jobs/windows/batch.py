@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.arguments import require_at_least
 from tidemark.folder import output_folder
 from tidemark.functions.render import window_line
+from tidemark.jobs.ingest.batch import ingest_readings
 from tidemark.operators.keyed import with_average
 from tidemark.operators.parsing import parse_readings
 from tidemark.operators.reports import first_rows, first_rows_per_key
+from tidemark.operators.sessions import DEFAULT_GAP
+from tidemark.operators.summaries import BOUNDS, MEASURES, SENSOR
+from tidemark.operators.unions import union_tagged
 from tidemark.operators.windows import rollup_windows, sliding, tumbling, window_summary
+from tidemark.plans.upkeep import sessions_of_days, windows_of_days
+from tidemark.session import side_by_side
+from tidemark.sinks.daily import DAY, DailyTable
 from tidemark.sinks.results import PREVIEW_ROWS, result_sink, store_rows
 from tidemark.sinks.tables import ResultTable
 from tidemark.sources.lines import load_lines
@@ -45,6 +54,38 @@ def sliding_batch(
     return result_sink(summaries, output_folder(spark, "sliding_batch", output), window_line(event_times))
 
 
+def daily_window_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    days: Sequence[int] | None = None,
+    ingest: bool = True,
+    gap: int = DEFAULT_GAP,
+) -> DataFrame:
+    """Ingest the reading lines by day, then keep tumbling, sliding and session tables by the day of their start.
+
+    A run for some `days`, counted from the epoch, reads only the stored days that their windows
+    reach, and replaces only their folders. With `ingest=False` it uses what an earlier run ingested.
+    """
+    require_at_least("gap", gap, 1)
+    folder = output_folder(spark, "daily_window_tables", output)
+    if ingest:
+        ingest_readings(spark, data_dir, (folder / "readings").path)
+    by_day = ResultTable(folder / "readings" / "rows").read()
+    kinds = {
+        "session": partial(sessions_of_days, by_day, gap, days),
+        "sliding": partial(windows_of_days, by_day, sliding(), days),
+        "tumbling": partial(windows_of_days, by_day, tumbling(), days),
+    }
+
+    def refresh(kind: str) -> DataFrame:
+        table = DailyTable(folder / kind)
+        table.replace_days(kinds[kind](), table.days() if days is None else days)
+        return table.read().select(*SENSOR, *BOUNDS, DAY, *MEASURES)
+
+    return union_tagged(dict(zip(kinds, side_by_side(spark, [partial(refresh, kind) for kind in kinds]))), "kind")
+
+
 def result_preview(spark: SparkSession, data_dir: str, output: str | None = None, size: int = 10) -> DataFrame:
     """Store all tumbling summaries, and return the first thousand with the count of all."""
     table = ResultTable(output_folder(spark, "result_preview", output) / "rows")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.folder import Folder
 from tidemark.sinks.results import ResultLog
+from tidemark.sinks.tables import VersionedTable
 
 
 class StreamJob(ABC):
@@ -47,10 +48,13 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """React to the end of input, once every micro-batch is done."""
 
+    def require_same_settings(self) -> None:
+        (self.folder / "settings").require_unchanged(**self.settings)
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run until stopped. The keywords are those of `DataStreamWriter.trigger`."""
-        (self.folder / "settings").require_unchanged(**self.settings)
-        if (self.folder / "rows").exists() and not self.checkpoint.exists():
+        self.require_same_settings()
+        if not self.checkpoint.exists() and any(batch >= 0 for batch in VersionedTable(self.folder / "rows").versions()):
             # Batch ids would start again at 0, and new batches would pass for ones already written.
             raise ValueError(f"cannot resume: {self.folder} holds results but no checkpoint")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.accept)

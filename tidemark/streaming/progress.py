@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tidemark.folder import Folder
 from tidemark.operators.watermarks import arrival_watermark
 
+# The batch id of a history that is processed before the stream starts.
+BACKFILL = -1
+
 
 class Position(NamedTuple):
     """The greatest `seq` and the greatest time that a feed has delivered; None before the first."""
@@ -28,7 +31,7 @@ class FeedProgress:
         self.folder = folder
 
     def before(self, batch_id: int) -> Position:
-        if batch_id == 0:
+        if batch_id == BACKFILL or (batch_id == 0 and not (self.folder / str(BACKFILL)).exists()):
             return Position()
         return Position(**(self.folder / str(batch_id - 1)).settled())
 

@@ -52,8 +52,9 @@ class KeyedTotals:
         """The totals of all keys."""
         if not self._checkpoint.exists():
             return self._summed(self.increments.read(0))
-        state = self._checkpoint.spark.read.format("statestore").load(self._checkpoint.path).select("key.*", "value.*")
-        return state.toDF(*self.keys, *self.sums, "batch").drop("batch")
+        state = self._checkpoint.spark.read.format("statestore").load(self._checkpoint.path)
+        named = f"STRUCT<{', '.join(f'{name}: BIGINT' for name in self.sums)}, batch: INT>"
+        return state.withColumn("value", F.col("value").cast(named)).select("key.*", "value.*").drop("batch")
 
     def _summed(self, rows: DataFrame, *more) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self.sums], *more)

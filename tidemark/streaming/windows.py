@@ -28,7 +28,7 @@ from tidemark.session import cached, materialize, side_by_side
 from tidemark.sinks.results import ResultLog
 from tidemark.sinks.tables import AppendTable, SnapshotTable
 from tidemark.streaming.job import WindowedJob
-from tidemark.streaming.progress import FeedProgress, closed_by
+from tidemark.streaming.progress import BACKFILL, FeedProgress, closed_by
 from tidemark.streaming.totals import KeyedTotals
 
 _NO_WATERMARK, _END_OF_TIME = -(2**63), 2**63 - 1
@@ -56,7 +56,7 @@ class WindowStream(PerEventWindowJob):
     ) -> None:
         super().__init__(folder, delay, event_times, size=windows.size, slide=windows.slide)
         self.windows = windows
-        ends = {edge: f"{edge}(window_end) FILTER (WHERE NOT late)" for edge in ("min", "max")}
+        ends = {edge: f"{edge}(if(late, NULL, window_end))" for edge in ("min", "max")}
         self.backlog = AppendTable(folder / "open", **ends)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -169,17 +169,33 @@ class SessionStream(PerEventWindowJob):
         self.gap = require_at_least("gap", gap, 1)
         self.open_windows = SnapshotTable(folder / "open")
 
+    def backfill(self, history: DataFrame) -> None:
+        """Process stored readings as one batch before the stream's first. Sessions then count them in `n_history`."""
+        self.require_same_settings()
+        if self.checkpoint.exists():
+            raise ValueError(f"cannot backfill: the stream in {self.folder} has started")
+        watermarked, watermark = self.progress.watermarked(history, BACKFILL, self.delay)
+        sessions = SessionReplay(watermarked, self.gap, SENSOR, self.event_times).sessions()
+        self._store(sessions.withColumn("n_history", F.col("n")), watermark, BACKFILL)
+
+    def is_backfilled(self) -> bool:
+        return self.output.lines.has(BACKFILL) and bool(self.open_windows.versions())
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        still_open = self.open_windows.read(batch_id - 1) if batch_id else None
+        has_state = batch_id > 0 or self.open_windows.has(BACKFILL)
+        still_open = self.open_windows.read(batch_id - 1) if has_state else None
         with cached(batch) as readings:
             watermarked, watermark = self.progress.watermarked(readings, batch_id, self.delay)
             replay = SessionReplay(watermarked, self.gap, SENSOR, self.event_times, still_open)
-        sessions = materialize(replay.sessions())
+        self._store(replay.sessions(), watermark, batch_id)
+
+    def _store(self, sessions: DataFrame, watermark: int | None, batch_id: int) -> None:
+        sessions = materialize(sessions)
         writes = [
             partial(self.release, sessions.where(closed_by(watermark)), batch_id),
             partial(self.open_windows.replace, sessions.where(~closed_by(watermark)), batch_id),
         ]
-        side_by_side(batch.sparkSession, writes)
+        side_by_side(sessions.sparkSession, writes)
 
     def flush(self, batch_id: int) -> None:
         self.release(self.open_windows.read(batch_id - 1), batch_id)
