@@ -1,5 +1,6 @@
 """The offensive words here are nonsense, made up for the tests."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,15 @@ def test_held_out_texts_get_their_grade_and_an_expected_severity_near_it(spark,
         assert (row.grade, row.toxic, row.severity) == (row.truth, row.truth > 0, pytest.approx(row.truth, abs=0.3))
 
 
+def test_mere_flags_are_graded_by_their_toxic_vocabulary(spark):
+    insults = [word for word in BY_GRADE.values() if word]
+    rows = [(n, " ".join([prose(n, 20), *random.Random(n).sample(insults, max(n % 8 - 4, 0))])) for n in range(800)]
+    docs, flags = documents(spark, rows), labels(spark, [(n, int(n % 8 > 4)) for n in range(800)])
+    scored = score_toxicity(docs, train_severity_model(docs, flags, flag_levels=3))
+    means = scored.selectExpr("greatest(doc_id % 8 - 4, 0) AS n", "severity").groupBy("n").avg("severity")
+    assert dict(means.collect()) == pytest.approx({0: 0, 1: 1, 2: 2, 3: 3}, abs=0.2)
+
+
 def test_odd_rows(spark, model):
     clean = [(None, "kalo"), (1, None), (2, ""), (3, prose(1, 200_000)), (4, "mi"), (4, "mi")]
     toxic = [(None, "SNARFWIT!!"), (4, "grumbix"), (5, prose(1, 200_000) + " grumbix"), (6, "blorgfaces")]
@@ -64,7 +74,7 @@ def test_labels_that_teach_nothing_reject_nothing(spark, given):
 def test_held_out_accuracy_on_the_labelled_documents(spark, data_dir):
     larger = data_dir.replace("sf0.001", "sf0.1")
     docs, given = load_documents(spark, larger), load_corpus_table(spark, larger, "labels")
-    fitted = train_severity_model(docs, given.where("doc_id % 4 != 0"), grade_col="toxic")
+    fitted = train_severity_model(docs, given.where("doc_id % 4 != 0"), grade_col="toxic", flag_levels=3)
     held_out = docs.join(given.where("doc_id % 4 = 0").selectExpr("doc_id", "toxic = 1 AS truth"), "doc_id")
     outcomes = bag(score_toxicity(held_out, fitted), "truth", "toxic")
     assert outcomes[True, True] >= 0.9 * (outcomes[True, True] + outcomes[True, False]) > 0
@@ -73,4 +83,4 @@ def test_held_out_accuracy_on_the_labelled_documents(spark, data_dir):
 
 def test_the_job_scores_every_document(spark, data_dir):
     scores = toxicity_scores(spark, data_dir)
-    assert bag(scores.where("severity BETWEEN 0 AND 1"), "doc_id") == bag(load_documents(spark, data_dir), "doc_id")
+    assert bag(scores.where("severity BETWEEN 0 AND 3"), "doc_id") == bag(load_documents(spark, data_dir), "doc_id")

@@ -9,6 +9,7 @@ import pytest
 from tests.compare import bag
 from tests.frames import frame
 from tests.llm.corpora import prose, stored_rows, with_clashing_columns
+from tidemark.llm.__main__ import main
 from tidemark.llm.capture_index import url_key
 from tidemark.llm.jobs import web_archive
 from tidemark.llm.warc import read_archive, write_archive
@@ -127,3 +128,11 @@ def test_an_empty_archive(spark, tmp_path):
 def test_the_job(spark, data_dir):
     rows = stored_rows(spark, data_dir, "pages", "page_id", "url", "html")
     assert bag(web_archive(spark, data_dir)) == Counter(expected_records(rows))
+
+
+def test_the_command_line(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.llm.__main__.get_session", lambda: spark)
+    main(["web_archive", data_dir, f"{tmp_path}/report", "--output", f"{tmp_path}/archive"])
+    report = spark.read.parquet(f"{tmp_path}/report")
+    assert bag(report, "page_id") == Counter(stored_rows(spark, data_dir, "pages", "page_id"))
+    assert list(tmp_path.glob("archive/*.warc.gz"))

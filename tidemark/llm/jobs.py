@@ -43,9 +43,9 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """The model that `labels` teaches. Its `toxic` column is the grade, and may have any number of levels."""
+    """The model that `labels` teaches. Where its `toxic` column is a mere flag, severity runs from 0 to 3."""
     docs, labels = load_documents(spark, data_dir), load_corpus_table(spark, data_dir, "labels")
-    return train_severity_model(docs, labels, grade_col="toxic")
+    return train_severity_model(docs, labels, grade_col="toxic", flag_levels=3)
 
 
 def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
@@ -84,14 +84,17 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of what the fixed patterns found."""
+    matched = F.filter("spans", lambda span: span.by_pattern)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     found = find_personal_data(load_documents(spark, data_dir), train_tagger(labelled_examples(spark)))
-    counts = [f"bigint(size(filter(spans, s -> s.by_pattern AND s.kind = '{kind}'))) n_{kind}" for kind in PATTERN_KINDS]
-    digest = F.sha2(listed(F.filter("spans", lambda span: span.by_pattern)), 256)
-    return found.select("doc_id", *map(F.expr, counts), digest.alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed(matched), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, PATTERN_KINDS), digest, listed(F.col("spans")).alias("spans"))
 
 
 def web_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -126,3 +129,17 @@ def repeated_substrings(spark: SparkSession, data_dir: str, min_bytes: int = 100
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.85) -> DataFrame:
     """Each document's group of near duplicates, and whether it is the one to keep."""
     return find_near_duplicates(load_documents(spark, data_dir), Similarity(threshold))
+
+
+JOBS = (
+    source_mix,
+    nearest_vectors,
+    token_files,
+    token_counts,
+    personal_data,
+    web_archive,
+    toxicity_scores,
+    benchmark_leaks,
+    repeated_substrings,
+    near_duplicates,
+)

@@ -61,6 +61,7 @@ def train_severity_model(
     labels: DataFrame,
     *,
     grade_col: str = "grade",
+    flag_levels: int = 1,
     max_examples: int = 50_000,
     max_terms: int = 20_000,
     penalty: float = 0.1,
@@ -72,10 +73,14 @@ def train_severity_model(
     At most `max_examples` labels are used, chosen by a hash of their ids, which bounds what is
     broadcast and collected. Spark counts their terms and keeps the `max_terms` most telling.
 
+    Labels of only two grades flag a text without saying how bad it is. The flagged texts are then
+    divided into `flag_levels` grades of equal size, by how much distinct toxic vocabulary they hold.
+
     Labels with a null id or grade, or without a document, are ignored. Repeated labels and equal
     texts count once, with their highest grade. With fewer than two grades, nothing is toxic.
     """
     require_at_least("max_examples", max_examples, 1)
+    require_at_least("flag_levels", flag_levels, 1)
     chosen = (
         labels.select(F.col(id_col).alias("id"), F.col(grade_col).cast("long").alias("grade"))
         .dropna()
@@ -105,7 +110,11 @@ def train_severity_model(
     table = examples.select(F.xxhash64("text").alias("order"), "grade", listed.alias("features")).toArrow()
     rows = table.sort_by("order").combine_chunks().to_batches()[0]
     owners, features = rows["features"].value_parent_indices().to_numpy(), rows["features"].flatten().to_numpy()
-    weights, thresholds = fit_ordinal(owners, features, np.searchsorted(grades, rows["grade"]), prior, penalty)
+    given = rows["grade"].to_numpy()
+    if len(grades) == 2:
+        given = _grade_flags(given, np.bincount(owners, prior[features], len(given)), flag_levels)
+    grades, ranks = np.unique(given, return_inverse=True)
+    weights, thresholds = fit_ordinal(owners, features, ranks, prior, penalty)
     return SeverityModel(terms[weights > 0], weights[weights > 0], grades, thresholds)
 
 
@@ -127,6 +136,11 @@ def drop_toxic(docs: DataFrame, model: SeverityModel, *, cutoff: float = 0.5, te
     return docs.where(_prediction(docs.sparkSession, model, text_col)["p_toxic"] <= cutoff)
 
 
+def _grade_flags(flags: np.ndarray, evidence: np.ndarray, levels: int) -> np.ndarray:
+    flagged = flags > flags.min()
+    return flags + flagged * np.searchsorted(np.quantile(evidence[flagged], np.arange(1, levels) / levels), evidence)
+
+
 def _prediction(spark: SparkSession, model: SeverityModel, text_col: str) -> Column:
     kind = "STRUCT<severity: DOUBLE, grade: BIGINT, p_toxic: DOUBLE>"
     return text_function(spark, lambda column: model.predict(column.to_pylist()), kind)(text_or_empty(text_col))
