@@ -94,7 +94,8 @@ def test_a_new_row_that_goes_back_in_arrival_order_is_refused(tmp_path, folder,
 
 def test_a_rewritten_feed_file_adds_only_its_new_rows(spark, tmp_path):
     for lines in (["a,1", None], ["a,1", None, "a,10"]):
-        rows = JOBS["running_average_stream"](spark, write_feeds(tmp_path, pair_lines=enumerate(lines)), f"{tmp_path}/o")
+        data_dir = write_feeds(tmp_path, pair_lines=enumerate(lines))
+        rows = JOBS["running_average_stream"](spark, data_dir, f"{tmp_path}/out")
     assert bag(rows, "total") == Counter([(1,), (11,)])
 
 
@@ -128,7 +129,8 @@ def test_further_corrections_are_judged_by_the_earlier_watermark_and_merged_once
 
 
 def test_a_stop_while_days_are_swapped_in_is_made_good(spark, tmp_path, monkeypatch):
-    data_dir, move = add_files(tmp_path / "data", "all", model.arrivals(f"k@1 k@{DAY + 20} k@2 k@{DAY}")), Folder.move_to
+    data_dir = add_files(tmp_path / "data", "all", model.arrivals(f"k@1 k@{DAY + 20} k@2 k@{DAY}"))
+    move = Folder.move_to
 
     def stop_halfway(source, target):
         move(source, target)

@@ -110,8 +110,8 @@ def session_table_merge(
     pending.take_in(data_dir, lambda arrival: _cut_into_loads(arrival.rows, loads))
 
     table = DailyTable(folder / "rows")
-    every_load = [(version, load) for version in pending.versions() for load in range(pending.summary(version)["loads"])]
-    for version, load in every_load[table.n_changes() :]:
+    in_order = [(version, load) for version in pending.versions() for load in range(pending.summary(version)["loads"])]
+    for version, load in in_order[table.n_changes() :]:
         merge_sessions(table, pending.read([version]).where(F.col("load") == load), gap)
     return table.read().drop(DAY)
 

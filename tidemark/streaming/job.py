@@ -54,7 +54,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Run until stopped. The keywords are those of `DataStreamWriter.trigger`."""
         self.require_same_settings()
-        if not self.checkpoint.exists() and any(batch >= 0 for batch in VersionedTable(self.folder / "rows").versions()):
+        has_streamed = any(batch_id >= 0 for batch_id in VersionedTable(self.folder / "rows").versions())
+        if has_streamed and not self.checkpoint.exists():
             # Batch ids would start again at 0, and new batches would pass for ones already written.
             raise ValueError(f"cannot resume: {self.folder} holds results but no checkpoint")
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.accept)
