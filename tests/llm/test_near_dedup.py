@@ -83,8 +83,9 @@ def test_components_of_a_long_path_and_a_large_star(spark):
 
 def test_a_hot_group_is_joined_by_many_tasks(spark):
     session = spark.newSession()
-    for name, value in {"adaptive.enabled": "false", "autoBroadcastJoinThreshold": "-1", "shuffle.partitions": "50"}.items():
-        session.conf.set(f"spark.sql.{name}", value)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "50")
     rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
     joined = Groups(rows.groupBy("k").count().toDF("k", "n_rows"), "k").join(rows, "id")
     loads = bag(joined.selectExpr("spark_partition_id()"))

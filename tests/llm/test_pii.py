@@ -31,7 +31,7 @@ def plain_spans(text):
         "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 8 <= len(digits(match)) <= 15),
     }
-    return [(kind, *m.span()) for kind, (rule, passes) in rules.items() for m in re.finditer(rule, text) if passes(m[0])]
+    return [(kind, *m.span()) for kind, (rule, valid) in rules.items() for m in re.finditer(rule, text) if valid(m[0])]
 
 
 @pytest.fixture(scope="module")

@@ -52,7 +52,12 @@ class LeakRule:
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """One row per document: its id, `contaminated`, `n_items`, and its longest leak, if any.
 
@@ -81,7 +86,12 @@ def flag_contaminated(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), *, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all columns as they are."""
     leaked = stage(_leaks(docs, benchmark, rule, id_col, text_col).select("key").distinct())

@@ -25,7 +25,7 @@ Span = tuple[str, int, int]
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, by_pattern: BOOLEAN>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}))
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 
 # An address is found from its @, and an IP from the first digit of a number, so that long runs are read once.
 _MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
@@ -98,7 +98,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, *, text_col: str = "text
     def find(column: pa.Array) -> pa.Array:
         texts, may_match = column.to_pylist(), pc.match_substring_regex(column, "[0-9@]").to_pylist()
         matched = [pattern_spans(text) if worth else [] for text, worth in zip(texts, may_match)]
-        return pa.array(map(_combine, matched, shared.value.spans(texts)), _ARROW_SPANS)
+        return pa.array(map(_combine, matched, shared.value.spans(texts)), pa.list_(_SPAN))
 
     return docs.withColumn("spans", text_function(docs.sparkSession, find, _SPANS)(text_or_empty(text_col)))
 
