@@ -1,3 +1,3 @@
 """Event-stream analytics on PySpark: windows, watermarks, keyed state and routing."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
