@@ -21,7 +21,7 @@ from tests.llm.corpora import documents, prose, stored_rows
 from tidemark.llm import jobs, vbyte
 from tidemark.llm.token_counts import TokenCounter, count_tokens
 from tidemark.llm.token_files import read_token_files, write_token_files
-from tidemark.llm.tokenizing import Encoder, tokenizer_file
+from tidemark.llm.tokenizing import WordEncoder, tokenizer_file
 from tidemark.llm.transducer import CountingTransducer
 
 TRICKY = [
@@ -104,9 +104,14 @@ def test_control_bytes_hold_four_lengths_each():
     assert (control.tolist(), data.tolist()) == ([0b11_10_01_00, 0], list(range(1, 12)))
 
 
+def test_plain_words_get_the_same_ids_on_their_short_cut():
+    texts = [f"{chr(code)}{ending}" for code in range(0x250) for ending in ("", "Ab", "b.", "?", ",,", "'s")]
+    assert WordEncoder(library().to_str()).encode(pa.array(texts)).to_pylist() == [ids_of(text) for text in texts]
+
+
 def test_encoding_word_by_word_with_an_overflowing_memo(monkeypatch):
     monkeypatch.setattr("tidemark.llm.tokenizing._MEMO_BYTES", 5000)
-    encoder, texts = Encoder(library().to_str()), pa.array(tricky_texts(1000))
+    encoder, texts = WordEncoder(library().to_str()), pa.array(tricky_texts(1000))
     encoded = [ids for start in range(0, 1000, 100) for ids in encoder.encode(texts[start : start + 100]).to_pylist()]
     assert encoded == [ids_of(text) for text in texts.to_pylist()]
 

@@ -36,7 +36,7 @@ from tidemark.llm.tokenizing import encoder_for, share_tokenizer
 _MANIFEST = "manifest.json"
 _MAGIC = b"TKV1"
 _HEADER = struct.Struct("<4sIqqqq")
-_BLOCK_TEXT_BYTES = 4 * 1024 * 1024
+_BLOCK_TEXT_BYTES = 8 * 1024 * 1024
 
 _BLOCKS = (
     "shard INT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, id_type STRING, packed_ids BINARY, "

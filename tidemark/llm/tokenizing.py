@@ -8,27 +8,36 @@ from functools import lru_cache
 from pathlib import Path
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-from tidemark.llm.batches import list_array, slice_bounds
+from tidemark.llm.batches import list_array, offsets_of, slice_bounds
 
 CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
 
 # The settings of a word-end BPE file: text is composed and lower-cased, and white space only separates words.
 _WORD_PATTERN = "|".join(CONTRACTIONS) + r"|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _PRE_TOKENIZERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+# Words that normalizing only lower-cases, and that splitting only parts from one closing mark.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?$"
+_CLOSING_MARK = "([.,;:!?])$"
+
 _IDS = pa.list_(pa.uint32())
-_MEMO_BYTES = 48 * 1024 * 1024
-_CALL_BYTES = 64 * 1024
+_MEMO_BYTES = 64 * 1024 * 1024
+_CALL_BYTES = 8 * 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,22 +69,40 @@ def is_word_end_bpe(settings: dict[str, Any]) -> bool:
 
 
 class Encoder:
-    """Gives the library's ids for whole texts, without added special tokens, truncation or padding.
-
-    Where white space only separates words, a word's ids do not depend on its neighbours. The library
-    then sees each distinct word once, and a memo of bounded size answers for it afterwards.
-    """
+    """Gives the library's ids for whole texts, without added special tokens, truncation or padding."""
 
     def __init__(self, definition: str) -> None:
+        # Spark gives a task one core. The library would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = is_word_end_bpe(json.loads(definition))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], _IDS)]
+        for start, end in slice_bounds(texts, _CALL_BYTES):
+            encodings = self._tokenizer.encode_batch_fast(texts[start:end].to_pylist(), add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return pa.concat_arrays(parts)
+
+
+class WordEncoder(Encoder):
+    """The same ids, faster, for word-end BPE, where a word's ids do not depend on its neighbours.
+
+    The library sees each distinct word once, and a memo of bounded size answers for it afterwards.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        model, vocabulary = self._tokenizer.model, self._tokenizer.get_vocab()
+        self._bare = Tokenizer(model)
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[list(vocabulary.values())] = [token.endswith(model.end_of_word_suffix) for token in vocabulary]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_word:
-            return self._ask_library(texts)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         ids = self._recall(coded.dictionary).take(coded.indices)
@@ -85,23 +112,29 @@ class Encoder:
         if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        known = pc.indices_nonzero(pc.is_in(self._words, words))
-        known_words, known_ids = self._words.take(known), self._ids.take(known)
-        new_words = words.filter(pc.invert(pc.is_in(words, known_words)))
-        new_ids = self._ask_library(new_words)
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
-        places = pc.index_in(words, pa.concat_arrays([known_words, new_words]))
-        return pa.concat_arrays([known_ids, new_ids]).take(places)
-
-    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for start, end in slice_bounds(texts, _CALL_BYTES):
-            encodings = self._tokenizer.encode_batch_fast(texts[start:end].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        # Hashing the batch and scanning the memo is cheaper than the other way round. Misses go to a spare place.
+        entries = np.full(len(words) + 1, -1)
+        entries[pc.index_in(self._words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._words))
+        new = np.flatnonzero(entries[:-1] < 0)
+        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        entries[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), super().encode(other)])
+        self._words = pa.concat_arrays([self._words, plain, other])
+        return self._ids.take(entries[:-1])
+
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Send words straight to the library's model, many in one string. Their marked ends tell them apart again."""
+        pieces = pc.replace_substring_regex(pc.utf8_lower(words), _CLOSING_MARK, r" \1")
+        parts = [np.empty(0, np.uint32)]
+        for start, end in slice_bounds(pieces, _CALL_BYTES):
+            (encoding,) = self._bare.encode_batch_fast([" ".join(pieces[start:end].to_pylist())])
+            parts.append(np.array(encoding.ids, np.uint32))
+        ids, n_pieces = np.concatenate(parts), 1 + pc.count_substring(pieces, " ").to_numpy()
+        return list_array(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)[offsets_of(n_pieces)], ids)
 
 
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> Encoder:
     """One encoder for all the tasks that a worker runs."""
-    return Encoder(definition)
+    return (WordEncoder if is_word_end_bpe(json.loads(definition)) else Encoder)(definition)
