@@ -99,6 +99,16 @@ def test_a_rewritten_feed_file_adds_only_its_new_rows(spark, tmp_path):
     assert bag(rows, "total") == Counter([(1,), (11,)])
 
 
+def test_a_new_file_with_an_old_time_is_not_skipped(spark, tmp_path):
+    (tmp_path / "text_lines.parquet").mkdir()
+    for seq, modified in enumerate([1_700_000_000, 1_000_000_000]):
+        file = tmp_path / f"text_lines.parquet/{seq}.parquet"
+        pq.write_table(arrow_table([(seq, "word")], SCHEMAS["text_lines"]), file)
+        os.utime(file, (modified, modified))
+        counts = JOBS["wordcount_stream"](spark, str(tmp_path), f"{tmp_path}/out")
+    assert bag(counts, "n") == Counter([(1,), (2,)])
+
+
 def test_a_further_load_of_sessions_rewrites_only_the_days_that_change(spark, tmp_path):
     endless = [f"long@{t}" for t in range(10 * DAY, 13 * DAY, 3000)]
     first = model.arrivals(f"k@5 k@{DAY + 5} k@{3 * DAY - 2000} k@{3 * DAY + 2000} k@{6 * DAY} " + " ".join(endless))

@@ -117,9 +117,14 @@ class VersionedTable:
         location = self.location(version)
         with location.publishing() as draft:
             summary = write_measured(frame, draft, self.partition_by, self.file_format, **self.measures)
+            summary["rows_so_far"] = self._rows_before(version) + summary["rows"]
             draft.write_json(SUMMARY, summary)
         self._summaries[version], self._written_here[version] = summary, location
 
+    def _rows_before(self, version: int) -> int:
+        earlier = [version - 1] if self.has(version - 1) else [other for other in self.versions() if other < version]
+        return self.summary(earlier[-1])["rows_so_far"] if earlier else 0
+
     def _read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of some versions, with their `version`."""
         reader, columns = reader_for(self.folder.spark, self.summary(versions[-1]))
@@ -161,7 +166,7 @@ class AppendTable(VersionedTable):
 
     def count(self) -> int:
         """The rows of the content, as counted while they were written."""
-        return sum(self.summary(version)["rows"] for version in self.versions())
+        return self.summary(self.newest_version())["rows_so_far"]
 
 
 class KeyedTable(VersionedTable):

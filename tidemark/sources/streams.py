@@ -73,7 +73,6 @@ class _Inbox(Deliveries):
 
     def seal(self, draft: Folder) -> None:
         files = sorted(draft.data_files(), key=_place)
-        # Times follow on from the last delivery's, as a stream skips files that are days older than the newest.
         last = max((file.modified for file in self.folder.data_files()), default=time.time_ns() // 10**6 - len(files))
         names = [file.path.rpartition("/")[2] for file in files]
         stamps = [partial(draft.set_modified, name, millis) for millis, name in enumerate(names, last + 1)]
@@ -92,6 +91,8 @@ def _place(file: DataFile) -> tuple[int, int]:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    # By default Spark skips, without a word, a new file whose time is a week behind the newest.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is None:
-        return spark.readStream.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BYTES_PER_TASK)
-    return spark.readStream.option("maxFilesPerTrigger", require_at_least("files_per_batch", files_per_batch, 1))
+        return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BYTES_PER_TASK)
+    return reader.option("maxFilesPerTrigger", require_at_least("files_per_batch", files_per_batch, 1))
