@@ -49,9 +49,16 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], max_broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Inner join to a flat table that is usually small: broadcast if measured so, else salted."""
-    widths = [f"8 + coalesce(octet_length(`{name}`), 0)" if kind == "string" else "8" for name, kind in table.dtypes]
+    """Inner join to a table that is usually small: broadcast if measured so, else salted."""
+    widths = [_width(name, kind) for name, kind in table.dtypes]
     table, size = materialize_and_measure(table, bytes=f"coalesce(sum(16 + {' + '.join(widths)}), 0)")
     if size["bytes"] <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(on))
     return salted_join(rows, table, on)
+
+
+def _width(column: str, kind: str) -> str:
+    """SQL for about the bytes that a value takes in a row. A nested number is 8 bytes, and 3 or more as text."""
+    if kind in ("string", "binary"):
+        return f"8 + coalesce(octet_length(`{column}`), 0)"
+    return f"24 + 3 * coalesce(octet_length(string(`{column}`)), 0)" if "<" in kind else "8"
