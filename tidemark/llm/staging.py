@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.folder import output_folder
 from tidemark.session import materialize, materialize_and_measure, shuffle_partitions
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -28,6 +29,18 @@ def stage_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dic
         return materialize_and_measure(frame, **measures)
 
 
+@contextmanager
+def staged_for_now(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `stage`, for a large table that is needed only within the block. Its files go when that ends."""
+    folder = output_folder(frame.sparkSession, "staged", None)
+    with folder.publishing() as draft:
+        frame.write.parquet(draft.path)
+    try:
+        yield frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+    finally:
+        folder.withdraw()
+
+
 def row_key(id_col: str, *content: str | Column) -> Column:
     """A join key that tells rows apart by their content too, so that it works where ids are null or repeated."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content).alias("variant"))

@@ -33,7 +33,7 @@ from tidemark.llm.batches import (
     whole_groups,
 )
 from tidemark.llm.minimizers import MAX_WINDOW_BYTES, anchor_runs
-from tidemark.llm.staging import Groups, stage
+from tidemark.llm.staging import Groups, stage, staged_for_now
 from tidemark.llm.suffix_array import same_as_previous, suffix_array
 
 _DOCUMENT = ["doc", "variant"]
@@ -70,7 +70,7 @@ def remove_repeated_substrings(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("bytes")
     ).withColumns({"doc": F.coalesce("id", F.lit(2**63 - 1)), "variant": F.hash("bytes")})
 
-    shared = stage(_shared_anchors(texts, min_bytes, max_shard_places))
+    shared = _shared_anchors(texts, min_bytes, max_shard_places)
     pieces = map_batches(texts.drop("id").join(shared, "doc"), lambda rows: _cut_pieces(rows, min_bytes), _PIECES)
     shards = pieces.repartition("shard").sortWithinPartitions("shard")
     findings = stage(map_batches(shards, lambda rows: _search_shards(rows, min_bytes), _FINDINGS))
@@ -91,15 +91,12 @@ def _shared_anchors(texts: DataFrame, width: int, max_shard_places: int) -> Data
             yield pa.record_batch([batch["doc"], *lists], ["doc", "anchor", "n"])
 
     listed = map_batches(texts.select("doc", "bytes"), list_anchors, "doc BIGINT, anchor ARRAY<LONG>, n ARRAY<SHORT>")
-    places = stage(listed).select("doc", "n", F.posexplode("anchor").alias("run", "anchor"))
-    counts = places.groupBy("anchor").agg(F.expr("sum(n[run]) AS n_rows")).where("n_rows > 1")
-    shards = F.ceil(F.col("n_rows") / max_shard_places).alias("shards")
-    return (
-        Groups(counts, "anchor")
-        .join(places.select("doc", "anchor"), "doc")
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("anchor", shards)).alias("shared"))
-    )
+    with staged_for_now(listed) as anchors:
+        places = anchors.select("doc", "n", F.posexplode("anchor").alias("run", "anchor"))
+        counts = places.groupBy("anchor").agg(F.expr("sum(n[run]) AS n_rows")).where("n_rows > 1")
+        shared = Groups(counts, "anchor").join(places.select("doc", "anchor"), "doc")
+        shards = F.ceil(F.col("n_rows") / max_shard_places).alias("shards")
+        return stage(shared.groupBy("doc").agg(F.collect_set(F.struct("anchor", shards)).alias("shared")))
 
 
 def _cut_pieces(batches: Batches, width: int) -> Batches:
