@@ -69,12 +69,14 @@ def find_near_duplicates(
     profiles = stage(map_batches(texts, lambda batches: _profile(batches, similarity), _PROFILES))
     linkable = profiles.where("n_shingles > 0 AND node IS NOT NULL")
     copies = stage(_with_pivots(linkable.select("node", "digest"), "digest"))
-    distinct = stage(linkable.join(copies, ["node", "digest"], "left_anti").select("node", "bands", "sketch"))
+    distinct = stage(linkable.groupBy("digest", "bands", "sketch").agg(F.min("node").alias("node")).drop("digest"))
     banded = distinct.select("node", F.posexplode("bands").alias("band", "bucket"))
     members = stage(_with_pivots(banded, "bucket"))
+    involved = stage(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
+    signatures, candidates = (stage(rows.join(involved, "node", "left_semi").distinct()) for rows in (distinct, texts))
 
     def links_in(seats: DataFrame) -> DataFrame:
-        return _confirm(seats.join(distinct, "node"), texts, similarity)
+        return _confirm(seats.join(signatures, "node"), candidates, similarity)
 
     links = links_in(_pivot_tiles(members, tile_size)).union(copies.select("node", "pivot"))
     components = connected_components(links)
@@ -186,7 +188,8 @@ def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
 
     def link(batches: Batches) -> Batches:
         for batch in whole_groups(slices(batches, "text"), "tile"):
-            sets = [own for part in slices([batch], "text") for own in similarity.shingle_sets(part["text"].to_pylist())]
+            parts = (part["text"].to_pylist() for part in slices([batch], "text"))
+            sets = [own for part in parts for own in similarity.shingle_sets(part)]
             names, labels = np.unique(batch["component"].to_numpy(), return_inverse=True)
             links = []
             for lefts, rights in _likely_pairs(batch, similarity):
