@@ -3,6 +3,7 @@ import gzip
 import hashlib
 from collections import Counter
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.llm.corpora import prose, stored_rows, with_clashing_columns
 from tidemark.llm.__main__ import main
 from tidemark.llm.capture_index import url_key
 from tidemark.llm.jobs import web_archive
+from tidemark.llm.staging import stage_and_measure
 from tidemark.llm.warc import read_archive, write_archive
 
 HOSTS = ["example.org", "www.example.org", "blog.example.org", "example.org:8080", "examples.org", "example.com"]
@@ -120,6 +122,18 @@ def test_odd_rows(spark, tmp_path, min_bytes):
     assert set(bag(payloads)) == {(html or "",) for _, _, html in rows}
 
 
+def test_files_of_a_lost_attempt_do_not_double_the_records(spark, tmp_path, monkeypatch):
+    def after_a_lost_attempt(captures, **measures):
+        captures.collect()
+        # The stray file is made up for the test. A repeated task can cut its files differently.
+        Path(next(tmp_path.glob("_draft-*")), "part-0000000-stray.warc.gz").write_bytes(gzip.compress(b"WARC/1.1"))
+        return stage_and_measure(captures, **measures)
+
+    monkeypatch.setattr("tidemark.llm.warc.stage_and_measure", after_a_lost_attempt)
+    write_archive(pages(spark, SITE[:9]), f"{tmp_path}/a")
+    assert sum(gzip.decompress(file.read_bytes()).count(b"WARC/1.1") for file in tmp_path.glob("a/*.warc.gz")) == 9
+
+
 def test_an_empty_archive(spark, tmp_path):
     write_archive(pages(spark, []), f"{tmp_path}/a")
     assert look_up(spark, tmp_path / "a", "example.org") == []

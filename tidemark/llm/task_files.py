@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Container
 
 import pyarrow as pa
 import xxhash
@@ -17,6 +18,13 @@ def require_new(folder: Folder) -> Folder:
     return folder
 
 
+def set_aside_unreported(folder: Folder, reported: Container[str]) -> None:
+    """Hide the files of task attempts that were lost before Spark took their results."""
+    for name in folder.names():
+        if name.startswith("part-") and name not in reported:
+            (folder / name).move_to(folder / f"_draft-{uuid.uuid4().hex}")
+
+
 def open_file(folder_uri: str, name: str) -> pa.NativeFile:
     """Open a file for range reads."""
     files, folder = FileSystem.from_uri(folder_uri)

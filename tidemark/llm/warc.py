@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tidemark.folder import Folder
 from tidemark.llm.batches import Batches, batches_of, map_batches, rows_of
 from tidemark.llm.capture_index import CAPTURES, GZIP, find_captures, printable_url, url_key, write_index
-from tidemark.llm.staging import Groups, stage
-from tidemark.llm.task_files import DraftFile, open_file, require_new
+from tidemark.llm.staging import Groups, stage_and_measure
+from tidemark.llm.task_files import DraftFile, open_file, require_new, set_aside_unreported
 
 RECORDS = pa.schema(
     {
@@ -96,7 +96,9 @@ def write_archive(
             for row in rows:
                 yield from _write_file(uri, chain([row], rows), date, max_file_bytes, compression_level)
 
-        write_index(stage(map_batches(records, write, CAPTURES)), draft / "index", lines_per_block)
+        captures, written = stage_and_measure(map_batches(records, write, CAPTURES), files="collect_set(file)")
+        set_aside_unreported(draft, set(written["files"]))
+        write_index(captures, draft / "index", lines_per_block)
 
 
 def read_archive(urls: DataFrame, path: str, *, match: str = "exact", url_col: str = "url") -> DataFrame:
