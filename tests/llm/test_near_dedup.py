@@ -8,6 +8,7 @@ import pytest
 from tests.compare import bag
 from tests.frames import frame
 from tests.llm.corpora import documents, edited, prose, stored_rows, words
+from tidemark.llm import near_dedup
 from tidemark.llm.components import connected_components
 from tidemark.llm.jobs import near_duplicates
 from tidemark.llm.minhash import Similarity
@@ -51,6 +52,21 @@ def test_crowded_buckets_on_both_sides_of_the_threshold(spark, percent, tile_siz
     assert bag(found) == brute_force(rows, percent)
 
 
+@pytest.mark.parametrize("with_bare_boilerplate", [False, True])
+def test_pages_on_one_boilerplate_are_not_compared_with_each_other(spark, monkeypatch, with_bare_boilerplate):
+    boilerplate, seats, remaining_tiles = prose(0, 104), [], near_dedup._remaining_tiles
+    rows = [(n, " ".join([boilerplate, *(f"own{n}x{i}" for i in range(15))])) for n in range(3000)]
+
+    def counting_seats(*arguments):
+        seats.append(remaining_tiles(*arguments).count())
+        return remaining_tiles(*arguments)
+
+    monkeypatch.setattr(near_dedup, "_remaining_tiles", counting_seats)
+    docs = documents(spark, rows + [(3000, boilerplate)] * with_bare_boilerplate)
+    assert find_near_duplicates(docs, Similarity(0.85)).where("kept").count() == (1 if with_bare_boilerplate else 3000)
+    assert seats[0] <= 3000 * Similarity(0.85).n_bands * with_bare_boilerplate
+
+
 def test_the_edges_of_the_rule(spark):
     def counted(name, count):
         return " ".join(f"{name}{number}" for number in range(count))

@@ -6,9 +6,9 @@ candidates, but their pairs are never listed. They are compared in tiles of boun
 1. Every member of a bucket meets the bucket's pivot. That joins a group of near copies in linear work.
 2. In the buckets that still hold several components, all members of different components meet.
 
-So no candidate is skipped unless it is already connected, however large its bucket. A tile sees
-sketches first, fetches the texts of only those members that have a likely partner, and reports only
-links that connect something new.
+However large a bucket, no candidate is skipped unless it is already connected, or has provably too
+much text of its own, as pages built on one boilerplate do. A tile sees sketches first, fetches the
+texts of only those members that have a likely partner, and reports only links that connect something new.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.arguments import require_at_least
@@ -80,7 +80,9 @@ def find_near_duplicates(
 
     links = links_in(_pivot_tiles(members, tile_size)).union(copies.select("node", "pivot"))
     components = connected_components(links)
-    bridges, found = stage_and_measure(links_in(_remaining_tiles(members, components, tile_size)), n="count(*)")
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    remaining = _form_parties(placed.select("bucket", "band", "node", "component"), candidates, similarity, tile_size)
+    bridges, found = stage_and_measure(links_in(_remaining_tiles(remaining, tile_size)), n="count(*)")
     if found["n"]:
         components = connected_components(bridges.union(components))
     return (
@@ -142,29 +144,79 @@ def _pivot_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     return seats.distinct().withColumns({"component": F.col("node"), "band": F.lit(0)})
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, tile_size: int) -> DataFrame:
-    """Seats in tiles that cover all pairs of a bucket, except those within its largest component.
+def _mixed_buckets(members: DataFrame, party: str) -> DataFrame:
+    """The buckets that hold more than one value of `party`, with their `n_rows` and their `largest` party."""
+    return (
+        members.groupBy("bucket", F.col(party).alias("party"))
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "party")).alias("largest"))
+        .where("largest.count < n_rows")
+    )
+
+
+def _form_parties(members: DataFrame, texts: DataFrame, similarity: Similarity, tile_size: int) -> DataFrame:
+    """The members that may still gain a link in their bucket, each with a `party` whose members need not meet.
+
+    A component is such a party. So are the loners, the null party: documents with so much text of
+    their own that only a smaller one could match them. Where there is none that small, they drop out.
+    """
+    members = stage(members)
+    members = stage(Groups(_mixed_buckets(members, "component").drop("largest"), "bucket").join(members, "node"))
+    crowd = members.where(F.col("n_rows") > tile_size).select("node").distinct()
+    limits = _partner_limits(texts.join(crowd, "node"), similarity)
+    is_loner = F.expr("coalesce(max_partner < size, false)")
+    members = stage(members.drop("n_rows").join(limits, "node", "left"))
+    smallest = F.min(F.when(~is_loner, F.coalesce("size", F.lit(0)))).alias("smallest")
+    return stage(
+        Groups(members.groupBy("bucket").agg(smallest, F.count("*").alias("n_rows")), "bucket")
+        .join(members, "node")
+        .where(~is_loner | F.expr("max_partner >= smallest"))
+        .select("bucket", "band", "node", "component", F.when(~is_loner, F.col("component")).alias("party"))
+    )
+
 
-    The members outside that component fill the first `n_outer` blocks, and meet all later blocks too.
+def _partner_limits(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each node's set `size`, and the size `max_partner` beyond which none of these texts can be similar enough.
+
+    The shingles that no other text has are lost to every intersection.
     """
-    placed = stage(
-        members.join(components, "node", "left").selectExpr("bucket", "band", "node", "nvl(component, node) component")
+
+    def list_shingles(batches: Batches) -> Batches:
+        for batch in slices(batches, "text"):
+            sets = similarity.shingle_sets(batch["text"].to_pylist())
+            shingles = list_array(offsets_of(list(map(len, sets))), np.concatenate(sets).view(np.int64))
+            yield pa.record_batch({"node": batch["node"], "shingles": shingles})
+
+    # An id with several texts gets no limit. One shingle more, made from the id, gives every other a row.
+    unambiguous = texts.withColumn("n", F.count("*").over(Window.partitionBy("node"))).where("n = 1")
+    return (
+        map_batches(unambiguous, list_shingles, "node BIGINT, shingles ARRAY<BIGINT>")
+        .selectExpr("node", "size(shingles) AS size", "explode(array_append(shingles, xxhash64(node))) AS shingle")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("n"))
+        .where("n = 1")
+        .groupBy("node", "size")
+        .agg(F.expr(f"(size + 1 - count(*)) * (1 + 1 / {similarity.threshold}D) - size + 0.001 AS max_partner"))
     )
+
+
+def _remaining_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Seats in tiles that cover all pairs of a bucket, except those within its largest party.
+
+    The members outside that party fill the first `n_outer` blocks, and meet all later blocks too.
+    """
     mixed = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n_rows"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("largest.count < n_rows")
+        _mixed_buckets(members, "party")
         .withColumn("n_outer", F.ceil(F.expr("n_rows - largest.count") / tile_size))
         .withColumn("n_inner", F.ceil(F.col("largest.count") / tile_size))
     )
-    is_inner = F.expr("component = largest.component")
+    is_inner = F.expr("party <=> largest.party")
     block = F.when(is_inner, F.col("n_outer") + _block("n_inner")).otherwise(_block("n_outer"))
     n_opposite = F.col("n_outer") + F.when(is_inner, 0).otherwise(F.col("n_inner"))
     return (
         Groups(mixed, "bucket")
-        .join(placed, "node")
+        .join(members, "node")
         .withColumns({"block": block, "opposite": F.explode(F.sequence(F.lit(0), n_opposite - 1))})
         .selectExpr(
             "xxhash64(bucket, least(block, opposite), greatest(block, opposite)) AS tile",
