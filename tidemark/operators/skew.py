@@ -50,13 +50,17 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], max_broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
     """Inner join to a table that is usually small: broadcast if measured so, else salted."""
-    widths = [_width(name, kind) for name, kind in table.dtypes]
-    table, size = materialize_and_measure(table, bytes=f"coalesce(sum(16 + {' + '.join(widths)}), 0)")
+    table, size = materialize_and_measure(table, bytes=total_bytes(table))
     if size["bytes"] <= max_broadcast_bytes:
         return rows.join(F.broadcast(table), list(on))
     return salted_join(rows, table, on)
 
 
+def total_bytes(table: DataFrame) -> str:
+    """An SQL aggregate for about how large the table's rows are in memory."""
+    return f"coalesce(sum(16L + {' + '.join(_width(name, kind) for name, kind in table.dtypes)}), 0)"
+
+
 def _width(column: str, kind: str) -> str:
     """SQL for about the bytes that a value takes in a row. A nested number is 8 bytes, and 3 or more as text."""
     if kind in ("string", "binary"):
