@@ -127,7 +127,7 @@ def test_a_further_load_of_sessions_rewrites_only_the_days_that_change(spark, tm
 
 def test_further_corrections_are_judged_by_the_earlier_watermark_and_merged_once(spark, tmp_path):
     feed = model.arrivals(f"k@-5 k@1 k@25 k@2 k@3 k@15 k@26 k@{DAY}")
-    data_dir = add_files(tmp_path / "data", "first", feed[:4])
+    data_dir = add_files(tmp_path / "data", "first", [(-1, "k", None, 1), *feed[:4]])
     JOBS["late_correction_upsert"](spark, data_dir, str(tmp_path))
     untouched = files_in(tmp_path / "windows/day_no=-1")
     add_files(tmp_path / "data", "second", feed[4:])

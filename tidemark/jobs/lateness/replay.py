@@ -134,10 +134,10 @@ def late_correction_upsert(
     taken = Deliveries(folder / "readings", "readings", ["late"], watermark=f"max(t) - {delay}")
 
     def mark(arrival: Arrival) -> DataFrame:
-        watermarked = arrival_watermark(usable_readings(arrival.rows), delay, inherited=taken.greatest("watermark"))
+        watermarked = arrival_watermark(arrival.rows, delay, inherited=taken.greatest("watermark"))
         return windows.assign(watermarked).select(*arrival.rows.columns, is_closed().alias("late"))
 
-    taken.take_in(data_dir, mark)
+    taken.take_in(data_dir, usable_readings, mark)
     table = DailyTable(folder / "windows")
     for version, late in list(product(taken.versions(), (False, True)))[table.n_changes() :]:
         parts = window_summary(taken.read([version]).where(F.col("late") == late), windows)

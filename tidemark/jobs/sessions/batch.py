@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_at_least, require_delay
 from tidemark.folder import output_folder
 from tidemark.functions.render import window_line
-from tidemark.operators.parsing import parse_readings
+from tidemark.operators.parsing import parse_readings, usable_readings
 from tidemark.operators.session_replay import dropped_readings, replay_sessions
 from tidemark.operators.sessions import DEFAULT_GAP, label_sessions, number_sessions, session_window, sweep_gaps
 from tidemark.operators.unions import union_tagged
@@ -107,7 +107,7 @@ def session_table_merge(
     folder = output_folder(spark, "session_table_merge", output)
     (folder / "settings").require_unchanged(gap=gap)
     pending = Deliveries(folder / "loads", "readings", ["load"], in_order=False, loads="coalesce(max(load), 0) + 1")
-    pending.take_in(data_dir, lambda arrival: _cut_into_loads(arrival.rows, loads))
+    pending.take_in(data_dir, usable_readings, lambda arrival: _cut_into_loads(arrival.rows, loads))
 
     table = DailyTable(folder / "rows")
     in_order = [(version, load) for version in pending.versions() for load in range(pending.summary(version)["loads"])]

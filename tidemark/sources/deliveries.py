@@ -43,8 +43,10 @@ class Deliveries(AppendTable):
         values = [self.summary(version)[measure] for version in self.versions()]
         return max((value for value in values if value is not None), default=None)
 
-    def take_in(self, data_dir: str, arrange: Callable[[Arrival], DataFrame]) -> None:
-        """Store the feed's new rows, if any, as `arrange` lays them out. It must keep their columns.
+    def take_in(
+        self, data_dir: str, wanted: Callable[[DataFrame], DataFrame], arrange: Callable[[Arrival], DataFrame]
+    ) -> None:
+        """Store the feed's new rows that the filter `wanted` passes. `arrange` may order them and add columns.
 
         Files that were taken in before are not opened. A row that equals an earlier delivery's is a repeat.
         """
@@ -55,7 +57,7 @@ class Deliveries(AppendTable):
         if versions and not files:
             return
         literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files]
-        rows = spark.read.schema(SCHEMAS[self.feed]).parquet(*literal_paths)
+        rows = wanted(spark.read.schema(SCHEMAS[self.feed]).parquet(*literal_paths))
         if versions:
             rows = self._without_repeats(rows)
             if rows.isEmpty():

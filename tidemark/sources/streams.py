@@ -58,12 +58,12 @@ def replay_in_order(
     (folder / "inbox" / f"{name}-source").require_unchanged(data_dir=str(data_dir))
 
     def in_ranges(arrival: Arrival) -> DataFrame:
-        rows = arrival.rows if after is None else arrival.rows.where(F.col("seq") > after)
         files = max(min_batches * files_per_batch, math.ceil(arrival.size / _BYTES_PER_TASK))
         # The row index lets the copies of a much repeated record spread over several files.
-        return rows.select("*", "_metadata.row_index").repartitionByRange(files, "seq", "row_index").drop("row_index")
+        indexed = arrival.rows.select("*", "_metadata.row_index")
+        return indexed.repartitionByRange(files, "seq", "row_index").drop("row_index")
 
-    inbox.take_in(data_dir, in_ranges)
+    inbox.take_in(data_dir, lambda rows: rows if after is None else rows.where(F.col("seq") > after), in_ranges)
     inbox.require_order()
     return watch_folder(spark, f"{inbox.folder}/{inbox.prefix}*", SCHEMAS[name], files_per_batch)
 
