@@ -31,7 +31,7 @@ from tidemark.llm import vbyte
 from tidemark.llm.batches import Batches, binary_array, list_array, map_batches, offsets_of, slices, text_or_empty
 from tidemark.llm.staging import stage
 from tidemark.llm.task_files import DraftFile, open_file, require_new
-from tidemark.llm.tokenizing import encoder_for, share_tokenizer
+from tidemark.llm.tokenizing import encoder_for, release_encoder, share_tokenizer
 
 _MANIFEST = "manifest.json"
 _MAGIC = b"TKV1"
@@ -139,6 +139,7 @@ def _frequencies(blocks: DataFrame) -> tuple[np.ndarray, dict[int, int]]:
 
 
 def _write(batches: Batches, uri: str, ids_by_rank: np.ndarray, starts: dict[int, int]) -> Batches:
+    release_encoder()
     ranks = np.zeros(int(ids_by_rank.max(initial=0)) + 1, np.uint32)
     ranks[ids_by_rank] = np.arange(len(ids_by_rank))
     rows = (row for batch in batches for row in batch.to_struct_array())

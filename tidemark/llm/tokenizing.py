@@ -94,7 +94,7 @@ class WordEncoder(Encoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._memo = pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
         model, vocabulary = self._tokenizer.model, self._tokenizer.get_vocab()
         self._bare = Tokenizer(model)
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -109,19 +109,19 @@ class WordEncoder(Encoder):
         return list_array(ids.offsets.to_numpy()[words.offsets.to_numpy()], ids.values)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+        if self._memo.nbytes > _MEMO_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        # Hashing the batch and scanning the memo is cheaper than the other way round. Misses go to a spare place.
-        entries = np.full(len(words) + 1, -1)
-        entries[pc.index_in(self._words, words).fill_null(len(words)).to_numpy()] = np.arange(len(self._words))
-        new = np.flatnonzero(entries[:-1] < 0)
+            self._memo = self._memo[: len(self._memo) // 2]
+        # Hashing the batch and scanning the memo is cheaper than the other way round.
+        places = pc.index_in(self._memo["word"], words)
+        known, known_ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), known)
         is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
-        entries[np.append(new[is_plain], new[~is_plain])] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._encode_plain(plain), super().encode(other)])
-        self._words = pa.concat_arrays([self._words, plain, other])
-        return self._ids.take(entries[:-1])
+        plain, other = new[is_plain], new[~is_plain]
+        new_ids = pa.concat_arrays([self._encode_plain(words.take(plain)), super().encode(words.take(other))])
+        learned = pa.table({"word": words.take(np.append(plain, other)), "ids": new_ids})
+        self._memo = pa.concat_tables([self._memo, learned])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, plain, other])))
 
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         """Send words straight to the library's model, many in one string. Their marked ends tell them apart again."""
@@ -138,3 +138,9 @@ class WordEncoder(Encoder):
 def encoder_for(definition: str) -> Encoder:
     """One encoder for all the tasks that a worker runs."""
     return (WordEncoder if is_word_end_bpe(json.loads(definition)) else Encoder)(definition)
+
+
+def release_encoder() -> None:
+    """Give the worker's memory back once its encoding is done."""
+    encoder_for.cache_clear()
+    pa.default_memory_pool().release_unused()
