@@ -20,7 +20,7 @@ from tidemark.llm.batches import is_first, offsets_of
 from tidemark.llm.characters import Characters, SpanHashes, runs, scramble, window_hashes
 
 SKETCH_BITS = 1024
-_MIN_SAMPLES = 256
+_MIN_SAMPLES, _MAX_SAMPLES = 256, 4096
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,8 @@ class Similarity:
         require_at_least("band_rows", self.band_rows, 1)
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold must be in (0, 1] and miss_rate in (0, 1)")
+        if self.n_samples > _MAX_SAMPLES:
+            raise ValueError(f"this threshold would take {self.n_samples} samples; choose fewer band_rows")
 
     @cached_property
     def n_bands(self) -> int:

@@ -36,6 +36,7 @@ from tidemark.llm.tokenizing import encoder_for, release_encoder, share_tokenize
 _MANIFEST = "manifest.json"
 _MAGIC = b"TKV1"
 _HEADER = struct.Struct("<4sIqqqq")
+_MAX_VOCABULARY = 1 << 24
 _BLOCK_TEXT_BYTES = 8 * 1024 * 1024
 
 _BLOCKS = (
@@ -64,8 +65,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = require_new(Folder(spark, path))
-    if end_id is not None:
-        require_at_least("end_id", end_id, 0)
+    if end_id is not None and require_at_least("end_id", end_id, 0) >= _MAX_VOCABULARY:
+        raise ValueError(f"end_id must be below {_MAX_VOCABULARY}, got {end_id}")
     definition = share_tokenizer(spark, tokenizer_path)
     ordered = (
         docs.select(F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text"))
