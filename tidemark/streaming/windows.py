@@ -1,7 +1,7 @@
 """Windows under a per-event watermark, on a stream of readings that arrives in `seq` order.
 
 However the stream is cut into micro-batches, the results equal a replay of the stored feed.
-The state is just the windows that are still open.
+Only what belongs to windows that are still open is kept.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tidemark.operators.scan import TIME_BITS, running
 from tidemark.operators.session_replay import SessionReplay
 from tidemark.operators.sessions import DEFAULT_GAP
 from tidemark.operators.skew import hot_keys
-from tidemark.operators.summaries import BOUNDS, SENSOR, as_parts, list_event_times
+from tidemark.operators.summaries import SENSOR, as_parts, list_event_times
 from tidemark.operators.unions import union_all, union_tagged
 from tidemark.operators.watermarks import DEFAULT_DELAY
 from tidemark.operators.windows import FixedWindows, tumbling
@@ -31,7 +31,7 @@ from tidemark.streaming.job import WindowedJob
 from tidemark.streaming.progress import BACKFILL, FeedProgress, closed_by
 from tidemark.streaming.totals import KeyedTotals
 
-_NO_WATERMARK, _END_OF_TIME = -(2**63), 2**63 - 1
+_NO_WATERMARK, _END_OF_TIME = -(2**62), 2**62
 
 
 class PerEventWindowJob(WindowedJob):
@@ -56,14 +56,17 @@ class WindowStream(PerEventWindowJob):
     ) -> None:
         super().__init__(folder, delay, event_times, size=windows.size, slide=windows.slide)
         self.windows = windows
-        ends = {edge: f"{edge}(if(late, NULL, window_end))" for edge in ("min", "max")}
+        # The ends of the first and the last window that a reading counts in, if it counts in any.
+        first = f"greatest(t, watermark) + 1 + pmod({windows.size} - greatest(t, watermark) - 1, {windows.slide})"
+        last = f"t - pmod(t, {windows.slide}) + {windows.size}"
+        ends = {"min": f"min(if({first} <= {last}, {first}, NULL))", "max": f"max(if({first} <= {last}, {last}, NULL))"}
         self.backlog = AppendTable(folder / "open", **ends)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as readings:
             watermarked, watermark = self.watermarked(readings, batch_id)
-            marked = self.windows.assign(watermarked).select(*readings.columns, *BOUNDS, is_closed().alias("late"))
-            late = self.backlog.append(marked, batch_id).where("late").select(*readings.columns)
+            stored = self.backlog.append(watermarked, batch_id)
+        late = self.windows.assign(stored).where(is_closed()).select(*batch.columns)
         writes = [
             partial(self._release_up_to, _NO_WATERMARK if watermark is None else watermark, batch_id),
             partial(self.divert, late, batch_id),
@@ -79,8 +82,9 @@ class WindowStream(PerEventWindowJob):
         ends = {version: self.backlog.summary(version) for version in self.backlog.versions()}
         waiting = [version for version, end in ends.items() if end["max"] is not None and end["max"] > released]
         due = self.backlog.read([version for version in waiting if ends[version]["min"] <= watermark] or [max(ends)])
-        closing = ~F.col("late") & (F.col("window_end") > released) & closed_by(watermark)
-        self.release(as_parts(due.where(closing)), batch_id)
+        assigned = self.windows.assign(due.where(F.col("t").between(released - self.windows.size, watermark)))
+        closing = assigned.where(~is_closed() & (F.col("window_end") > released) & closed_by(watermark))
+        self.release(as_parts(closing), batch_id)
         self.backlog.expire(before=max(ends), keep=waiting)
 
     def released_before(self, batch_id: int) -> int | None:
