@@ -42,7 +42,7 @@ def test_odd_sketches_are_unbiased_and_sharper_the_more_alike_two_sets_are(share
 
 
 @pytest.mark.parametrize(("percent", "tile_size"), [(80, 128), (85, 9)])
-def test_crowded_buckets_on_both_sides_of_the_threshold(spark, percent, tile_size):
+def test_crowded_buckets_on_both_sides_of_the_threshold(spark, as_if_large, percent, tile_size):
     draw, texts = random.Random(percent), [prose(0, 120)]
     for number in range(350):
         texts.append(edited(draw.choice([texts[0], *texts[-5:]]), number, draw.choice([0, 1, 2, 3, 3])))
@@ -90,14 +90,14 @@ def test_no_rows(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
 
-def test_components_of_a_long_path_and_a_large_star(spark):
+def test_components_of_a_long_path_and_a_large_star(spark, as_if_large):
     path = random.Random(0).sample(range(100), 100)
     links = [*pairwise(path), *((5000, leaf) for leaf in range(1000, 3000)), (9000, 9000)]
     expected = [(node, 0) for node in range(1, 100)] + [(node, 1000) for node in [*range(1001, 3000), 5000]]
     assert bag(connected_components(frame(spark, links, "a BIGINT, b BIGINT"))) == Counter(expected)
 
 
-def test_a_hot_group_is_joined_by_many_tasks(spark):
+def test_a_hot_group_is_joined_by_many_tasks(spark, as_if_large):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

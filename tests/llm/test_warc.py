@@ -111,7 +111,7 @@ def test_the_files_are_plain_warc(spark, tmp_path):
 
 
 @pytest.mark.parametrize("min_bytes", [0, 5])
-def test_odd_rows(spark, tmp_path, min_bytes):
+def test_odd_rows(spark, as_if_large, tmp_path, min_bytes):
     forged = "\r\n\r\nWARC/1.1\r\nWARC-Type: made-up\r\n\r\n"
     rows = [(None, "a", "no id"), (None, "a", forged), (-1, None, None), (2, "", ""), (3, forged, forged)]
     rows += [(4, "b", "twice"), (4, "b", "twice"), (5, "ü" * 5000, prose(0, 300_000))]

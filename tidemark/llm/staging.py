@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.folder import output_folder
+from tidemark.operators.skew import total_bytes
 from tidemark.session import materialize, materialize_and_measure, shuffle_partitions
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIN_ROWS_PER_SALT = 256
+_BROADCAST_BYTES = 1024 * 1024
 
 
 def stage(frame: DataFrame) -> DataFrame:
@@ -52,15 +54,18 @@ class Groups:
     def __init__(self, facts: DataFrame, key: str, **measures: str) -> None:
         self.key = key
         self.facts, self.measures = stage_and_measure(
-            facts, rows="coalesce(sum(n_rows), 0)", largest="coalesce(max(n_rows), 0)", **measures
+            facts, rows="sum(n_rows)", largest="max(n_rows)", bytes=total_bytes(facts), **measures
         )
 
     def join(self, rows: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
         """Give `rows` their group's facts, by an inner or left join.
 
-        A group above one task's even share of the rows is dealt out by `spread_by` in parts of that
-        size. There are fewer such groups than tasks, which bounds the broadcast that names them.
+        Facts that are measured to be small are broadcast. Otherwise a group above one task's even share
+        of the rows is dealt out by `spread_by` in parts of that size. There are fewer such groups than
+        tasks, which bounds the broadcast that names them.
         """
+        if self.measures["bytes"] <= _BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.facts), self.key, how)
         share = max(self.measures["rows"] / shuffle_partitions(rows.sparkSession), _MIN_ROWS_PER_SALT)
         if self.measures["largest"] <= share:
             return rows.join(self.facts, self.key, how)
