@@ -1,7 +1,7 @@
 """Near-duplicate detection: MinHash bands propose, odd sketches verify, and full sets confirm.
 
 Documents with equal sets are first reduced to one. Those that then share a band's bucket are
-candidates, but their pairs are never listed. They are compared in tiles of bounded size, in two rounds:
+candidates, but their pairs are never listed. They are compared in tiles of bounded size, in two passes:
 
 1. Every member of a bucket meets the bucket's pivot. That joins a group of near copies in linear work.
 2. In the buckets that still hold several components, all members of different components meet.

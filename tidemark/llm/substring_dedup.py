@@ -8,7 +8,7 @@ Suffixes whose anchor is unique in the corpus would be alone in their shard and
 Hashes only decide where a suffix is sorted. Whether it repeats is decided on its bytes.
 
 A passage that many documents share makes a hot anchor, which is dealt out over many shards. Each of
-them settles all but its own earliest occurrence of a window, and those few meet in a last round.
+them settles all but its own earliest occurrence of a window, and those few meet afterwards.
 """
 
 from __future__ import annotations
@@ -74,7 +74,7 @@ def remove_repeated_substrings(
     pieces = map_batches(texts.drop("id").join(shared, "doc"), lambda rows: _cut_pieces(rows, min_bytes), _PIECES)
     shards = pieces.repartition("shard").sortWithinPartitions("shard")
     findings = stage(map_batches(shards, lambda rows: _search_shards(rows, min_bytes), _FINDINGS))
-    repeats = findings.where("contender IS NULL").unionByName(_last_round(findings.where("contender IS NOT NULL")))
+    repeats = findings.where("contender IS NULL").unionByName(_beaten(findings.where("contender IS NOT NULL")))
     spans = stage(repeats.groupBy(*_DOCUMENT).agg(F.expr("collect_set(shiftleft(bigint(start), 32) | end) AS spans")))
     marked = texts.join(spans, _DOCUMENT, "left").select("id", "bytes", "spans")
     return map_batches(marked, _remove, f"id BIGINT, {_RESULT}").withColumnRenamed("id", id_col)
@@ -169,7 +169,7 @@ def _window_classes(data: np.ndarray, bounds: np.ndarray, width: int) -> np.ndar
     return classes
 
 
-def _last_round(contenders: DataFrame) -> DataFrame:
+def _beaten(contenders: DataFrame) -> DataFrame:
     """The contenders that are not the earliest of their bytes."""
     place = F.struct(*_DOCUMENT, "start")
     earliest = contenders.groupBy("contender").agg(F.min(place).alias("earliest"), F.count("*").alias("n_rows"))

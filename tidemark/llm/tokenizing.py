@@ -112,7 +112,7 @@ class WordEncoder(Encoder):
         if self._memo.nbytes > _MEMO_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._memo = self._memo[: len(self._memo) // 2]
-        # Hashing the batch and scanning the memo is cheaper than the other way round.
+        # Hashing the batch and scanning the memo is cheaper than the reverse.
         places = pc.index_in(self._memo["word"], words)
         known, known_ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
         new = np.delete(np.arange(len(words)), known)
