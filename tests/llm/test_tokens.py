@@ -105,8 +105,11 @@ def test_control_bytes_hold_four_lengths_each():
 
 
 def test_plain_words_get_the_same_ids_on_their_short_cut():
-    texts = [f"{chr(code)}{ending}" for code in range(0x250) for ending in ("", "Ab", "b.", "?", ",,", "'s")]
-    assert WordEncoder(library().to_str()).encode(pa.array(texts)).to_pylist() == [ids_of(text) for text in texts]
+    tokenizer, forms = Tokenizer.from_str(library().to_str()), ["_", "_Ab", "_b.", "_?", "_,,", "_'s", "a_", "a!_$"]
+    tokenizer.add_special_tokens(["xA", "!#"])
+    texts = [form.replace("_", chr(code)) for code in range(0x250) for form in forms]
+    expected = [tokenizer.encode(text).ids for text in texts]
+    assert WordEncoder(tokenizer.to_str()).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_encoding_word_by_word_with_an_overflowing_memo(monkeypatch):

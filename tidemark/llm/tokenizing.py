@@ -31,9 +31,9 @@ _PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Words that normalizing only lower-cases, and that splitting only parts from one closing mark.
-_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]?$"
-_CLOSING_MARK = "([.,;:!?])$"
+# Words that normalizing only lower-cases, and that splitting only parts from ASCII marks other than apostrophes.
+_MARKS = r"[!-&(-/:-@\[-`{-~]+"
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+({_MARKS})?$"
 
 _IDS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 * 1024 * 1024
@@ -116,16 +116,22 @@ class WordEncoder(Encoder):
         places = pc.index_in(self._memo["word"], words)
         known, known_ids = places.drop_null().to_numpy(), self._memo["ids"].filter(places.is_valid())
         new = np.delete(np.arange(len(words)), known)
-        is_plain = pc.match_substring_regex(words.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = self._are_plain(words.take(new))
         plain, other = new[is_plain], new[~is_plain]
         new_ids = pa.concat_arrays([self._encode_plain(words.take(plain)), super().encode(words.take(other))])
         learned = pa.table({"word": words.take(np.append(plain, other)), "ids": new_ids})
         self._memo = pa.concat_tables([self._memo, learned])
         return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, plain, other])))
 
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for special in self._tokenizer.get_added_tokens_decoder().values():
+            plain = pc.and_not(plain, pc.match_substring(words, special.content))
+        return plain.to_numpy(zero_copy_only=False)
+
     def _encode_plain(self, words: pa.Array) -> pa.ListArray:
         """Send words straight to the library's model, many in one string. Their marked ends tell them apart again."""
-        pieces = pc.replace_substring_regex(pc.utf8_lower(words), _CLOSING_MARK, r" \1")
+        pieces = pc.replace_substring_regex(pc.utf8_lower(words), f"({_MARKS})$", r" \1")
         parts = [np.empty(0, np.uint32)]
         for start, end in slice_bounds(pieces, _CALL_BYTES):
             (encoding,) = self._bare.encode_batch_fast([" ".join(pieces[start:end].to_pylist())])
