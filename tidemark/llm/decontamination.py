@@ -24,7 +24,7 @@ from tidemark.llm.batches import Batches, list_array, map_batches, slices, text_
 from tidemark.llm.characters import scramble, window_hashes
 from tidemark.llm.staging import row_key, stage, stage_and_measure
 from tidemark.llm.templates import KIND_BITS, NAME, Tokens, read_views
-from tidemark.operators.skew import lookup_join
+from tidemark.operators.skew import BROADCAST_BYTES, lookup_join, total_bytes
 
 _WINDOWS = "window BIGINT, templated BOOLEAN, place BIGINT, fillings ARRAY<BIGINT>, n_tokens BIGINT"
 # The filter has 2**16 to 2**22 cells of 64 bits, which is at most 32 MB.
@@ -94,9 +94,12 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that `flag_contaminated` finds clean, with all columns as they are."""
-    leaked = stage(_leaks(docs, benchmark, rule, id_col, text_col).select("key").distinct())
+    leaked = _leaks(docs, benchmark, rule, id_col, text_col).select("key").distinct()
+    leaked, size = stage_and_measure(leaked, bytes=total_bytes(leaked))
     keyed = docs.select(row_key(id_col, text_col).alias("key"), F.struct("*").alias("row"))
-    return keyed.join(leaked, "key", "left_anti").select("row.*")
+    # Leaks are usually few even in a large corpus, which then need not be shuffled.
+    listed = F.broadcast(leaked) if size["bytes"] <= BROADCAST_BYTES else leaked
+    return keyed.join(listed, "key", "left_anti").select("row.*")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, id_col: str, text_col: str) -> DataFrame:
