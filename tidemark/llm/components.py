@@ -7,7 +7,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.staging import Groups, stage
+from tidemark.llm.staging import Groups, stage_narrow
 
 # Each step looks at one end of an edge, and ties a node to the least neighbour of that end.
 _LARGE_STAR = ("low", "high")
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").where("high != low")
     for end, moved in cycle((_LARGE_STAR, _SMALL_STAR)):
-        edges = stage(edges.distinct())
+        edges = stage_narrow(edges.distinct())
         neighbours = (
             edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
             .groupBy("node")

@@ -36,7 +36,7 @@ from tidemark.llm.batches import (
 )
 from tidemark.llm.components import connected_components
 from tidemark.llm.minhash import SKETCH_BITS, Similarity
-from tidemark.llm.staging import Groups, stage, stage_and_measure
+from tidemark.llm.staging import Groups, stage, stage_narrow
 
 _PROFILES = "node BIGINT, n_shingles BIGINT, digest BINARY, bands ARRAY<BIGINT>, sketch BINARY"
 # A tile compares its left members with its right ones. On the diagonal, members are both.
@@ -68,12 +68,13 @@ def find_near_duplicates(
     texts = docs.select(F.col(id_col).cast("long").alias("node"), text_or_empty(text_col).alias("text"))
     profiles = stage(map_batches(texts, lambda batches: _profile(batches, similarity), _PROFILES))
     linkable = profiles.where("n_shingles > 0 AND node IS NOT NULL")
-    copies = stage(_with_pivots(linkable.select("node", "digest"), "digest"))
-    distinct = stage(linkable.groupBy("digest", "bands", "sketch").agg(F.min("node").alias("node")).drop("digest"))
+    copies = stage_narrow(_with_pivots(linkable.select("node", "digest"), "digest"))
+    distinct = stage_narrow(linkable.groupBy("digest", "bands", "sketch").agg(F.min("node").alias("node")).drop("digest"))
     banded = distinct.select("node", F.posexplode("bands").alias("band", "bucket"))
-    members = stage(_with_pivots(banded, "bucket"))
-    involved = stage(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
-    signatures, candidates = (stage(rows.join(involved, "node", "left_semi").distinct()) for rows in (distinct, texts))
+    members = stage_narrow(_with_pivots(banded, "bucket"))
+    involved = stage_narrow(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
+    signatures = stage_narrow(distinct.join(involved, "node", "left_semi"))
+    candidates = stage(texts.join(involved, "node", "left_semi").distinct())
 
     def links_in(seats: DataFrame) -> DataFrame:
         return _confirm(seats.join(signatures, "node"), candidates, similarity)
@@ -82,8 +83,8 @@ def find_near_duplicates(
     components = connected_components(links)
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     remaining = _form_parties(placed.select("bucket", "band", "node", "component"), candidates, similarity, tile_size)
-    bridges, found = stage_and_measure(links_in(_remaining_tiles(remaining, tile_size)), n="count(*)")
-    if found["n"]:
+    bridges = stage_narrow(links_in(_remaining_tiles(remaining, tile_size)))
+    if not bridges.isEmpty():
         components = connected_components(bridges.union(components))
     return (
         profiles.select("node", "n_shingles")
@@ -136,7 +137,7 @@ def _block(n_blocks: Column | str) -> Column:
 
 def _pivot_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     """Seats in tiles that each set a pivot against a block of the documents that follow it in any bucket."""
-    followers = stage(members.select("pivot", "node").distinct())
+    followers = stage_narrow(members.select("pivot", "node").distinct())
     counts = Groups(followers.groupBy("pivot").agg(F.count("*").alias("n_rows")), "pivot")
     tile = F.xxhash64("pivot", _block(F.ceil(F.col("n_rows") / tile_size)))
     sides = F.expr(f"stack(2, pivot, {_LEFT}, node, {_RIGHT}) AS (node, side)")
@@ -161,14 +162,15 @@ def _form_parties(members: DataFrame, texts: DataFrame, similarity: Similarity,
     A component is such a party. So are the loners, the null party: documents with so much text of
     their own that only a smaller one could match them. Where there is none that small, they drop out.
     """
-    members = stage(members)
-    members = stage(Groups(_mixed_buckets(members, "component").drop("largest"), "bucket").join(members, "node"))
+    members = stage_narrow(members)
+    mixed = Groups(_mixed_buckets(members, "component").drop("largest"), "bucket")
+    members = stage_narrow(mixed.join(members, "node"))
     crowd = members.where(F.col("n_rows") > tile_size).select("node").distinct()
     limits = _partner_limits(texts.join(crowd, "node"), similarity)
     is_loner = F.expr("coalesce(max_partner < size, false)")
-    members = stage(members.drop("n_rows").join(limits, "node", "left"))
+    members = stage_narrow(members.drop("n_rows").join(limits, "node", "left"))
     smallest = F.min(F.when(~is_loner, F.coalesce("size", F.lit(0)))).alias("smallest")
-    return stage(
+    return stage_narrow(
         Groups(members.groupBy("bucket").agg(smallest, F.count("*").alias("n_rows")), "bucket")
         .join(members, "node")
         .where(~is_loner | F.expr("max_partner >= smallest"))
@@ -254,8 +256,8 @@ def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     def by_tile(rows: DataFrame) -> DataFrame:
         return rows.repartition("tile").sortWithinPartitions("tile")
 
-    likely, found = stage_and_measure(map_batches(by_tile(seats), keep_likely, seats.schema.toDDL()), n="count(*)")
-    if not found["n"]:
+    likely = stage_narrow(map_batches(by_tile(seats), keep_likely, seats.schema.toDDL()))
+    if likely.isEmpty():
         return likely.selectExpr("node AS a", "node AS b")
     return map_batches(by_tile(texts.join(likely, "node")), link, "a BIGINT, b BIGINT")
 

@@ -15,6 +15,7 @@ from tidemark.session import materialize, materialize_and_measure, shuffle_parti
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MIN_ROWS_PER_SALT = 256
+_MIN_ROWS_PER_TASK = 50_000
 _BROADCAST_BYTES = 1024 * 1024
 
 
@@ -31,6 +32,12 @@ def stage_and_measure(frame: DataFrame, **measures: str) -> tuple[DataFrame, dic
         return materialize_and_measure(frame, **measures)
 
 
+def stage_narrow(frame: DataFrame) -> DataFrame:
+    """`stage` for small rows, which later steps then read with no more tasks than their number is worth."""
+    staged, seen = stage_and_measure(frame, n="count(*)")
+    return _in_few_tasks(staged, seen["n"])
+
+
 @contextmanager
 def staged_for_now(frame: DataFrame) -> Iterator[DataFrame]:
     """Like `stage`, for a large table that is needed only within the block. Its files go when that ends."""
@@ -53,9 +60,10 @@ class Groups:
 
     def __init__(self, facts: DataFrame, key: str, **measures: str) -> None:
         self.key = key
-        self.facts, self.measures = stage_and_measure(
-            facts, rows="sum(n_rows)", largest="max(n_rows)", bytes=total_bytes(facts), **measures
+        staged, self.measures = stage_and_measure(
+            facts, n="count(*)", rows="sum(n_rows)", largest="max(n_rows)", bytes=total_bytes(facts), **measures
         )
+        self.facts = _in_few_tasks(staged, self.measures["n"])
 
     def join(self, rows: DataFrame, spread_by: str | Column, how: str = "inner") -> DataFrame:
         """Give `rows` their group's facts, by an inner or left join.
@@ -78,6 +86,10 @@ class Groups:
         return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
 
 
+def _in_few_tasks(staged: DataFrame, n_rows: int) -> DataFrame:
+    return staged.coalesce(max(staged.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK))
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_RELEASE_SHUFFLES)
