@@ -69,7 +69,8 @@ def find_near_duplicates(
     profiles = stage(map_batches(texts, lambda batches: _profile(batches, similarity), _PROFILES))
     linkable = profiles.where("n_shingles > 0 AND node IS NOT NULL")
     copies = stage_narrow(_with_pivots(linkable.select("node", "digest"), "digest"))
-    distinct = stage_narrow(linkable.groupBy("digest", "bands", "sketch").agg(F.min("node").alias("node")).drop("digest"))
+    by_set = linkable.groupBy("digest", "bands", "sketch")
+    distinct = stage_narrow(by_set.agg(F.min("node").alias("node")).drop("digest"))
     banded = distinct.select("node", F.posexplode("bands").alias("band", "bucket"))
     members = stage_narrow(_with_pivots(banded, "bucket"))
     involved = stage_narrow(members.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
