@@ -67,6 +67,30 @@ def test_pages_on_one_boilerplate_are_not_compared_with_each_other(spark, monkey
     assert seats[0] <= 3000 * Similarity(0.85).n_bands * with_bare_boilerplate
 
 
+def test_a_text_of_a_crowd_meets_its_only_partner_outside_the_crowd(spark):
+    similarity, boilerplate = Similarity(0.8), prose(0, 84)
+
+    def buckets(*texts):
+        return set(similarity.signatures(similarity.shingle_sets(texts))[0].ravel().tolist())
+
+    # An article that is 40% boilerplate shares a bucket with the pages, and its shortened copy shares none.
+    # Wherever those two meet, the pivot is a text that is not similar enough to either.
+    for seed in range(1, 500):
+        article = f"{boilerplate} {prose(seed, 120)}"
+        copy = article.split(" ", 30)[-1]
+        pivots = [f"{copy} {prose(1000 + n, 50)}" for n in range(20)]
+        crowded, common = buckets(boilerplate), buckets(article) & buckets(copy)
+        if crowded & buckets(article) and not crowded & buckets(copy, *pivots) and common <= buckets(*pivots):
+            break
+    else:
+        pytest.fail("no article falls into such buckets")
+    pages = [f"{boilerplate} {prose(2000 + n, 15)}" for n in range(600)]
+    rows = list(enumerate([*pivots, *pages, article, copy]))
+    expected = brute_force(rows, 80)
+    assert (621, 170, 620, False) in expected
+    assert bag(find_near_duplicates(documents(spark, rows), similarity)) == expected
+
+
 def test_the_edges_of_the_rule(spark):
     def counted(name, count):
         return " ".join(f"{name}{number}" for number in range(count))

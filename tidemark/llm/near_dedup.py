@@ -161,7 +161,8 @@ def _form_parties(members: DataFrame, texts: DataFrame, similarity: Similarity,
     """The members that may still gain a link in their bucket, each with a `party` whose members need not meet.
 
     A component is such a party. So are the loners, the null party: documents with so much text of
-    their own that only a smaller one could match them. Where there is none that small, they drop out.
+    their own that, of the crowd in large buckets, only a smaller one could match them. They drop out
+    where there is none that small, unless the bucket holds a member that their limit says nothing about.
     """
     members = stage_narrow(members)
     mixed = Groups(_mixed_buckets(members, "component").drop("largest"), "bucket")
@@ -170,7 +171,8 @@ def _form_parties(members: DataFrame, texts: DataFrame, similarity: Similarity,
     limits = _partner_limits(texts.join(crowd, "node"), similarity)
     is_loner = F.expr("coalesce(max_partner < size, false)")
     members = stage_narrow(members.drop("n_rows").join(limits, "node", "left"))
-    smallest = F.min(F.when(~is_loner, F.coalesce("size", F.lit(0)))).alias("smallest")
+    # A member without limits may match any loner, also one whose `max_partner` is negative.
+    smallest = F.min(F.when(~is_loner, F.coalesce("size", F.lit(-np.inf)))).alias("smallest")
     return stage_narrow(
         Groups(members.groupBy("bucket").agg(smallest, F.count("*").alias("n_rows")), "bucket")
         .join(members, "node")
