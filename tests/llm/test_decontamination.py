@@ -41,6 +41,33 @@ def test_copies_and_consistent_variants_are_caught_and_nothing_else(spark):
     assert all(row.contaminated == (row.item_id is not None) == (row.n_items == 1) for row in flags)
 
 
+def test_items_dense_in_slots_are_matched_whole(spark):
+    race = "{} ran {} km in {} minutes and {} ran {} km in {} minutes. Who was faster?".format
+    scores = "{} scored {}, {}, {}; {} scored {}, {}, {}; {} scored {}, {}, {}; {} scored {}, {}, {}.".format
+
+    def row(first, count):
+        return ", ".join(map(str, range(first, first + count)))
+
+    items = [
+        (1, race("Tom", 5, 30, "Ann", 8, 50)),
+        (2, scores("Tom", 1, 2, 3, "Ann", 4, 5, 6, "Bob", 7, 8, 9, "Liv", 10, 11, 12)),
+        (3, f"Find the median of {row(1, 30)}."),
+    ]
+    cases = {
+        race("Sam", 6, 40, "Eve", 9, 45): (1, 18),
+        race("Sam", 6, 40, "Sam", 9, 45): (None, None),
+        scores("Sam", 9, 8, 7, "Eve", 6, 5, 4, "Kim", 3, 2, 1, "Joe", 0, 20, 30): (2, 20),
+        f"Find the median of {row(100, 30)}.": (3, 34),
+        f"Find the median of {row(100, 500)}.": (3, 34),
+        f"Here is the median of {row(100, 30)}.": (None, None),
+        row(100, 500): (None, None),
+    }
+    rows = [(n, f"{prose(n, 30)}\n{text}\n{prose(-n, 30)}") for n, text in enumerate(cases)]
+    flags = flag_contaminated(documents(spark, [*rows, (None, rows[3][1])]), benchmark(spark, items))
+    expected = [(n, *leak) for n, leak in enumerate(cases.values())] + [(None, 3, 34)]
+    assert bag(flags, "doc_id", "item_id", "matched_tokens") == Counter(expected)
+
+
 def test_windows_do_not_cross_documents(spark):
     docs = documents(spark, [(1, "which planet"), (2, "has most moons")]).coalesce(1).sortWithinPartitions("doc_id")
     assert drop_contaminated(docs, benchmark(spark, ITEMS)).count() == 2

@@ -2,8 +2,8 @@
 
 Items and documents are read word for word and as templates, see `templates`. Windows of tokens are
 joined by hash, and the matches of one item at one place of a document form an alignment. It counts
-if it is long enough and its slots are filled consistently: what the item repeats, the document
-repeats too, and different names stay different.
+if it is long enough, holds enough real words, and its slots are filled consistently: what the item
+repeats, the document repeats too, and different names stay different.
 
 A Bloom filter of bounded size keeps almost all of the corpus's windows out of the join. A benchmark
 too large for it only makes the join larger.
@@ -39,7 +39,7 @@ class LeakRule:
     Attributes:
         window: The tokens that must match in a row. A shorter item must match whole.
         min_tokens, min_share: An alignment must cover this many tokens, or this share of its item.
-        min_words: Windows with fewer real words than this, such as "yes" or a row of numbers, prove nothing.
+        min_words: Alignments with fewer real words than this, such as "yes" or a row of numbers, prove nothing.
     """
 
     window: int = 8
@@ -113,15 +113,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, id_col: str, t
     hits = stage(_windows(docs, id_col, text_col, lambda tokens: _likely_windows(tokens, widths, cells.value)))
     items = items.toDF("item", "window", "templated", "item_place", "item_fillings", "item_tokens")
     return (
-        lookup_join(hits.withColumn("seq", F.xxhash64("key")), items, ["window", "templated"])
-        .groupBy("key", "item", "templated", "item_tokens", F.expr("place - item_place"))
+        _matches(hits, items)
+        .withColumn("covered", F.expr("sequence(item_place, item_place + size(fillings) - 1)"))
+        .withColumn("words", F.expr("filter(covered, (_, step) -> item_fillings[step] = 0)"))
+        .groupBy("key", "item", "templated", "item_tokens", "shift")
         .agg(
-            F.expr("size(array_distinct(flatten(collect_set(sequence(item_place, item_place + size(fillings) - 1)))))")
-            .alias("matched_tokens"),
+            F.expr("size(array_distinct(flatten(collect_set(covered))))").alias("matched_tokens"),
+            F.expr("size(array_distinct(flatten(collect_set(words))))").alias("matched_words"),
             F.expr("array_distinct(flatten(collect_set(arrays_zip(item_fillings, fillings))))").alias("slots"),
         )
         .withColumn("names", F.expr(f"filter(slots, slot -> slot.fillings & {KIND_BITS} = {NAME})"))
         .where(F.col("matched_tokens") >= F.least(F.lit(rule.min_tokens), F.col("item_tokens") * rule.min_share))
+        .where(F.col("matched_words") >= rule.min_words)
         .where("size(array_distinct(slots.item_fillings)) = size(slots)")
         .where("size(array_distinct(names.fillings)) = size(names)")
         .selectExpr(
@@ -130,6 +133,25 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, id_col: str, t
     )
 
 
+def _matches(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """The equal windows of documents and items, with their `shift`, in every alignment that holds a real word.
+
+    Windows of slots alone would match every row of numbers with every other. They are therefore
+    looked up only at the places where a window with a word has aligned their item.
+    """
+    has_word, item_has_word = F.array_contains("fillings", 0), F.array_contains("item_fillings", 0)
+    seeds = lookup_join(
+        hits.where(has_word).withColumn("seq", F.xxhash64("key")), items.where(item_has_word), ["window", "templated"]
+    ).withColumn("shift", F.expr("place - item_place"))
+    aligned = seeds.where("templated").select("key", "seq", "item", "shift").distinct()
+    slots_alone = (
+        lookup_join(aligned, items.where(~item_has_word), ["item"])
+        .withColumn("place", F.expr("item_place + shift"))
+        .join(hits.where(~has_word), ["key", "place", "window", "templated"])
+    )
+    return seeds.unionByName(slots_alone)
+
+
 def _windows(table: DataFrame, id_col: str, text_col: str, choose) -> DataFrame:
     """A row for each window that `choose(tokens)` yields as (width, first tokens, hashes)."""
 
@@ -155,17 +177,17 @@ def _windows(table: DataFrame, id_col: str, text_col: str, choose) -> DataFrame:
 
 
 def _item_windows(tokens: Tokens, rule: LeakRule):
-    """All windows of the items that hold enough words."""
+    """All windows of the items, except of those that as a whole have too few words for an alignment to count."""
     own_width = np.minimum(np.bincount(tokens.owners), rule.window)[tokens.owners]
-    words_before = np.append(0, np.cumsum(tokens.fillings == 0))
+    wordy = np.bincount(tokens.owners, tokens.fillings == 0)[tokens.owners] >= rule.min_words
     for width in np.unique(own_width).tolist():
-        wordy = words_before[width:] - words_before[:-width] >= rule.min_words
-        starts = _within_one_text(tokens, np.flatnonzero(wordy & (own_width[: len(wordy)] == width)), width)
-        yield width, starts, scramble(window_hashes(tokens.symbols, width)[starts])
+        hashes = window_hashes(tokens.symbols, width)
+        starts = _within_one_text(tokens, np.flatnonzero((wordy & (own_width == width))[: len(hashes)]), width)
+        yield width, starts, scramble(hashes[starts])
 
 
 def _likely_windows(tokens: Tokens, widths: Sequence[int], cells: np.ndarray):
-    """The windows that pass the filter."""
+    """The windows that pass the filter, in the texts where one of them holds a real word."""
     for width in widths:
         hashes = scramble(window_hashes(tokens.symbols, width))
         held = cells[(hashes >> (65 - len(cells).bit_length())).view(np.int64)]
@@ -173,6 +195,8 @@ def _likely_windows(tokens: Tokens, widths: Sequence[int], cells: np.ndarray):
         for shift in _PROBE_SHIFTS:
             starts = starts[held[starts] >> (hashes[starts] >> shift & 63) & 1 == 1]
         starts = _within_one_text(tokens, starts, width)
+        has_word = (tokens.fillings[starts[:, None] + np.arange(width)] == 0).any(axis=1)
+        starts = starts[np.isin(tokens.owners[starts], tokens.owners[starts[has_word]])]
         yield width, starts, hashes[starts]
 
 
