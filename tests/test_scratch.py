@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import lines_frame, write_feeds
-from tidemark.jobs.requests.batch import run_scenarios
+from tidemark.jobs.requests.batch import run_scenarios, scenario_previews
 from tidemark.plans.runner import FINISHED, RunReport, resolve_settings, run_scenario
 from tidemark.scratch import SHUFFLE_CLEANUP_SETTING, scratch_space
 from tidemark.session import materialize, shared_folder
@@ -70,3 +70,17 @@ def test_feeds_that_fill_all_cores_are_run_in_turn(spark, tmp_path, monkeypatch)
     monkeypatch.setattr("tidemark.folder.Folder.size", lambda folder: 2**40)
     assert run_scenarios(spark, write_feeds(tmp_path)).count() == 16
     assert len(threads) == 1
+
+
+def test_previews_of_compressed_results_outlive_the_intermediate_tables(spark, tmp_path):
+    tokens, output = [f"w{n * n % 1201}" for n in range(80_000)], tmp_path / "out"
+    data_dir, tables = write_feeds(tmp_path / "in", text_lines=list(enumerate(tokens))[::-1]), shared_files(spark)
+    previews = scenario_previews(spark, data_dir, str(output))
+    assert shared_files(spark) <= tables
+
+    for mode in ("BATCH", "STREAMING"):
+        shown = previews.where(f"scenario = 'partitioning' AND run_mode = '{mode}'").collect()
+        assert sorted(row[2:] for row in shown) == [(n, token, 80_000) for n, token in enumerate(tokens[:1000], 1)]
+        packed = b"".join(file.read_bytes() for file in output.glob(f"partitioning/{mode.lower()}/lines/part-*"))
+        written = gzip.decompress(packed).decode().splitlines()
+        assert Counter(line.rpartition(": rebalance -> subtask ")[0] for line in written) == Counter(tokens)
