@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,6 +19,7 @@ class Work:
     operators: list[str] = field(default_factory=list)
     rows_shuffled: int = 0
     rows_written: int = 0
+    rows_shuffled_by_action: Counter = field(default_factory=Counter)
 
     def count(self, *fragments: str) -> int:
         """How many operators mention all of these."""
@@ -42,12 +44,16 @@ def measured(spark: SparkSession, log_dir: Path) -> Iterator[Work]:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(logger)
         logger.stop()
-    plans = {}
+    plans, actions = {}, {}
     for event in map(json.loads, (log_dir / "work").read_text(encoding="utf-8").split("\n")[:-1]):
         if "sparkPlanInfo" in event:
             plans[event["executionId"]] = event["sparkPlanInfo"]
+        for stage in event.get("Stage IDs", ()):
+            actions[stage] = event["Properties"].get("spark.sql.execution.id")
         if task := event.get("Task Metrics"):
-            work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            shuffled = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.rows_shuffled += shuffled
+            work.rows_shuffled_by_action[actions.get(event["Stage ID"])] += shuffled
             work.rows_written += task["Output Metrics"]["Records Written"]
     work.operators = [operator for plan in plans.values() for operator in _operators(plan)]
 
