@@ -14,9 +14,10 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The operators of every final plan, and the rows that all tasks shuffled and wrote to tables."""
+    """The operators of every final plan, and the rows that all tasks read, shuffled and wrote to tables."""
 
     operators: list[str] = field(default_factory=list)
+    rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
     rows_shuffled_by_action: Counter = field(default_factory=Counter)
@@ -52,6 +53,7 @@ def measured(spark: SparkSession, log_dir: Path) -> Iterator[Work]:
             actions[stage] = event["Properties"].get("spark.sql.execution.id")
         if task := event.get("Task Metrics"):
             shuffled = task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.rows_read += task["Input Metrics"]["Records Read"]
             work.rows_shuffled += shuffled
             work.rows_shuffled_by_action[actions.get(event["Stage ID"])] += shuffled
             work.rows_written += task["Output Metrics"]["Records Written"]

Drop the scans that only fetch bounds in session_handover_stream

Symptom: session_handover_stream read 27.3 million rows for a feed of 5 million.
Evidence: 7.5 million of them went to scans that only took a count, minimum and maximum: one of the whole feed before the search for the median, and one of the history for its position. Every micro-batch had such a scan too.
Fix: The next pass now delivers those bounds. A feed's position comes from the pass that finds the watermark's steps, and lower_median starts with logarithmic ranges, which need no bounds.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1429 -> 950 s, shuffle 5.41 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 2.49 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 437 -> 236 MB; at 6 GB of input CPU 4905 -> 3072 s, shuffle 32.61 -> 21.83 GB, spill 3.52 -> 0.00 GB, read 20.36 -> 14.97 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 873 -> 638 MB; with hot keys, at 1 GB of input CPU 991 -> 922 s, shuffle 4.85 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 2.50 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 437 -> 269 MB.

@@ -8,6 +8,7 @@ depend on how the input was cut. This one depends on `seq` alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,17 +25,31 @@ MAX_STEPS = BROADCAST_BYTES // (2 * 48)
 MAX_STEPS_PER_BLOCK = 256
 
 
-def arrival_watermark(readings: DataFrame, delay: int = DEFAULT_DELAY, inherited: int | None = None) -> DataFrame:
+class Arrivals(NamedTuple):
+    """The stored `first_arrivals` of some readings, their number, and bounds that are None without any reading."""
+
+    firsts: DataFrame
+    steps: int
+    first_seq: int | None
+    last_step_seq: int | None
+    last_seq: int | None
+    high_t: int | None
+
+
+def arrival_watermark(
+    readings: DataFrame, delay: int = DEFAULT_DELAY, inherited: int | None = None, arrivals: Arrivals | None = None
+) -> DataFrame:
     """Add the `watermark` that each reading of a feed met on arrival; null for the first.
 
     Over `seq` the watermark is a staircase with at most one step per distinct second, however
     many readings there are. If it is measured to be small, it is broadcast and the readings are
     not shuffled. Otherwise they are put in order block by block.
 
-    `inherited` is the watermark that earlier parts of the feed have left.
+    `inherited` is the watermark that earlier parts of the feed have left. A caller that has
+    `measure_arrivals` of these readings saves a pass by giving it as `arrivals`.
     """
     require_delay(delay)
-    watermarked = _look_up_watermarks(readings, delay)
+    watermarked = _look_up_watermarks(readings, delay, arrivals or measure_arrivals(readings))
     if watermarked is None:
         watermarked = keyed_watermark(readings, delay, ())
     return watermarked.withColumn("watermark", F.greatest("watermark", F.lit(inherited).cast("bigint")))
@@ -51,26 +66,39 @@ def keyed_watermark(
 
 
 def first_arrivals(readings: DataFrame, details: Sequence[str] = ()) -> DataFrame:
-    """The `seq` and `details` of the first reading of each second `t`. No other can move the watermark."""
+    """The `seq` and `details` of the first reading of each second `t`. No other can move the watermark.
+
+    `last_seq` is the second's last arrival.
+    """
     of_first = [F.min_by(name, "seq").alias(name) for name in details]
-    return readings.groupBy("t").agg(F.min("seq").alias("seq"), *of_first)
+    return readings.groupBy("t").agg(F.min("seq").alias("seq"), F.max("seq").alias("last_seq"), *of_first)
 
 
-def _look_up_watermarks(readings: DataFrame, delay: int) -> DataFrame | None:
-    """Join each reading to its step by blocks of `seq`. None if the steps are too many or too crowded."""
+def measure_arrivals(readings: DataFrame) -> Arrivals:
+    """Find the watermark's steps and how far the readings reach, in one pass over them."""
     firsts, found = materialize_and_measure(
-        first_arrivals(readings).selectExpr("*", "0 AS feed"), steps="count(*)", low="min(seq)", high="max(seq)"
+        first_arrivals(readings).selectExpr("*", "0 AS feed"),
+        steps="count(*)",
+        first_seq="min(seq)",
+        last_step_seq="max(seq)",
+        last_seq="max(last_seq)",
+        high_t="max(t)",
     )
-    if not 0 < found["steps"] <= MAX_STEPS:
+    return Arrivals(firsts, **found)
+
+
+def _look_up_watermarks(readings: DataFrame, delay: int, arrivals: Arrivals) -> DataFrame | None:
+    """Join each reading to its step by blocks of `seq`. None if the steps are too many or too crowded."""
+    if not 0 < arrivals.steps <= MAX_STEPS:
         return None
-    block_bits = ((found["high"] - found["low"]) // found["steps"]).bit_length()
+    block_bits = ((arrivals.last_step_seq - arrivals.first_seq) // arrivals.steps).bit_length()
 
     def block(seq: str) -> Column:
-        return F.expr(f"shiftright(least({seq}, {found['high']}L), {block_bits})")
+        return F.expr(f"shiftright(least({seq}, {arrivals.last_step_seq}L), {block_bits})")
 
     # What is small enough to broadcast is small enough for one task.
     in_order = Window.partitionBy("feed").orderBy("seq")
-    steps = firsts.coalesce(1).select(
+    steps = arrivals.firsts.coalesce(1).select(
         F.col("seq").alias("_after"),
         F.lead("seq").over(in_order).alias("_through"),
         (F.max("t").over(in_order) - delay).alias("watermark"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.folder import Folder
-from tidemark.operators.watermarks import arrival_watermark
+from tidemark.operators.watermarks import Arrivals, arrival_watermark, measure_arrivals
 
 # The batch id of a history that is processed before the stream starts.
 BACKFILL = -1
@@ -35,12 +35,18 @@ class FeedProgress:
             return Position()
         return Position(**(self.folder / str(batch_id - 1)).settled())
 
-    def advance(self, batch: DataFrame, batch_id: int) -> Position:
-        """Save and return the position after `batch`. Input that goes back in `seq` is an error."""
+    def advance(self, batch: DataFrame, batch_id: int, arrivals: Arrivals | None = None) -> Position:
+        """Save and return the position after `batch`. Input that goes back in `seq` is an error.
+
+        The batch is not read if its `arrivals` are given.
+        """
         before = self.before(batch_id)
-        first_seq, last_seq, high_t = batch.selectExpr(
-            "min(seq)", "max(seq)", "max(t)" if "t" in batch.columns else "NULL"
-        ).first()
+        if arrivals is None:
+            first_seq, last_seq, high_t = batch.selectExpr(
+                "min(seq)", "max(seq)", "max(t)" if "t" in batch.columns else "NULL"
+            ).first()
+        else:
+            first_seq, last_seq, high_t = arrivals.first_seq, arrivals.last_seq, arrivals.high_t
         if first_seq is not None and before.seq is not None and first_seq <= before.seq:
             raise ValueError(f"micro-batches must arrive in seq order, but {first_seq} came after {before.seq}")
         after = Position(_greatest(before.seq, last_seq), _greatest(before.t, high_t))
@@ -48,9 +54,10 @@ class FeedProgress:
 
     def watermarked(self, readings: DataFrame, batch_id: int, delay: int) -> tuple[DataFrame, int | None]:
         """Advance past a batch. Return it with each reading's `watermark`, and the watermark that it leaves."""
-        after = self.advance(readings, batch_id)
+        arrivals = measure_arrivals(readings)
+        after = self.advance(readings, batch_id, arrivals)
         inherited = self.before(batch_id).watermark(delay)
-        return arrival_watermark(readings, delay, inherited=inherited), after.watermark(delay)
+        return arrival_watermark(readings, delay, inherited, arrivals), after.watermark(delay)
 
 
 def closed_by(watermark: int | None) -> Column:
