@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.arguments import require_delay
 from tidemark.operators.scan import running
 from tidemark.operators.skew import BROADCAST_BYTES
-from tidemark.session import materialize_and_measure
+from tidemark.session import materialize, materialize_and_measure
 
 DEFAULT_DELAY = 3
 
@@ -37,7 +37,11 @@ class Arrivals(NamedTuple):
 
 
 def arrival_watermark(
-    readings: DataFrame, delay: int = DEFAULT_DELAY, inherited: int | None = None, arrivals: Arrivals | None = None
+    readings: DataFrame,
+    delay: int = DEFAULT_DELAY,
+    inherited: int | None = None,
+    arrivals: Arrivals | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """Add the `watermark` that each reading of a feed met on arrival; null for the first.
 
@@ -46,12 +50,15 @@ def arrival_watermark(
     not shuffled. Otherwise they are put in order block by block.
 
     `inherited` is the watermark that earlier parts of the feed have left. A caller that has
-    `measure_arrivals` of these readings saves a pass by giving it as `arrivals`.
+    `measure_arrivals` of these readings saves a pass by giving it as `arrivals`. If the result is
+    `reused` by several actions, readings that had to be put in order are stored, and so shuffled once.
     """
     require_delay(delay)
     watermarked = _look_up_watermarks(readings, delay, arrivals or measure_arrivals(readings))
     if watermarked is None:
         watermarked = keyed_watermark(readings, delay, ())
+        if reused:
+            watermarked = materialize(watermarked)
     return watermarked.withColumn("watermark", F.greatest("watermark", F.lit(inherited).cast("bigint")))
 
 

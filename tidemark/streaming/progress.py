@@ -52,12 +52,17 @@ class FeedProgress:
         after = Position(_greatest(before.seq, last_seq), _greatest(before.t, high_t))
         return Position(**(self.folder / str(batch_id)).settle(after._asdict()))
 
-    def watermarked(self, readings: DataFrame, batch_id: int, delay: int) -> tuple[DataFrame, int | None]:
-        """Advance past a batch. Return it with each reading's `watermark`, and the watermark that it leaves."""
+    def watermarked(
+        self, readings: DataFrame, batch_id: int, delay: int, reused: bool = False
+    ) -> tuple[DataFrame, int | None]:
+        """Advance past a batch. Return it with each reading's `watermark`, and the watermark that it leaves.
+
+        `reused` is as for `arrival_watermark`.
+        """
         arrivals = measure_arrivals(readings)
         after = self.advance(readings, batch_id, arrivals)
         inherited = self.before(batch_id).watermark(delay)
-        return arrival_watermark(readings, delay, inherited, arrivals), after.watermark(delay)
+        return arrival_watermark(readings, delay, inherited, arrivals, reused), after.watermark(delay)
 
 
 def closed_by(watermark: int | None) -> Column:

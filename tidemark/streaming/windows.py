@@ -76,12 +76,18 @@ class WindowStream(PerEventWindowJob):
     def flush(self, batch_id: int) -> None:
         self._release_up_to(_END_OF_TIME, batch_id)
 
-    def _release_up_to(self, watermark: int, batch_id: int) -> None:
+    def _release_up_to(self, watermark: int, batch_id: int, arrived: DataFrame | None = None) -> None:
+        """`arrived` is the whole watermarked batch, to be read in place of what the backlog has of it."""
         released = self.released_before(batch_id)
         released = _NO_WATERMARK if released is None else released
         ends = {version: self.backlog.summary(version) for version in self.backlog.versions()}
         waiting = [version for version, end in ends.items() if end["max"] is not None and end["max"] > released]
-        due = self.backlog.read([version for version in waiting if ends[version]["min"] <= watermark] or [max(ends)])
+        versions = [version for version in waiting if ends[version]["min"] <= watermark]
+        if arrived is None:
+            due = self.backlog.read(versions or [max(ends)])
+        else:
+            earlier = [version for version in versions if version < batch_id]
+            due = union_all([arrived, self.backlog.read(earlier)]) if earlier else arrived
         assigned = self.windows.assign(due.where(F.col("t").between(released - self.windows.size, watermark)))
         closing = assigned.where(~is_closed() & (F.col("window_end") > released) & closed_by(watermark))
         self.release(as_parts(closing), batch_id)
@@ -124,6 +130,7 @@ class UnionWindowStream(WindowStream):
     """Summaries over several feeds, told apart by a column `feed`, each with its own `seq` and watermark.
 
     A reading is late by its own feed's watermark. A window is released when every feed has closed it.
+    The windows that a batch closes are summarized straight from it, and only readings that must wait are stored.
     """
 
     def __init__(self, folder: Folder, feeds: Sequence[str], windows: FixedWindows, delay: int = DEFAULT_DELAY) -> None:
@@ -131,17 +138,32 @@ class UnionWindowStream(WindowStream):
         self.settings["feeds"] = sorted(feeds)
         self.feeds = {feed: FeedProgress(self.progress.folder / feed) for feed in feeds}
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as readings:
+            watermarked, watermark = self.watermarked(readings, batch_id)
+            # The slowest feed has closed no window that stays open, so what waits of it needs no watermark.
+            slow = F.col("feed").isin([feed for feed, own in self._reached(batch_id + 1).items() if own == watermark])
+            judged = union_all([watermarked.where(~slow), readings.where(slow)])
+            watermark = _NO_WATERMARK if watermark is None else watermark
+            first_open_start = ((watermark - self.windows.size) // self.windows.slide + 1) * self.windows.slide
+            self.backlog.append(judged.where(F.col("t") >= first_open_start), batch_id)
+            self._release_up_to(watermark, batch_id, watermarked)
+
     def watermarked(self, readings: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
-        per_feed = [
-            progress.watermarked(readings.where(F.col("feed") == feed), batch_id, self.delay)
-            for feed, progress in self.feeds.items()
-        ]
-        return union_all(frame for frame, _ in per_feed), self.released_before(batch_id + 1)
+        per_feed = {}
+        for feed, progress in self.feeds.items():
+            own = readings.where(F.col("feed") == feed).drop("feed")
+            per_feed[feed], _ = progress.watermarked(own, batch_id, self.delay, reused=True)
+        return union_tagged(per_feed, "feed"), self.released_before(batch_id + 1)
 
     def released_before(self, batch_id: int) -> int | None:
-        watermarks = [progress.before(batch_id).watermark(self.delay) for progress in self.feeds.values()]
+        watermarks = self._reached(batch_id).values()
         return None if None in watermarks else min(watermarks)
 
+    def _reached(self, batch_id: int) -> dict[str, int | None]:
+        """Each feed's own watermark before a batch."""
+        return {feed: progress.before(batch_id).watermark(self.delay) for feed, progress in self.feeds.items()}
+
     def release(self, closed: DataFrame, batch_id: int) -> None:
         self.output.append(self.windows.summarize(closed), batch_id)
 
